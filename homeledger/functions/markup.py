@@ -6,10 +6,12 @@ input that is cut off. It does not reopen misnested inline tags or move stray co
 """
 
 import re
+from collections.abc import Container
 from html import unescape
 from html.entities import html5
 
 # Tag classes of the HTML standard.
+_FRAME = frozenset(("html", "head", "body"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
@@ -61,11 +63,16 @@ class Element:
         self.end = self.text_end = None
 
     def attribute(self, name: str) -> str | None:
-        for found, *value in _ATTRIBUTE.findall(self.source):
+        for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.source):
             if found.lower() == name:
-                return _REFERENCE.sub(_decode_in_attribute, "".join(value))
+                value = double_quoted or single_quoted or bare
+                return _REFERENCE.sub(_decode_in_attribute, value) if "&" in value else value
         return None
 
+    def may_hold(self, text: str) -> bool:
+        """False if no attribute can contain ``text``, which spares most elements the parsing of theirs."""
+        return text in self.source or "&" in self.source
+
 
 def _decode_in_attribute(reference: re.Match) -> str:
     """Only whole entity names count here, which keeps URLs such as ``?a=1&region=2`` intact."""
@@ -77,20 +84,20 @@ class Page:
 
     def __init__(self, html: str):
         self.root = Element("", "", None, 0, 0)
-        self._elements: list[Element] = []
-        self._texts: list[str] = []
-        self._open = [self.root]
+        self._elements, self._texts, self._open = elements, texts, still_open = [], [], [self.root]
         in_text = False
-        for _, slash, tag, source, complete, text in _TOKEN.findall(re.sub("\r\n?", "\n", html)):
+        for _, slash, tag, source, complete, text in _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n")):
             if not complete:
-                self._texts.append("")
+                texts.append("")
             elif not slash:
                 self._start(tag.lower(), source)
+            elif tag == still_open[-1].tag:
+                element = still_open.pop()
+                element.end, element.text_end = len(elements), len(texts)
             elif not self._end(tag.lower()) and in_text:
-                self._texts[-1] += text
-                continue
-            if in_text := bool(text):
-                self._texts.append(text)
+                text = texts.pop() + text
+            if in_text := text != "":
+                texts.append(text)
 
     def inside(self, element: Element) -> list[Element]:
         return self._elements[element.start : element.end]
@@ -104,26 +111,27 @@ class Page:
         return next(filter(None, texts), "")
 
     def _start(self, tag: str, source: str) -> None:
-        if tag in ("html", "head", "body"):
-            return
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
             self._close(("p",), _STRUCTURE)
             if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
                 self._close(_HEADINGS, ())
+        elif tag in _FRAME:
+            return
         element = Element(tag, source, self._open[-1], len(self._elements) + 1, len(self._texts))
         self._elements.append(element)
-        self._open.append(element)
-        if tag in _VOID or (source.endswith("/") and any(outer.tag == "svg" for outer in self._open)):
-            self._close((tag,), ())
+        if tag in _VOID or (source[-1:] == "/" and any(outer.tag == "svg" for outer in [*self._open, element])):
+            element.end, element.text_end = element.start, element.text_start
+        else:
+            self._open.append(element)
 
     def _end(self, tag: str) -> bool:
         """Apply an end tag and tell whether it meant anything; a stray one doesn't split a text."""
         tags = _HEADINGS if tag in _HEADINGS else (tag,)
         return self._close(tags, _END_SHIELDS.get(tag, _STRUCTURE)) or tag in ("p", "br")
 
-    def _close(self, tags, shields) -> bool:
+    def _close(self, tags: Container[str], shields: Container[str]) -> bool:
         """End the innermost open element among ``tags`` and all within it, unless a shield comes first."""
         for candidate in reversed(self._open):
             if candidate.tag in tags:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from html import unescape
 from typing import NamedTuple
 
 from homeledger.functions.markup import Element, Page
@@ -15,20 +16,21 @@ ANY_TAG = None
 
 
 def has_class(name: str) -> Test:
-    return lambda page, element: name in (element.attribute("class") or "").split()
+    return lambda page, element: element.may_hold(name) and name in (element.attribute("class") or "").split()
 
 
 def lacks_class(name: str) -> Test:
-    return lambda page, element: name not in (element.attribute("class") or "").split()
+    has_it = has_class(name)
+    return lambda page, element: not has_it(page, element)
 
 
 def class_like(pattern: str) -> Test:
     search = re.compile(pattern).search
-    return lambda page, element: bool(search(element.attribute("class") or ""))
+    return lambda page, element: bool(search(unescape(element.source)) and search(element.attribute("class") or ""))
 
 
 def has(name: str, value: str) -> Test:
-    return lambda page, element: element.attribute(name) == value
+    return lambda page, element: element.may_hold(value) and element.attribute(name) == value
 
 
 def mentions(word: str) -> Test:

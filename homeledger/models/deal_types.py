@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.functions.homes import property_class
-from homeledger.models.learning import category, clamp, fit_classifier, save_model, with_estimate
+from homeledger.models.learning import category, clamp, fit_classifier, load_model, save_model, with_estimate
 from homeledger.sources.schemas import RENT, SALE
 from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_table
@@ -46,16 +46,15 @@ def infer_deal_types(
     rows = _with_features(read_table(spark, data_dir, "raw_listings"))
     label, sale_chance = F.col("label"), F.col("estimate")
     is_training = label.isNotNull() & (F.col("scraped_on") < train_before)
-    model = fit_classifier(rows.where(is_training), _FEATURES, label == SALE)
-    predictions = with_estimate(rows.where(~is_training), model).select(
-        "fingerprint",
-        label,
-        F.when(sale_chance >= 0.5, SALE).otherwise(RENT).alias("predicted"),
-        F.greatest(sale_chance, 1 - sale_chance).alias("confidence"),
-    )
     store = TableStore(spark, output_dir)
     with store.transaction():
-        save_model(store, _MODEL, model)
+        save_model(store, _MODEL, fit_classifier(rows.where(is_training), _FEATURES, label == SALE))
+        predictions = with_estimate(rows.where(~is_training), load_model(store, _MODEL)).select(
+            "fingerprint",
+            label,
+            F.when(sale_chance >= 0.5, SALE).otherwise(RENT).alias("predicted"),
+            F.greatest(sale_chance, 1 - sale_chance).alias("confidence"),
+        )
         written = store.publish("inferred_deal_types", predictions)
         store.report(_MODEL, held_out_accuracy=written.agg(F.avg((label == F.col("predicted")).cast("int"))).first()[0])
     return written

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeledger.models.learning import category, clamp, fit_classifier, save_model, with_estimate
+from homeledger.models.learning import category, clamp, fit_classifier, load_model, save_model, with_estimate
 from homeledger.models.valuation import Valuation, read_placed_listings
 from homeledger.operators.history import summarize_history
 from homeledger.sources.scratch import materialize
@@ -72,11 +72,11 @@ def early_exit_model(
     training, held_out = listings.where(published_on < train_before), listings.where(published_on.between(*score_between))
     valuation = Valuation.fit(training)
     model = fit_classifier(materialize(_with_features(training, valuation)), _FEATURES, F.col("exited"))
-    scored = with_estimate(_with_features(held_out, valuation), model)
     store = TableStore(spark, output_dir)
     with store.transaction():
         valuation.save(store)
         save_model(store, _MODEL, model)
+        scored = with_estimate(_with_features(held_out, valuation), load_model(store, _MODEL))
         written = store.publish("exit_chances", scored.select("listing_id", "exited", scored.estimate.alias("probability")))
         store.report(_MODEL, **held_out_quality(written))
     return written

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from homeledger.sources.store import TableStore
 
 # Hashing gives a model the same size however many places and wordings there are, seen or unseen.
-FEATURE_SLOTS = 2**16
+FEATURE_SLOTS = 2**15
 
 # A feature's weight is pulled towards zero about as strongly as by this many neutral rows.
 PRIOR_ROWS = 1.0
 
-_SOLVER = {"standardization": False, "maxIter": 60, "tol": 1e-5}
+_SOLVER = {"standardization": False, "maxIter": 20, "tol": 1e-5}
 
 
 def clamp(value: Column, limit: float) -> Column:
@@ -69,4 +69,5 @@ def save_model(store: TableStore, name: str, model: PipelineModel) -> None:
 
 
 def load_model(store: TableStore, name: str) -> PipelineModel:
+    """The saved model. Score with this one: a freshly fitted classifier drags its session into every task."""
     return PipelineModel.load(f"{store.root}/{store.marks[name]}")

@@ -1,15 +1,16 @@
 """Catching up on missed days with the result of one run per day, but at the cost of a single run.
 
 Landing and normalising many days at once gives what day-by-day runs give, since the earliest record
-of a fingerprint wins either way. Two things depend on the day a row was landed, and are reproduced
-from it: observations before that day don't reach its listing, and a row without a property type is
-classed as 'other' only if that class was in the dimension by then.
+of a fingerprint wins either way. Two things depend on the day a row was landed. Observations before
+that day must not reach its listing. And a row without a property type is classed as 'other' only if
+that class is in the dimension by then, so the days before it first arrives are applied on their own.
 """
 
+from bisect import bisect_left
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.functions.homes import OTHER, property_class
@@ -18,7 +19,7 @@ from homeledger.operators.facts import pending_rows
 from homeledger.operators.history import with_versions
 from homeledger.operators.refresh import daily_observations, replay
 from homeledger.plans.landing import land
-from homeledger.plans.normalizing import load_rows, mark_loaded
+from homeledger.plans.normalizing import normalize
 from homeledger.plans.refreshing import apply_changes, candidates_in
 from homeledger.plans.views import PERIOD_COLUMNS, compared_with
 from homeledger.sources.tables import read_tables
@@ -38,35 +39,33 @@ def backfill(
     calendar = records.select(scraped_on).union(observations.select(checked_on)).distinct()
     done = warehouse.marks.get(_BACKFILLED_THROUGH, "")
     missed = sorted(day for (day,) in calendar.collect() if day.isoformat() > done)
-    for days in batched(missed, days_per_commit):
+    cut = bisect_left(missed, _day_other_class_arrives(warehouse, records) or date.min)
+    for days in [*batched(missed[:cut], days_per_commit), *batched(missed[cut:], days_per_commit)]:
         first, last = days[0], days[-1]
         with warehouse.transaction():
             _apply_days(
                 warehouse,
                 records.where(scraped_on.between(first, last)),
                 observations.where(checked_on.between(first, last)),
-                first,
             )
             warehouse.marks[_BACKFILLED_THROUGH] = last.isoformat()
 
 
-def _apply_days(warehouse: Warehouse, records: DataFrame, observations: DataFrame, first_day: date) -> None:
-    waiting = pending_rows(warehouse.landing_inbox()).withColumn("loaded_on", F.lit(first_day))
-    landed = land(warehouse, records).withColumn("loaded_on", F.col("scraped_on"))
-    pending = waiting.unionByName(landed)
-    mark_loaded(warehouse, load_rows(warehouse, pending, _too_early_for_other(warehouse, pending)))
+def _apply_days(warehouse: Warehouse, records: DataFrame, observations: DataFrame) -> None:
+    landed = land(warehouse, records).select("fingerprint", "scraped_on")
+    normalize(warehouse)
+    candidates = candidates_in(warehouse).join(landed, "fingerprint", "left")
+    apply_changes(warehouse, replay(candidates, daily_observations(observations), F.col("scraped_on")))
 
-    candidates = candidates_in(warehouse).join(landed.select("fingerprint", "loaded_on"), "fingerprint", "left")
-    apply_changes(warehouse, replay(candidates, daily_observations(observations), F.col("loaded_on")))
 
-
-def _too_early_for_other(warehouse: Warehouse, pending: DataFrame) -> Column | None:
-    """A test for the typeless rows that are loaded before some row has brought the class 'other'."""
+def _day_other_class_arrives(warehouse: Warehouse, records: DataFrame) -> date | None:
+    """The day on which a record first brings the class 'other'; None if it is there from the start or never."""
     wording = F.col("property_type")
-    if not members_of(warehouse.read("lookups"), "property_type").where(wording == OTHER).isEmpty():
+    is_other = wording.isNotNull() & (property_class(wording) == OTHER)
+    stored = members_of(warehouse.read("lookups"), "property_type").where(wording == OTHER).select(wording)
+    if not stored.union(pending_rows(warehouse.landing_inbox()).where(is_other).select(wording)).isEmpty():
         return None
-    bringing = pending.where(wording.isNotNull() & (property_class(wording) == OTHER))
-    return wording.isNull() & (F.col("loaded_on") < F.lit(bringing.agg(F.min("loaded_on")).first()[0]))
+    return new_landing_rows(records, warehouse.read("raw_listings")).where(is_other).agg(F.min("scraped_on")).first()[0]
 
 
 def backfill_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ transaction wrote, so ids are given once and every later step sees the same ones
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators.dimensions import new_counties, new_localities, new_members
@@ -45,14 +45,12 @@ def add_members(warehouse: Warehouse, pending: DataFrame) -> Written:
     return warehouse.insert("lookups", new_members(pending, warehouse.read("lookups")), ["name", "dimension"])
 
 
-def add_listings(warehouse: Warehouse, pending: DataFrame, untyped: Column | None = None) -> dict[str, int]:
-    """Extend all dimensions, then add the listings. Rows that meet ``untyped`` get no property type."""
+def add_listings(warehouse: Warehouse, pending: DataFrame) -> dict[str, int]:
+    """Extend all dimensions, then add the listings."""
     places, members = side_by_side(
         warehouse.spark, lambda: add_places(warehouse, pending), lambda: add_members(warehouse, pending)
     )
     rows = new_listings(pending, *map(warehouse.read, ("listings", *DIMENSION_TABLES)))
-    if untyped is not None:
-        rows = rows.withColumn("property_type_id", F.when(untyped, None).otherwise(F.col("property_type_id")))
     listings = warehouse.insert("listings", rows, ["fingerprint"])
     return {**places, "lookups": members.count, "listings": listings.count}
 
@@ -67,9 +65,9 @@ def add_images(warehouse: Warehouse, loaded: DataFrame) -> Written:
     return warehouse.insert("listing_images", rows, ["listing_id", "position"])
 
 
-def load_rows(warehouse: Warehouse, pending: DataFrame, untyped: Column | None = None) -> DataFrame:
+def load_rows(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
     """Run all steps for ``pending`` and return its listings, readable until the transaction ends."""
-    counts = add_listings(warehouse, pending, untyped)
+    counts = add_listings(warehouse, pending)
     loaded = warehouse.stage(listings_of(pending, warehouse.read("listings")))
     history, images = side_by_side(
         warehouse.spark, lambda: add_history(warehouse, loaded), lambda: add_images(warehouse, loaded)
