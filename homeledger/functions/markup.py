@@ -38,6 +38,9 @@ _END_SHIELDS = {
     "li": _SCOPES | {"ol", "ul"},
 }
 
+# How far out a tag looks for the element it ends. Real pages nest less; a hostile one must not stall a task.
+_REACH = 128
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _TOKEN = re.compile(
     rf"""<(?:
@@ -121,7 +124,8 @@ class Page:
             return
         element = Element(tag, source, self._open[-1], len(self._elements) + 1, len(self._texts))
         self._elements.append(element)
-        if tag in _VOID or (source[-1:] == "/" and any(outer.tag == "svg" for outer in [*self._open, element])):
+        closes_itself = source[-1:] == "/" and "svg" in [tag, *[outer.tag for outer in self._open[-_REACH:]]]
+        if tag in _VOID or closes_itself:
             element.end, element.text_end = element.start, element.text_start
         else:
             self._open.append(element)
@@ -133,7 +137,7 @@ class Page:
 
     def _close(self, tags: Container[str], shields: Container[str]) -> bool:
         """End the innermost open element among ``tags`` and all within it, unless a shield comes first."""
-        for candidate in reversed(self._open):
+        for candidate in reversed(self._open[-_REACH:]):
             if candidate.tag in tags:
                 while candidate.end is None:
                     element = self._open.pop()

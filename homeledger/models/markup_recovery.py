@@ -4,7 +4,7 @@ Generated class names change with a portal's releases; the shape of its pages mo
 on which a field was read teach where it stands without regard to classes: on which *path* of tags,
 and there as the n-th element, after a certain label, or as all elements. On a page that lacks the
 field, an element in such a place is taken for it if its classes were never seen on that path. An
-element with familiar classes is something else, and the ad simply doesn't have the field.
+element with familiar classes is something else: the ad doesn't have the field, which counts against the place.
 """
 
 import sys
@@ -94,20 +94,17 @@ def recover_fields(pages: DataFrame, feeds: DataFrame) -> DataFrame:
 
     on_path = [*_FIELD, "path"]
     places = F.array(F.lit("all"), F.concat(F.lit("number "), "position"), F.concat(F.lit("after "), "label"))
-    examples = occupants.where(F.col("is_field").isNotNull())
+    well_read = occupants.where(F.col("is_field").isNotNull())
+    familiar = materialize(well_read.select(*on_path, "classes").distinct())
+    placed = occupants.withColumn("place", F.explode(places))
     trusted = materialize(
-        examples.withColumn("place", F.explode(places))
+        placed.join(familiar, [*on_path, "classes"], "left_semi")
         .groupBy(*on_path, "place")
         .agg(((F.count_if("is_field") + 1) / (F.count("*") + 2)).alias("confidence"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
-    familiar = materialize(examples.select(*on_path, "classes").distinct())
-    candidates = (
-        occupants.where(F.col("value") != "")
-        .join(familiar, [*on_path, "classes"], "left_anti")
-        .withColumn("place", F.explode(places))
-        .join(trusted, [*on_path, "place"])
-    )
+    strangers = placed.where(F.col("value") != "").join(familiar, [*on_path, "classes"], "left_anti")
+    candidates = strangers.join(trusted, [*on_path, "place"])
     return candidates.groupBy("fetch_id", *on_path, "position", "value", F.col("classes").alias("new_classes")).agg(
         F.max("confidence").alias("confidence")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions.homes import parse_floor, standard_floor
+from homeledger.operators.keys import first_per_key
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import read_tables
 
@@ -117,10 +118,12 @@ def score_matches(homes: DataFrame) -> DataFrame:
     chance = F.greatest(matches - coincidences + 0.5, F.lit(0.5)) / (matches + 1)
     chances = materialize(found.groupBy("level", "crowding").agg(chance.alias("probability")))
 
+    # Two listings of the same day may have chosen each other.
+    recent = found.where(~F.col("is_control")).withColumn("pair", F.sort_array(F.array("listing_id", "match_id")))
     partners = homes.select("listing_id", "platform", "url", "price", "area_m2")
     partners = partners.toDF("match_id", *[f"match_{name}" for name in partners.columns[1:]])
     pairs = (
-        found.where(~F.col("is_control"))
+        first_per_key(recent, ["pair"], ["level", "match_id"])
         .join(chances, ["level", "crowding"])
         .join(partners, "match_id")
         .where(F.coalesce(F.col("url") != F.col("match_url"), F.lit(True)))

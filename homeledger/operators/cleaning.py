@@ -1,10 +1,11 @@
 """Turns the uncleaned texts of ads into listing records, by each portal's own rules.
 
-Everything here is a native expression on one row. ``clean_ads`` derives all fields, and Spark prunes
-the rules and input columns that a caller doesn't select. Null list items never match a rule.
+Each step takes ads with the columns of ad_texts and their feed's platform, deal_type and property_type,
+and adds its fields as native expressions, so nothing is shuffled and nothing leaves the JVM. Fields are
+null for an unknown platform, and null list items never match a rule.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,191 +58,185 @@ PHOTO_PATTERNS = {
 }
 
 
-def clean_ads(ads: DataFrame, photo_patterns: Mapping[str, str] = PHOTO_PATTERNS) -> DataFrame:
-    """Add the landing table's columns, the list ``photos`` and the ``reason`` to reject the ad, if any.
-
-    ``ads`` has the columns of ad_texts and its feed's platform, deal_type and property_type.
-    """
-    return (
-        ads.withColumns(_shared_readings())
-        .withColumns(
-            {
-                "deal_type": _deal_type(),
-                "property_type": _property_type(),
-                "_year": _year(),
-                "photos": _photos(photo_patterns),
-                **_place_names(),
-            }
-        )
-        .withColumns(
-            {
-                **_place(),
-                "price": parse_price(F.col("price_text")),
-                "area_m2": _area(),
-                "floor": _floor(),
-                "rooms": _rooms(),
-                "build_year": F.col("_year").cast("string"),
-                "build_period": _build_period(),
-                "layout": _layout(),
-                "image_urls": F.array_join("photos", ";"),
-                "scraped_on": F.col("fetched_at").cast("date"),
-                "processed": F.lit(False),
-            }
-        )
-        .withColumns({"fingerprint": homes.fingerprint(), "reason": _reject_reason()})
-        .drop("_crumbs", "_trail", "_cells", "_address", "_year", "_city", "_county")
+def clean_ads(ads: DataFrame) -> DataFrame:
+    """Add all columns of the landing table, and the ``reason`` to reject the ad, if there is one."""
+    for step in (with_reject_reason, with_area, with_floor, with_rooms, with_build_year, with_layout, with_photos):
+        ads = step(ads)
+    return ads.withColumns(
+        {
+            "price": parse_price(F.col("price_text")),
+            "fingerprint": homes.fingerprint(),
+            "scraped_on": F.col("fetched_at").cast("date"),
+            "processed": F.lit(False),
+        }
     )
 
 
-def _by_portal(a: Column | None, b: Column | None, c: Column | None) -> Column:
-    platform = F.col("platform")
-    return F.when(platform == PORTAL_A, a).when(platform == PORTAL_B, b).when(platform == PORTAL_C, c)
-
-
-def _shared_readings() -> dict[str, Column]:
-    """Lists that several rules need, each computed only for the portal that uses it."""
+def with_classes(ads: DataFrame) -> DataFrame:
+    """Set deal_type and property_type, from the breadcrumbs where the feed doesn't fix them."""
+    if "_crumbs" in ads.columns:
+        return ads
 
-    def crumb(text: Column) -> Column:
+    def meaning(text: Column) -> Column:
         deal, kind = label_by_words(text, CRUMB_DEALS), label_by_words(text, CRUMB_TYPES)
         return F.struct(text.alias("text"), deal.alias("deal"), kind.alias("type"))
 
-    def cell(text: Column) -> Column:
-        return F.struct(text.alias("text"), label_by_words(text, CELL_TOPICS).alias("topic"))
-
-    def lowered(column: str) -> Column:
-        return F.transform(F.array_compact(column), lambda text: F.lower(text))
-
-    platform = F.col("platform")
-    return {
-        "_crumbs": F.when(platform == PORTAL_A, F.transform(lowered("crumbs"), crumb)),
-        "_trail": F.when(platform == PORTAL_B, F.filter("crumbs", lambda text: text != "")),
-        "_cells": F.when(platform == PORTAL_C, F.transform(lowered("lines"), cell)),
-        "_address": F.when(platform == PORTAL_C, F.transform(F.split("address_text", ","), tidy_place)),
-    }
-
-
-def _line(label: str) -> Column:
-    """The last attribute line with this label."""
-    return last_where(F.col("lines"), lambda line: line.startswith(label))
-
-
-def _cell(topic: str, holding: str = "") -> Column:
-    """The text of the last detail cell on this topic in which the pattern ``holding`` occurs."""
-    cells = F.col("_cells")
-    return last_where(cells, lambda cell: (cell["topic"] == topic) & cell["text"].rlike(holding))["text"]
-
-
-def _deal_type() -> Column:
-    of_feed = F.col("deal_type")
-    return _by_portal(last_item(F.array_compact("_crumbs.deal")), of_feed, of_feed)
-
+    ads = _with_reading(_with_trail(ads), "_crumbs", PORTAL_A, lambda: F.transform(_lowered("crumbs"), meaning))
+    last_deal, last_type = (last_item(F.array_compact(f"_crumbs.{name}")) for name in ("deal", "type"))
+    return ads.withColumns(
+        {
+            "deal_type": _by_portal(last_deal, F.col("deal_type"), F.col("deal_type")),
+            "property_type": _by_portal(last_type, F.get("_trail", 1), F.col("property_type")),
+        }
+    )
 
-def _property_type() -> Column:
-    return _by_portal(last_item(F.array_compact("_crumbs.type")), F.get("_trail", 1), F.col("property_type"))
 
+def with_location(ads: DataFrame) -> DataFrame:
+    """Add city and county, both or neither, with the capital's districts written after its name.
 
-def _place_names() -> dict[str, Column]:
-    """The second portal's trail runs home, type, county, city; the third's address ends city, county."""
-    address = F.col("_address")
-    city = _by_portal(
-        tidy_place(F.col("city_text")),
-        tidy_place(F.get("_trail", 3)),
-        F.coalesce(F.try_element_at(address, F.lit(-2)), last_item(address)),
+    The second portal's trail runs home, type, county, city; the third's address ends in city and county.
+    """
+    ads = _with_reading(
+        _with_trail(ads), "_address", PORTAL_C, lambda: F.transform(F.split("address_text", ","), tidy_place)
     )
-    county = _by_portal(tidy_place(F.col("county_text")), tidy_place(F.get("_trail", 2)), last_item(address))
-    return {"_city": city, "_county": county_name(county)}
-
-
-def _place() -> dict[str, Column]:
-    """City and county, both or neither, with the capital's districts written after its name."""
-    city, county, prefix = F.col("_city"), F.col("_county"), F.lit(CAPITAL)
+    address, city, county, capital = F.col("_address"), F.col("city"), F.col("county"), F.lit(CAPITAL)
+    names = {
+        "city": _by_portal(
+            tidy_place(F.col("city_text")),
+            tidy_place(F.get("_trail", 3)),
+            F.coalesce(F.try_element_at(address, F.lit(-2)), last_item(address)),
+        ),
+        "county": county_name(
+            _by_portal(tidy_place(F.col("county_text")), tidy_place(F.get("_trail", 2)), last_item(address))
+        ),
+    }
     district = _by_portal(
         city,
-        F.when(city.contains(CAPITAL), city).otherwise(F.concat_ws(", ", prefix, city)),
-        F.concat_ws(", ", prefix, first_where(F.col("_address"), lambda piece: piece.contains("Sector"))),
+        F.when(city.contains(CAPITAL), city).otherwise(F.concat_ws(", ", capital, city)),
+        F.concat_ws(", ", capital, first_where(address, lambda piece: piece.contains("Sector"))),
     )
     complete = (city != "") & (county != "")
-    return {
-        "city": F.when(complete, F.when(county == CAPITAL, district).otherwise(city)),
-        "county": F.when(complete, county),
-    }
+    return ads.withColumns(names).withColumns(
+        {
+            "city": F.when(complete, F.when(county == capital, district).otherwise(city)),
+            "county": F.when(complete, county),
+        }
+    )
 
 
-def _area() -> Column:
-    """The first portal's digits are joined as they stand, decimals too: stored identities rest on that."""
+def with_area(ads: DataFrame) -> DataFrame:
+    """Add area_m2. The first portal's digits are joined, decimals too: stored identities rest on that."""
     marked_cells = F.filter("area_texts", lambda cell: contains_any(cell, AREA_MARKS))
     digits = _by_portal(
         all_digits(after_colon(_line(AREA_LABEL))),
         area_digits(F.get(F.array_compact("area_texts"), 0)),
         first_where(F.transform(marked_cells, area_digits), lambda area: area.rlike("[1-9]")),
     )
-    return digits.try_cast("int")
-
-
-def _floor() -> Column:
-    return _by_portal(
-        after_colon(_line(FLOOR_LABEL)), homes.parse_floor(F.col("floor_text")), homes.parse_floor(_cell("floor"))
-    )
-
+    return ads.withColumn("area_m2", digits.try_cast("int"))
 
-def _year() -> Column:
-    return parse_year(_by_portal(None, F.col("year_text"), _cell("year", holding="[0-9]{4}")))
 
+def with_floor(ads: DataFrame) -> DataFrame:
+    parsed = homes.parse_floor(_by_portal(None, F.col("floor_text"), _cell("floor")))
+    as_written = F.when(F.col("platform") == PORTAL_A, after_colon(_line(FLOOR_LABEL)))
+    return _with_cells(ads).withColumn("floor", as_written.otherwise(parsed))
 
-def _build_period() -> Column:
-    of_year = homes.build_period(F.col("_year"))
-    return _by_portal(after_colon(_line(PERIOD_LABEL)), of_year, of_year)
 
+def with_rooms(ads: DataFrame) -> DataFrame:
+    """Add rooms. The first portal has up to three sources: its rooms element, a house's line, a flat's crumb."""
 
-def _layout() -> Column:
-    return _by_portal(
-        after_colon(_line(LAYOUT_LABEL)),
-        first_where(F.col("lines"), lambda amenity: amenity.rlike(homes.LAYOUTS)),
-        homes.layout_in(F.col("description")),
-    )
-
+    def follow(trail: Column, crumb: Column) -> Column:
+        kind = F.coalesce(crumb["type"], trail["type"])
+        text = F.when(kind == FLAT, crumb["text"]).otherwise(trail["text"])
+        return F.struct(kind.alias("type"), text.alias("text"))
 
-def _rooms() -> Column:
+    last_flat_crumb = F.aggregate("_crumbs", F.lit(None).cast("struct<type: string, text: string>"), follow)["text"]
     text, line = F.col("rooms_text"), _line(ROOMS_LABEL)
-    best_source = (
+    rooms = _by_portal(
         F.when(text.startswith(ROOMS_LABEL), after_colon(text))
         .when((F.col("property_type") == HOUSE) & line.isNotNull(), after_colon(line))
-        .otherwise(all_digits(_last_flat_crumb()))
-    )
-    return _by_portal(
-        best_source, without_leading_zeros(strip(text)), first_number(_cell("rooms", holding="[0-9]"))
+        .otherwise(all_digits(last_flat_crumb)),
+        without_leading_zeros(strip(text)),
+        first_number(_cell("rooms", holding="[0-9]")),
     )
+    return _with_cells(with_classes(ads)).withColumn("rooms", rooms)
 
 
-def _last_flat_crumb() -> Column:
-    """The last crumb at which the trail so far speaks of flats; such a crumb names the rooms."""
+def with_build_year(ads: DataFrame) -> DataFrame:
+    """Add build_year and build_period. The first portal shows no year, only a period in its own words."""
+    year = parse_year(_by_portal(None, F.col("year_text"), _cell("year", holding="[0-9]{4}")))
+    as_written = F.when(F.col("platform") == PORTAL_A, after_colon(_line(PERIOD_LABEL)))
+    period = as_written.otherwise(homes.build_period(F.col("build_year")))
+    dated = _with_cells(ads).withColumn("build_year", year)
+    return dated.withColumns({"build_year": F.col("build_year").cast("string"), "build_period": period})
 
-    def follow(trail: Column, crumb: Column) -> Column:
-        kind = F.coalesce(crumb["type"], trail["type"])
-        text = F.when(kind == FLAT, crumb["text"]).otherwise(trail["text"])
-        return F.struct(kind.alias("type"), text.alias("text"))
 
-    return F.aggregate("_crumbs", F.lit(None).cast("struct<type: string, text: string>"), follow)["text"]
+def with_layout(ads: DataFrame) -> DataFrame:
+    layout = _by_portal(
+        after_colon(_line(LAYOUT_LABEL)),
+        first_where(F.col("lines"), lambda amenity: amenity.rlike(homes.LAYOUTS)),
+        homes.layout_in(F.col("description")),
+    )
+    return ads.withColumn("layout", layout)
+
 
+def with_photos(ads: DataFrame, patterns: Mapping[str, str] = PHOTO_PATTERNS) -> DataFrame:
+    """Add the list ``photos``, each once and in page order, and image_urls, which joins it."""
 
-def _photos(patterns: Mapping[str, str]) -> Column:
     def is_photo(src: Column) -> Column:
         return _by_portal(*[src.rlike(patterns[portal]) for portal in (PORTAL_A, PORTAL_B, PORTAL_C)])
 
-    return F.array_distinct(F.filter(F.coalesce("image_srcs", F.array()), is_photo))
+    photos = F.array_distinct(F.filter(F.coalesce("image_srcs", F.array()), is_photo))
+    return ads.withColumn("photos", photos).withColumn("image_urls", F.array_join("photos", ";"))
+
 
+def with_reject_reason(ads: DataFrame) -> DataFrame:
+    """Add the classes, the location, and the ``reason`` why the ad gives no record, if it doesn't."""
 
-def _reject_reason() -> Column:
     def is_malformed(line: Column) -> Column:
         is_read = starts_with_any(line, (FLOOR_LABEL, PERIOD_LABEL, LAYOUT_LABEL))
         is_read |= line.startswith(ROOMS_LABEL) & (F.col("property_type") == HOUSE)
         return (is_read & ~line.contains(":")) | (line.startswith(AREA_LABEL) & ~line.rlike(":[^0-9]*[0-9]"))
 
-    rooms_text, trail_length = F.col("rooms_text"), F.size("_trail")
-    malformed = F.exists("lines", is_malformed) | (rooms_text.startswith(ROOMS_LABEL) & ~rooms_text.contains(":"))
-    placeless = F.col("county").isNull()
-    return _by_portal(
+    rooms, trail_length, placeless = F.col("rooms_text"), F.size("_trail"), F.col("county").isNull()
+    malformed = F.exists("lines", is_malformed) | (rooms.startswith(ROOMS_LABEL) & ~rooms.contains(":"))
+    reason = _by_portal(
         F.when(placeless, "bad_location").when(malformed, "bad_attribute"),
         F.when(trail_length.between(2, 3), "short_crumbs").when((trail_length > 3) & placeless, "bad_location"),
         None,
-    ).otherwise("unknown_feed")
+    )
+    return with_location(with_classes(ads)).withColumn("reason", reason.otherwise("unknown_feed"))
+
+
+def _by_portal(a: Column | None, b: Column | None, c: Column | None) -> Column:
+    platform = F.col("platform")
+    return F.when(platform == PORTAL_A, a).when(platform == PORTAL_B, b).when(platform == PORTAL_C, c)
+
+
+def _with_reading(ads: DataFrame, name: str, portal: str, reading: Callable[[], Column]) -> DataFrame:
+    """Add a helper list that several steps share, once, and only for the portal that needs it."""
+    return ads if name in ads.columns else ads.withColumn(name, F.when(F.col("platform") == portal, reading()))
+
+
+def _with_trail(ads: DataFrame) -> DataFrame:
+    return _with_reading(ads, "_trail", PORTAL_B, lambda: F.filter("crumbs", lambda text: text != ""))
+
+
+def _with_cells(ads: DataFrame) -> DataFrame:
+    def with_topic(text: Column) -> Column:
+        return F.struct(text.alias("text"), label_by_words(text, CELL_TOPICS).alias("topic"))
+
+    return _with_reading(ads, "_cells", PORTAL_C, lambda: F.transform(_lowered("lines"), with_topic))
+
+
+def _lowered(texts: str) -> Column:
+    return F.transform(F.array_compact(texts), lambda text: F.lower(text))
+
+
+def _line(label: str) -> Column:
+    """The last attribute line with this label."""
+    return last_where(F.col("lines"), lambda line: line.startswith(label))
+
+
+def _cell(topic: str, holding: str = "") -> Column:
+    """The text of the last detail cell on this topic in which the pattern ``holding`` occurs."""
+    return last_where(F.col("_cells"), lambda cell: (cell["topic"] == topic) & cell["text"].rlike(holding))["text"]

@@ -65,8 +65,8 @@ def with_dimension_ids(
 
     A place that is stored twice resolves to its lower id, so no row is doubled.
     """
-    places = localities.join(counties, "county_id").groupBy(*PLACE).agg(F.min("locality_id").alias("locality_id"))
-    keyed = join_summary(rows, places, PLACE)
+    places = localities.groupBy("county_id", "city").agg(F.min("locality_id").alias("locality_id"))
+    keyed = join_summary(rows.join(counties, "county"), places, ["county_id", "city"])
     for dimension in LOOKUP_DIMENSIONS:
         keyed = keyed.join(members_of(lookups, dimension), dimension, "left")
     return keyed
@@ -74,8 +74,7 @@ def with_dimension_ids(
 
 def with_place_names(listings: DataFrame, counties: DataFrame, localities: DataFrame) -> DataFrame:
     """Add the city and county that locality_id leads to, null where it leads nowhere."""
-    places = localities.join(counties, "county_id", "left").drop("county_id")
-    return listings.join(places, "locality_id", "left")
+    return listings.join(localities, "locality_id", "left").join(counties, "county_id", "left").drop("county_id")
 
 
 def with_member_names(listings: DataFrame, lookups: DataFrame, *dimensions: str) -> DataFrame:

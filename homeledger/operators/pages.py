@@ -104,7 +104,6 @@ def probe_pages(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     rechecks = with_feed(of_kind(pages, "recheck"), feeds).select(
         "fetch_id",
         "url",
-        "fetch_error",
         "fetched_at",
         "platform",
         readable.alias("readable"),
@@ -123,5 +122,5 @@ def probe_pages(pages: DataFrame, feeds: DataFrame) -> DataFrame:
             .otherwise("unpriced"),
         )
         .withColumn("observed_price", F.when(state == "priced", price).when(state == "unpriced", 0))
-        .select("fetch_id", "url", "state", "observed_price", "fetch_error", "fetched_at")
+        .select("fetch_id", "url", "state", "observed_price", "fetched_at")
     )

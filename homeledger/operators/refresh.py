@@ -42,11 +42,6 @@ def live_listings(listings: DataFrame, landed: DataFrame, history: DataFrame) ->
     )
 
 
-def without_failed_checks(observations: DataFrame) -> DataFrame:
-    """Leave out the checks that failed, which would otherwise close their listings for good."""
-    return observations.where(F.col("observed_price").isNotNull() | F.col("fetch_error").isNull())
-
-
 def _action(observed: Column, price: Column, is_active: Column) -> Column:
     return (
         F.when(observed.isNull(), F.when(is_active, DEACTIVATE).otherwise(KEEP))

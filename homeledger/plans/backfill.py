@@ -17,6 +17,7 @@ from homeledger.functions.homes import OTHER, property_class
 from homeledger.operators.dimensions import members_of
 from homeledger.operators.facts import pending_rows
 from homeledger.operators.history import with_versions
+from homeledger.operators.landing import new_landing_rows, sift_records
 from homeledger.operators.refresh import daily_observations, replay
 from homeledger.plans.landing import land
 from homeledger.plans.normalizing import normalize
@@ -65,7 +66,8 @@ def _day_other_class_arrives(warehouse: Warehouse, records: DataFrame) -> date |
     stored = members_of(warehouse.read("lookups"), "property_type").where(wording == OTHER).select(wording)
     if not stored.union(pending_rows(warehouse.landing_inbox()).where(is_other).select(wording)).isEmpty():
         return None
-    return new_landing_rows(records, warehouse.read("raw_listings")).where(is_other).agg(F.min("scraped_on")).first()[0]
+    arriving = new_landing_rows(sift_records(records), warehouse.read("raw_listings"))
+    return arriving.where(is_other).agg(F.min("scraped_on")).first()[0]
 
 
 def backfill_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.functions.numbers import parse_price
-from homeledger.operators.cleaning import clean_ads
+from homeledger.operators import cleaning
 from homeledger.operators.pages import with_feed
+from homeledger.operators.skew import fill_cores
 from homeledger.plans.quarantine import REJECTED_ADS
 from homeledger.session import side_by_side
 from homeledger.sources.schemas import LANDING_COLUMNS
@@ -13,9 +14,9 @@ from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_table, read_tables
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     texts, feeds = read_tables(spark, data_dir, "ad_texts", "feeds")
-    return clean_ads(with_feed(texts, feeds, "deal_type", "property_type"))
+    return with_feed(texts, feeds, "deal_type", "property_type")
 
 
 def _per_ad(ads: DataFrame, *columns: str | Column) -> DataFrame:
@@ -24,17 +25,18 @@ def _per_ad(ads: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def _rejected(ads: DataFrame) -> DataFrame:
-    return _per_ad(ads.where(F.col("reason").isNotNull()), "url", "reason")
+    return ads.where(F.col("reason").isNotNull()).select("text_id", "url", "reason")
 
 
 def assemble_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a complete listing record for each ad, or else the reason why it is rejected."""
-    ads = _cleaned(spark, data_dir)
+    cleaned = cleaning.clean_ads(fill_cores(_read_ads(spark, data_dir)))
     store = TableStore(spark, output_dir)
     with store.transaction():
+        ads = store.stage(_per_ad(cleaned, *LANDING_COLUMNS, "reason"))
         records, rejects = side_by_side(
             spark,
-            lambda: store.replace("ad_records", _per_ad(ads.where(F.col("reason").isNull()), *LANDING_COLUMNS)),
+            lambda: store.replace("ad_records", ads.where(F.col("reason").isNull()).drop("reason")),
             lambda: store.replace(REJECTED_ADS, _rejected(ads)),
         )
         store.report("assemble", records=records.count, rejected_ads=rejects.count)
@@ -43,17 +45,18 @@ def assemble_records(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def reject_ads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ads that give no record: of an unknown feed, without a place, or with a broken attribute."""
-    return TableStore(spark, output_dir).publish(REJECTED_ADS, _rejected(_cleaned(spark, data_dir)))
+    rejected = _rejected(cleaning.with_reject_reason(_read_ads(spark, data_dir)))
+    return TableStore(spark, output_dir).publish(REJECTED_ADS, rejected.distinct())
 
 
 def clean_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's city and county, with the capital's sectors spelt alike."""
-    return _per_ad(_cleaned(spark, data_dir), "city", "county")
+    return _per_ad(cleaning.with_location(_read_ads(spark, data_dir)), "city", "county")
 
 
 def classify_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's deal type and property type, from its breadcrumbs or its feed."""
-    return _per_ad(_cleaned(spark, data_dir), "deal_type", "property_type")
+    return _per_ad(cleaning.with_classes(_read_ads(spark, data_dir)), "deal_type", "property_type")
 
 
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,29 +66,29 @@ def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's area in whole square metres."""
-    return _per_ad(_cleaned(spark, data_dir), "area_m2")
+    return _per_ad(cleaning.with_area(_read_ads(spark, data_dir)), "area_m2")
 
 
 def parse_floors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's floor, as a number or a name."""
-    return _per_ad(_cleaned(spark, data_dir), "floor")
+    return _per_ad(cleaning.with_floor(_read_ads(spark, data_dir)), "floor")
 
 
 def resolve_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's number of rooms, from the most reliable source that its page has."""
-    return _per_ad(_cleaned(spark, data_dir), "rooms")
+    return _per_ad(cleaning.with_rooms(_read_ads(spark, data_dir)), "rooms")
 
 
 def parse_build_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's year of construction and its building period."""
-    return _per_ad(_cleaned(spark, data_dir), "build_year", "build_period")
+    return _per_ad(cleaning.with_build_year(_read_ads(spark, data_dir)), "build_year", "build_period")
 
 
 def detect_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's room layout, from its attributes, its amenities or its whole description."""
-    return _per_ad(_cleaned(spark, data_dir), "layout")
+    return _per_ad(cleaning.with_layout(_read_ads(spark, data_dir)), "layout")
 
 
 def gallery_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's own photos, once each and in page order, and their number."""
-    return _per_ad(_cleaned(spark, data_dir), "image_urls", F.size("photos").alias("images"))
+    return _per_ad(cleaning.with_photos(_read_ads(spark, data_dir)), "image_urls", F.size("photos").alias("images"))

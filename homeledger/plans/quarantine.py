@@ -12,8 +12,5 @@ BROKEN_LINES = "broken_lines"
 
 
 def set_aside(store: TableStore, table: str, rows: DataFrame, key: str) -> Written:
-    """Add rows to a quarantine table, each ``key`` once however often it is offered."""
-    distinct = rows.distinct()
-    if table in store.tables:
-        distinct = distinct.join(store.read(table), key, "left_anti")
-    return store.append(table, distinct)
+    """Add rows, which have each ``key`` once, to a quarantine table, unless an earlier run has."""
+    return store.append(table, rows.join(store.read(table), key, "left_anti") if table in store.tables else rows)

@@ -1,19 +1,13 @@
 """The third stage: observations of ad URLs update the history and the listings' current prices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators.history import close_periods, new_periods, with_current_prices, with_versions
-from homeledger.operators.pages import probe_pages
-from homeledger.operators.refresh import (
-    action_counts,
-    changes_on,
-    classify,
-    daily_observations,
-    live_listings,
-    replay,
-    without_failed_checks,
-)
+from homeledger.operators.pages import of_kind, probe_pages
+from homeledger.operators.refresh import action_counts, changes_on, classify, daily_observations, live_listings, replay
 from homeledger.plans.scraping import read_crawl
 from homeledger.plans.views import PERIOD_COLUMNS, priced_history
 from homeledger.session import side_by_side
@@ -23,6 +17,8 @@ from homeledger.sources.warehouse import Warehouse
 
 REFRESH_TABLES = ("listings", "raw_listings", "listing_history")
 
+_REPLAYED_THROUGH = "replayed_through"
+
 
 def candidates_in(warehouse: Warehouse) -> DataFrame:
     return live_listings(*map(warehouse.read, REFRESH_TABLES))
@@ -48,35 +44,38 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         )
 
 
-def refresh(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Apply each URL's latest observation. All changes are dated by the latest check of all."""
+def refresh(warehouse: Warehouse, observations: DataFrame, run_date: date | None = None) -> None:
+    """Apply each URL's latest observation, dating all changes ``run_date``, by default the last check's day."""
+    run_date = run_date or _last_day(observations, "checked_at")
+    if run_date is None:
+        return
+    counts = Observation()
+    actions = classify(candidates_in(warehouse), observations).observe(counts, *action_counts())
     with warehouse.transaction():
-        actions, run_date = side_by_side(
-            warehouse.spark,
-            lambda: warehouse.stage(classify(candidates_in(warehouse), observations)),
-            lambda: observations.agg(F.max("checked_at").cast("date")).first()[0],
-        )
-        counts, _ = side_by_side(
-            warehouse.spark,
-            actions.agg(*action_counts()).first,
-            lambda: apply_changes(warehouse, changes_on(actions, run_date)),
-        )
-        warehouse.report("refresh", **counts.asDict())
+        apply_changes(warehouse, changes_on(actions, run_date))
+        warehouse.report("refresh", **counts.get)
+
+
+def _last_day(rows: DataFrame, column: str) -> date | None:
+    return rows.agg(F.max(column).cast("date")).first()[0]
 
 
-def refresh_from_pages(
-    warehouse: Warehouse, pages: DataFrame, feeds: DataFrame, ignore_errors: bool = False
-) -> None:
+def refresh_from_pages(warehouse: Warehouse, pages: DataFrame, feeds: DataFrame, ignore_errors: bool = False) -> None:
     """Refresh from refetched pages. A page that can't be read closes its listing, unless ``ignore_errors``."""
-    observations = probe_pages(pages, feeds).select(
-        F.col("fetch_id").alias("check_id"),
-        "url",
-        "observed_price",
-        F.when(F.col("state") == "error", F.coalesce("fetch_error", F.lit("unreadable"))).alias("fetch_error"),
-        F.col("fetched_at").alias("checked_at"),
-    )
-    with warehouse.transaction():
-        refresh(warehouse, warehouse.stage(without_failed_checks(observations) if ignore_errors else observations))
+    probes = probe_pages(pages, feeds)
+    trusted = probes.where(F.col("state") != "error") if ignore_errors else probes
+    observations = trusted.withColumnsRenamed({"fetch_id": "check_id", "fetched_at": "checked_at"})
+    refresh(warehouse, observations, _last_day(of_kind(pages, "recheck"), "fetched_at"))
+
+
+def replay_days(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Apply the days that come after the last one replayed. An earlier day would bring old prices back."""
+    if replayed_through := warehouse.marks.get(_REPLAYED_THROUGH):
+        observations = observations.where(F.col("checked_at").cast("date") > replayed_through)
+    if last_day := _last_day(observations, "checked_at"):
+        with warehouse.transaction():
+            apply_changes(warehouse, replay(candidates_in(warehouse), daily_observations(observations)))
+            warehouse.marks[_REPLAYED_THROUGH] = last_day.isoformat()
 
 
 def refresh_prices(
@@ -136,17 +135,3 @@ def replay_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)
     replay_days(warehouse, read_table(spark, data_dir, "observations"))
     return with_versions(warehouse.read("listing_history")).select("listing_id", *PERIOD_COLUMNS)
-
-
-def replay_days(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Apply the days that come after the last one replayed. An earlier day would bring old prices back."""
-    day = F.col("checked_at").cast("date")
-    if replayed_through := warehouse.marks.get("replayed_through"):
-        observations = observations.where(day > replayed_through)
-    with warehouse.transaction():
-        last_day, _ = side_by_side(
-            warehouse.spark,
-            lambda: observations.agg(F.max(day).cast("string")).first()[0],
-            lambda: apply_changes(warehouse, replay(candidates_in(warehouse), daily_observations(observations))),
-        )
-        warehouse.marks["replayed_through"] = last_day or replayed_through

@@ -65,23 +65,14 @@ class TableStore:
         return self._state["marks"]
 
     @property
-    def counts(self) -> dict[str, dict[str, int]]:
+    def counts(self) -> dict[str, dict[str, float | None]]:
         """What each stage reported when it last ran."""
         return self._state["counts"]
 
     def read(self, table: str) -> DataFrame:
         if table not in self.tables:
             raise LookupError(f"there is no table {table} in {self.root}")
-        entry = self._state["tables"][table]
-        base, *later = entry["layers"]
-        rows = self._scan(entry["schema"], base["folders"])
-        for layer in later:
-            newer = self._scan(entry["schema"], layer["folders"])
-            if layer["key"]:
-                rows = rows.join(newer, layer["key"], "left_anti").select(rows.columns)
-            if layer["adds"]:
-                rows = rows.unionByName(newer)
-        return rows
+        return self._merge_layers(table)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -128,7 +119,7 @@ class TableStore:
         """Make ``rows`` the whole content of the table."""
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         folder, count = self._write(table, rows, partition_by)
-        self._restart(table, schema, folder)
+        self._restart(table, schema, folder, partition_by)
         return Written(self.read(table), count)
 
     def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -155,14 +146,37 @@ class TableStore:
 
     def compact(self, table: str) -> None:
         """Rewrite the table as one folder of evenly sized files."""
-        self.replace(table, self.read(table).hint("rebalance"))
-
-    def report(self, stage: str, **counts: int) -> None:
-        """Log a stage's row counts and keep them with the commit."""
+        partition_by = self._state["tables"][table]["partition_by"]
+        self.replace(table, self._merge_layers(table).hint("rebalance", *partition_by), partition_by)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced tables and failed runs. They may be removed while no job or reader is at work."""
+        entries = self._state["tables"].values()
+        used = {folder for entry in entries for layer in entry["layers"] for folder in layer["folders"]}
+        present = [
+            f"{table}/{name}" for table in self.tables for name in SharedPath(self.spark, f"{self.root}/{table}").names()
+        ]
+        return [f"{self.root}/{folder}" for folder in present if folder not in used]
+
+    def report(self, stage: str, **counts: float | None) -> None:
+        """Log a stage's row counts or measures of quality, and keep them with the commit."""
         self._require_transaction()
         log.info("%s in %s: %s", stage, self.root, counts)
         self.counts[stage] = counts
 
+    def _merge_layers(self, table: str) -> DataFrame:
+        """Each layer first hides the earlier rows that have one of its keys, then adds its own rows."""
+        entry = self._state["tables"][table]
+        base, *later = entry["layers"]
+        rows = self._scan(entry["schema"], base["folders"])
+        for layer in later:
+            newer = self._scan(entry["schema"], layer["folders"])
+            if layer["key"]:
+                rows = rows.join(newer, layer["key"], "left_anti").select(rows.columns)
+            if layer["adds"]:
+                rows = rows.unionByName(newer)
+        return rows
+
     def _add_layer(self, table: str, rows: DataFrame, key: list[str], adds: bool = True) -> Written:
         if table not in self.tables:
             return self.replace(table, rows)
@@ -185,9 +199,12 @@ class TableStore:
         counted.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         return folder, seen.get["rows"]
 
-    def _restart(self, table: str, schema: str, folder: str) -> None:
-        layers = [{"key": [], "adds": True, "folders": [folder]}]
-        self._state["tables"][table] = {"schema": " ".join(schema.split()), "layers": layers}
+    def _restart(self, table: str, schema: str, folder: str, partition_by: Sequence[str] = ()) -> None:
+        self._state["tables"][table] = {
+            "schema": " ".join(schema.split()),
+            "partition_by": list(partition_by),
+            "layers": [{"key": [], "adds": True, "folders": [folder]}],
+        }
 
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         # Own folders are listed relative to the root, so that a store can be moved.

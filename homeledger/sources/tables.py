@@ -2,22 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.sources.files import SharedPath
 from homeledger.sources.schemas import SCHEMAS
 from homeledger.sources.warehouse import Warehouse
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet`` with its declared schema.
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read each ``<data_dir>/<table>.parquet`` with its declared schema.
 
     ``data_dir`` may also be a location that the jobs have written, so reports run on either.
     """
-    location = f"{data_dir}/{table}.parquet"
-    if SharedPath(spark, location).exists():
-        return spark.read.schema(SCHEMAS[table]).parquet(location)
-    return Warehouse(spark, data_dir).read(table)
+    written = Warehouse(spark, data_dir)
+    return [
+        written.read(table)
+        if table in written.tables
+        else spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+        for table in tables
+    ]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Several tables of one folder, in the order asked for."""
-    return [read_table(spark, data_dir, table) for table in tables]
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_tables(spark, data_dir, table)[0]

@@ -55,9 +55,6 @@ class Warehouse(TableStore):
             return rows.unionByName(super().read(_LANDING_ARCHIVE))
         return rows
 
-    def compact(self, table: str) -> None:
-        self.replace(table, super().read(table).hint("rebalance"))
-
     def landing_inbox(self) -> DataFrame:
         """The part of the landing table that may hold pending rows."""
         return super().read("raw_listings")

@@ -14,7 +14,7 @@ from homeledger.streaming.source import play_table
 
 def land_continuously(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Land each micro-batch of scraped records. A landed fingerprint is never forgotten or changed."""
-    return exactly_once(records, warehouse, "land", lambda batch: land(warehouse, warehouse.stage(batch)))
+    return exactly_once(records, warehouse, "land", lambda batch: land(warehouse, batch))
 
 
 def normalize_continuously(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

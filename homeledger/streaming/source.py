@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from homeledger.operators.skew import fill_cores
 from homeledger.sources.files import SharedPath
 from homeledger.sources.schemas import SCHEMAS
 from homeledger.sources.tables import read_table
@@ -15,10 +16,10 @@ from homeledger.sources.warehouse import Warehouse
 DELIVERIES = 3
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, max_bytes: str | None = None) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, max_bytes: int | None = None) -> DataFrame:
     """The rows of Parquet files that appear anywhere under ``folder``, with the table's declared schema.
 
-    ``max_bytes``, such as '200g', limits one micro-batch, so that a backlog is worked off in steps.
+    ``max_bytes`` limits one micro-batch, so that a backlog is worked off in steps.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
@@ -33,13 +34,13 @@ def play_table(
 ) -> Warehouse:
     """Feed every row of a stored table to a streaming ``job``, and return the warehouse afterwards.
 
-    Rows are dealt out to the deliveries in turn, so they arrive out of order and apart from their
+    Rows are dealt out to the deliveries at random, so they arrive out of order and apart from their
     copies. The job stops after each delivery and restarts from nothing but its written state.
     """
     spark, play = warehouse.spark, uuid.uuid4().hex
     waiting, inbox = f"{warehouse.root}/_deliveries/{play}", f"{warehouse.root}/_deliveries/{table}"
-    dealt = read_table(spark, data_dir, table).withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.parquet(waiting, partitionBy="delivery")
+    dealt = read_table(spark, data_dir, table).withColumn("delivery", F.floor(F.rand(seed=1) * deliveries))
+    fill_cores(dealt).write.parquet(waiting, partitionBy="delivery")
     for number in range(deliveries):
         delivery = SharedPath(spark, f"{waiting}/delivery={number}")
         delivery.make_folder()
