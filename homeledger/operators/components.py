@@ -1,14 +1,15 @@
 """Connected components of a graph given as a table of edges.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). In each pass every vertex merges into whichever of itself and its neighbours comes
-first in a pseudo-random order. The graph shrinks by a constant factor per pass, so even long chains
-need only logarithmically many, and a vertex of huge degree is handled by partial aggregation.
+analysis", 2020). In each pass every vertex merges into a nearby one that comes early in a pseudo-random
+order. The graph shrinks by a constant factor per pass, so even long chains need only logarithmically
+many, and a vertex of huge degree is handled by partial aggregation.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.operators.skew import join_summary
 from homeledger.sources.scratch import Scratch
 
 
@@ -36,13 +37,18 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """The first pass orders by id, which collapses at once a group that is linked to its lowest member."""
+    """Each vertex's earliest neighbour, or that one's earliest neighbour if it comes earlier still.
 
-    def rank(vertex: str):
-        return F.struct((F.xxhash64(vertex, F.lit(seed)) if seed else F.col(vertex)).alias("rank"), F.col(vertex).alias("id"))
+    The second step is what collapses a star of any size in a single pass.
+    """
+
+    def rank(vertex: str) -> Column:
+        return F.struct(F.xxhash64(vertex, F.lit(seed)).alias("order"), F.col(vertex).alias("id"))
 
-    ends = edges.select(F.explode(F.array("source", "target")).alias("vertex"), F.least(rank("source"), rank("target")).alias("first"))
-    return ends.groupBy("vertex").agg(F.min("first")["id"].alias("component"))
+    ends = edges.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("vertex", "neighbour"))
+    earliest = ends.groupBy("vertex").agg(F.min(rank("neighbour"))["id"].alias("neighbour"))
+    two_steps = join_summary(earliest, earliest.toDF("neighbour", "beyond"), ["neighbour"])
+    return two_steps.select("vertex", F.least(rank("neighbour"), rank("beyond"))["id"].alias("component"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
