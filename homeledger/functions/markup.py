@@ -52,7 +52,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_REFERENCE = re.compile(r"&(?:#[0-9A-Za-z]+;?|([0-9A-Za-z]++(?:;|(?!=))))")
+_ENTITY = re.compile(r"&(?:#[0-9A-Za-z]+;?|([0-9A-Za-z]++(?:;|(?!=))))")
 
 
 class Element:
@@ -69,7 +69,7 @@ class Element:
         for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.source):
             if found.lower() == name:
                 value = double_quoted or single_quoted or bare
-                return _REFERENCE.sub(_decode_in_attribute, value) if "&" in value else value
+                return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
         return None
 
     def may_hold(self, text: str) -> bool:
@@ -77,9 +77,9 @@ class Element:
         return text in self.source or "&" in self.source
 
 
-def _decode_in_attribute(reference: re.Match) -> str:
+def _decode_in_attribute(entity: re.Match) -> str:
     """Only whole entity names count here, which keeps URLs such as ``?a=1&region=2`` intact."""
-    return unescape(reference[0]) if reference[1] is None or reference[1] in html5 else reference[0]
+    return unescape(entity[0]) if entity[1] is None or entity[1] in html5 else entity[0]
 
 
 class Page:

@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.models.learning import category, clamp, fit_classifier, load_model, save_model, with_estimate
@@ -39,20 +40,12 @@ def _with_features(listings: DataFrame, valuation: Valuation) -> DataFrame:
 
 
 def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
-    """The area under the ROC curve, from counts per thousandth of probability, and the calibration."""
-    bins = scored.groupBy(F.floor(F.col("probability") * 1000).alias("bin")).agg(
-        F.count_if("exited").cast("double").alias("exits"),
-        F.count_if(~F.col("exited")).cast("double").alias("stays"),
-        F.sum("probability").alias("expected"),
-    )
-    outranked = F.sum("stays").over(Window.partitionBy(F.col("bin") >= 0).orderBy("bin")) - F.col("stays") / 2
-    exits, stays = F.sum("exits"), F.sum("stays")
-    quality = bins.withColumn("wins", F.col("exits") * outranked).agg(
-        F.try_divide(F.sum("wins"), exits * stays).alias("area_under_roc"),
-        F.try_divide(F.sum("expected"), exits + stays).alias("mean_probability"),
-        F.try_divide(exits, exits + stays).alias("exit_share"),
-    )
-    return quality.first().asDict()
+    """The mean probability beside the share that exited, and the area under the ROC curve if there is one."""
+    outcomes = scored.select(F.col("exited").cast("double").alias("label"), "probability")
+    exit_share, mean_probability = outcomes.agg(F.avg("label"), F.avg("probability")).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = None if exit_share in (None, 0, 1) else evaluator.evaluate(outcomes)
+    return {"area_under_roc": area, "mean_probability": mean_probability, "exit_share": exit_share}
 
 
 def early_exit_model(
@@ -69,7 +62,8 @@ def early_exit_model(
     history = read_table(spark, data_dir, "listing_history")
     listings = materialize(at_publication(read_placed_listings(spark, data_dir), history))
     published_on = F.col("published_on")
-    training, held_out = listings.where(published_on < train_before), listings.where(published_on.between(*score_between))
+    training = listings.where(published_on < train_before)
+    held_out = listings.where(published_on.between(*score_between))
     valuation = Valuation.fit(training)
     model = fit_classifier(materialize(_with_features(training, valuation)), _FEATURES, F.col("exited"))
     store = TableStore(spark, output_dir)
@@ -77,6 +71,7 @@ def early_exit_model(
         valuation.save(store)
         save_model(store, _MODEL, model)
         scored = with_estimate(_with_features(held_out, valuation), load_model(store, _MODEL))
-        written = store.publish("exit_chances", scored.select("listing_id", "exited", scored.estimate.alias("probability")))
+        chances = scored.select("listing_id", "exited", F.col("estimate").alias("probability"))
+        written = store.publish("exit_chances", chances)
         store.report(_MODEL, **held_out_quality(written))
     return written

@@ -62,7 +62,8 @@ def _cells() -> Column:
 
 def describe_homes(listings: DataFrame, landed: DataFrame, localities: DataFrame) -> DataFrame:
     """What is compared of each listing. Places go by name, since a place may be stored under two ids."""
-    market = F.struct("county_id", F.coalesce("city", F.col("locality_id").cast("string")), "property_type_id", "deal_type_id")
+    place = F.coalesce("city", F.col("locality_id").cast("string"))
+    market = F.struct("county_id", place, "property_type_id", "deal_type_id")
     details = F.struct(standard_floor(parse_floor(F.col("floor"))), F.lower("layout"))
     return (
         listings.where((F.col("price") > 0) & F.col("published_on").isNotNull())

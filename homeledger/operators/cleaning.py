@@ -136,9 +136,10 @@ def with_area(ads: DataFrame) -> DataFrame:
 
 
 def with_floor(ads: DataFrame) -> DataFrame:
-    parsed = homes.parse_floor(_by_portal(None, F.col("floor_text"), _cell("floor")))
-    as_written = F.when(F.col("platform") == PORTAL_A, after_colon(_line(FLOOR_LABEL)))
-    return _with_cells(ads).withColumn("floor", as_written.otherwise(parsed))
+    """Add floor. The first portal's wording is kept; the others' is reduced to a name or a number."""
+    texts = _with_cells(ads).withColumn("floor", _by_portal(_line(FLOOR_LABEL), F.col("floor_text"), _cell("floor")))
+    as_written = F.when(F.col("platform") == PORTAL_A, after_colon(F.col("floor")))
+    return texts.withColumn("floor", as_written.otherwise(homes.parse_floor(F.col("floor"))))
 
 
 def with_rooms(ads: DataFrame) -> DataFrame:
@@ -171,6 +172,7 @@ def with_build_year(ads: DataFrame) -> DataFrame:
 
 
 def with_layout(ads: DataFrame) -> DataFrame:
+    """Add layout: an attribute's value, a whole amenity, or the first keyword of the description."""
     layout = _by_portal(
         after_colon(_line(LAYOUT_LABEL)),
         first_where(F.col("lines"), lambda amenity: amenity.rlike(homes.LAYOUTS)),

@@ -53,7 +53,12 @@ def new_images(loaded: DataFrame, images: DataFrame) -> DataFrame:
 
 
 def flag_processed(landed: DataFrame, listings: DataFrame) -> DataFrame:
-    """Set ``processed`` on the landing rows whose fingerprint has a listing; the others keep their flag."""
-    listed = listings.select("fingerprint").distinct().withColumn("listed", F.lit(True))
-    processed = F.col("processed") | F.col("listed").isNotNull()
-    return landed.join(listed, "fingerprint", "left").withColumn("processed", processed).select(landed.columns)
+    """Set ``processed`` on the landing rows whose fingerprint has a listing; the others keep their flag.
+
+    The rows left over are looked for by key alone. After a load there are none, and no whole row is joined.
+    """
+    unlisted = not_stored(pending_rows(landed).select("fingerprint"), listings, ["fingerprint"])
+    if unlisted.isEmpty():
+        return landed.withColumn("processed", F.lit(True))
+    marked = landed.join(unlisted.withColumn("unlisted", F.lit(True)), "fingerprint", "left")
+    return marked.withColumn("processed", F.col("unlisted").isNull()).select(landed.columns)

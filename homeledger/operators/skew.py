@@ -1,16 +1,21 @@
 """Keeping tasks even when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.sources.files import SharedPath
+
 # A group with more rows than this session setting is never given to a single task.
 HEAVY_ROWS_SETTING = "spark.homeledger.heavyGroupRows"
 DEFAULT_HEAVY_ROWS = 50_000
 
 MAX_LISTED_GROUPS = 1_000
 LANES_PER_PARTITION = 4
+SMALL_BYTES_PER_CORE = 32 * 2**20
 
 
 def lane_count(rows: DataFrame) -> int:
@@ -45,11 +50,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that come from a handful of files over all cores, ahead of costly work per row.
+    """Spread rows that come from a few small files over all cores, ahead of costly work per row.
 
-    A table of many files is left alone: its scan is parallel already and nothing is shuffled.
+    Any larger table is left alone: its scan is parallel already, and nothing is shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
-        return rows
-    return rows.repartition(cores)
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    running_bytes = accumulate(SharedPath(spark, unquote(file)).size() for file in files)
+    is_small = 0 < len(files) < cores and all(total <= cores * SMALL_BYTES_PER_CORE for total in running_bytes)
+    return rows.repartition(cores) if is_small else rows

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from homeledger.functions.homes import OTHER, property_class
 from homeledger.operators.dimensions import members_of
-from homeledger.operators.facts import pending_rows
 from homeledger.operators.history import with_versions
 from homeledger.operators.landing import new_landing_rows, sift_records
 from homeledger.operators.refresh import daily_observations, replay
 from homeledger.plans.landing import land
-from homeledger.plans.normalizing import normalize
+from homeledger.plans.normalizing import normalize, pending_in
 from homeledger.plans.refreshing import apply_changes, candidates_in
 from homeledger.plans.views import PERIOD_COLUMNS, compared_with
 from homeledger.sources.tables import read_tables
@@ -64,7 +63,7 @@ def _day_other_class_arrives(warehouse: Warehouse, records: DataFrame) -> date |
     wording = F.col("property_type")
     is_other = wording.isNotNull() & (property_class(wording) == OTHER)
     stored = members_of(warehouse.read("lookups"), "property_type").where(wording == OTHER).select(wording)
-    if not stored.union(pending_rows(warehouse.landing_inbox()).where(is_other).select(wording)).isEmpty():
+    if not stored.union(pending_in(warehouse).where(is_other).select(wording)).isEmpty():
         return None
     arriving = new_landing_rows(sift_records(records), warehouse.read("raw_listings"))
     return arriving.where(is_other).agg(F.min("scraped_on")).first()[0]

@@ -29,6 +29,10 @@ NAME_COLUMNS = ["county", "city", *LOOKUP_DIMENSIONS]
 LOADED_COLUMNS = ["fingerprint", *NAME_COLUMNS, "floor", "price", "published_on", "history_rows", "image_rows"]
 
 
+def pending_in(warehouse: Warehouse) -> DataFrame:
+    return pending_rows(warehouse.read_unsettled("raw_listings"))
+
+
 def add_counties(warehouse: Warehouse, pending: DataFrame) -> Written:
     return warehouse.insert("counties", new_counties(pending, warehouse.read("counties")), ["county"])
 
@@ -79,21 +83,23 @@ def load_rows(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
 def normalize(warehouse: Warehouse) -> None:
     """Load all pending landing rows and flag them processed, as one unit."""
     with warehouse.transaction():
-        pending = pending_rows(warehouse.landing_inbox())
+        pending = pending_in(warehouse)
         if not pending.isEmpty():
             mark_loaded(warehouse, load_rows(warehouse, pending))
 
 
 def mark_loaded(warehouse: Warehouse, listings: DataFrame) -> None:
     """Flag the pending landing rows that have one of ``listings``."""
-    warehouse.settle_inbox(flag_processed(warehouse.landing_inbox(), listings))
+    flagged = flag_processed(warehouse.read_unsettled("raw_listings"), listings)
+    archived, pending = warehouse.settle("raw_listings", flagged)
+    warehouse.report("flag", archived=archived.count, still_pending=pending.count)
 
 
 def _open(
     spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str
 ) -> tuple[Warehouse, DataFrame]:
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, "raw_listings", *tables)
-    return warehouse, pending_rows(warehouse.landing_inbox())
+    return warehouse, pending_in(warehouse)
 
 
 def normalize_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -170,7 +176,7 @@ def _add_to_listings(
 ) -> DataFrame:
     """Run a step that adds rows to listings. New listings are loaded first, so that every id resolves."""
     warehouse = Warehouse(spark, output_dir).complete_from(data_dir)
-    pending, stored = pending_rows(warehouse.landing_inbox()), warehouse.read("listings")
+    pending, stored = pending_in(warehouse), warehouse.read("listings")
     with warehouse.transaction():
         counts = add_listings(warehouse, pending)
         added = step(warehouse, warehouse.stage(listings_of(pending, warehouse.read("listings"))))

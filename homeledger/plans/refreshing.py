@@ -1,6 +1,7 @@
 """The third stage: observations of ad URLs update the history and the listings' current prices."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,23 +26,22 @@ def candidates_in(warehouse: Warehouse) -> DataFrame:
 
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Write the history and the listings as the changes leave them, both or neither."""
+    """Write the history and the listings as the changes leave them, both or neither.
+
+    The changes are staged first. While they are small, both tables are then rewritten without a shuffle.
+    """
     with warehouse.transaction():
-        changes = warehouse.stage(changes)
+        changes, _ = side_by_side(warehouse.spark, partial(warehouse.stage, changes), warehouse.last_ids)
         if changes.isEmpty():
             return
-        history, listings = warehouse.read("listing_history"), warehouse.read("listings")
+        history, listings = warehouse.read_unsettled("listing_history"), warehouse.read("listings")
 
         def write_history() -> None:
-            warehouse.replace("listing_history", close_periods(history, changes))
+            warehouse.settle("listing_history", close_periods(history, changes))
             warehouse.insert("listing_history", new_periods(changes), ["listing_id", "valid_from"])
 
-        side_by_side(
-            warehouse.spark,
-            warehouse.last_ids,
-            write_history,
-            lambda: warehouse.replace("listings", with_current_prices(listings, changes)),
-        )
+        repriced = with_current_prices(listings, changes)
+        side_by_side(warehouse.spark, write_history, lambda: warehouse.replace("listings", repriced))
 
 
 def refresh(warehouse: Warehouse, observations: DataFrame, run_date: date | None = None) -> None:

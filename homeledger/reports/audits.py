@@ -49,54 +49,30 @@ def integrity_violations(
     """One row per rule, with the rows that were checked and how many of them break it."""
     named = with_member_names(listings.join(localities, "locality_id", "left"), lookups, *LOOKUP_DIMENSIONS)
     dangling = [F.col(f"{name}_id").isNotNull() & F.col(name).isNull() for name in LOOKUP_DIMENSIONS]
-    reports = [
-        _tally(
-            _marked(localities, counties, "county_id"),
-            locality_without_county=_unmatched(),
-            locality_twice=F.count("*") - F.count_distinct("county_id", "city"),
-        ),
-        _tally(named, listing_without_dimension=F.count_if(reduce(or_, dangling, F.col("city").isNull()))),
-        _tally(
-            _marked(listings.groupBy("fingerprint").count(), landed, "fingerprint"),
-            _rows_where(F.lit(True)),
-            listing_without_landing_row=_rows_where(F.col("matched").isNull()),
-            listing_twice=_rows_where(F.col("fingerprint").isNotNull()) - F.count("fingerprint"),
-        ),
-        _tally(_marked(listings, history.select("listing_id").distinct(), "listing_id"), listing_without_history=_unmatched()),
-        _tally(
-            _marked(landed, listings.select("fingerprint").distinct(), "fingerprint"),
-            processed_without_listing=F.count_if(F.col("processed") & F.col("matched").isNull()),
-        ),
-        *[
-            _tally(
-                _marked(rows.groupBy("listing_id").count(), listings, "listing_id"),
-                _rows_where(F.lit(True)),
-                **{rule: _rows_where(F.col("matched").isNull())},
-            )
-            for rule, rows in (("history_without_listing", history), ("image_without_listing", images))
-        ],
-    ]
-    return reduce(DataFrame.unionByName, reports)
-
-
-def _marked(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Add ``matched``, which is null unless ``other``, in which ``key`` is unique, has the row's key."""
-    return rows.join(other.select(key, F.lit(True).alias("matched")), key, "left")
-
-
-def _unmatched() -> Column:
-    return F.count_if(F.col("matched").isNull())
+    rules = {
+        "locality_without_county": _orphans(localities, counties, "county_id"),
+        "locality_twice": _tally(localities, F.count("*") - F.count_distinct("county_id", "city")),
+        "listing_without_dimension": _tally(named, F.count_if(reduce(or_, dangling, F.col("city").isNull()))),
+        "listing_without_landing_row": _orphans(listings, landed, "fingerprint"),
+        "listing_twice": _tally(listings, F.count("fingerprint") - F.count_distinct("fingerprint")),
+        "listing_without_history": _orphans(listings, history, "listing_id"),
+        "processed_without_listing": _orphans(landed, listings, "fingerprint", among="processed"),
+        "history_without_listing": _orphans(history, listings, "listing_id"),
+        "image_without_listing": _orphans(images, listings, "listing_id"),
+    }
+    return reduce(DataFrame.union, [counts.select(F.lit(rule).alias("rule"), "*") for rule, counts in rules.items()])
 
 
-def _rows_where(test: Column) -> Column:
-    """Count the rows of a table that was reduced to a ``count`` per key before its join."""
-    return F.coalesce(F.sum(F.when(test, F.col("count"))), F.lit(0))
+def _tally(rows: DataFrame, violations: Column) -> DataFrame:
+    return rows.agg(F.count("*").alias("checked"), violations.alias("violations"))
 
 
-def _tally(rows: DataFrame, checked: Column | None = None, **rules: Column) -> DataFrame:
-    checked = F.count("*") if checked is None else checked
-    counts = rows.agg(checked.alias("checked"), *[count.alias(rule) for rule, count in rules.items()])
-    return counts.unpivot("checked", list(rules), "rule", "violations").select("rule", "checked", "violations")
+def _orphans(rows: DataFrame, parents: DataFrame, key: str, among: str = "true") -> DataFrame:
+    """Count the rows whose ``key`` no parent has. Both sides are reduced to one row per key before they meet."""
+    per_key = rows.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(F.expr(among)).alias("bound"))
+    matched = per_key.join(parents.select(key).distinct().withColumn("found", F.lit(True)), key, "left")
+    unmatched = F.when(F.col("found").isNull(), F.col("bound"))
+    return matched.agg(F.sum("rows").alias("checked"), F.sum(unmatched).alias("violations")).fillna(0)
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:

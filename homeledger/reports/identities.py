@@ -34,7 +34,8 @@ def compare_portals(records: DataFrame) -> DataFrame:
     """One row per two platforms. Homes are first counted by which platforms have them, in what price order."""
     latest_price = F.max_by("price", F.struct("scraped_on", "record_id")).alias("price")
     offers = valid_records(records).groupBy("fingerprint", "platform").agg(latest_price)
-    homes = offers.groupBy("fingerprint").agg(F.sort_array(F.collect_list(F.struct("platform", "price"))).alias("offers"))
+    by_platform = F.sort_array(F.collect_list(F.struct("platform", "price")))
+    homes = offers.groupBy("fingerprint").agg(by_platform.alias("offers"))
 
     def ranked(offer: Column) -> Column:
         cheaper = F.filter("offers", lambda other: other["price"] < offer["price"])

@@ -5,6 +5,8 @@ that fit them best. Spark reduces the data to one comparison per pair of months,
 on the calendar and not on the number of listings, and each deal type's equations are solved in a task.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ from homeledger.sources.tables import read_table, read_tables
 # what the row adds to the count reported for `month`. Each comparison is listed from both its months.
 _COMPARISON = "deal_type string, month date, other date, weight double, gap double, rows bigint"
 
+_INDEX = "deal_type string, month date, rows bigint, price_index double"
+
 
 def _fit_levels(comparisons: DataFrame, count_name: str) -> DataFrame:
     """The index of each month that comparisons connect to its deal type's earliest month, which has 100."""
@@ -38,7 +42,7 @@ def _fit_levels(comparisons: DataFrame, count_name: str) -> DataFrame:
     pairs = comparisons.groupBy("deal_type", "month", "other").agg(
         *[F.sum(name).alias(name) for name in ("weight", "gap", "rows")]
     )
-    index = pairs.groupBy("deal_type").applyInPandas(solve, "deal_type string, month date, rows bigint, price_index double")
+    index = pairs.groupBy("deal_type").applyInPandas(solve, _INDEX)
     return index.withColumnRenamed("rows", count_name)
 
 
@@ -67,7 +71,7 @@ def index_within_segments(priced: DataFrame) -> DataFrame:
     their segments as matrix products.
     """
 
-    def compare(batches):
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for deal_type, segments in batch.groupby("deal_type"):
                 months, columns = np.unique(np.concatenate(segments["months"].to_list()), return_inverse=True)

@@ -69,7 +69,8 @@ def match_last_seen_prices(records: DataFrame, observations: DataFrame) -> DataF
     """An as-of join, worked out once per URL and day, so that a busy URL costs no more than its days."""
     priced = records.where(F.col("price") > 0).select("record_id", "price", "url", F.col("scraped_on").alias("day"))
     check = F.struct(*CHECK_ORDER, "observed_price").alias("check")
-    checks = observations.where(F.col("observed_price") > 0).select("url", F.col("checked_at").cast("date").alias("day"), check)
+    checked_on = F.col("checked_at").cast("date").alias("day")
+    checks = observations.where(F.col("observed_price") > 0).select("url", checked_on, check)
     last_seen = (
         checks.unionByName(priced.select("url", "day"), allowMissingColumns=True)
         .groupBy("url", "day")

@@ -30,7 +30,8 @@ def count_frequent_images(images: DataFrame) -> DataFrame:
     urls = _with_url(images).select("image_url")
     sketch = urls.freqItems(["image_url"], support=1 / (2 * FREQUENT_ONE_IN))
     suspects = sketch.select(F.explode("image_url_freqItems").alias("image_url"))
-    counts = urls.join(F.broadcast(suspects), "image_url", "left_semi").groupBy("image_url").agg(F.count("*").alias("uses"))
+    suspected = urls.join(F.broadcast(suspects), "image_url", "left_semi")
+    counts = suspected.groupBy("image_url").agg(F.count("*").alias("uses"))
     uses, total = F.col("uses"), urls.select(F.count("*")).scalar()
     return counts.where((uses >= MIN_FREQUENT_USES) & (uses * FREQUENT_ONE_IN >= total))
 

@@ -35,6 +35,7 @@ def suggest_localities(landed: DataFrame, counties: DataFrame, localities: DataF
     stored = localities.join(counties, "county_id")
     new = materialize(count_places(pending_rows(landed)).join(stored, PLACE, "left_anti"))
     known = stored.select("county", F.col("locality_id").alias("match_id"), F.col("city").alias("match_city"))
+    # Spark judges size by the localities' files, and would broadcast their far more numerous forms.
     near = (
         _with_forms(new.select(PLACE), "city")
         .join(_with_forms(known, "match_city").hint("merge"), ["county", "form"])

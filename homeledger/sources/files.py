@@ -20,6 +20,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if the folder is missing."""
         entries = self._files.listStatus(self._path) if self.exists() else []

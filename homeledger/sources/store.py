@@ -154,7 +154,9 @@ class TableStore:
         entries = self._state["tables"].values()
         used = {folder for entry in entries for layer in entry["layers"] for folder in layer["folders"]}
         present = [
-            f"{table}/{name}" for table in self.tables for name in SharedPath(self.spark, f"{self.root}/{table}").names()
+            f"{table}/{name}"
+            for table in self.tables
+            for name in SharedPath(self.spark, f"{self.root}/{table}").names()
         ]
         return [f"{self.root}/{folder}" for folder in present if folder not in used]
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from homeledger.operators.keys import with_new_ids
 from homeledger.session import side_by_side
 from homeledger.sources.files import SharedPath
-from homeledger.sources.schemas import LOOKUP_DIMENSIONS, WAREHOUSE_SCHEMAS, columns_of
+from homeledger.sources.schemas import ACTIVE, LOOKUP_DIMENSIONS, WAREHOUSE_SCHEMAS, columns_of
 from homeledger.sources.store import TableStore, Written
 
-# Landing rows move here once they are processed, so that a load never rewrites those of earlier loads.
-_LANDING_ARCHIVE = "raw_listings_archive"
+# Rows that can never change again. They move to an archive, which later runs read but don't rewrite.
+_FINAL_ROWS = {"raw_listings": "processed", "listing_history": f"status <> '{ACTIVE}'"}
 
 # Columns that hold a member_id under another name.
-_MEMBER_REFERENCES = {f"{dimension}_id": "member_id" for dimension in LOOKUP_DIMENSIONS}
+_MEMBER_COLUMNS = {f"{dimension}_id": "member_id" for dimension in LOOKUP_DIMENSIONS}
 
 
 class Warehouse(TableStore):
@@ -50,23 +50,21 @@ class Warehouse(TableStore):
         return self.declare(WAREHOUSE_SCHEMAS)
 
     def read(self, table: str) -> DataFrame:
-        rows = super().read(table)
-        if table == "raw_listings" and _LANDING_ARCHIVE in self.tables:
-            return rows.unionByName(super().read(_LANDING_ARCHIVE))
-        return rows
-
-    def landing_inbox(self) -> DataFrame:
-        """The part of the landing table that may hold pending rows."""
-        return super().read("raw_listings")
-
-    def settle_inbox(self, flagged: DataFrame) -> None:
-        """Store the inbox's rows with their new flags; only those still pending stay in it."""
-        archived, left = side_by_side(
+        rows, archive = self.read_unsettled(table), f"{table}_archive"
+        return rows.unionByName(super().read(archive)) if archive in self.tables else rows
+
+    def read_unsettled(self, table: str) -> DataFrame:
+        """The table without its archive: at least all pending landing rows, or all active history rows."""
+        return super().read(table)
+
+    def settle(self, table: str, rows: DataFrame) -> list[Written]:
+        """Put ``rows`` in the place of ``read_unsettled``. Gives the final ones, now archived, and the rest."""
+        is_final = F.expr(_FINAL_ROWS[table])
+        return side_by_side(
             self.spark,
-            lambda: self.append(_LANDING_ARCHIVE, flagged.where("processed")),
-            lambda: self.replace("raw_listings", flagged.where(~F.col("processed"))),
+            lambda: self.append(f"{table}_archive", rows.where(is_final)),
+            lambda: self.replace(table, rows.where(~is_final)),
         )
-        self.report("flag", processed=archived.count, pending=left.count)
 
     def insert(self, table: str, rows: DataFrame, order: Sequence[str]) -> Written:
         """Append ``rows`` under fresh ids. ``order`` identifies a row, as in ``with_new_ids``."""
@@ -82,7 +80,7 @@ class Warehouse(TableStore):
     def last_ids(self) -> dict[str, int]:
         """The highest value in use per kind of id, found once and from then on kept with each commit.
 
-        References count too: a new row must not adopt stored rows whose id so far led nowhere.
+        Foreign keys count too: a new row must not adopt stored rows whose id so far led nowhere.
         """
         with self._ids_lock:
             if "last_ids" not in self.marks:
@@ -93,7 +91,7 @@ class Warehouse(TableStore):
         keyed = [table for table in WAREHOUSE_SCHEMAS if table in self.tables and table != "raw_listings"]
         found: dict[str, int] = {}
         for column, highest in reduce(DataFrame.unionByName, map(self._highest_ids, keyed)).collect():
-            kind = _MEMBER_REFERENCES.get(column, column)
+            kind = _MEMBER_COLUMNS.get(column, column)
             found[kind] = max(found.get(kind, 0), highest or 0)
         return found
 

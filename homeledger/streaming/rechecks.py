@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,9 +21,13 @@ from homeledger.streaming.source import play_table
 
 URL_STATUS, ALERTS = "url_status", "price_drop_alerts"
 
-_SEEN_CHECKS, _DAILY_CHECKS, _ALERT_PRICES = "seen_checks", "daily_checks", "alert_prices"
+# The tables in which the streams keep their state.
+_SEEN_CHECKS, _DAILY_CHECKS = "seen_checks", "daily_checks"
+_SEEN_PRICES, _ALERT_PRICES = "seen_prices", "alert_prices"
 _WATCHED, _FIRST_HISTORY, _FIRST_LISTINGS = "watched_listings", "history_at_start", "listings_at_start"
 
+_ALERT_SCHEMA = "listing_id bigint, observed_price bigint, url string, stored_price bigint, drop_share double"
+
 
 def track_history(observations: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep history and prices as a replay of all observations so far would leave them.
@@ -120,29 +124,27 @@ def _status_of_each(observations: DataFrame) -> DataFrame:
 def alert_on_drops(
     observations: DataFrame, store: TableStore, watched: DataFrame, percent: int = 5
 ) -> DataStreamWriter:
-    """Append an alert once per ``watched`` listing and observed price at least ``percent`` below its own."""
+    """Append an alert once per ``watched`` listing and observed price at least ``percent`` below its own.
+
+    The listings and their prices are fixed when the stream first starts. So a URL's price can only
+    raise alerts when it is first seen, and repeats are dropped before they meet any listing.
+    """
     if ALERTS not in store.tables:
         with store.transaction():
-            store.declare(
-                {ALERTS: "listing_id bigint, observed_price bigint, url string, stored_price bigint, drop_share double"}
-            )
+            store.declare({ALERTS: _ALERT_SCHEMA, _SEEN_PRICES: "url string, observed_price bigint"})
             store.replace(_ALERT_PRICES, watched.select("listing_id", "url", F.col("price").alias("stored_price")))
 
-    observed, stored = F.col("observed_price"), F.col("stored_price")
+    observed, stored, exact = F.col("observed_price"), F.col("stored_price"), "decimal(20, 0)"
+    is_drop = observed.cast(exact) * 100 <= stored.cast(exact) * (100 - percent)
 
     def apply(batch: DataFrame) -> None:
-        prices = store.stage(batch.distinct())
-        drops = store.read(_ALERT_PRICES).join(prices, "url").where(_exact(observed) * 100 <= _exact(stored) * (100 - percent))
-        alerts = store.stage(drops.withColumn("drop_share", 1 - observed / stored))
-        append_unseen(store, ALERTS, alerts, ["listing_id", "observed_price"])
+        new_prices = append_unseen(store, _SEEN_PRICES, store.stage(batch.distinct()), ["url", "observed_price"])
+        drops = store.read(_ALERT_PRICES).join(new_prices, "url").where(is_drop)
+        store.append(ALERTS, drops.withColumn("drop_share", 1 - observed / stored))
 
     return exactly_once(observations.where(observed > 0).select("url", observed), store, "alert_on_drops", apply)
 
 
-def _exact(price: Column) -> Column:
-    return price.cast("decimal(20, 0)")
-
-
 def stream_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Play the observations through ``track_history``, and give the history with current prices."""
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)

@@ -75,7 +75,8 @@ class SlowWarehouse:
         def insert(table, id_column, rows):
             # New ids start far above those that stored rows refer to in vain.
             last = f"(SELECT greatest(max({id_column}), 10000000) FROM {table})"
-            self.run(f"INSERT INTO {table} BY NAME SELECT {last} + row_number() OVER () AS {id_column}, * FROM ({rows})")
+            numbered = f"SELECT {last} + row_number() OVER () AS {id_column}, * FROM ({rows})"
+            self.run(f"INSERT INTO {table} BY NAME {numbered}")
 
         def member(name):
             return f"(SELECT member_id FROM lookups WHERE dimension = '{name}' AND name = a.{name}) AS {name}_id"

@@ -2,15 +2,17 @@
 
 import json
 import shutil
+from datetime import date
 
 from homeledger.cli import build_parser, find_jobs, main
 from homeledger.sources.warehouse import Warehouse
 
 
-def test_every_job_is_offered_with_its_purpose(capsys):
+def test_jobs_are_offered_with_their_options():
     jobs = find_jobs()
     assert {"full_run", "market_summary", "stream_url_status", "asking_price_model"} < set(jobs)
-    assert all(build_parser().parse_args(["run", name, "folder"]).job is jobs[name] for name in ("full_run", "ad_edits"))
+    arguments = build_parser().parse_args(["run", "asking_price_model", "folder", "--value-from", "2026-01-31"])
+    assert (arguments.job, arguments.value_from) == (jobs["asking_price_model"], date(2026, 1, 31))
 
 
 def test_refresh_can_ignore_failed_fetches_and_a_report_reads_what_it_wrote(spark, awkward_dir, tmp_path, capsys):
@@ -32,5 +34,6 @@ def test_refresh_can_ignore_failed_fetches_and_a_report_reads_what_it_wrote(spar
 def test_a_stream_works_off_a_folder(spark, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward_dir}/fetched_pages.parquet", tmp_path / "inbox")
-    main(["stream", "count-fetches", str(tmp_path / "inbox"), awkward_dir, str(tmp_path / "out"), "--max-bytes", "9000"])
+    folders = [str(tmp_path / "inbox"), awkward_dir, str(tmp_path / "out")]
+    main(["stream", "count-fetches", *folders, "--max-bytes", "9000"])
     assert sum(row.fetches for row in Warehouse(spark, str(tmp_path / "out")).read("fetch_health").collect()) == 600

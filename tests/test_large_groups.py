@@ -61,7 +61,8 @@ def test_quantiles_of_heavy_groups_are_exact(spark, crowded, tiny_tasks):
 
 def test_new_ids_are_distinct_dense_and_independent_of_partitioning(spark):
     rows = spark.range(20_000).select((F.col("id") / 3).cast("int").alias("key"), "id")
-    one, other = (sorted(with_new_ids(part, "new", 500, ["key", "id"]).collect()) for part in (rows, rows.repartition(5)))
+    one = sorted(with_new_ids(rows, "new", 500, ["key", "id"]).collect())
+    other = sorted(with_new_ids(rows.repartition(5), "new", 500, ["key", "id"]).collect())
     ids = [row.new for row in one]
     assert one == other
     assert len(set(ids)) == 20_000 and 500 < min(ids) and max(ids) < 500 + 1.3 * 20_000
@@ -72,7 +73,8 @@ def test_components_of_chains_stars_and_rings(spark):
     chain, star, ring = range(150), range(1000, 1400), random.Random(1).sample(range(-99, 0), 30)
     edges = [*zip(chain, chain[1:]), *[(leaf, 1200) for leaf in star], *zip(ring, [*ring[1:], ring[0]])]
     members = {}
-    for vertex, component in connected_components(spark.createDataFrame(edges * 2, "source long, target long")).collect():
+    components = connected_components(spark.createDataFrame(edges * 2, "source long, target long"))
+    for vertex, component in components.collect():
         members.setdefault(component, []).append(vertex)
     assert sorted(map(sorted, members.values())) == [sorted(ring), list(chain), list(star)]
 
@@ -80,7 +82,8 @@ def test_components_of_chains_stars_and_rings(spark):
 def test_spark_splits_the_join_when_most_listings_share_a_url(spark, settings, capsys):
     url = F.when(F.col("id") < 40_000, "promoted").otherwise(F.col("id").cast("string")).alias("url")
     ids = spark.range(0, 60_000, numPartitions=8)
-    candidates = ids.select(url, *[F.xxhash64("id").alias(name) for name in ("listing_id", "price", "active_history_id")])
+    any_numbers = [F.xxhash64("id").alias(name) for name in ("listing_id", "price", "active_history_id")]
+    candidates = ids.select(url, *any_numbers)
     observations = ids.select(url, *[F.col("id").alias(name) for name in ("check_id", "checked_at", "observed_price")])
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -87,7 +87,9 @@ def test_no_input_makes_the_reader_fail(html):
         assert all(field.values(page) == [] for field in fields.values())
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "<b></i>", "<b><li></li>", "<g/>"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "<b></i>", "<b><li></li>", "<g/>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     Page(piece * 50_000)

@@ -52,8 +52,8 @@ def test_valuation_beats_the_baseline_and_ignores_the_asked_price(spark, sample_
     reported = {"held_out_error": np.median(errors), "baseline_error": baseline_error}
     assert store.counts["asking_price_model"] == pytest.approx(reported, rel=0.02)
 
-    repriced = read_placed_listings(spark, sample_dir).join(valued, "listing_id", "left_semi").withColumn("price", F.lit(1))
-    again = Valuation.load(store).value(repriced)
+    repriced = read_placed_listings(spark, sample_dir).withColumn("price", F.lit(1))
+    again = Valuation.load(store).value(repriced.join(valued, "listing_id", "left_semi"))
     assert_same_rows(again.select("listing_id", "predicted_price").collect(), valued.drop("price").collect())
 
 
@@ -63,7 +63,8 @@ def test_early_exits_are_ranked_and_calibrated(spark, sample_dir, tmp_path):
     area = (scored.probability.rank()[scored.exited].sum() - exits * (exits + 1) / 2) / (exits * stays)
     assert area > 0.65
     assert scored.probability.mean() == pytest.approx(scored.exited.mean(), abs=0.05)
-    assert TableStore(spark, str(tmp_path)).counts["early_exit_model"]["area_under_roc"] == pytest.approx(area, abs=0.01)
+    reported = TableStore(spark, str(tmp_path)).counts["early_exit_model"]
+    assert reported["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
 def test_deal_types_are_inferred(spark, sample_dir):
@@ -87,7 +88,8 @@ def test_segments_are_compact_and_ordered_by_price(spark, sample_dir):
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_models_give_usable_numbers_on_any_tables(spark, awkward_dir, tmp_path, is_empty):
     data_dir = write_tables(tmp_path) if is_empty else awkward_dir
-    results = pd.concat(side_by_side(spark, *[lambda job=job: job(spark, data_dir).toPandas() for job in MODELS]), axis=1)
+    runs = [lambda job=job: job(spark, data_dir).toPandas() for job in MODELS]
+    results = pd.concat(side_by_side(spark, *runs), axis=1)
     assert results.empty == is_empty
     for estimate in ("predicted_price", "probability", "confidence"):
         values = results[estimate].to_numpy(float)

@@ -11,6 +11,7 @@ from homeledger.reports.audits import audit_warehouse
 from homeledger.sources.schemas import WAREHOUSE_SCHEMAS, columns_of
 from homeledger.sources.tables import read_tables
 from homeledger.sources.warehouse import Warehouse
+from tests.support.awkward import JULY
 from tests.support.slow_warehouse import DESCRIBED_LISTINGS, LANDING_ROWS, VERSIONED_HISTORY, SlowWarehouse
 from tests.support.tables import assert_matches_sql, assert_same_rows, open_duckdb, write_tables
 
@@ -59,6 +60,12 @@ def test_full_run_on_nothing(spark, tmp_path):
     assert runs.full_run(spark, write_tables(tmp_path)).isEmpty()
 
 
+def test_a_refresh_without_listings_reports_that_nothing_happened(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", observations=[(1, "u", 100, None, JULY)])
+    assert refreshing.merge_history(spark, data_dir, str(tmp_path / "out")).isEmpty()
+    assert set(Warehouse(spark, str(tmp_path / "out")).counts["refresh"].values()) == {0}
+
+
 def test_a_stopped_run_shows_no_half_stage_and_resumes(spark, awkward_dir, tmp_path, caplog):
     def sizes(moment):
         is_open = {"raw_listings": "NOT processed", "listing_history": "status = 'activ'"}
@@ -89,7 +96,7 @@ def test_initial_load_leaves_a_sound_warehouse(spark, data_dir, tmp_path):
     size = assert_matches_sql(without_ids, *slow.select(DESCRIBED_LISTINGS, without_ids.columns))
     assert listings.where(F.col("listing_id") > 0).select("listing_id").distinct().count() == size
     assert {row.violations for row in audit_warehouse(spark, str(tmp_path)).collect()} == {0}
-    assert Warehouse(spark, str(tmp_path)).landing_inbox().isEmpty()
+    assert Warehouse(spark, str(tmp_path)).read_unsettled("raw_listings").isEmpty()
 
 
 def day_by_day(data_dir):
@@ -139,9 +146,10 @@ def test_backfill_restarts_after_its_last_whole_day(spark, awkward_dir, tmp_path
 
 def test_bootstrap_creates_only_what_is_missing(spark, small_dir):
     brought, database = ("raw_listings", "counties", "localities"), open_duckdb(small_dir)
+    given = {table: database.table(table) for table in WAREHOUSE_SCHEMAS}
     expected = [
-        (table, table not in brought, len(database.table(table)) * (table in brought), ",".join(database.table(table).columns))
-        for table in WAREHOUSE_SCHEMAS
+        (table, table not in brought, len(rows) if table in brought else 0, ",".join(rows.columns))
+        for table, rows in given.items()
     ]
     assert_same_rows(runs.bootstrap_tables(spark, small_dir).collect(), expected)
 

@@ -81,7 +81,8 @@ def test_scrape_counts(spark, data_dir, slow):
 
 def test_importing_a_dump_keeps_broken_lines_whole(spark, awkward_dir, tmp_path):
     # A made-up dump, with lines that are damaged on purpose.
-    page = {"fetch_id": 1, "feed_id": 2, "kind": "detail", "url": "u", "final_url": "", "html": "ă\r\n "}
+    html = "ă\r\n\N{LINE SEPARATOR}"
+    page = {"fetch_id": 1, "feed_id": 2, "kind": "detail", "url": "u", "final_url": "", "html": html}
     good = json.dumps(page | {"fetched_at": "2025-07-01T03:30:00.000001"}, ensure_ascii=False)
     broken = {good[:-1]: "malformed", good.replace(": 1,", ': "one",'): "malformed", json.dumps(page): "incomplete"}
     (tmp_path / "dump").mkdir()
@@ -93,4 +94,5 @@ def test_importing_a_dump_keeps_broken_lines_whole(spark, awkward_dir, tmp_path)
     assert (imported.final_url, imported.fetch_error, imported.platform) == ("", None, "portal_b")
     assert imported.fetched_at.isoformat() == "2025-07-01T03:30:00.000001"
     assert {row.html for row in read_table(spark, str(tmp_path / "out"), "fetched_pages").collect()} == {page["html"]}
-    assert {row.line: row.reason for row in TableStore(spark, str(tmp_path / "out")).read(BROKEN_LINES).collect()} == broken
+    quarantine = TableStore(spark, str(tmp_path / "out")).read(BROKEN_LINES)
+    assert {row.line: row.reason for row in quarantine.collect()} == broken
