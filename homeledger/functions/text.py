@@ -1,6 +1,6 @@
-"""Small expressions on texts and on lists of texts."""
+"""Small expressions on texts."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -52,25 +52,3 @@ def label_by_words(text: Column, labels: Mapping[str, Iterable[str]]) -> Column:
 def after_colon(line: Column) -> Column:
     """The stripped value of a ``label: value`` line, or null if it has no colon."""
     return strip(F.get(F.split(line, ":", 2), 1))
-
-
-def last_item(items: Column) -> Column:
-    return F.try_element_at(items, F.lit(-1))
-
-
-def first_where(items: Column, test: Callable[[Column], Column]) -> Column:
-    return F.get(F.filter(items, test), 0)
-
-
-def last_where(items: Column, test: Callable[[Column], Column]) -> Column:
-    return last_item(F.filter(items, test))
-
-
-def ordered_pairs(items: Column) -> Column:
-    """Each item of a short list with each later one, as structs of ``first`` and ``second``."""
-
-    def with_later(first: Column, index: Column) -> Column:
-        later = F.slice(items, index + 2, F.size(items))
-        return F.transform(later, lambda second: F.struct(first.alias("first"), second.alias("second")))
-
-    return F.flatten(F.transform(items, with_later))

@@ -9,6 +9,7 @@ element with familiar classes is something else: the ad doesn't have the field,
 
 import sys
 from collections import Counter
+from zlib import crc32
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ MIN_CONFIDENCE = 0.9
 # Attributes that say what an element is for, and that releases tend to keep.
 _STABLE_ATTRIBUTES = ("data-cy", "data-testid", "data-sentry-element", "data-sentry-source-file", "aria-label")
 
+# A longer path is replaced by its checksum, so that deep nesting takes no more memory per element.
+_LONGEST_PATH = 400
+
 _FIELD = ["platform", "field"]
 _OCCUPANT = "field string, path string, position int, label string, classes string, is_field boolean, value string"
 
@@ -38,8 +42,10 @@ _OCCUPANT = "field string, path string, position int, label string, classes stri
 def _paths(page: Page) -> dict[Element, str]:
     paths = {page.root: ""}
     for element in page.inside(page.root):
-        roles = [element.attribute(name) or "" for name in _STABLE_ATTRIBUTES if name in element.source.lower()]
-        paths[element] = f"{paths[element.parent]}/{':'.join([element.tag, *roles])}"
+        source = element.source.lower()
+        roles = [element.attribute(name) or "" for name in _STABLE_ATTRIBUTES if name in source]
+        path = f"{paths[element.parent]}/{':'.join([element.tag, *roles])}"
+        paths[element] = path if len(path) <= _LONGEST_PATH else f"#{crc32(path.encode()):x}"
     return paths
 
 

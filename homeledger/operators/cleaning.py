@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from homeledger.functions import homes
 from homeledger.functions.homes import FLAT, HOUSE, LAND
+from homeledger.functions.lists import first_where, last_item, last_where
 from homeledger.functions.numbers import (
     all_digits,
     area_digits,
@@ -21,20 +22,12 @@ from homeledger.functions.numbers import (
     without_leading_zeros,
 )
 from homeledger.functions.places import CAPITAL, county_name, tidy_place
-from homeledger.functions.text import (
-    after_colon,
-    contains_any,
-    first_where,
-    label_by_words,
-    last_item,
-    last_where,
-    starts_with_any,
-    strip,
-)
-from homeledger.operators.portals import PORTAL_A, PORTAL_B, PORTAL_C
+from homeledger.functions.text import after_colon, contains_any, label_by_words, starts_with_any, strip
+from homeledger.operators.portals import PORTAL_A, PORTAL_B, PORTAL_C, PORTALS
+from homeledger.sources.schemas import RENT, SALE
 
 # The first portal: what its breadcrumbs mean, and the labels of its attribute lines.
-CRUMB_DEALS = {"vanzare": ("vanzare",), "inchiriere": ("inchiriere", "inchiriat")}
+CRUMB_DEALS = {SALE: ("vanzare",), RENT: ("inchiriere", "inchiriat")}
 CRUMB_TYPES = {FLAT: ("apartamente",), HOUSE: ("case",), LAND: ("terenuri",)}
 AREA_LABEL = "Suprafata utila"
 FLOOR_LABEL = "Etaj"
@@ -185,7 +178,7 @@ def with_photos(ads: DataFrame, patterns: Mapping[str, str] = PHOTO_PATTERNS) ->
     """Add the list ``photos``, each once and in page order, and image_urls, which joins it."""
 
     def is_photo(src: Column) -> Column:
-        return _by_portal(*[src.rlike(patterns[portal]) for portal in (PORTAL_A, PORTAL_B, PORTAL_C)])
+        return _by_portal(*[src.rlike(patterns[portal]) for portal in PORTALS])
 
     photos = F.array_distinct(F.filter(F.coalesce("image_srcs", F.array()), is_photo))
     return ads.withColumn("photos", photos).withColumn("image_urls", F.array_join("photos", ";"))

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from homeledger.operators.skew import heavy_groups, lane_count
 
+# The cuts between slices travel with every task, so their number is bounded.
+MAX_SLICES = 4_096
+
 
 class OrderedGroups:
     """The rows of a table, grouped by ``keys`` and sorted within each group by ``order``.
@@ -61,7 +64,7 @@ class OrderedGroups:
         return local.join(carry, slice_keys, "left").withColumns(merged).select(local.columns).drop("_slice")
 
     def _fit_slicer(self, heavy_rows: DataFrame) -> Bucketizer:
-        slices = lane_count(heavy_rows)
+        slices = min(lane_count(heavy_rows), MAX_SLICES)
         shares = [step / slices for step in range(1, slices)]
         positions = heavy_rows.select(self._position.alias("_position"))
         cuts = sorted(set(positions.approxQuantile("_position", shares, 0.25 / slices)))

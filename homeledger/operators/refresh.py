@@ -18,6 +18,8 @@ UNCHECKED, KEEP, REPRICE, DEACTIVATE, REOPEN = "unchecked", "keep", "reprice", "
 
 CHECK_ORDER = ["checked_at", "check_id"]
 
+CHANGE_SCHEMA = "listing_id bigint, url string, active_history_id bigint, day date, action string, price bigint"
+
 
 def live_listings(listings: DataFrame, landed: DataFrame, history: DataFrame) -> DataFrame:
     """The listings worth rechecking: those with a URL that have never been found gone.

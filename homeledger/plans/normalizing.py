@@ -180,7 +180,7 @@ def _add_to_listings(
     with warehouse.transaction():
         counts = add_listings(warehouse, pending)
         added = step(warehouse, warehouse.stage(listings_of(pending, warehouse.read("listings"))))
-        warehouse.report(step.__name__.replace("_", " "), **counts, added=added.count)
+        warehouse.report("load", **counts, added_rows=added.count)
     owners = compared_with(warehouse.read("listings").select("listing_id", "fingerprint"), stored, "listing_id")
     return added.rows.join(owners, "listing_id")
 

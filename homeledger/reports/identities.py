@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.functions.homes import IDENTITY_FIELDS, identity_form
-from homeledger.functions.text import ordered_pairs
+from homeledger.functions.lists import ordered_pairs
 from homeledger.operators.history import summarize_history
 from homeledger.operators.keys import first_per_key
 from homeledger.operators.landing import arrival_order, valid_records

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeledger.functions.text import ordered_pairs
+from homeledger.functions.lists import ordered_pairs
 from homeledger.operators.components import connected_components
 from homeledger.operators.skew import join_summary
 from homeledger.sources.scratch import materialize

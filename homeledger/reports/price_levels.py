@@ -20,7 +20,9 @@ SUMMARY_LEVELS = {
 }
 
 PERCENTILES = (5, 25, 50, 75, 95)
-RANK_ACCURACY = 1_000
+
+# A KLL sketch of this size misses a rank by about 0.15 percent of the rows at most.
+SKETCH_SIZE = 2_048
 
 OUTLIER_FACTOR = 3
 MIN_JUDGED_MARKET = 5
@@ -57,6 +59,7 @@ def median_unit_prices(priced: DataFrame, keys: list[str], name: str) -> DataFra
 
 
 def locality_quartiles(priced: DataFrame) -> DataFrame:
+    """Quartiles of unit price per locality and kind of deal and property, however few listings it has."""
     keys = ["locality_id", "property_type", "deal_type", "county", "city"]
     quartiles = {f"p{percent}": Quantile("unit_price", percent / 100) for percent in (25, 50, 75)}
     localities = aggregate_with_quantiles(priced, keys, quartiles, F.count("*").alias("listings"))
@@ -66,6 +69,7 @@ def locality_quartiles(priced: DataFrame) -> DataFrame:
 
 
 def monthly_medians(listings: DataFrame, history: DataFrame) -> DataFrame:
+    """Listings count at their first price, so that later cuts don't lower the month they were published in."""
     first_prices = summarize_history(history).select("listing_id", "first_price")
     asked = (
         listings.where(F.col("published_on").isNotNull())
@@ -79,6 +83,7 @@ def monthly_medians(listings: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def gross_yields(priced: DataFrame) -> DataFrame:
+    """Sales and rentals side by side per locality and property type. Rents are monthly."""
     keys, deal = ["locality_id", "property_type"], F.col("deal_type")
     sides = median_unit_prices(priced.where(deal.isin(SALE, RENT)), [*keys, "deal_type"], "unit_price")
     both = sides.groupBy(*keys).agg(
@@ -92,6 +97,7 @@ def gross_yields(priced: DataFrame) -> DataFrame:
 
 
 def unit_price_outliers(priced: DataFrame) -> DataFrame:
+    """The medians are written first, so that Spark sees how few they are and need not shuffle the listings."""
     markets = median_unit_prices(priced, MARKET, "market_median").where(F.col("listings") >= MIN_JUDGED_MARKET)
     unit_price, usual = F.col("unit_price"), F.col("market_median")
     side = F.when(unit_price > usual * OUTLIER_FACTOR, "high").when(unit_price < usual / OUTLIER_FACTOR, "low")
@@ -100,10 +106,11 @@ def unit_price_outliers(priced: DataFrame) -> DataFrame:
 
 
 def estimate_price_quantiles(listings: DataFrame) -> DataFrame:
+    """One mergeable sketch per market. Unlike ``percentile_approx``, it keeps 64-bit prices exact."""
     shares = [percentile / 100 for percentile in PERCENTILES]
-    markets = listings.where(F.col("price") > 0).groupBy(*MARKET).agg(
-        F.count("*").alias("listings"), F.percentile_approx("price", shares, RANK_ACCURACY).alias("prices")
-    )
+    prices = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint("price", SKETCH_SIZE), F.lit(shares))
+    priced = listings.where(F.col("price") > 0)
+    markets = priced.groupBy(*MARKET).agg(F.count("*").alias("listings"), prices.alias("prices"))
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "prices")).alias("percentile", "price")
     return markets.select(*MARKET, "listings", by_percentile).select(*MARKET, "percentile", "listings", "price")
 
@@ -134,5 +141,5 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of each market's prices, in one pass and right to a thousandth of its listings in rank."""
+    """The spread of each market's prices, estimated in one pass and in bounded memory."""
     return estimate_price_quantiles(read_listings(spark, data_dir, *MARKET))

@@ -55,4 +55,8 @@ def columns_of(table: str) -> list[str]:
     return [field.split()[0] for field in SCHEMAS[table].split(",")]
 
 
+def types_of(table: str) -> list[str]:
+    return [field.split()[1] for field in SCHEMAS[table].split(",")]
+
+
 LANDING_COLUMNS = columns_of("raw_listings")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger.operators.history import close_periods, new_periods, with_current_prices
 from homeledger.operators.keys import touched_by
-from homeledger.operators.refresh import CHECK_ORDER, daily_observations, live_listings, replay
+from homeledger.operators.refresh import CHANGE_SCHEMA, CHECK_ORDER, daily_observations, live_listings, replay
 from homeledger.plans.refreshing import REFRESH_TABLES, candidates_in
 from homeledger.plans.views import priced_history
 from homeledger.session import side_by_side
@@ -22,7 +22,7 @@ from homeledger.streaming.source import play_table
 URL_STATUS, ALERTS = "url_status", "price_drop_alerts"
 
 # The tables in which the streams keep their state.
-_SEEN_CHECKS, _DAILY_CHECKS = "seen_checks", "daily_checks"
+_SEEN_CHECKS, _DAILY_CHECKS, _CHANGES = "seen_checks", "daily_checks", "applied_changes"
 _SEEN_PRICES, _ALERT_PRICES = "seen_prices", "alert_prices"
 _WATCHED, _FIRST_HISTORY, _FIRST_LISTINGS = "watched_listings", "history_at_start", "listings_at_start"
 
@@ -40,19 +40,14 @@ def track_history(observations: DataFrame, warehouse: Warehouse) -> DataStreamWr
         with warehouse.transaction():
             warehouse.freeze("listing_history", _FIRST_HISTORY)
             warehouse.freeze("listings", _FIRST_LISTINGS)
-            warehouse.declare({_DAILY_CHECKS: f"{SCHEMAS['observations']}, day date"})
-            warehouse.replace(_WATCHED, candidates_in(warehouse))
-            warehouse.last_ids()
+            warehouse.declare({_DAILY_CHECKS: f"{SCHEMAS['observations']}, day date", _CHANGES: CHANGE_SCHEMA})
+            watch = partial(warehouse.replace, _WATCHED, candidates_in(warehouse))
+            side_by_side(warehouse.spark, watch, warehouse.last_ids)
 
     def apply(batch: DataFrame) -> None:
-        known = warehouse.read(_DAILY_CHECKS)
         arrived = warehouse.append(_DAILY_CHECKS, daily_observations(batch)).rows
-        earlier, watched = touched_by(known, arrived, ["url"]), warehouse.read(_WATCHED)
-        before, after = side_by_side(
-            warehouse.spark,
-            lambda: warehouse.stage(replay(watched, daily_observations(earlier))),
-            lambda: warehouse.stage(replay(watched, daily_observations(earlier.unionByName(arrived)))),
-        )
+        checks, before = (touched_by(warehouse.read(table), arrived, ["url"]) for table in (_DAILY_CHECKS, _CHANGES))
+        after = warehouse.stage(replay(warehouse.read(_WATCHED), daily_observations(checks)))
         differing = before.unionByName(after).groupBy(*after.columns).count().where(F.col("count") == 1)
         _rewrite_listings(warehouse, differing.select("listing_id").distinct(), after)
 
@@ -71,9 +66,14 @@ def _rewrite_listings(warehouse: Warehouse, listing_ids: DataFrame, changes: Dat
         warehouse.append("listing_history", close_periods(history, changes))
         warehouse.insert("listing_history", new_periods(changes), ["listing_id", "valid_from"])
 
+    def remember_changes() -> None:
+        warehouse.withdraw(_CHANGES, withdrawn.select("listing_id"))
+        warehouse.append(_CHANGES, changes)
+
     side_by_side(
         warehouse.spark,
         write_history,
+        remember_changes,
         lambda: warehouse.upsert("listings", with_current_prices(listings, changes), ["listing_id"]),
     )
 

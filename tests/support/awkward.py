@@ -210,7 +210,7 @@ class _Inventor(random.Random):
             "layout_id": self.choice([31, 43, None]),
             "area_m2": self.choice([50, 50, 50, 50, self.randint(40, 60), self.randint(40, 60), 2**31 - 1, -1, None]),
             "floor": self.choice(["0", "3", None]),
-            "price": self.choice([100, 100, 200, 95, self.randint(1, 900), 2**53, 0, -3]),
+            "price": self.choice([100, 100, 200, 95, self.randint(1, 900), 2**53 + 1, 0, -3]),
             "published_on": self.choice([self.past_day()] * 9 + [None]),
             "fingerprint": self.choice([fingerprints[0], *self.sample(fingerprints, 8), None]),
         }

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from homeledger.sources.schemas import SCHEMAS
+from homeledger.sources.schemas import SCHEMAS, columns_of, types_of
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -24,8 +24,7 @@ _DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMEST
 
 def write_table(path: Path, table: str, rows) -> None:
     """Write rows given as tuples, or as dicts in which missing columns are null."""
-    declared = [field.split() for field in SCHEMAS[table].split(",")]
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in declared])
+    schema = pa.schema(zip(columns_of(table), map(_ARROW_TYPES.get, types_of(table))))
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(named, schema), path)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from homeledger.plans.export import export_listings
 from homeledger.sources import scratch
-from homeledger.sources.database import LandingDatabase
+from homeledger.sources.database import Database
 from homeledger.sources.store import MAX_LAYERS, TableStore
 from homeledger.sources.tables import read_table
+from tests.support.tables import assert_same_rows
 
 
 def pairs(spark, value, *keys):
@@ -109,14 +110,20 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
         scratch.new_folder(spark, "output")
 
 
-def test_the_database_takes_a_batch_once_and_whole_or_not_at_all(spark, awkward_dir):
-    landed, database = read_table(spark, awkward_dir, "raw_listings"), LandingDatabase.embedded(spark)
-    database.create_if_absent()
+def test_the_database_takes_a_batch_whole_or_not_at_all(spark, awkward_dir):
+    landed, database = read_table(spark, awkward_dir, "raw_listings"), Database.embedded(spark)
+    database.create_if_absent("raw_listings")
     overlong_key = landed.limit(1).withColumn("fingerprint", F.lit("f" * 1000))
     with pytest.raises(Exception, match="truncation"):
-        database.insert_absent(landed.union(overlong_key))
-    assert database.read().isEmpty()
-
-    database.create_if_absent()
-    assert database.insert_absent(landed.union(landed)) == landed.count()
-    assert database.insert_absent(landed) == 0
+        database.insert_absent("raw_listings", landed.union(overlong_key))
+    assert database.read("raw_listings").isEmpty()
+
+
+@pytest.mark.parametrize("table", ["raw_listings", "listings", "listing_history"])
+def test_rows_enter_the_database_once_and_come_back_unchanged(spark, awkward_dir, table):
+    rows, database = read_table(spark, awkward_dir, table), Database.embedded(spark)
+    database.create_if_absent(table)
+    assert database.insert_absent(table, rows.union(rows)) == rows.count()
+    database.create_if_absent(table)
+    assert database.insert_absent(table, rows) == 0
+    assert_same_rows(database.read(table).collect(), rows.collect())
