@@ -1,5 +1,7 @@
 """What describes a home: its class, floor, age and layout, and the identity made of them."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ PROPERTY_CLASSES = {
 # Floors that have a name instead of a number: ground floor, semi-basement and attic.
 NAMED_FLOORS = {"Parter": ("parter",), "Demisol": ("demisol",), "Mansarda": ("mansarda", "mansardă")}
 
+# Building periods by their first year.
+BUILD_PERIODS = {0: "<1977", 1977: "1977-1989", 1990: "1990-1999", 2000: "2000+"}
+
 # The words for room layouts.
 LAYOUTS = "(?i)semidecomandat|nedecomandat|decomandat|circular"
 
@@ -26,9 +31,9 @@ LAYOUTS = "(?i)semidecomandat|nedecomandat|decomandat|circular"
 IDENTITY_FIELDS = ("city", "county", "property_type", "area_m2", "floor", "rooms", "build_period", "deal_type")
 
 
-def property_class(wording: Column) -> Column:
+def property_class(wording: Column, classes: Mapping[str, Iterable[str]] = PROPERTY_CLASSES) -> Column:
     """The class of a portal's property type; unknown and missing types are ``OTHER``."""
-    return F.coalesce(label_by_words(F.lower(wording), PROPERTY_CLASSES), F.lit(OTHER))
+    return F.coalesce(label_by_words(F.lower(wording), classes), F.lit(OTHER))
 
 
 def parse_floor(text: Column) -> Column:
@@ -41,13 +46,9 @@ def standard_floor(floor: Column) -> Column:
     return F.when(F.lower(floor) == "parter", "0").otherwise(floor)
 
 
-def build_period(year: Column) -> Column:
-    return (
-        F.when(year < 1977, "<1977")
-        .when(year < 1990, "1977-1989")
-        .when(year < 2000, "1990-1999")
-        .when(year >= 2000, "2000+")
-    )
+def build_period(year: Column, periods: Mapping[int, str] = BUILD_PERIODS) -> Column:
+    """The name of the latest period that has begun by ``year``."""
+    return F.coalesce(*[F.when(year >= start, periods[start]) for start in sorted(periods, reverse=True)])
 
 
 def layout_in(text: Column) -> Column:
@@ -60,6 +61,6 @@ def identity_form(field: str) -> Column:
     return F.lower(F.trim(fold_diacritics(F.coalesce(F.col(field).cast("string"), F.lit("")))))
 
 
-def fingerprint() -> Column:
+def fingerprint(fields: Iterable[str] = IDENTITY_FIELDS) -> Column:
     """The SHA-256 by which a home is recognised across portals and runs, whatever its URL or price."""
-    return F.sha2(F.concat_ws("\x1f", *map(identity_form, IDENTITY_FIELDS)), 256)
+    return F.sha2(F.concat_ws("\x1f", *map(identity_form, fields)), 256)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeledger.operators.skew import lane_count
+from homeledger.operators.skew import join_summary, lane_count
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,16 +34,17 @@ def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
 
     While the batch is small, Spark broadcasts its keys and ``stored`` is scanned without a shuffle.
     """
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return join_summary(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key ``stored`` lacks.
+    """The rows of ``batch``, in which no key is crowded, whose key ``stored`` lacks.
 
     An anti-join cannot broadcast its left side, so on its own it would shuffle the whole stored
-    table for even the smallest batch. The stored keys are therefore narrowed to the batch's first.
+    table for even the smallest batch. The stored keys are therefore narrowed to the batch's first:
+    during their scan while the batch can be broadcast, and else after crowded keys have collapsed.
     """
-    known = touched_by(stored.select(*keys), batch, keys).distinct()
+    known = stored.select(*keys).distinct().join(batch.select(*keys), list(keys), "left_semi")
     return batch.join(known, list(keys), "left_anti").select(batch.columns)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeledger.operators.refresh import CHECK_ORDER, DEACTIVATE, live_listings, replay
+from homeledger.operators.keys import touched_by
+from homeledger.operators.refresh import CHECK_ORDER, DEACTIVATE, daily_observations, live_listings, replay
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import read_table, read_tables
 
@@ -89,23 +90,27 @@ def match_last_seen_prices(records: DataFrame, observations: DataFrame) -> DataF
 
 
 def find_false_closings(candidates: DataFrame, observations: DataFrame) -> DataFrame:
-    """The listings that a replay closes although their URL is seen live on a later day."""
+    """The listings that a replay closes although their URL is seen live on a later day.
+
+    Only the closed listings' URLs have their later checks counted, once per URL and day.
+    """
+    changes = replay(candidates, daily_observations(observations.drop("fetch_error")))
+    closings = materialize(changes.where(F.col("action") == DEACTIVATE).select("listing_id", "url", "day"))
     is_alive, last = F.col("observed_price").isNotNull(), F.struct(*CHECK_ORDER)
-    daily = materialize(
-        observations.groupBy("url", F.col("checked_at").cast("date").alias("day")).agg(
-            F.max_by("observed_price", last).alias("observed_price"),
+    daily = (
+        touched_by(observations, closings, ["url"])
+        .groupBy("url", F.col("checked_at").cast("date").alias("day"))
+        .agg(
             F.max_by("fetch_error", last).alias("fetch_error"),
             F.min(F.when(is_alive, F.col("checked_at"))).alias("alive_at"),
             F.count_distinct(F.when(is_alive, F.col("check_id"))).alias("alive_checks"),
         )
     )
-    closings = replay(candidates, daily).where(F.col("action") == DEACTIVATE)
     later = Window.partitionBy("url").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     revivals = daily.withColumns(
         {"alive_at": F.min("alive_at").over(later), "alive_checks": F.sum("alive_checks").over(later)}
     )
-    refuted = revivals.where(F.col("observed_price").isNull() & F.col("alive_at").isNotNull())
-    return closings.join(refuted, ["url", "day"]).select(
+    return closings.join(revivals.dropna(subset="alive_at"), ["url", "day"]).select(
         "listing_id", "url", F.col("day").alias("closed_on"), "fetch_error", "alive_at", "alive_checks"
     )
 

@@ -17,11 +17,25 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# One machine and small tables: here the time goes into starting many short jobs, not into their rows.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session, on the master that was given to ``spark-submit``."""
+    return SparkSession.builder.appName("homeledger").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("homeledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int | str = "*") -> SparkSession:
+    """Start or join a session on this machine, for trials and tests."""
+    return build_session({"spark.master": f"local[{cores}]", **LOCAL_SETTINGS})
 
 
 def is_local(spark: SparkSession) -> bool:

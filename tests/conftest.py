@@ -4,22 +4,14 @@ from contextlib import contextmanager
 import pytest
 
 from homeledger.operators.skew import HEAVY_ROWS_SETTING
-from homeledger.session import build_session
+from homeledger.session import local_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-        # Tiny tables take no time; compiling code for their many queries does.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = build_session("local[*]", settings)
+    session = local_session()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

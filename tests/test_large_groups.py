@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from homeledger.operators import skew
 from homeledger.operators.components import connected_components
-from homeledger.operators.keys import with_new_ids
+from homeledger.operators.keys import not_stored, with_new_ids
 from homeledger.operators.ordered import OrderedGroups
 from homeledger.operators.quantiles import Quantile, aggregate_with_quantiles
 from homeledger.operators.refresh import classify
 from homeledger.plans import cleaning, scraping
 from homeledger.reports import comparables, photos, timelines
+from homeledger.sources.tables import read_table
 
 
 def plan_of(rows, capsys):
@@ -97,6 +98,14 @@ def test_spark_splits_the_join_when_most_listings_share_a_url(spark, settings, c
         assert "skew=true" in plan_of(actions, capsys)
 
 
+def test_a_small_batch_narrows_the_stored_keys_before_any_shuffle(spark, small_dir, capsys):
+    batch = read_table(spark, small_dir, "listings").select("listing_id")
+    huge_table = spark.range(10**12).withColumnRenamed("id", "listing_id")
+    operators = re.findall(r"[+:]- (\w+(?: Left\w+)?)", plan_of(not_stored(batch, huge_table, ["listing_id"]), capsys))
+    above_the_scan = [name for name in operators[: operators.index("Range")] if name != "Project"]
+    assert above_the_scan[-1] == "BroadcastHashJoin LeftSemi"
+
+
 @pytest.mark.parametrize("job", [timelines.top_price_drops, comparables.comparable_listings])
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir, capsys, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, small_dir), capsys))
