@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.functions.markup import Element, Page
-from homeledger.operators.pages import fetch_succeeded, of_kind, parse_pages, with_feed
+from homeledger.operators.pages import fetch_succeeded, parse_pages, to_parse
 from homeledger.operators.portals import DETAIL_PAGE
 from homeledger.plans.scraping import read_crawl
 from homeledger.sources.scratch import materialize
@@ -94,7 +94,7 @@ def path_occupants(details: DataFrame, usual: dict[tuple[str, str], set[str]]) -
 
 def recover_fields(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """One row per recovered value, with the new classes to put into the portal's layout."""
-    details = with_feed(of_kind(pages, "detail").where(fetch_succeeded()), feeds)
+    details = to_parse(pages, feeds, "detail").where(fetch_succeeded())
     details = details.where(F.col("platform").isin(*DETAIL_PAGE)).select("fetch_id", "platform", "html")
     occupants = materialize(path_occupants(details, usual_paths(details)))
 

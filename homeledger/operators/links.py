@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions.text import starts_with_any
-from homeledger.operators.pages import fetch_succeeded, of_kind, read_fields, with_feed
+from homeledger.operators.pages import fetch_succeeded, of_kind, read_fields, to_parse, with_feed
 from homeledger.operators.portals import SEARCH_PAGE
 
 LINK = ["feed_id", "url"]
@@ -17,8 +17,8 @@ def link_sightings(pages: DataFrame, feeds: DataFrame) -> DataFrame:
         return F.when(starts_with_any(href, ("http://", "https://")), href).otherwise(F.concat("base_url", href))
 
     searches = (
-        with_feed(of_kind(pages, "search").where(fetch_succeeded()), feeds, "base_url")
-        .where(F.col("platform").isin(*SEARCH_PAGE))
+        to_parse(pages, feeds, "search", "base_url")
+        .where(fetch_succeeded() & F.col("platform").isin(*SEARCH_PAGE))
         .select("feed_id", "fetch_id", "fetched_at", "platform", "base_url", "html")
     )
     urls = F.array_distinct(F.transform(F.array_remove("hrefs", ""), absolute))

@@ -35,6 +35,11 @@ def of_kind(pages: DataFrame, kind: str) -> DataFrame:
     return pages.where(F.col("kind") == kind)
 
 
+def to_parse(pages: DataFrame, feeds: DataFrame, kind: str, *feed_columns: str) -> DataFrame:
+    """The pages of one kind with their feed's platform, on enough tasks to keep all cores parsing."""
+    return with_feed(fill_cores(of_kind(pages, kind)), feeds, *feed_columns)
+
+
 def fetch_succeeded() -> Column:
     """The fetch brought a page, even if an empty one."""
     return F.col("html").isNotNull() & F.col("fetch_error").isNull()
@@ -61,7 +66,7 @@ def parse_pages(pages: DataFrame, read: Callable[[str, Page], dict], schema: str
             yield batch.drop_columns("html").append_column("_found", pa.array(found, arrow_type))
 
     output = StructType([*kept, StructField("_found", found_type)])
-    return fill_cores(pages).mapInArrow(read_batches, output).select(*kept.names, "_found.*")
+    return pages.mapInArrow(read_batches, output).select(*kept.names, "_found.*")
 
 
 def read_fields(pages: DataFrame, layouts: Layouts) -> DataFrame:
@@ -87,7 +92,7 @@ def read_ad_texts(pages: DataFrame) -> DataFrame:
 
 def portal_texts(pages: DataFrame, feeds: DataFrame, portal: str) -> DataFrame:
     """One row per successful detail fetch of ``portal``, with the texts that this portal shows."""
-    details = with_feed(of_kind(pages, "detail").where(fetch_succeeded()), feeds)
+    details = to_parse(pages, feeds, "detail").where(fetch_succeeded())
     own = details.where(F.col("platform") == portal).select("fetch_id", "platform", "html")
     return read_ad_texts(own).select("fetch_id", *DETAIL_PAGE[portal]).distinct()
 
@@ -101,7 +106,7 @@ def probe_pages(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """
     readable = fetch_succeeded() & F.coalesce(F.col("platform").isin(*PORTALS), F.lit(False))
     redirected = (F.col("platform") == PORTAL_B) & ~F.col("final_url").eqNullSafe(F.col("url"))
-    rechecks = with_feed(of_kind(pages, "recheck"), feeds).select(
+    rechecks = to_parse(pages, feeds, "recheck").select(
         "fetch_id",
         "url",
         "fetched_at",

@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from homeledger.operators.cleaning import clean_ads
 from homeledger.operators.keys import first_per_key
 from homeledger.operators.links import LINK, link_sightings
-from homeledger.operators.pages import fetch_succeeded, of_kind, read_ad_texts, with_feed
+from homeledger.operators.pages import fetch_succeeded, of_kind, read_ad_texts, to_parse
 from homeledger.sources.schemas import LANDING_COLUMNS
 
 FETCH_FAILED = "fetch_failed"
 RECORD_COLUMNS = ["feed_id", "fetch_id", *LANDING_COLUMNS]
 
 
-def page_outcomes(pages: DataFrame, feeds: DataFrame) -> DataFrame:
-    """One row per detail page row: its record, and the ``reason`` if it gives none. Copies stay."""
-    details = with_feed(of_kind(pages, "detail"), feeds, "deal_type", "property_type").withColumns(
+def page_outcomes(pages: DataFrame, feeds: DataFrame, only_of_feeds: bool = False) -> DataFrame:
+    """One row per detail page row: its record, and the ``reason`` if it gives none. Copies stay.
+
+    A page that belongs to none of ``feeds`` is rejected, or with ``only_of_feeds`` not read at all.
+    """
+    details = to_parse(pages, feeds, "detail", "deal_type", "property_type").withColumns(
         {"fetched": fetch_succeeded(), "html": F.when(fetch_succeeded(), F.col("html"))}
     )
+    if only_of_feeds:
+        details = details.where(F.col("platform").isNotNull())
     reason = F.when(F.col("fetched"), F.col("reason")).otherwise(FETCH_FAILED)
     ads = clean_ads(read_ad_texts(details.drop("kind", "final_url")))
     return ads.select(*RECORD_COLUMNS, "fetched_at", "fetch_error", reason.alias("reason"))
@@ -29,7 +34,7 @@ def follow_links(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     Pages are read first and chosen afterwards. Choosing first would save reading the few pages that
     are refetched or unlinked, at the cost of shuffling all HTML to meet the chosen ids.
     """
-    outcomes = page_outcomes(pages.join(feeds, "feed_id", "left_semi"), feeds)
+    outcomes = page_outcomes(pages, feeds, only_of_feeds=True)
     attempts = outcomes.withColumn("_failure", F.when(F.col("reason") == FETCH_FAILED, F.col("fetch_id")))
     chosen = first_per_key(attempts, [*LINK, "_failure"], ["fetched_at", "fetch_id"]).drop("_failure")
     return chosen.join(link_sightings(pages, feeds).select(LINK).distinct(), LINK, "left_semi")

@@ -27,7 +27,10 @@ def exactly_once(
     mark = f"last_batch.{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.marks.get(mark, -1):
+        applied = store.marks.get(mark, -1)
+        if batch_id < applied:
+            raise RuntimeError(f"the checkpoint of {name} is behind the tables in {store.root}; was it replaced?")
+        if batch_id > applied:
             with store.transaction():
                 apply(batch)
                 store.marks[mark] = batch_id

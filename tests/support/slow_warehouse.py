@@ -1,6 +1,6 @@
 """The pipeline as plain inserts and updates in DuckDB, one stage after another, to compare whole runs with."""
 
-import pandas as pd
+import pyarrow as pa
 
 from homeledger.plans import cleaning_sql, landing_sql, normalizing_sql, refreshing_sql
 from homeledger.sources.schemas import LOOKUP_DIMENSIONS, WAREHOUSE_SCHEMAS
@@ -31,7 +31,7 @@ class SlowWarehouse:
             return [dict(zip([column[0] for column in rows.description], row)) for row in rows.fetchall()]
 
         def fill(table, rows):
-            self.database.register("new_rows", pd.DataFrame(rows, dtype=object))
+            self.database.register("new_rows", pa.Table.from_struct_array(pa.array(rows)))
             self.run(f"INSERT INTO {table} BY NAME FROM new_rows")
 
         self.run("CREATE TABLE sightings (feed_id BIGINT, url VARCHAR, fetch_id BIGINT, fetched_at TIMESTAMP)")

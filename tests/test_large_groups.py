@@ -13,6 +13,7 @@ from homeledger.operators.keys import not_stored, with_new_ids
 from homeledger.operators.ordered import OrderedGroups
 from homeledger.operators.quantiles import Quantile, aggregate_with_quantiles
 from homeledger.operators.refresh import classify
+from homeledger.operators.scraping import follow_links
 from homeledger.plans import cleaning, scraping
 from homeledger.reports import comparables, photos, timelines
 from homeledger.sources.tables import read_table
@@ -128,3 +129,10 @@ def test_html_from_many_files_is_filtered_at_the_scan_and_never_shuffled(spark,
     plan = plan_of(scraping.scrape_counts(spark, str(tmp_path)), capsys)
     assert "EqualTo(kind,detail)" in plan and "EqualTo(kind,search)" in plan
     assert not re.search(r"Exchange\nInput .*html", plan)
+
+
+def test_html_of_unknown_size_is_never_shuffled(spark, small_dir, capsys):
+    pages, feeds = scraping.read_crawl(spark, small_dir)
+    like_a_micro_batch = spark.createDataFrame([], pages.schema)
+    assert not re.search(r"Exchange\nInput .*html", plan_of(follow_links(like_a_micro_batch, feeds), capsys))
+    assert re.search(r"Exchange\nInput .*html", plan_of(follow_links(pages, feeds), capsys)), "one small file is spread"

@@ -1,5 +1,6 @@
 """Streams end where the batch jobs do, whatever the batches, and apply none of them twice."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -119,3 +120,7 @@ def test_a_batch_takes_effect_once_wherever_the_stream_dies(spark, tmp_path):
         note.unlink()
     copied = deliver(spark, tmp_path, copying(fail=False), check(3, 5, 1, 0)).read("copied")
     assert sorted(row.check_id for row in copied.collect()) == [1, 2, 3]
+
+    shutil.rmtree(tmp_path / "out" / "_streams")
+    with pytest.raises(StreamingQueryException, match="behind the tables"):
+        deliver(spark, tmp_path, copying(fail=False))
