@@ -117,5 +117,9 @@ def recover_fields(pages: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def recover_changed_markup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the texts that the portals' layouts miss on detail pages whose classes were renamed."""
+    """Recover the texts that the portals' layouts miss on detail pages whose classes were renamed.
+
+    One row per page, field and value, with the ``path`` at which it stood, the ``new_classes`` there and the
+    ``confidence`` in that place.
+    """
     return recover_fields(*read_crawl(spark, data_dir))

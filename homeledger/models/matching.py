@@ -140,5 +140,9 @@ def score_matches(homes: DataFrame) -> DataFrame:
 
 
 def match_homes_across_portals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each listing its likeliest original on another portal, if any, and the chance that they are one home."""
+    """Give each listing its likeliest original on another portal, if any, and the chance that they are one home.
+
+    ``evidence`` says what the two agree in. ``days_apart``, ``area_gap`` and ``price_ratio`` set the listing
+    against its match.
+    """
     return score_matches(describe_homes(*read_tables(spark, data_dir, "listings", "raw_listings", "localities")))

@@ -70,7 +70,11 @@ def _day_other_class_arrives(warehouse: Warehouse, records: DataFrame) -> date |
 
 
 def backfill_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land, normalise and refresh all days of scraped records and observations, and give the history."""
+    """Land, normalise and refresh all days of scraped records and observations, and give the history.
+
+    ``version`` numbers each listing's periods from 1, and ``stored_id`` is null for a listing that the
+    backfill added.
+    """
     warehouse = Warehouse(spark, output_dir).complete_from(data_dir)
     stored = warehouse.read("listings")
     backfill(warehouse, *read_tables(spark, data_dir, "scraped_listings", "observations"))

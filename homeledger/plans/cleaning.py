@@ -29,7 +29,11 @@ def _rejected(ads: DataFrame) -> DataFrame:
 
 
 def assemble_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a complete listing record for each ad, or else the reason why it is rejected."""
+    """Write a complete listing record for each ad, or else the reason why it is rejected.
+
+    Nothing is validated or merged yet: records without place or price, and records of one fingerprint, all
+    stay.
+    """
     cleaned = cleaning.clean_ads(fill_cores(_read_ads(spark, data_dir)))
     store = TableStore(spark, output_dir)
     with store.transaction():

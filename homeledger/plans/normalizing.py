@@ -103,7 +103,11 @@ def _open(
 
 
 def normalize_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Move all pending landing rows into the warehouse, and describe every listing afterwards."""
+    """Move all pending landing rows into the warehouse, and describe every listing afterwards.
+
+    ``stored_id`` is null for the added listings, and ``processed`` is null for a listing without a landing
+    row.
+    """
     warehouse = Warehouse(spark, output_dir).complete_from(data_dir)
     stored = warehouse.read("listings")
     normalize(warehouse)
@@ -113,7 +117,10 @@ def normalize_warehouse(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def load_counties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the counties of pending landing rows to their dimension; stored ones keep their ids."""
+    """Add the counties of pending landing rows to their dimension; stored ones keep their ids.
+
+    Names are standardised first, so spellings that differ in case or diacritics give one county.
+    """
     warehouse, pending = _open(spark, data_dir, output_dir, "counties")
     stored = warehouse.read("counties")
     with warehouse.transaction():
@@ -123,7 +130,11 @@ def load_counties(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def load_localities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the places of pending landing rows to the locality dimension, each under its county."""
+    """Add the places of pending landing rows to the locality dimension, each under its county.
+
+    One city name in two counties is two places. The result is the whole dimension, with ``is_new`` for the
+    added ones.
+    """
     warehouse, pending = _open(spark, data_dir, output_dir, "counties", "localities")
     stored = warehouse.read("localities")
     with warehouse.transaction():
@@ -134,7 +145,10 @@ def load_localities(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def load_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add new property types, deal types, building periods and layouts; stored ones keep their ids."""
+    """Add new property types, deal types, building periods and layouts; stored ones keep their ids.
+
+    Property types enter by their class. The other values enter exactly as written, and nulls not at all.
+    """
     warehouse, pending = _open(spark, data_dir, output_dir, "lookups")
     stored = warehouse.read("lookups")
     with warehouse.transaction():
@@ -144,7 +158,11 @@ def load_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def load_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add a listing for each pending landing row that has none, and show those by their names."""
+    """Add a listing for each pending landing row that has none, and show those by their names.
+
+    The dimensions are extended first. ``stored_locality_id`` is null where the listing's place is new as
+    well.
+    """
     warehouse, pending = _open(spark, data_dir, output_dir, "listings", *DIMENSION_TABLES)
     stored_listings, stored_localities = warehouse.read("listings"), warehouse.read("localities")
     with warehouse.transaction():
@@ -160,13 +178,20 @@ def load_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def open_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each listing of a pending landing row its first history row, and return the added rows."""
+    """Give each listing of a pending landing row its first history row, and return the added rows.
+
+    The row is active and starts at the listing's price on the day it was published. A listing that has any
+    history is left alone.
+    """
     added = _add_to_listings(spark, data_dir, output_dir, add_history)
     return added.select("fingerprint", "stored_id", "price", "status", "valid_from", "valid_to")
 
 
 def load_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the image strings of pending landing rows into image rows, and return the added ones."""
+    """Split the image strings of pending landing rows into image rows, and return the added ones.
+
+    Positions count from 0 and include the pieces that a listing has already, which are not added again.
+    """
     added = _add_to_listings(spark, data_dir, output_dir, add_images)
     return added.select("fingerprint", "stored_id", "position", "image_url")
 
@@ -186,7 +211,10 @@ def _add_to_listings(
 
 
 def mark_processed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flag the pending landing rows that have a listing already, without loading anything."""
+    """Flag the pending landing rows that have a listing already, without loading anything.
+
+    The result has each landing row's flag before and after.
+    """
     warehouse, pending = _open(spark, data_dir, output_dir, "listings")
     with warehouse.transaction():
         mark_loaded(warehouse, warehouse.read("listings"))

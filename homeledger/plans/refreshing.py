@@ -81,14 +81,21 @@ def replay_days(warehouse: Warehouse, observations: DataFrame) -> None:
 def refresh_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, ignore_errors: bool = False
 ) -> DataFrame:
-    """Recheck live listings from refetched pages: close those that are gone and record new prices."""
+    """Recheck live listings from refetched pages: close those that are gone and record new prices.
+
+    Each URL's latest page counts. The result is the whole history, with ``version`` numbering a listing's
+    periods and ``listing_price`` its price now.
+    """
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)
     refresh_from_pages(warehouse, *read_crawl(spark, data_dir), ignore_errors)
     return priced_history(warehouse)
 
 
 def recheck_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the list of listings whose pages the crawler must fetch again."""
+    """Write the list of listings whose pages the crawler must fetch again.
+
+    These are the listings whose landing row has a URL and that have never been closed.
+    """
     candidates = live_listings(*read_tables(spark, data_dir, *REFRESH_TABLES))
     return TableStore(spark, output_dir).publish("recheck_candidates", candidates.drop("fingerprint"))
 
@@ -99,7 +106,11 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of a refresh: what the latest observation would do to each live listing."""
+    """A dry run of a refresh: what the latest observation would do to each live listing.
+
+    ``action`` is 'deactivate' for an ad that is gone, 'reprice' for a new price, 'reopen' for a live ad
+    without an active period, 'unchecked' without any observation, and else 'keep'.
+    """
     return _actions(spark, data_dir).select("listing_id", "check_id", "old_price", "observed_price", "action")
 
 
@@ -109,7 +120,11 @@ def refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh from the observations table, and tell for each history row whether it was added or closed."""
+    """Refresh from the observations table, and tell for each history row whether it was added or closed.
+
+    A new price ends the active period and opens another; an ad that is gone only ends it. The listings'
+    prices change in the same commit.
+    """
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)
     stored = warehouse.read("listing_history").select("history_id", F.col("status").alias("stored_status"))
     refresh(warehouse, read_table(spark, data_dir, "observations"))
@@ -120,7 +135,10 @@ def merge_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def update_listing_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh from the observations table, and give each listing's price before, after and at landing."""
+    """Refresh from the observations table, and give each listing's price before, after and at landing.
+
+    Only the latest observation counts, even if it has no price. The history changes in the same commit.
+    """
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)
     stored = warehouse.read("listings").select("listing_id", F.col("price").alias("old_price"))
     landed = warehouse.read("raw_listings").select("fingerprint", F.col("price").alias("first_price"))
@@ -131,7 +149,10 @@ def update_listing_prices(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def replay_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring history and prices up to date from many days of observations, as daily refreshes would."""
+    """Bring history and prices up to date from many days of observations, as daily refreshes would.
+
+    Each day counts with the last observation of a URL, and a listing that is closed ignores all later ones.
+    """
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)
     replay_days(warehouse, read_table(spark, data_dir, "observations"))
     return with_versions(warehouse.read("listing_history")).select("listing_id", *PERIOD_COLUMNS)

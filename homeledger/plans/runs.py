@@ -58,7 +58,9 @@ def full_run(
 ) -> DataFrame:
     """The daily run: scrape all feeds, land and normalise the new records, then refresh prices and status.
 
-    The warehouse is in ``output_dir``. Tables that it lacks start from those in ``data_dir``, or empty.
+    The warehouse is in ``output_dir``. Tables that it lacks start from those in ``data_dir``, or empty. The
+    result has a row per listing with its names, its numbers of history and image rows, and its newest status.
+    ``stored_id`` is null for the listings that this run added.
     """
     warehouse = Warehouse(spark, output_dir).complete_from(data_dir)
     stored = warehouse.read("listings")
@@ -70,7 +72,11 @@ def full_run(
 
 
 def initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a warehouse from nothing but scraped records."""
+    """Build a warehouse from nothing but scraped records.
+
+    Each fingerprint's first valid record becomes one listing with one active history row. The result shows
+    the listings by their names, with their number of images.
+    """
     warehouse = Warehouse(spark, output_dir)
     warehouse.create_missing_tables()
     land(warehouse, read_table(spark, data_dir, "scraped_listings"))

@@ -45,12 +45,20 @@ def import_page_dump(
 
 
 def harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct listing links that each feed's search pages have shown."""
+    """The distinct listing links that each feed's search pages have shown.
+
+    A relative link is put behind the feed's base URL; nothing else is normalised. ``pages`` counts the search
+    pages that showed the link between ``first_seen`` and ``last_seen``.
+    """
     return distinct_links(*read_crawl(spark, data_dir))
 
 
 def fetch_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the crawler's next work list: the links that still lack a usable detail page."""
+    """Write the crawler's next work list: the links that still lack a usable detail page.
+
+    ``attempts`` counts the failed fetches of the link for its feed. The time and error of the latest let the
+    crawler back off.
+    """
     pages, feeds = read_crawl(spark, data_dir)
     return TableStore(spark, output_dir).publish(
         "fetch_backlog", unfetched_links(distinct_links(pages, feeds), pages)
@@ -73,13 +81,20 @@ def page_texts_c(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probe_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from each refetched page whether the ad is gone, live without a price or live at a price."""
+    """Tell from each refetched page whether the ad is gone, live without a price or live at a price.
+
+    One row per recheck fetch, with the ``state`` and ``observed_price`` that ``probe_pages`` explains.
+    """
     probes = probe_pages(*read_crawl(spark, data_dir))
     return probes.select("fetch_id", "url", "state", "observed_price").distinct()
 
 
 def scrape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each feed's links: never fetched, rejected, or turned into a record."""
+    """Account for each feed's links: never fetched, rejected, or turned into a record.
+
+    A link is judged by its earliest successful fetch. Every feed has a row, so one that has gone silent shows
+    as zeros.
+    """
     return count_link_outcomes(*read_crawl(spark, data_dir))
 
 

@@ -76,10 +76,18 @@ def _orphans(rows: DataFrame, parents: DataFrame, key: str, among: str = "true")
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History rows that are reversed, overlap, leave gaps, stay open, or contradict their listing."""
+    """History rows that are reversed, overlap, leave gaps, stay open, or contradict their listing.
+
+    One row per history row and ``problem``; sound rows don't appear. An empty period, as a same-day change
+    leaves it, is sound.
+    """
     return history_problems(*read_tables(spark, data_dir, "listing_history", "listings"))
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the warehouse's keys and links, and that its loads were complete."""
+    """Check the warehouse's keys and links, and that its loads were complete.
+
+    Parquet enforces none of this. Every rule has a row, so a sound warehouse shows zero ``violations``
+    throughout.
+    """
     return integrity_violations(*read_tables(spark, data_dir, *WAREHOUSE_SCHEMAS))

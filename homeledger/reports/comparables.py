@@ -51,5 +51,9 @@ def closest_peers(listings: DataFrame, count: int = 5) -> DataFrame:
 
 
 def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every listing its five closest comparables in its locality, as a basis for judging its price."""
+    """Give every listing its five closest comparables in its locality, as a basis for judging its price.
+
+    Peers have the same property and deal type and are ranked by their gap in area. ``implied_price`` is the
+    listing's area at the peer's price per square metre.
+    """
     return closest_peers(read_table(spark, data_dir, "listings"))

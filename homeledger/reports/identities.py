@@ -106,21 +106,37 @@ def find_edits(landed: DataFrame) -> DataFrame:
 
 
 def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where different ads share one fingerprint, so that landing keeps only one of them."""
+    """Where different ads share one fingerprint, so that landing keeps only one of them.
+
+    A wide gap between ``min_price`` and ``max_price`` suggests different homes. ``first_url`` is the ad that
+    would be landed.
+    """
     return find_collisions(read_table(spark, data_dir, "scraped_listings"))
 
 
 def portal_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many homes each two portals share, and how often either asks less."""
+    """How many homes each two portals share, and how often either asks less.
+
+    A home is a fingerprint, at the price of its latest valid record on each portal. Portals that share
+    nothing have a row too.
+    """
     return compare_portals(read_table(spark, data_dir, "scraped_listings"))
 
 
 def relisted_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed listings whose home is advertised again, which landing would drop as stored already."""
+    """Closed listings whose home is advertised again, which landing would drop as stored already.
+
+    ``back_on`` and ``new_price`` come from the first record after the listing's last closing; ``same_url``
+    tells a revived ad from a new one.
+    """
     tables = read_tables(spark, data_dir, "scraped_listings", "raw_listings", "listings", "listing_history")
     return find_relistings(*tables)
 
 
 def ad_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ads that were landed again after an edit changed their fingerprint, and what changed."""
+    """Ads that were landed again after an edit changed their fingerprint, and what changed.
+
+    One row per landing row that follows another of its URL. ``changed_fields`` names the identity fields that
+    differ.
+    """
     return find_edits(read_table(spark, data_dir, "raw_listings"))

@@ -107,11 +107,19 @@ def _listings_with_deal_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly index of asking prices that isn't moved by shifts in where and what is advertised."""
+    """A monthly index of asking prices that isn't moved by shifts in where and what is advertised.
+
+    Only listings of one locality and property type are compared with each other. Each deal type's first month
+    is 100.
+    """
     return index_within_segments(with_unit_price(_listings_with_deal_type(spark, data_dir)))
 
 
 def repeat_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly index from successive prices of the same listings, showing how sellers revise them."""
+    """A monthly index from successive prices of the same listings, showing how sellers revise them.
+
+    Each deal type's first month is 100. ``pairs`` counts the pairs of consecutive prices that tie the month
+    to others.
+    """
     history = read_table(spark, data_dir, "listing_history")
     return index_of_repeat_prices(_listings_with_deal_type(spark, data_dir), history)

@@ -116,7 +116,11 @@ def find_false_closings(candidates: DataFrame, observations: DataFrame) -> DataF
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch how often each field is filled per feed and day, to notice when a portal's markup has changed."""
+    """Watch how often each field is filled per feed and day, to notice when a portal's markup has changed.
+
+    ``baseline_share`` is the field's share in the feed's seven days before, and ``alarm`` is set when a day
+    falls below half of it.
+    """
     return completeness_by_day(read_table(spark, data_dir, "scraped_listings"))
 
 
@@ -126,11 +130,19 @@ def approx_recheck_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each scraped price with the one that rechecks had last seen for its URL by that day."""
+    """Compare each scraped price with the one that rechecks had last seen for its URL by that day.
+
+    ``age_days`` says how old that observation was, and ``price_gap`` how much more the record asks. Both are
+    null without one.
+    """
     return match_last_seen_prices(*read_tables(spark, data_dir, "scraped_listings", "observations"))
 
 
 def false_deactivations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings that daily refreshes would close for good although the ad lived on, as after a failed fetch."""
+    """Listings that daily refreshes would close for good although the ad lived on, as after a failed fetch.
+
+    ``fetch_error`` is that of the closing check. ``alive_at`` and ``alive_checks`` tell when and how often
+    the ad was seen on later days.
+    """
     candidates = live_listings(*read_tables(spark, data_dir, "listings", "raw_listings", "listing_history"))
     return find_false_closings(candidates, read_table(spark, data_dir, "observations"))

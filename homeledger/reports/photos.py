@@ -99,15 +99,27 @@ def cluster_listings(listings: DataFrame, landed: DataFrame, images: DataFrame)
 
 
 def frequent_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The image URLs that recur so often that they must be placeholders or logos."""
+    """The image URLs that recur so often that they must be placeholders or logos.
+
+    Reported are those that make up a thousandth of all image rows and have at least five, with their exact
+    ``uses``.
+    """
     return count_frequent_images(read_table(spark, data_dir, "listing_images"))
 
 
 def shared_photo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of listings that use the same photos, a sign of a repost that the fingerprint missed."""
+    """Pairs of listings that use the same photos, a sign of a repost that the fingerprint missed.
+
+    Images that more than ten listings use don't count as photos. ``jaccard`` is 1 where both have just the
+    same photos.
+    """
     return pairs_by_photos(read_table(spark, data_dir, "listing_images"))
 
 
 def same_home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the listings that fingerprints, URLs or photos link, over any number of reposts."""
+    """Group the listings that fingerprints, URLs or photos link, over any number of reposts.
+
+    Every listing has a row. ``cluster_id`` is the lowest listing id of its cluster, which may consist of it
+    alone.
+    """
     return cluster_listings(*read_tables(spark, data_dir, "listings", "raw_listings", "listing_images"))

@@ -116,17 +116,28 @@ def estimate_price_quantiles(listings: DataFrame) -> DataFrame:
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count listings and give their price range per deal type, county and property type, with subtotals."""
+    """Count listings and give their price range per deal type, county and property type, with subtotals.
+
+    ``level`` tells which of county and property type a row is split by; the other holds 'all'. Medians are
+    exact, and ``active_listings`` counts those with an active history row.
+    """
     return summarize_markets(read_listings(spark, data_dir, *MARKET), read_table(spark, data_dir, "listing_history"))
 
 
 def locality_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles of the price per square metre in each locality, and its median against the county's."""
+    """Exact quartiles of the price per square metre in each locality, and its median against the county's.
+
+    One row per locality, property type and deal type. A ``county_ratio`` above 1 marks a place that is dearer
+    than its county.
+    """
     return locality_quartiles(with_unit_price(read_listings(spark, data_dir, *MARKET, "city")))
 
 
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's median first asking price per square metre by month, against the month before."""
+    """Each market's median first asking price per square metre by month, against the month before.
+
+    A market is a county, property type and deal type. ``month_ratio`` is null after a month without listings.
+    """
     return monthly_medians(read_listings(spark, data_dir, *MARKET), read_table(spark, data_dir, "listing_history"))
 
 
@@ -136,10 +147,16 @@ def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings far off their market's unit price, as with a wrong currency, a token price or a misread area."""
+    """Listings far off their market's unit price, as with a wrong currency, a token price or a misread area.
+
+    Far off is above three times or below a third of the median, in a market of at least five listings.
+    """
     return unit_price_outliers(with_unit_price(read_listings(spark, data_dir, *MARKET)))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of each market's prices, estimated in one pass and in bounded memory."""
+    """The spread of each market's prices, estimated in one pass and in bounded memory.
+
+    One row per market and percentile. Every estimate is a price that occurs, and ``listings`` is exact.
+    """
     return estimate_price_quantiles(read_listings(spark, data_dir, *MARKET))

@@ -47,5 +47,9 @@ def suggest_localities(landed: DataFrame, counties: DataFrame, localities: DataF
 
 
 def misspelt_localities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a stored locality for each new place name that looks like a misspelling of one."""
+    """Suggest a stored locality for each new place name that looks like a misspelling of one.
+
+    A suggestion lies in the same county, at most two edits away. New places without one are listed too, with
+    nulls.
+    """
     return suggest_localities(*read_tables(spark, data_dir, "raw_listings", "counties", "localities"))

@@ -125,25 +125,44 @@ def survival_curves(listings: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price drop and rise, with its size and how long the old price stood."""
+    """Every price drop and rise, with its size and how long the old price stood.
+
+    ``move_number`` counts a listing's moves from 1. ``price_ratio`` is new over old, and null if the old
+    price isn't positive.
+    """
     return find_price_moves(read_table(spark, data_dir, "listing_history"))
 
 
 def top_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten live listings per county and deal type that stand furthest below their first price."""
+    """The ten live listings per county and deal type that stand furthest below their first price.
+
+    ``drop_share`` is the cut as a share of the first price. Equal cuts are ranked by listing id.
+    """
     return deepest_cuts(read_listings(spark, data_dir, *_REGION), read_table(spark, data_dir, "listing_history"))
 
 
 def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which listings were on offer at the end of each month, at what price and for how long by then."""
+    """Which listings were on offer at the end of each month, at what price and for how long by then.
+
+    Where periods of a listing overlap, the newest counts. Snapshots end with the last day on which any period
+    began.
+    """
     return offers_at_month_ends(read_table(spark, data_dir, "listing_history"))
 
 
 def daily_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, county and deal type, how many listings were on offer, came and went."""
+    """For every day, county and deal type, how many listings were on offer, came and went.
+
+    A listing is on offer while any of its periods covers the day. Days on which none was on offer and none
+    left are omitted.
+    """
     return stock_by_day(read_listings(spark, data_dir, *_REGION), read_table(spark, data_dir, "listing_history"))
 
 
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of listings still on offer after so many days, allowing for those that haven't left yet."""
+    """The share of listings still on offer after so many days, allowing for those that haven't left yet.
+
+    One row per deal type, property type and duration at which some listing left: ``exits`` of the ``at_risk``
+    listings that lasted so long.
+    """
     return survival_curves(read_listings(spark, data_dir, *_KIND), read_table(spark, data_dir, "listing_history"))

@@ -94,7 +94,11 @@ def _fetch_facts(pages: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def stream_extract_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the fetched pages through ``extract_pages``, and give each detail page's outcome and record."""
+    """Play the fetched pages through ``extract_pages``, and give each detail page's outcome and record.
+
+    ``outcome`` is 'record', 'fetch_failed' or the reason for rejecting the page. Pages count whether or not a
+    search page links to them.
+    """
     job = partial(extract_pages, feeds=read_table(spark, data_dir, "feeds"))
     store = play_table(Warehouse(spark, output_dir), data_dir, "fetched_pages", job)
     both = store.read(PAGE_RECORDS).unionByName(store.read(REJECTED_PAGES), allowMissingColumns=True)
@@ -102,7 +106,10 @@ def stream_extract_pages(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_link_frontier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the fetched pages through ``announce_links``, and give the links announced to the crawler."""
+    """Play the fetched pages through ``announce_links``, and give the links announced to the crawler.
+
+    ``found_in`` is a search page of the batch in which the link first came.
+    """
     feeds, landed = read_tables(spark, data_dir, "feeds", "raw_listings")
     job = partial(announce_links, feeds=feeds, landed=landed)
     return play_table(Warehouse(spark, output_dir), data_dir, "fetched_pages", job).read(FRONTIER)

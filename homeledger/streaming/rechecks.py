@@ -152,7 +152,11 @@ def stream_price_history(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_url_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the observations through ``track_url_status``, and give each URL's checks, state and last price."""
+    """Play the observations through ``track_url_status``, and give each URL's checks, state and last price.
+
+    ``state`` is 'priced', 'unpriced', 'gone' or 'error', by the latest check. ``last_price`` outlasts checks
+    without a price.
+    """
     store = play_table(Warehouse(spark, output_dir), data_dir, "observations", track_url_status)
     return store.read(URL_STATUS).select(
         "url",
@@ -165,6 +169,9 @@ def stream_url_status(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the observations through ``alert_on_drops`` for all live listings, and give the alerts."""
+    """Play the observations through ``alert_on_drops`` for all live listings, and give the alerts.
+
+    ``drop_share`` is the cut as a share of the stored price.
+    """
     job = partial(alert_on_drops, watched=live_listings(*read_tables(spark, data_dir, *REFRESH_TABLES)))
     return play_table(Warehouse(spark, output_dir), data_dir, "observations", job).read(ALERTS)
