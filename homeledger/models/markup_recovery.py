@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from homeledger.functions.markup import Element, Page
 from homeledger.operators.pages import fetch_succeeded, parse_pages, to_parse
 from homeledger.operators.portals import DETAIL_PAGE
+from homeledger.operators.skew import broadcast_if_small
 from homeledger.plans.scraping import read_crawl
 from homeledger.sources.scratch import materialize
 
@@ -101,7 +102,7 @@ def recover_fields(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     on_path = [*_FIELD, "path"]
     places = F.array(F.lit("all"), F.concat(F.lit("number "), "position"), F.concat(F.lit("after "), "label"))
     well_read = occupants.where(F.col("is_field").isNotNull())
-    familiar = materialize(well_read.select(*on_path, "classes").distinct())
+    familiar = broadcast_if_small(materialize(well_read.select(*on_path, "classes").distinct()))
     placed = occupants.withColumn("place", F.explode(places))
     trusted = materialize(
         placed.join(familiar, [*on_path, "classes"], "left_semi")
@@ -110,7 +111,7 @@ def recover_fields(pages: DataFrame, feeds: DataFrame) -> DataFrame:
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
     strangers = placed.where(F.col("value") != "").join(familiar, [*on_path, "classes"], "left_anti")
-    candidates = strangers.join(trusted, [*on_path, "place"])
+    candidates = strangers.join(broadcast_if_small(trusted), [*on_path, "place"])
     return candidates.groupBy("fetch_id", *on_path, "position", "value", F.col("classes").alias("new_classes")).agg(
         F.max("confidence").alias("confidence")
     )

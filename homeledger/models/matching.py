@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from homeledger.functions.homes import parse_floor, standard_floor
 from homeledger.operators.keys import first_per_key
+from homeledger.operators.skew import broadcast_if_small
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import read_tables
 
@@ -68,7 +69,7 @@ def describe_homes(listings: DataFrame, landed: DataFrame, localities: DataFrame
     return (
         listings.where((F.col("price") > 0) & F.col("published_on").isNotNull())
         .join(landed.select("fingerprint", "url", "platform").dropna(subset="platform"), "fingerprint")
-        .join(localities, "locality_id", "left")
+        .join(broadcast_if_small(localities), "locality_id", "left")
         .select(
             *["listing_id", "platform", "url", "price", "area_m2"],
             F.unix_date("published_on").alias("day"),
@@ -113,7 +114,7 @@ def score_matches(homes: DataFrame) -> DataFrame:
     """
     homes = materialize(homes)
     markets = materialize(homes.groupBy("market").agg(F.floor(F.log(4.0, F.count("*"))).alias("crowding")))
-    found = materialize(best_lookalikes(homes).join(homes, "listing_id").join(markets, "market"))
+    found = materialize(best_lookalikes(homes).join(homes, "listing_id").join(broadcast_if_small(markets), "market"))
 
     matches, coincidences = F.count_if(~F.col("is_control")), F.count_if("is_control")
     chance = F.greatest(matches - coincidences + 0.5, F.lit(0.5)) / (matches + 1)
@@ -125,7 +126,7 @@ def score_matches(homes: DataFrame) -> DataFrame:
     partners = partners.toDF("match_id", *[f"match_{name}" for name in partners.columns[1:]])
     pairs = (
         first_per_key(recent, ["pair"], ["level", "match_id"])
-        .join(chances, ["level", "crowding"])
+        .join(broadcast_if_small(chances), ["level", "crowding"])
         .join(partners, "match_id")
         .where(F.coalesce(F.col("url") != F.col("match_url"), F.lit(True)))
     )

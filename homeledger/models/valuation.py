@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from homeledger.models.learning import category, clamp, fit_regression, load_model, save_model, with_estimate
 from homeledger.operators.quantiles import aggregate_with_quantiles, median
+from homeledger.operators.skew import broadcast_if_small
 from homeledger.reports.markets import with_unit_price
 from homeledger.sources.scratch import materialize
 from homeledger.sources.store import TableStore
@@ -68,7 +69,7 @@ def _with_features(listings: DataFrame, baseline: DataFrame) -> DataFrame:
     overall = baseline.where(F.col("kind") == _ANY_KIND).select(F.max("usual_price")).scalar()
     return (
         listings.withColumn("kind", category(*KIND))
-        .join(baseline, "kind", "left")
+        .join(broadcast_if_small(baseline), "kind", "left")
         .withColumns(
             {
                 "baseline_price": F.coalesce("usual_price", overall, F.lit(1.0)) * F.col("area_m2"),
@@ -87,7 +88,7 @@ def _with_features(listings: DataFrame, baseline: DataFrame) -> DataFrame:
 
 def read_placed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     listings, localities = read_tables(spark, data_dir, "listings", "localities")
-    return listings.join(localities.select("locality_id", "county_id"), "locality_id", "left")
+    return listings.join(broadcast_if_small(localities.drop("city")), "locality_id", "left")
 
 
 def _median_error(estimate: str) -> Column:

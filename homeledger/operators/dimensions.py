@@ -1,7 +1,7 @@
 """The dimensions: finding the members that landing rows bring, and going between names and ids.
 
-Dimensions grow with the data, since places get misspelt and layouts are free text. So no join here
-forces a broadcast: Spark broadcasts a dimension while its files are small, and shuffles beyond that.
+Dimensions grow with the data, since places get misspelt and layouts are free text. So a dimension
+is broadcast only while its files are small, and shuffled beyond that.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from homeledger.functions.homes import property_class, standard_floor
 from homeledger.functions.places import standard_place
-from homeledger.operators.skew import join_summary
+from homeledger.operators.skew import broadcast_if_small, join_summary
 from homeledger.sources.schemas import LOOKUP_DIMENSIONS
 
 PLACE = ["county", "city"]
@@ -53,8 +53,8 @@ def new_members(pending: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def members_of(lookups: DataFrame, dimension: str) -> DataFrame:
-    """One small dimension, with the columns ``<dimension>_id`` and ``<dimension>``."""
-    own = lookups.where(F.col("dimension") == dimension)
+    """One small dimension, ready to be joined, with the columns ``<dimension>_id`` and ``<dimension>``."""
+    own = broadcast_if_small(lookups).where(F.col("dimension") == dimension)
     return own.select(F.col("member_id").alias(f"{dimension}_id"), F.col("name").alias(dimension))
 
 
@@ -66,7 +66,8 @@ def with_dimension_ids(
     A place that is stored twice resolves to its lower id, so no row is doubled.
     """
     places = localities.groupBy("county_id", "city").agg(F.min("locality_id").alias("locality_id"))
-    keyed = join_summary(rows.join(counties, "county"), places, ["county_id", "city"])
+    keyed = rows.join(broadcast_if_small(counties), "county")
+    keyed = join_summary(keyed, broadcast_if_small(places), ["county_id", "city"])
     for dimension in LOOKUP_DIMENSIONS:
         keyed = keyed.join(members_of(lookups, dimension), dimension, "left")
     return keyed
@@ -74,7 +75,8 @@ def with_dimension_ids(
 
 def with_place_names(listings: DataFrame, counties: DataFrame, localities: DataFrame) -> DataFrame:
     """Add the city and county that locality_id leads to, null where it leads nowhere."""
-    return listings.join(localities, "locality_id", "left").join(counties, "county_id", "left").drop("county_id")
+    placed = listings.join(broadcast_if_small(localities), "locality_id", "left")
+    return placed.join(broadcast_if_small(counties), "county_id", "left").drop("county_id")
 
 
 def with_member_names(listings: DataFrame, lookups: DataFrame, *dimensions: str) -> DataFrame:

@@ -17,7 +17,7 @@ from homeledger.functions import markup, selectors
 from homeledger.functions.markup import Page
 from homeledger.functions.numbers import parse_price
 from homeledger.operators.portals import DETAIL_PAGE, PORTAL_B, PORTALS, RECHECK_PAGE, Layouts
-from homeledger.operators.skew import fill_cores
+from homeledger.operators.skew import broadcast_if_small, fill_cores
 
 # Tasks carry these two modules with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -28,7 +28,7 @@ LIST_TEXTS = ("crumbs", "lines", "area_texts", "image_srcs")
 
 def with_feed(rows: DataFrame, feeds: DataFrame, *columns: str) -> DataFrame:
     """Add the platform and the named ``columns`` of each row's feed; they are null without one."""
-    return rows.join(feeds.select("feed_id", "platform", *columns), "feed_id", "left")
+    return rows.join(broadcast_if_small(feeds.select("feed_id", "platform", *columns)), "feed_id", "left")
 
 
 def of_kind(pages: DataFrame, kind: str) -> DataFrame:

@@ -16,6 +16,7 @@ DEFAULT_HEAVY_ROWS = 50_000
 MAX_LISTED_GROUPS = 1_000
 LANES_PER_PARTITION = 4
 SMALL_BYTES_PER_CORE = 32 * 2**20
+BROADCAST_FILES, BROADCAST_BYTES = 200, 8 * 2**20
 
 
 def lane_count(rows: DataFrame) -> int:
@@ -54,8 +55,22 @@ def fill_cores(rows: DataFrame) -> DataFrame:
 
     Any larger table is left alone: its scan is parallel already, and nothing is shuffled.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    running_bytes = accumulate(SharedPath(spark, unquote(file)).size() for file in files)
-    is_small = 0 < len(files) < cores and all(total <= cores * SMALL_BYTES_PER_CORE for total in running_bytes)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = _files_within(rows, max_files=cores - 1, max_bytes=cores * SMALL_BYTES_PER_CORE)
     return rows.repartition(cores) if is_small else rows
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Broadcast some rows or columns of a stored table if its files are small; else the join is shuffled.
+
+    This is for tables with so few keys, such as feeds or counties, that a shuffle would crowd a few
+    tasks. It holds even on clusters that have turned automatic broadcasts off.
+    """
+    return F.broadcast(table) if _files_within(table, BROADCAST_FILES, BROADCAST_BYTES) else table
+
+
+def _files_within(rows: DataFrame, max_files: int, max_bytes: int) -> bool:
+    """Whether the rows are read from files that stay within both limits. Other sources have no known size."""
+    files = rows.inputFiles()
+    running_bytes = accumulate(SharedPath(rows.sparkSession, unquote(file)).size() for file in files)
+    return 0 < len(files) <= max_files and all(total <= max_bytes for total in running_bytes)

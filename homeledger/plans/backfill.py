@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.functions.homes import OTHER, property_class
-from homeledger.operators.dimensions import members_of
 from homeledger.operators.history import with_versions
 from homeledger.operators.landing import new_landing_rows, sift_records
 from homeledger.operators.refresh import daily_observations, replay
@@ -62,8 +61,8 @@ def _day_other_class_arrives(warehouse: Warehouse, records: DataFrame) -> date |
     """The day on which a record first brings the class 'other'; None if it is there from the start or never."""
     wording = F.col("property_type")
     is_other = wording.isNotNull() & (property_class(wording) == OTHER)
-    stored = members_of(warehouse.read("lookups"), "property_type").where(wording == OTHER).select(wording)
-    if not stored.union(pending_in(warehouse).where(is_other).select(wording)).isEmpty():
+    stored = warehouse.read("lookups").where((F.col("dimension") == "property_type") & (F.col("name") == OTHER))
+    if not stored.select("name").union(pending_in(warehouse).where(is_other).select(wording)).isEmpty():
         return None
     arriving = new_landing_rows(sift_records(records), warehouse.read("raw_listings"))
     return arriving.where(is_other).agg(F.min("scraped_on")).first()[0]

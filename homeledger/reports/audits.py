@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.operators.dimensions import with_member_names
+from homeledger.operators.dimensions import with_member_names, with_place_names
 from homeledger.operators.history import timelines
 from homeledger.sources.schemas import ACTIVE, INACTIVE, LOOKUP_DIMENSIONS, WAREHOUSE_SCHEMAS
 from homeledger.sources.tables import read_tables
@@ -47,7 +47,7 @@ def integrity_violations(
     images: DataFrame,
 ) -> DataFrame:
     """One row per rule, with the rows that were checked and how many of them break it."""
-    named = with_member_names(listings.join(localities, "locality_id", "left"), lookups, *LOOKUP_DIMENSIONS)
+    named = with_member_names(with_place_names(listings, counties, localities), lookups, *LOOKUP_DIMENSIONS)
     dangling = [F.col(f"{name}_id").isNotNull() & F.col(name).isNull() for name in LOOKUP_DIMENSIONS]
     rules = {
         "locality_without_county": _orphans(localities, counties, "county_id"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homeledger.operators.history import summarize_history
 from homeledger.operators.quantiles import Quantile, aggregate_with_quantiles, median
-from homeledger.operators.skew import join_summary
+from homeledger.operators.skew import broadcast_if_small, join_summary
 from homeledger.reports.markets import MARKET, read_listings, with_unit_price
 from homeledger.sources.schemas import ACTIVE, RENT, SALE
 from homeledger.sources.scratch import materialize
@@ -97,11 +97,11 @@ def gross_yields(priced: DataFrame) -> DataFrame:
 
 
 def unit_price_outliers(priced: DataFrame) -> DataFrame:
-    """The medians are written first, so that Spark sees how few they are and need not shuffle the listings."""
+    """The medians are written first, so that their size is known and the listings need not be shuffled."""
     markets = median_unit_prices(priced, MARKET, "market_median").where(F.col("listings") >= MIN_JUDGED_MARKET)
     unit_price, usual = F.col("unit_price"), F.col("market_median")
     side = F.when(unit_price > usual * OUTLIER_FACTOR, "high").when(unit_price < usual / OUTLIER_FACTOR, "low")
-    judged = priced.join(materialize(markets), MARKET)
+    judged = priced.join(broadcast_if_small(materialize(markets)), MARKET)
     return judged.select("listing_id", *MARKET, unit_price, usual, side.alias("side")).dropna(subset="side")
 
 

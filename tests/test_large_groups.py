@@ -99,6 +99,18 @@ def test_spark_splits_the_join_when_most_listings_share_a_url(spark, settings, c
         assert "skew=true" in plan_of(actions, capsys)
 
 
+def test_a_table_is_broadcast_only_while_its_files_are_small(spark, small_dir, settings, monkeypatch, capsys):
+    def is_broadcast(table):
+        return "Broadcast" in plan_of(localities.join(skew.broadcast_if_small(table), "county_id"), capsys)
+
+    localities, counties = (read_table(spark, small_dir, table) for table in ("localities", "counties"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert is_broadcast(counties)
+        assert not is_broadcast(spark.range(5).toDF("county_id"))
+        monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
+        assert not is_broadcast(counties)
+
+
 def test_a_small_batch_narrows_the_stored_keys_before_any_shuffle(spark, small_dir, capsys):
     batch = read_table(spark, small_dir, "listings").select("listing_id")
     huge_table = spark.range(10**12).withColumnRenamed("id", "listing_id")
