@@ -84,7 +84,8 @@ def _compact(spark: SparkSession, output_dir: str) -> None:
 
 def _status(spark: SparkSession, output_dir: str) -> None:
     store = Warehouse(spark, output_dir)
-    status = {"commit": store.version, "tables": store.tables, "marks": store.marks, "counts": store.counts}
+    tables = {table: store.folders(table) for table in store.tables}
+    status = {"commit": store.version, "tables": tables, "marks": store.marks, "counts": store.counts}
     print(json.dumps(status | {"unused_folders": store.unused_folders()}, indent=2))
 
 

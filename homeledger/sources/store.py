@@ -107,6 +107,13 @@ class TableStore:
             raise FileNotFoundError(location)
         self._restart(table, schema, files.uri())
 
+    def borrow(self, table: str, other: "TableStore") -> None:
+        """Start a table from its present content in another store, again without copying."""
+        self._require_transaction()
+        entry = self._state["tables"][table] = copy.deepcopy(other._state["tables"][table])
+        for layer in entry["layers"]:
+            layer["folders"] = [SharedPath(self.spark, other._locate(folder)).uri() for folder in layer["folders"]]
+
     def declare(self, schemas: Mapping[str, str]) -> list[str]:
         """Write each of these tables that is missing, empty but with its schema, and name those made."""
         missing = [table for table in schemas if table not in self.tables]
@@ -149,16 +156,17 @@ class TableStore:
         partition_by = self._state["tables"][table]["partition_by"]
         self.replace(table, self._merge_layers(table).hint("rebalance", *partition_by), partition_by)
 
+    def folders(self, table: str) -> list[str]:
+        """Where the table's files lie. After ``replace`` or ``compact`` this is one folder that any tool can read."""
+        layers = self._state["tables"][table]["layers"]
+        return [self._locate(folder) for layer in layers for folder in layer["folders"]]
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and failed runs. They may be removed while no job or reader is at work."""
-        entries = self._state["tables"].values()
-        used = {folder for entry in entries for layer in entry["layers"] for folder in layer["folders"]}
-        present = [
-            f"{table}/{name}"
-            for table in self.tables
-            for name in SharedPath(self.spark, f"{self.root}/{table}").names()
-        ]
-        return [f"{self.root}/{folder}" for folder in present if folder not in used]
+        used = {folder for table in self.tables for folder in self.folders(table)}
+        parents = [f"{self.root}/{table}" for table in self.tables]
+        present = [f"{parent}/{name}" for parent in parents for name in SharedPath(self.spark, parent).names()]
+        return [folder for folder in present if folder not in used]
 
     def report(self, stage: str, **counts: float | None) -> None:
         """Log a stage's row counts or measures of quality, and keep them with the commit."""
@@ -209,9 +217,11 @@ class TableStore:
         }
 
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
-        # Own folders are listed relative to the root, so that a store can be moved.
-        locations = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*locations)
+        return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
+
+    def _locate(self, folder: str) -> str:
+        """Linked files are listed by their URI, and own folders relative to the root, so that it can be moved."""
+        return folder if ":" in folder else f"{self.root}/{folder}"
 
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")

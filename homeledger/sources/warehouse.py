@@ -21,6 +21,10 @@ _FINAL_ROWS = {"raw_listings": "processed", "listing_history": f"status <> '{ACT
 _MEMBER_COLUMNS = {f"{dimension}_id": "member_id" for dimension in LOOKUP_DIMENSIONS}
 
 
+def _archive_of(table: str) -> str:
+    return f"{table}_archive"
+
+
 class Warehouse(TableStore):
     """Landing table, dimensions, listings, history and images."""
 
@@ -29,19 +33,26 @@ class Warehouse(TableStore):
         self._ids_lock = threading.Lock()
 
     def start_from(self, data_dir: str, *tables: str) -> Self:
-        """Take over ``<data_dir>/<table>.parquet`` for those of ``tables`` that the warehouse lacks."""
+        """Take over from ``data_dir`` those of ``tables`` that the warehouse lacks.
+
+        It is a folder of ``<table>.parquet``, or the location of another warehouse.
+        """
+        other = TableStore(self.spark, data_dir)
         with self.transaction():
-            for table in tables:
-                if table not in self.tables:
+            for table in [table for table in tables if table not in self.tables]:
+                self.marks.pop("last_ids", None)
+                if table not in other.tables:
                     self.link(table, f"{data_dir}/{table}.parquet", WAREHOUSE_SCHEMAS[table])
-                    self.marks.pop("last_ids", None)
+                for part in {table, _archive_of(table)}.intersection(other.tables):
+                    self.borrow(part, other)
         return self
 
     def complete_from(self, data_dir: str) -> Self:
         """Make sure of all seven tables: missing ones come from ``data_dir`` if there, else start empty."""
-        given = SharedPath(self.spark, data_dir).names()
+        files, written = SharedPath(self.spark, data_dir).names(), TableStore(self.spark, data_dir).tables
+        given = [table for table in WAREHOUSE_SCHEMAS if table in written or f"{table}.parquet" in files]
         with self.transaction():
-            self.start_from(data_dir, *[table for table in WAREHOUSE_SCHEMAS if f"{table}.parquet" in given])
+            self.start_from(data_dir, *given)
             self.create_missing_tables()
         return self
 
@@ -50,7 +61,7 @@ class Warehouse(TableStore):
         return self.declare(WAREHOUSE_SCHEMAS)
 
     def read(self, table: str) -> DataFrame:
-        rows, archive = self.read_unsettled(table), f"{table}_archive"
+        rows, archive = self.read_unsettled(table), _archive_of(table)
         return rows.unionByName(super().read(archive)) if archive in self.tables else rows
 
     def read_unsettled(self, table: str) -> DataFrame:
@@ -62,7 +73,7 @@ class Warehouse(TableStore):
         is_final = F.expr(_FINAL_ROWS[table])
         return side_by_side(
             self.spark,
-            lambda: self.append(f"{table}_archive", rows.where(is_final)),
+            lambda: self.append(_archive_of(table), rows.where(is_final)),
             lambda: self.replace(table, rows.where(~is_final)),
         )
 

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from homeledger.plans.export import export_listings
+from homeledger.plans.normalizing import mark_processed
 from homeledger.sources import scratch
 from homeledger.sources.database import Database
 from homeledger.sources.store import MAX_LAYERS, TableStore
 from homeledger.sources.tables import read_table
+from homeledger.sources.warehouse import Warehouse
 from tests.support.tables import assert_same_rows
 
 
@@ -84,6 +86,16 @@ def test_a_store_can_be_moved(spark, tmp_path):
     assert seen(spark, tmp_path / "over there", "one") == [(1, "kept")]
 
 
+def test_a_job_can_start_from_the_output_of_another_without_changing_it(spark, awkward_dir, tmp_path):
+    first = str(tmp_path / "first")
+    mark_processed(spark, awkward_dir, first)
+    landed = read_table(spark, first, "raw_listings").collect()
+    second = Warehouse(spark, str(tmp_path / "second")).complete_from(first)
+    assert_same_rows(second.read("raw_listings").collect(), landed)
+    second.publish("raw_listings", second.read("raw_listings").limit(0))
+    assert_same_rows(read_table(spark, first, "raw_listings").collect(), landed)
+
+
 def test_an_export_has_a_folder_per_county_and_replaces_the_last(spark, small_dir, awkward_dir, tmp_path):
     export_listings(spark, small_dir, str(tmp_path))
     export = export_listings(spark, awkward_dir, str(tmp_path))
