@@ -38,27 +38,31 @@ class OrderedGroups:
         previous: Sequence[str] = (),
         sums_before: Mapping[str, Column] | None = None,
         totals: Mapping[str, Column] | None = None,
+        firsts: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Add window results to ``rows``, which are the table's rows or some of them.
 
         ``previous`` names columns of the preceding row; they come as the struct ``previous``, which
         is null on a group's first row. ``sums_before`` adds sums over all earlier rows of the group,
         and ``totals`` sums over the whole group, each under its name. Summed values must not be null.
+        ``firsts`` adds values of the group's first row.
         """
-        sums_before, totals = dict(sums_before or {}), dict(totals or {})
+        sums_before, totals, firsts = dict(sums_before or {}), dict(totals or {}), dict(firsts or {})
         carried = F.struct(*previous) if previous else None
         if self._slicer is None:
             group = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return rows.withColumns(_window_columns(group, carried, sums_before, totals))
+            return rows.withColumns(_window_columns(group, carried, sums_before, totals, firsts))
 
         slice_keys = [*self._keys, "_slice"]
         sliced = self._with_slices(rows)
         within = Window.partitionBy(*slice_keys).orderBy(*self._order)
-        local = sliced.withColumns(_window_columns(within, carried, sums_before, totals))
-        carry = self._carry(sliced.where(self._heavy), carried, sums_before, totals)
+        local = sliced.withColumns(_window_columns(within, carried, sums_before, totals, firsts))
+        carry = self._carry(sliced.where(self._heavy), carried, sums_before, totals, firsts)
 
         merged = {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums_before}
         merged |= {name: F.coalesce(f"_carry.{name}", name) for name in totals}
+        is_sliced = F.col("_carry").isNotNull()
+        merged |= {name: F.when(is_sliced, F.col(f"_carry.{name}")).otherwise(F.col(name)) for name in firsts}
         if previous:
             merged["previous"] = F.coalesce("previous", "_carry.previous")
         return local.join(carry, slice_keys, "left").withColumns(merged).select(local.columns).drop("_slice")
@@ -75,10 +79,11 @@ class OrderedGroups:
         return self._slicer.transform(rows.withColumn("_position", position)).drop("_position")
 
     def _carry(
-        self, heavy_rows: DataFrame, carried: Column | None, sums_before: dict, totals: dict
+        self, heavy_rows: DataFrame, carried: Column | None, sums_before: dict, totals: dict, firsts: dict
     ) -> DataFrame:
         """What each slice takes over from the other slices of its group, as the struct ``_carry``."""
         summary = [F.sum(value).alias(name) for name, value in (sums_before | totals).items()]
+        summary += [F.min_by(value, F.struct(*self._order)).alias(name) for name, value in firsts.items()]
         if carried is not None:
             summary.append(F.max_by(carried, F.struct(*self._order)).alias("_last_row"))
         across = _window_columns(
@@ -86,6 +91,7 @@ class OrderedGroups:
             None if carried is None else F.col("_last_row"),
             {name: F.col(name) for name in sums_before},
             {name: F.col(name) for name in totals},
+            {name: F.col(name) for name in firsts},
         )
         carry = F.struct(*[value.alias(name) for name, value in across.items()])
         slices = heavy_rows.groupBy(*self._keys, "_slice").agg(*summary)
@@ -93,12 +99,13 @@ class OrderedGroups:
 
 
 def _window_columns(
-    window: WindowSpec, carried: Column | None, sums_before: dict, totals: dict
+    window: WindowSpec, carried: Column | None, sums_before: dict, totals: dict, firsts: dict
 ) -> dict[str, Column]:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in sums_before.items()}
     columns |= {name: F.sum(value).over(whole) for name, value in totals.items()}
+    columns |= {name: F.first(value).over(whole) for name, value in firsts.items()}
     if carried is not None:
         columns["previous"] = F.lag(carried).over(window)
     return columns
