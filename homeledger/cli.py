@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 
@@ -90,7 +90,7 @@ def _status(spark: SparkSession, output_dir: str) -> None:
 
 
 def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
-    """A subcommand with an option for the job's output folder and for each of its switches and dates."""
+    """A subcommand with an option for the job's output folder and for each of its switches, dates and mappings."""
     about = inspect.getdoc(job)
     parser = commands.add_parser(name, help=about.splitlines()[0], description=about)
     parser.set_defaults(action=_run, job=job)
@@ -104,6 +104,8 @@ def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
             parser.add_argument(flag, action="store_true")
         elif isinstance(parameter.default, date):
             parser.add_argument(flag, type=date.fromisoformat, default=parameter.default, metavar="YYYY-MM-DD")
+        elif isinstance(parameter.default, Mapping):
+            parser.add_argument(flag, type=json.loads, default=parameter.default, metavar="JSON")
 
 
 def build_parser() -> argparse.ArgumentParser:

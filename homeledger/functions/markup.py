@@ -6,7 +6,8 @@ input that is cut off. It does not reopen misnested inline tags or move stray co
 """
 
 import re
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 from html.entities import html5
 
@@ -20,6 +21,8 @@ _BLOCKS = _HEADINGS | frozenset(
 )
 _SCOPES = frozenset("button caption object table td th".split())
 _STRUCTURE = _BLOCKS | _SCOPES
+_FOREIGN = ("svg", "math")
+_LEAVE_FOREIGN = _HEADINGS | frozenset("b blockquote br div em hr i img li ol p small span strong table ul".split())
 
 # Start tags that end an open element: (the tags that are ended, the tags that shield them).
 _ITEM_SHIELDS = _STRUCTURE - {"address", "div", "p"}
@@ -38,21 +41,39 @@ _END_SHIELDS = {
     "li": _SCOPES | {"ol", "ul"},
 }
 
-# How far out a tag looks for the element it ends. Real pages nest less; a hostile one must not stall a task.
-_REACH = 128
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _TOKEN = re.compile(
     rf"""<(?:
-        (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]) {_ATTRIBUTES}
-            (?:[^<]++|<(?!/\1[\s/>]))*+ [^>]*+ >?               # holds neither elements nor visible text
-      | (/?) ([a-z][^\s/>]*+) ({_ATTRIBUTES}) (>?)              # a tag, perhaps cut off
+        (/?) ([a-z][^\s/>]*+) ({_ATTRIBUTES}) (>?)              # a tag, perhaps cut off
       | !--(?:-?>|.*?(?:--!?>|\Z)) | [!?/][^>]*+>?              # a comment or doctype
     ) ((?:[^<]++|<(?![a-z!?/]))*+)                              # the text that follows""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    _FLAGS,
 )
+
+# The content of these tags holds neither elements nor visible text. Inside a script's comment, a second
+# <script> uses up the next end tag.
+_INNER_SCRIPT = r"<script[\s/>] (?:[^<-]++ | (?!-->|</script[\s/>]).)*+ (?:</script[\s/>])?"
+_SCRIPT_COMMENT = rf"<!(?=--) (?:[^<-]++ | {_INNER_SCRIPT} | (?!-->|</script[\s/>]).)*+"
+_HIDDEN_CONTENT = {
+    tag: re.compile(rf"(?:[^<]++ | {_SCRIPT_COMMENT + '|' if tag == 'script' else ''} <(?!/{tag}[\s/>]))*+", _FLAGS)
+    for tag in "iframe noembed noframes noscript script style template textarea title xmp".split()
+}
+# In SVG and MathML it also ends with the drawing or formula.
+_HIDDEN_FOREIGN_CONTENT = {
+    tag: re.compile(rf"(?:[^<]++ | <(?!/(?:{tag}|svg|math)[\s/>]))*+", _FLAGS) for tag in _HIDDEN_CONTENT
+}
+
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#[0-9A-Za-z]+;?|([0-9A-Za-z]++(?:;|(?!=))))")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+
+
+def decode(text: str) -> str:
+    """Replace character references. Eight digits are beyond Unicode already, so longer numbers are not converted."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_REFERENCE.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text))
 
 
 class Element:
@@ -79,7 +100,7 @@ class Element:
 
 def _decode_in_attribute(entity: re.Match) -> str:
     """Only whole entity names count here, which keeps URLs such as ``?a=1&region=2`` intact."""
-    return unescape(entity[0]) if entity[1] is None or entity[1] in html5 else entity[0]
+    return decode(entity[0]) if entity[1] is None or entity[1] in html5 else entity[0]
 
 
 class Page:
@@ -87,17 +108,27 @@ class Page:
 
     def __init__(self, html: str):
         self.root = Element("", "", None, 0, 0)
-        self._elements, self._texts, self._open = elements, texts, still_open = [], [], [self.root]
-        in_text = False
-        for _, slash, tag, source, complete, text in _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n")):
+        self._elements: list[Element] = []
+        self._texts, self._open = texts, still_open = [], [self.root]
+        # Where each tag stands among the open elements, so that none has to search through them.
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
+        html = html.replace("\r\n", "\n").replace("\r", "\n")
+        in_text, position = False, 0
+        while token := _TOKEN.search(html, position):
+            slash, tag, source, complete, text = token.groups("")
+            tag, position = tag.lower(), token.end()
             if not complete:
                 texts.append("")
+            elif not slash and tag in _HIDDEN_CONTENT:
+                texts.append("")
+                if not (self._is_foreign() and source.endswith("/")):
+                    content = _HIDDEN_FOREIGN_CONTENT if self._is_foreign() else _HIDDEN_CONTENT
+                    text, position = "", content[tag].match(html, position - len(text)).end()
             elif not slash:
-                self._start(tag.lower(), source)
+                self._start(tag, source)
             elif tag == still_open[-1].tag:
-                element = still_open.pop()
-                element.end, element.text_end = len(elements), len(texts)
-            elif not self._end(tag.lower()) and in_text:
+                self._close_from(len(still_open) - 1)
+            elif not self._end(tag) and in_text:
                 text = texts.pop() + text
             if in_text := text != "":
                 texts.append(text)
@@ -106,14 +137,16 @@ class Page:
         return self._elements[element.start : element.end]
 
     def texts(self, element: Element) -> list[str]:
-        return [unescape(text) for text in self._texts[element.text_start : element.text_end]]
+        return [decode(text) for text in self._texts[element.text_start : element.text_end]]
 
     def text_before(self, element: Element) -> str:
         """The nearest text in front of the element, which is its label if it has one."""
-        texts = (unescape(self._texts[at]).strip() for at in reversed(range(element.text_start)))
+        texts = (decode(self._texts[at]).strip() for at in reversed(range(element.text_start)))
         return next(filter(None, texts), "")
 
     def _start(self, tag: str, source: str) -> None:
+        while tag in _LEAVE_FOREIGN and self._is_foreign():
+            self._close(_FOREIGN, ())
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
@@ -124,25 +157,33 @@ class Page:
             return
         element = Element(tag, source, self._open[-1], len(self._elements) + 1, len(self._texts))
         self._elements.append(element)
-        closes_itself = source[-1:] == "/" and "svg" in [tag, *[outer.tag for outer in self._open[-_REACH:]]]
-        if tag in _VOID or closes_itself:
+        if tag in _VOID or source.endswith("/") and (tag in _FOREIGN or self._is_foreign()):
             element.end, element.text_end = element.start, element.text_start
         else:
+            self._depths[tag].append(len(self._open))
             self._open.append(element)
 
+    def _is_foreign(self) -> bool:
+        """Whether tags here are SVG or MathML, in which ``/>`` ends an element."""
+        depths = self._depths
+        return max(depths["svg"][-1], depths["math"][-1]) > depths["foreignobject"][-1]
+
     def _end(self, tag: str) -> bool:
         """Apply an end tag and tell whether it meant anything; a stray one doesn't split a text."""
         tags = _HEADINGS if tag in _HEADINGS else (tag,)
         return self._close(tags, _END_SHIELDS.get(tag, _STRUCTURE)) or tag in ("p", "br")
 
-    def _close(self, tags: Container[str], shields: Container[str]) -> bool:
-        """End the innermost open element among ``tags`` and all within it, unless a shield comes first."""
-        for candidate in reversed(self._open[-_REACH:]):
-            if candidate.tag in tags:
-                while candidate.end is None:
-                    element = self._open.pop()
-                    element.end, element.text_end = len(self._elements), len(self._texts)
-                return True
-            if candidate.tag in shields:
-                break
-        return False
+    def _close(self, tags: Iterable[str], shields: Iterable[str]) -> bool:
+        """End the innermost open element among ``tags`` and all within it, unless a shield lies within it."""
+        depths = self._depths
+        depth = max([depths[tag][-1] for tag in tags])
+        if not depth or depth < len(self._open) - 1 and any(depths[shield][-1] > depth for shield in shields):
+            return False
+        self._close_from(depth)
+        return True
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            element = self._open.pop()
+            self._depths[element.tag].pop()
+            element.end, element.text_end = len(self._elements), len(self._texts)

@@ -2,10 +2,9 @@
 
 import re
 from collections.abc import Callable
-from html import unescape
 from typing import NamedTuple
 
-from homeledger.functions.markup import Element, Page
+from homeledger.functions.markup import Element, Page, decode
 from homeledger.functions.text import WHITE_SPACE
 
 Test = Callable[[Page, Element], bool]
@@ -26,7 +25,7 @@ def lacks_class(name: str) -> Test:
 
 def class_like(pattern: str) -> Test:
     search = re.compile(pattern).search
-    return lambda page, element: bool(search(unescape(element.source)) and search(element.attribute("class") or ""))
+    return lambda page, element: bool(search(decode(element.source)) and search(element.attribute("class") or ""))
 
 
 def has(name: str, value: str) -> Test:

@@ -8,7 +8,7 @@ element with familiar classes is something else: the ad doesn't have the field,
 """
 
 import sys
-from collections import Counter
+from collections import defaultdict
 from zlib import crc32
 
 from pyspark import cloudpickle
@@ -16,20 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.functions.markup import Element, Page
-from homeledger.operators.pages import fetch_succeeded, parse_pages, to_parse
-from homeledger.operators.portals import DETAIL_PAGE
+from homeledger.operators.pages import fetch_succeeded, of_kind, parse_pages, to_parse
+from homeledger.operators.portals import LAYOUTS_BY_KIND, PORTALS
 from homeledger.operators.skew import broadcast_if_small
 from homeledger.plans.scraping import read_crawl
 from homeledger.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A path is usual for a field if it holds this share of its sightings, so a field has at most 100.
-MIN_PATH_SHARE = 0.01
-
 # A place is trusted if, by Laplace's rule, an element there is the field with at least this chance.
 MIN_CONFIDENCE = 0.9
 
+# Tasks learn which paths are worth reporting as a set of hash slots, so its size is bounded whatever the crawl.
+# Paths that merely share a slot with one are reported too, and then fail to join a trusted place.
+_PATH_SLOTS = 2**20
+
 # Attributes that say what an element is for, and that releases tend to keep.
 _STABLE_ATTRIBUTES = ("data-cy", "data-testid", "data-sentry-element", "data-sentry-source-file", "aria-label")
 
@@ -50,10 +51,13 @@ def _paths(page: Page) -> dict[Element, str]:
     return paths
 
 
-def _sightings(platform: str, page: Page) -> dict:
-    paths = _paths(page)
-    fields = DETAIL_PAGE[platform].items()
-    return {"sightings": list({(name, paths[element]) for name, field in fields for element in field.elements(page)})}
+def _slot(platform: str, field: str, path: str) -> int:
+    return crc32(f"{platform} {field} {path}".encode()) % _PATH_SLOTS
+
+
+def _sightings(kind: str, platform: str, page: Page) -> dict:
+    paths, fields = _paths(page), LAYOUTS_BY_KIND[kind][platform].items()
+    return {"slots": [_slot(platform, name, paths[found]) for name, field in fields for found in field.elements(page)]}
 
 
 def _classes(element: Element) -> str:
@@ -65,39 +69,37 @@ def _classes(element: Element) -> str:
     return " > ".join(filter(None, reversed(names)))
 
 
-def usual_paths(details: DataFrame) -> dict[tuple[str, str], set[str]]:
-    """The paths on which each platform's fields are usually found."""
-    sightings = parse_pages(details, _sightings, "sightings array<struct<field string, path string>>")
-    counts = materialize(sightings.select("platform", F.inline("sightings")).groupBy(*_FIELD, "path").count())
-    totals = counts.groupBy(*_FIELD).agg(F.sum("count").alias("total"))
-    usual = counts.join(totals, _FIELD).where(F.col("count") >= MIN_PATH_SHARE * F.col("total"))
-    listed = usual.groupBy(*_FIELD).agg(F.collect_list("path"))
-    return {(platform, field): set(paths) for platform, field, paths in listed.collect()}
+def promising_slots(pages: DataFrame) -> set[int]:
+    """The slots of the paths on which a field was found often enough that a place there could be trusted."""
+    sightings = parse_pages(pages, _sightings, "slots array<int>").select(F.explode("slots").alias("slot"))
+    best_confidence = (F.col("count") + 1) / (F.col("count") + 2)
+    return {row.slot for row in sightings.groupBy("slot").count().where(best_confidence >= MIN_CONFIDENCE).collect()}
 
 
-def path_occupants(details: DataFrame, usual: dict[tuple[str, str], set[str]]) -> DataFrame:
-    """Every element on a field's usual path. ``is_field`` is null, and ``value`` set, if the page lacks the field."""
+def path_occupants(pages: DataFrame, slots: set[int]) -> DataFrame:
+    """Every element on a promising path. ``is_field`` is null, and ``value`` set, if the page lacks the field."""
 
-    def read(platform: str, page: Page) -> dict:
-        paths, occupants = _paths(page), []
-        for name, field in DETAIL_PAGE[platform].items():
-            found, seen = set(field.elements(page)), Counter()
-            for element, path in paths.items():
-                if path in usual.get((platform, name), ()):
-                    seen[path] += 1
+    def read(kind: str, platform: str, page: Page) -> dict:
+        on_path, occupants = defaultdict(list), []
+        for element, path in _paths(page).items():
+            on_path[path].append(element)
+        for name, field in LAYOUTS_BY_KIND[kind][platform].items():
+            found = set(field.elements(page))
+            for path in [path for path in on_path if _slot(platform, name, path) in slots]:
+                for position, element in enumerate(on_path[path], 1):
                     reading = (element in found, None) if found else (None, field.read(page, element))
-                    occupants.append((name, path, seen[path], page.text_before(element), _classes(element), *reading))
+                    occupants.append((name, path, position, page.text_before(element), _classes(element), *reading))
         return {"occupants": occupants}
 
-    pages = parse_pages(details, read, f"occupants array<struct<{_OCCUPANT}>>")
-    return pages.select("fetch_id", "platform", F.inline("occupants"))
+    read_pages = parse_pages(pages, read, f"occupants array<struct<{_OCCUPANT}>>")
+    return read_pages.select("fetch_id", "platform", F.inline("occupants"))
 
 
 def recover_fields(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """One row per recovered value, with the new classes to put into the portal's layout."""
-    details = to_parse(pages, feeds, "detail").where(fetch_succeeded())
-    details = details.where(F.col("platform").isin(*DETAIL_PAGE)).select("fetch_id", "platform", "html")
-    occupants = materialize(path_occupants(details, usual_paths(details)))
+    readable = to_parse(of_kind(pages, "search", "detail"), feeds).where(fetch_succeeded())
+    readable = readable.where(F.col("platform").isin(*PORTALS)).select("fetch_id", "kind", "platform", "html")
+    occupants = materialize(path_occupants(readable, promising_slots(readable)))
 
     on_path = [*_FIELD, "path"]
     places = F.array(F.lit("all"), F.concat(F.lit("number "), "position"), F.concat(F.lit("after "), "label"))
@@ -118,7 +120,7 @@ def recover_fields(pages: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def recover_changed_markup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the texts that the portals' layouts miss on detail pages whose classes were renamed.
+    """Recover the texts and links that the portals' layouts miss on pages whose classes were renamed.
 
     One row per page, field and value, with the ``path`` at which it stood, the ``new_classes`` there and the
     ``confidence`` in that place.

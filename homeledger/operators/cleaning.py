@@ -5,7 +5,8 @@ and adds its fields as native expressions, so nothing is shuffled and nothing le
 null for an unknown platform, and null list items never match a rule.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +44,21 @@ CELL_TOPICS = {
 }
 AREA_MARKS = ("m²", "Suprafata")
 
-# What the address of an ad's own photo looks like, unlike that of an icon or a banner.
-PHOTO_PATTERNS = {
-    PORTAL_A: r"img\.adcdn\.example",
-    PORTAL_B: r"(?s)homecdn\.example.*gallery-main",
-    PORTAL_C: r"img\.adcdn\.example",
+# Per platform, tests that tell an ad's own photo from an icon or a banner. A test lists texts that the address
+# must contain one after another, and one fitting test is enough.
+PhotoTests = Mapping[str, Sequence[Sequence[str]]]
+PHOTO_TESTS: PhotoTests = {
+    PORTAL_A: [["img.adcdn.example"]],
+    PORTAL_B: [["homecdn.example", "gallery-main"]],
+    PORTAL_C: [["img.adcdn.example"]],
 }
 
 
-def clean_ads(ads: DataFrame) -> DataFrame:
+def clean_ads(ads: DataFrame, photo_tests: PhotoTests = PHOTO_TESTS) -> DataFrame:
     """Add all columns of the landing table, and the ``reason`` to reject the ad, if there is one."""
-    for step in (with_reject_reason, with_area, with_floor, with_rooms, with_build_year, with_layout, with_photos):
+    for step in (with_reject_reason, with_area, with_floor, with_rooms, with_build_year, with_layout):
         ads = step(ads)
+    ads = with_photos(ads, photo_tests)
     return ads.withColumns(
         {
             "price": parse_price(F.col("price_text")),
@@ -174,13 +178,21 @@ def with_layout(ads: DataFrame) -> DataFrame:
     return ads.withColumn("layout", layout)
 
 
-def with_photos(ads: DataFrame, patterns: Mapping[str, str] = PHOTO_PATTERNS) -> DataFrame:
-    """Add the list ``photos``, each once and in page order, and image_urls, which joins it."""
+def is_own_photo(src: Column, photo_tests: PhotoTests = PHOTO_TESTS) -> Column:
+    """Whether an image passes a test of its row's platform. A platform that isn't named keeps its usual tests."""
+
+    def passes(tests: Sequence[Sequence[str]]) -> Column:
+        fits = F.lit(False)
+        for texts in tests:
+            fits |= src.like("%".join(["", *[re.sub(r"([%_\\])", r"\\\1", text) for text in texts], ""]))
+        return fits
 
-    def is_photo(src: Column) -> Column:
-        return _by_portal(*[src.rlike(patterns[portal]) for portal in PORTALS])
+    return _by_portal(*[passes(photo_tests.get(portal, PHOTO_TESTS[portal])) for portal in PORTALS])
 
-    photos = F.array_distinct(F.filter(F.coalesce("image_srcs", F.array()), is_photo))
+
+def with_photos(ads: DataFrame, photo_tests: PhotoTests = PHOTO_TESTS) -> DataFrame:
+    """Add the list ``photos``, each once and in page order, and image_urls, which joins it."""
+    photos = F.array_distinct(F.filter(F.coalesce("image_srcs", F.array()), lambda src: is_own_photo(src, photo_tests)))
     return ads.withColumn("photos", photos).withColumn("image_urls", F.array_join("photos", ";"))
 
 

@@ -10,20 +10,24 @@ from homeledger.operators.portals import SEARCH_PAGE
 LINK = ["feed_id", "url"]
 
 
-def link_sightings(pages: DataFrame, feeds: DataFrame) -> DataFrame:
-    """One row per search page row and distinct listing link on it, with the link's absolute URL."""
+def linked_urls() -> Column:
+    """The distinct absolute URLs among a search page's ``hrefs``."""
 
     def absolute(href: Column) -> Column:
         return F.when(starts_with_any(href, ("http://", "https://")), href).otherwise(F.concat("base_url", href))
 
+    return F.array_distinct(F.transform(F.array_remove("hrefs", ""), absolute))
+
+
+def link_sightings(pages: DataFrame, feeds: DataFrame) -> DataFrame:
+    """One row per search page row and distinct listing link on it, with the link's absolute URL."""
     searches = (
-        to_parse(pages, feeds, "search", "base_url")
+        to_parse(of_kind(pages, "search"), feeds, "base_url")
         .where(fetch_succeeded() & F.col("platform").isin(*SEARCH_PAGE))
-        .select("feed_id", "fetch_id", "fetched_at", "platform", "base_url", "html")
+        .select("feed_id", "fetch_id", "fetched_at", "kind", "platform", "base_url", "html")
     )
-    urls = F.array_distinct(F.transform(F.array_remove("hrefs", ""), absolute))
-    return read_fields(searches, SEARCH_PAGE).select(
-        "feed_id", F.explode(urls).alias("url"), "platform", "fetch_id", "fetched_at"
+    return read_fields(searches, "search").select(
+        "feed_id", F.explode(linked_urls()).alias("url"), "platform", "fetch_id", "fetched_at"
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from homeledger.operators.skew import heavy_groups, lane_count
+from homeledger.operators.skew import heavy_groups, join_summary, lane_count
 
 # The cuts between slices travel with every task, so their number is bounded.
 MAX_SLICES = 4_096
@@ -98,6 +98,27 @@ class OrderedGroups:
         return slices.select(*self._keys, "_slice", carry.alias("_carry"))
 
 
+def next_times(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """Add to each row, as ``name``, the earliest ``time`` after its own among the ``events`` with its keys.
+
+    One window looks within the row's hour, and another over the first event of each hour. So however many
+    rows a key has, a task sorts only those of one hour.
+    """
+    at, hour = F.col(time), [*keys, "_hour"]
+    both = rows.unionByName(events.select(*keys, at, at.alias("_event")), allowMissingColumns=True)
+    both = both.withColumn("_hour", F.unix_date(at.cast("date")) * 24 + F.hour(at))
+
+    def earliest_ahead(backwards: WindowSpec) -> Column:
+        return F.min("_event").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+    # At equal times rows come before events, which are thus not ahead of them.
+    within = both.withColumn(name, earliest_ahead(Window.partitionBy(*hour).orderBy(at.desc(), "_event")))
+    hours = both.groupBy(*hour).agg(F.min("_event").alias("_event"))
+    beyond = hours.select(*hour, earliest_ahead(Window.partitionBy(*keys).orderBy(F.desc("_hour"))).alias("_beyond"))
+    joined = join_summary(within.where(F.col("_event").isNull()), beyond, hour)
+    return joined.select(*rows.columns, F.coalesce(name, "_beyond").alias(name))
+
+
 def _window_columns(
     window: WindowSpec, carried: Column | None, sums_before: dict, totals: dict, firsts: dict
 ) -> dict[str, Column]:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from homeledger.functions import markup, selectors
 from homeledger.functions.markup import Page
 from homeledger.functions.numbers import parse_price
-from homeledger.operators.portals import DETAIL_PAGE, PORTAL_B, PORTALS, RECHECK_PAGE, Layouts
+from homeledger.operators.portals import DETAIL_PAGE, LAYOUTS_BY_KIND, PORTAL_B, PORTALS
 from homeledger.operators.skew import broadcast_if_small, fill_cores
 
 # Tasks carry these two modules with them, so executors need not have the package installed.
@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(selectors)
 
 LIST_TEXTS = ("crumbs", "lines", "area_texts", "image_srcs")
+NO_KNOWN_PAGE = "no page of a known portal"
 
 
 def with_feed(rows: DataFrame, feeds: DataFrame, *columns: str) -> DataFrame:
@@ -31,13 +32,13 @@ def with_feed(rows: DataFrame, feeds: DataFrame, *columns: str) -> DataFrame:
     return rows.join(broadcast_if_small(feeds.select("feed_id", "platform", *columns)), "feed_id", "left")
 
 
-def of_kind(pages: DataFrame, kind: str) -> DataFrame:
-    return pages.where(F.col("kind") == kind)
+def of_kind(pages: DataFrame, *kinds: str) -> DataFrame:
+    return pages.where(F.col("kind").isin(*kinds))
 
 
-def to_parse(pages: DataFrame, feeds: DataFrame, kind: str, *feed_columns: str) -> DataFrame:
-    """The pages of one kind with their feed's platform, on enough tasks to keep all cores parsing."""
-    return with_feed(fill_cores(of_kind(pages, kind)), feeds, *feed_columns)
+def to_parse(pages: DataFrame, feeds: DataFrame, *feed_columns: str) -> DataFrame:
+    """The pages with their feed's platform, on enough tasks to keep all cores parsing."""
+    return with_feed(fill_cores(pages), feeds, *feed_columns)
 
 
 def fetch_succeeded() -> Column:
@@ -45,87 +46,94 @@ def fetch_succeeded() -> Column:
     return F.col("html").isNotNull() & F.col("fetch_error").isNull()
 
 
-def parse_pages(pages: DataFrame, read: Callable[[str, Page], dict], schema: str) -> DataFrame:
-    """Replace ``html`` by the columns of ``schema``, which ``read`` finds from platform and page.
+def parse_pages(pages: DataFrame, read: Callable[[str, str, Page], dict], schema: str) -> DataFrame:
+    """Replace ``html`` by the columns of ``schema``, which ``read`` finds from kind, platform and page.
 
-    They are null where there is no HTML or it cannot be read: one bad page never fails a job.
+    They are null where there is no HTML. One bad page never fails a job: if reading it raises an error, they
+    are null too, and ``read_error`` says what it was.
     """
-    found_type = StructType.fromDDL(schema)
+    found_type = StructType.fromDDL(f"{schema}, read_error string")
     arrow_type = to_arrow_type(found_type)
     kept = pages.drop("html").schema
 
-    def read_page(platform: str | None, html: str | None) -> dict | None:
+    def read_page(kind: str, platform: str | None, html: str | None) -> dict | None:
         try:
-            return None if html is None else read(platform, Page(html))
-        except ValueError:
-            return None
+            return None if html is None else read(kind, platform, Page(html))
+        except Exception as error:
+            return {"read_error": f"{type(error).__name__}: {error}"}
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(map(read_page, batch["platform"].to_pylist(), batch["html"].to_pylist()))
+            found = list(map(read_page, *[batch[name].to_pylist() for name in ("kind", "platform", "html")]))
             yield batch.drop_columns("html").append_column("_found", pa.array(found, arrow_type))
 
     output = StructType([*kept, StructField("_found", found_type)])
     return pages.mapInArrow(read_batches, output).select(*kept.names, "_found.*")
 
 
-def read_fields(pages: DataFrame, layouts: Layouts) -> DataFrame:
-    """Replace ``html`` by one list of values per field; null where the platform has no such field."""
+def read_fields(pages: DataFrame, *kinds: str) -> DataFrame:
+    """Replace ``html`` by one list of values per field of these kinds of page; null where a page has no such field."""
+    layouts = {(kind, platform): fields for kind in kinds for platform, fields in LAYOUTS_BY_KIND[kind].items()}
 
-    def read(platform: str, page: Page) -> dict:
-        return {name: field.values(page) for name, field in layouts.get(platform, {}).items()}
+    def read(kind: str, platform: str, page: Page) -> dict:
+        return {name: field.values(page) for name, field in layouts.get((kind, platform), {}).items()}
 
-    return parse_pages(pages, read, ", ".join(f"{name} array<string>" for name in _field_names(layouts)))
+    return parse_pages(pages, read, ", ".join(f"{name} array<string>" for name in _field_names(*kinds)))
 
 
-def _field_names(layouts: Layouts) -> list[str]:
-    return list(dict.fromkeys(name for fields in layouts.values() for name in fields))
+def _field_names(*kinds: str) -> list[str]:
+    return list(dict.fromkeys(name for kind in kinds for fields in LAYOUTS_BY_KIND[kind].values() for name in fields))
 
 
-def read_ad_texts(pages: DataFrame) -> DataFrame:
-    """Replace the ``html`` of detail pages by their uncleaned texts, as the ad_texts table holds them."""
-    single = {name: F.get(name, 0) for name in _field_names(DETAIL_PAGE) if name not in LIST_TEXTS}
+def read_ad_texts(pages: DataFrame, *other_kinds: str) -> DataFrame:
+    """Replace the ``html`` of detail pages by their uncleaned texts, as the ad_texts table holds them.
+
+    Pages of ``other_kinds`` are read in the same pass.
+    """
+    single = {name: F.get(name, 0) for name in _field_names("detail") if name not in LIST_TEXTS}
     # The second portal's trail starts with a link that is only an icon.
     crumbs = F.filter("crumbs", lambda crumb: (crumb != "") | (F.col("platform") != PORTAL_B))
-    return read_fields(pages, DETAIL_PAGE).withColumns({**single, "crumbs": crumbs})
+    return read_fields(pages, "detail", *other_kinds).withColumns({**single, "crumbs": crumbs})
+
+
+def detail_texts(pages: DataFrame, feeds: DataFrame, *portals: str) -> DataFrame:
+    """The texts of each successful detail fetch of these portals. Copies of a fetch stay."""
+    details = to_parse(of_kind(pages, "detail"), feeds).where(fetch_succeeded() & F.col("platform").isin(*portals))
+    return read_ad_texts(details.select("fetch_id", "url", "kind", "platform", "html"))
 
 
 def portal_texts(pages: DataFrame, feeds: DataFrame, portal: str) -> DataFrame:
     """One row per successful detail fetch of ``portal``, with the texts that this portal shows."""
-    details = to_parse(pages, feeds, "detail").where(fetch_succeeded())
-    own = details.where(F.col("platform") == portal).select("fetch_id", "platform", "html")
-    return read_ad_texts(own).select("fetch_id", *DETAIL_PAGE[portal]).distinct()
+    return detail_texts(pages, feeds, portal).select("fetch_id", *DETAIL_PAGE[portal]).distinct()
 
 
 def probe_pages(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """Read each recheck row as an observation of its ad. Copies of a fetch stay.
 
-    ``state`` is 'error' without a page of a known portal, 'gone' on the portal's sign for a withdrawn
+    ``state`` is 'error' without a readable page of a known portal, 'gone' on the portal's sign for a withdrawn
     ad (a notice, or for the second portal any redirect), and else 'priced' or 'unpriced'.
-    ``observed_price`` is null for the first two and 0 for the last.
+    ``observed_price`` is null for the first two and 0 for the last, and ``error`` says what went wrong.
     """
     readable = fetch_succeeded() & F.coalesce(F.col("platform").isin(*PORTALS), F.lit(False))
     redirected = (F.col("platform") == PORTAL_B) & ~F.col("final_url").eqNullSafe(F.col("url"))
-    rechecks = to_parse(pages, feeds, "recheck").select(
-        "fetch_id",
-        "url",
-        "fetched_at",
-        "platform",
+    rechecks = to_parse(of_kind(pages, "recheck"), feeds).select(
+        *["fetch_id", "url", "fetched_at", "fetch_error", "kind", "platform"],
         readable.alias("readable"),
         redirected.alias("redirected"),
         F.when(readable & ~redirected, F.col("html")).alias("html"),
     )
     price, state = F.col("price"), F.col("state")
     return (
-        read_fields(rechecks, RECHECK_PAGE)
+        read_fields(rechecks, "recheck")
         .withColumn("price", parse_price(F.get("price_text", 0)))
         .withColumn(
             "state",
-            F.when(~F.col("readable"), "error")
+            F.when(~F.col("readable") | F.col("read_error").isNotNull(), "error")
             .when(F.col("redirected") | (F.size("gone_notice") > 0), "gone")
             .when(price > 0, "priced")
             .otherwise("unpriced"),
         )
         .withColumn("observed_price", F.when(state == "priced", price).when(state == "unpriced", 0))
-        .select("fetch_id", "url", "state", "observed_price", "fetched_at")
+        .withColumn("error", F.when(state == "error", F.coalesce("fetch_error", "read_error", F.lit(NO_KNOWN_PAGE))))
+        .select("fetch_id", "url", "state", "observed_price", "fetched_at", "error")
     )

@@ -120,3 +120,5 @@ RECHECK_PAGE: Layouts = {
         "price_text": DETAIL_PAGE[PORTAL_C]["price_text"],
     },
 }
+
+LAYOUTS_BY_KIND = {"search": SEARCH_PAGE, "detail": DETAIL_PAGE, "recheck": RECHECK_PAGE}

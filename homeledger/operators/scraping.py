@@ -1,43 +1,58 @@
-"""From fetched detail pages to listing records."""
+"""From fetched search and detail pages to listing records."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.operators.cleaning import clean_ads
+from homeledger.operators.cleaning import PHOTO_TESTS, PhotoTests, clean_ads
 from homeledger.operators.keys import first_per_key
-from homeledger.operators.links import LINK, link_sightings
+from homeledger.operators.links import LINK, link_sightings, linked_urls
 from homeledger.operators.pages import fetch_succeeded, of_kind, read_ad_texts, to_parse
 from homeledger.sources.schemas import LANDING_COLUMNS
 
-FETCH_FAILED = "fetch_failed"
+FETCH_FAILED, UNREADABLE = "fetch_failed", "unreadable"
 RECORD_COLUMNS = ["feed_id", "fetch_id", *LANDING_COLUMNS]
+REJECT_SCHEMA = """
+    fetch_id bigint, feed_id bigint, url string, fetched_at timestamp_ntz, fetch_error string, read_error string,
+    reason string"""
 
+_OUTCOME_COLUMNS = [*RECORD_COLUMNS, "fetched_at", "fetch_error", "read_error", "reason"]
 
-def page_outcomes(pages: DataFrame, feeds: DataFrame, only_of_feeds: bool = False) -> DataFrame:
-    """One row per detail page row: its record, and the ``reason`` if it gives none. Copies stay.
 
-    A page that belongs to none of ``feeds`` is rejected, or with ``only_of_feeds`` not read at all.
-    """
-    details = to_parse(pages, feeds, "detail", "deal_type", "property_type").withColumns(
-        {"fetched": fetch_succeeded(), "html": F.when(fetch_succeeded(), F.col("html"))}
-    )
-    if only_of_feeds:
-        details = details.where(F.col("platform").isNotNull())
-    reason = F.when(F.col("fetched"), F.col("reason")).otherwise(FETCH_FAILED)
-    ads = clean_ads(read_ad_texts(details.drop("kind", "final_url")))
-    return ads.select(*RECORD_COLUMNS, "fetched_at", "fetch_error", reason.alias("reason"))
+def _cleaned(tagged: DataFrame, photo_tests: PhotoTests, *other_kinds: str) -> DataFrame:
+    fetches = tagged.withColumns({"fetched": fetch_succeeded(), "html": F.when(fetch_succeeded(), F.col("html"))})
+    reason = F.when(~F.col("fetched"), FETCH_FAILED).when(F.col("read_error").isNotNull(), UNREADABLE)
+    ads = clean_ads(read_ad_texts(fetches.drop("final_url"), *other_kinds), photo_tests)
+    return ads.withColumn("reason", reason.when(F.col("kind") == "detail", F.col("reason")))
+
 
+def page_outcomes(pages: DataFrame, feeds: DataFrame, photo_tests: PhotoTests = PHOTO_TESTS) -> DataFrame:
+    """One row per detail page row: its record, and the ``reason`` if it gives none. Copies stay."""
+    details = to_parse(of_kind(pages, "detail"), feeds, "deal_type", "property_type")
+    return _cleaned(details, photo_tests).select(_OUTCOME_COLUMNS)
 
-def follow_links(pages: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The outcomes of the feeds' links: each link's earliest successful fetch, and all failed ones.
 
-    Pages are read first and chosen afterwards. Choosing first would save reading the few pages that
-    are refetched or unlinked, at the cost of shuffling all HTML to meet the chosen ids.
+def read_feeds(pages: DataFrame, feeds: DataFrame, photo_tests: PhotoTests = PHOTO_TESTS) -> DataFrame:
+    """Read the search and detail pages of the feeds in one scan and one shuffle, for ``follow_links``.
+
+    The result has a row per link, per URL's earliest successful detail fetch, and per page that failed. Pages
+    are read first and chosen afterwards. Choosing first would save reading the few that are refetched or
+    unlinked, at the cost of shuffling all HTML to meet the chosen ids.
     """
-    outcomes = page_outcomes(pages, feeds, only_of_feeds=True)
-    attempts = outcomes.withColumn("_failure", F.when(F.col("reason") == FETCH_FAILED, F.col("fetch_id")))
-    chosen = first_per_key(attempts, [*LINK, "_failure"], ["fetched_at", "fetch_id"]).drop("_failure")
-    return chosen.join(link_sightings(pages, feeds).select(LINK).distinct(), LINK, "left_semi")
+    is_search = F.col("kind") == "search"
+    wanted = of_kind(pages, "search", "detail").where(~is_search | fetch_succeeded())
+    tagged = to_parse(wanted, feeds, "base_url", "deal_type", "property_type").where(F.col("platform").isNotNull())
+    urls = F.when(is_search & F.col("read_error").isNull(), linked_urls()).otherwise(F.array("url"))
+    failure = F.when(F.col("reason").isin(FETCH_FAILED, UNREADABLE), F.col("fetch_id")).alias("_failure")
+    rows = _cleaned(tagged, photo_tests, "search").withColumn("url", F.explode(urls))
+    keys = [*LINK, "kind", "_failure"]
+    return first_per_key(rows.select(*_OUTCOME_COLUMNS, "kind", failure), keys, ["fetched_at", "fetch_id"])
+
+
+def follow_links(read: DataFrame) -> DataFrame:
+    """From a stored result of ``read_feeds``: the outcomes of the linked detail pages and the unreadable searches."""
+    searches = of_kind(read, "search")
+    linked = of_kind(read, "detail").join(searches.where(F.col("reason").isNull()).select(LINK), LINK, "left_semi")
+    return linked.unionByName(searches.where(F.col("reason").isNotNull())).select(_OUTCOME_COLUMNS)
 
 
 def records_of(outcomes: DataFrame) -> DataFrame:
@@ -46,7 +61,7 @@ def records_of(outcomes: DataFrame) -> DataFrame:
 
 def rejects_of(outcomes: DataFrame) -> DataFrame:
     rejected = outcomes.where(F.col("reason").isNotNull())
-    return rejected.select("fetch_id", "feed_id", "url", "fetched_at", "fetch_error", "reason")
+    return rejected.select("fetch_id", "feed_id", "url", "fetched_at", "fetch_error", "read_error", "reason")
 
 
 def count_link_outcomes(pages: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from homeledger.functions.numbers import parse_price
 from homeledger.operators import cleaning
+from homeledger.operators.cleaning import PHOTO_TESTS, PhotoTests
 from homeledger.operators.pages import with_feed
 from homeledger.operators.skew import fill_cores
 from homeledger.plans.quarantine import REJECTED_ADS
@@ -28,13 +29,15 @@ def _rejected(ads: DataFrame) -> DataFrame:
     return ads.where(F.col("reason").isNotNull()).select("text_id", "url", "reason")
 
 
-def assemble_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def assemble_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, photo_tests: PhotoTests = PHOTO_TESTS
+) -> DataFrame:
     """Write a complete listing record for each ad, or else the reason why it is rejected.
 
     Nothing is validated or merged yet: records without place or price, and records of one fingerprint, all
     stay.
     """
-    cleaned = cleaning.clean_ads(fill_cores(_read_ads(spark, data_dir)))
+    cleaned = cleaning.clean_ads(fill_cores(_read_ads(spark, data_dir)), photo_tests)
     store = TableStore(spark, output_dir)
     with store.transaction():
         ads = store.stage(_per_ad(cleaned, *LANDING_COLUMNS, "reason"))
@@ -93,6 +96,7 @@ def detect_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_ad(cleaning.with_layout(_read_ads(spark, data_dir)), "layout")
 
 
-def gallery_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def gallery_images(spark: SparkSession, data_dir: str, photo_tests: PhotoTests = PHOTO_TESTS) -> DataFrame:
     """Each ad's own photos, once each and in page order, and their number."""
-    return _per_ad(cleaning.with_photos(_read_ads(spark, data_dir)), "image_urls", F.size("photos").alias("images"))
+    ads = cleaning.with_photos(_read_ads(spark, data_dir), photo_tests)
+    return _per_ad(ads, "image_urls", F.size("photos").alias("images"))

@@ -9,6 +9,8 @@ REJECTED_ADS = "rejected_ads"
 INVALID_RECORDS = "invalid_records"
 INVALID_PAGE_RECORDS = "invalid_page_records"
 BROKEN_LINES = "broken_lines"
+FAILED_PAGES = "failed_pages"
+SKIPPED_LISTINGS = "skipped_listings"
 
 
 def set_aside(store: TableStore, table: str, rows: DataFrame, key: str) -> Written:

@@ -1,12 +1,11 @@
 """Whole runs: setting a warehouse up, filling it for the first time, and the daily run."""
 
-import hashlib
-import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.operators.cleaning import PHOTO_TESTS, PhotoTests
 from homeledger.plans.landing import ingest, land
 from homeledger.plans.normalizing import NAME_COLUMNS, normalize
 from homeledger.plans.refreshing import refresh_from_pages
@@ -17,44 +16,30 @@ from homeledger.sources.schemas import ACTIVE, WAREHOUSE_SCHEMAS
 from homeledger.sources.tables import read_table
 from homeledger.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 
-_UNFINISHED_RUN = "unfinished_run"
-
-
-def run_pipeline(warehouse: Warehouse, pages: DataFrame, feeds: DataFrame, ignore_errors: bool = False) -> None:
+def run_pipeline(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    feeds: DataFrame,
+    ignore_errors: bool = False,
+    photo_tests: PhotoTests = PHOTO_TESTS,
+) -> None:
     """Ingest, normalise and refresh, committing after each stage.
 
-    Each commit notes how far the run has come, so a restart on the same files goes on from there.
-    Every stage is idempotent besides: running them all again changes no table.
+    Every stage is idempotent. So a restart simply runs them all again, and also takes up what the crawl has
+    gained since the failure.
     """
-    stages = {
-        "ingest": lambda: ingest(warehouse, pages, feeds),
-        "normalize": lambda: normalize(warehouse),
-        "refresh": lambda: refresh_from_pages(warehouse, pages, feeds, ignore_errors),
-    }
-    crawl = _name_of_files(pages, feeds)
-    earlier = warehouse.marks.get(_UNFINISHED_RUN)
-    finished = list(earlier["finished"]) if crawl and earlier and earlier["crawl"] == crawl else []
-    for name, stage in stages.items():
-        if name in finished:
-            log.info("%s was finished before the restart", name)
-            continue
-        with warehouse.transaction():
-            stage()
-            finished = [*finished, name]
-            is_last = len(finished) == len(stages)
-            warehouse.marks[_UNFINISHED_RUN] = None if is_last else {"crawl": crawl, "finished": finished}
-
-
-def _name_of_files(*inputs: DataFrame) -> str | None:
-    """A digest of the files behind the inputs, or None if one of them isn't read from files."""
-    listed = [sorted(rows.inputFiles()) for rows in inputs]
-    return hashlib.sha256(repr(listed).encode()).hexdigest() if all(listed) else None
+    ingest(warehouse, pages, feeds, photo_tests)
+    normalize(warehouse)
+    refresh_from_pages(warehouse, pages, feeds, ignore_errors)
 
 
 def full_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, ignore_errors: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ignore_errors: bool = False,
+    photo_tests: PhotoTests = PHOTO_TESTS,
 ) -> DataFrame:
     """The daily run: scrape all feeds, land and normalise the new records, then refresh prices and status.
 
@@ -64,7 +49,7 @@ def full_run(
     """
     warehouse = Warehouse(spark, output_dir).complete_from(data_dir)
     stored = warehouse.read("listings")
-    run_pipeline(warehouse, *read_crawl(spark, data_dir), ignore_errors)
+    run_pipeline(warehouse, *read_crawl(spark, data_dir), ignore_errors, photo_tests)
     return compared_with(described_listings(warehouse), stored, "listing_id").select(
         *["stored_id", "fingerprint", "county", "city", "property_type", "deal_type", "price", "published_on"],
         *["history_rows", "image_rows", "status", "valid_from"],

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.operators.cleaning import PHOTO_TESTS, PhotoTests
 from homeledger.operators.links import distinct_links, unfetched_links
 from homeledger.operators.pages import portal_texts, probe_pages, with_feed
 from homeledger.operators.portals import PORTAL_A, PORTAL_B, PORTAL_C
-from homeledger.operators.scraping import count_link_outcomes, follow_links, records_of, rejects_of
+from homeledger.operators.scraping import count_link_outcomes, follow_links, read_feeds, records_of, rejects_of
 from homeledger.plans.quarantine import BROKEN_LINES, REJECTED_PAGES, set_aside
 from homeledger.session import side_by_side
 from homeledger.sources.page_dumps import read_page_dump
@@ -25,13 +26,15 @@ def import_page_dump(
 ) -> DataFrame:
     """Turn a crawler's JSON lines files into the table fetched_pages, setting broken lines aside.
 
-    The HTML goes from file to file without a shuffle, so the table keeps repeated lines. The result
-    lists each fetch once, with its feed's constants and a checksum in place of the HTML.
+    The HTML goes from file to file without a shuffle, so the table keeps repeated lines. Each file is sorted by
+    ``kind``, which lets a job skip the kinds it doesn't read. The result lists each fetch once, with its feed's
+    constants and a checksum in place of the HTML.
     """
     store = TableStore(spark, output_dir)
     with store.transaction():
         lines = store.stage(read_page_dump(spark, dump_dir))
         readable = lines.where(F.col("reason").isNull()).select(columns_of("fetched_pages"))
+        readable = readable.sortWithinPartitions("kind")
         unreadable = lines.where(F.col("reason").isNotNull()).select("file", "line", "reason")
         pages, broken = side_by_side(
             spark,
@@ -98,7 +101,9 @@ def scrape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_link_outcomes(*read_crawl(spark, data_dir))
 
 
-def scrape_portal(spark: SparkSession, data_dir: str, portal: str, output_dir: str | None = None) -> DataFrame:
+def scrape_portal(
+    spark: SparkSession, data_dir: str, portal: str, output_dir: str | None, photo_tests: PhotoTests
+) -> DataFrame:
     """Write one record per link of a portal's feeds, and set failed and rejected pages aside.
 
     The records are not validated or merged yet; that is landing's work.
@@ -106,7 +111,7 @@ def scrape_portal(spark: SparkSession, data_dir: str, portal: str, output_dir: s
     pages, feeds = read_crawl(spark, data_dir)
     store = TableStore(spark, output_dir)
     with store.transaction():
-        outcomes = store.stage(follow_links(pages, feeds.where(F.col("platform") == portal)))
+        outcomes = follow_links(store.stage(read_feeds(pages, feeds.where(F.col("platform") == portal), photo_tests)))
         records, rejects = side_by_side(
             spark,
             lambda: store.replace(f"{portal}_records", records_of(outcomes)),
@@ -116,16 +121,22 @@ def scrape_portal(spark: SparkSession, data_dir: str, portal: str, output_dir: s
     return records.rows
 
 
-def scrape_portal_a(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scrape_portal_a(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, photo_tests: PhotoTests = PHOTO_TESTS
+) -> DataFrame:
     """Scrape the first portal, whose breadcrumbs tell the deal and the property type."""
-    return scrape_portal(spark, data_dir, PORTAL_A, output_dir)
+    return scrape_portal(spark, data_dir, PORTAL_A, output_dir, photo_tests)
 
 
-def scrape_portal_b(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scrape_portal_b(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, photo_tests: PhotoTests = PHOTO_TESTS
+) -> DataFrame:
     """Scrape the second portal's sale and rent feeds."""
-    return scrape_portal(spark, data_dir, PORTAL_B, output_dir)
+    return scrape_portal(spark, data_dir, PORTAL_B, output_dir, photo_tests)
 
 
-def scrape_portal_c(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scrape_portal_c(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, photo_tests: PhotoTests = PHOTO_TESTS
+) -> DataFrame:
     """Scrape the third portal's feeds, each of which fixes the deal and the property type."""
-    return scrape_portal(spark, data_dir, PORTAL_C, output_dir)
+    return scrape_portal(spark, data_dir, PORTAL_C, output_dir, photo_tests)

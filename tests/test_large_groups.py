@@ -13,7 +13,7 @@ from homeledger.operators.keys import not_stored, with_new_ids
 from homeledger.operators.ordered import OrderedGroups
 from homeledger.operators.quantiles import Quantile, aggregate_with_quantiles
 from homeledger.operators.refresh import classify
-from homeledger.operators.scraping import follow_links
+from homeledger.operators.scraping import read_feeds
 from homeledger.plans import cleaning, scraping
 from homeledger.reports import comparables, photos, timelines
 from homeledger.sources.tables import read_table
@@ -38,7 +38,11 @@ def test_sliced_windows_equal_plain_ones(spark, crowded, tiny_tasks, monkeypatch
     monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", listed_groups)
     rows = spark.createDataFrame(crowded, "key int, order bigint, value int")
     annotated = OrderedGroups(rows, ["key"], ["order"]).annotate(
-        rows, previous=["order"], sums_before={"before": F.col("value")}, totals={"total": F.col("value")}
+        rows,
+        previous=["order"],
+        sums_before={"before": F.col("value")},
+        totals={"total": F.col("value")},
+        firsts={"opening": F.nullif("value", F.lit(7))},
     )
     assert "_slice" in plan_of(annotated, capsys)
     found = annotated.collect()
@@ -48,6 +52,7 @@ def test_sliced_windows_equal_plain_ones(spark, crowded, tiny_tasks, monkeypatch
         earlier = [order for order in group if order < row.order]
         assert (row.previous.order if row.previous else None) == max(earlier, default=None)
         assert (row.before, row.total) == (sum(map(group.get, earlier)), sum(group.values()))
+        assert row.opening == (None if group[min(group)] == 7 else group[min(group)])
 
 
 def test_quantiles_of_heavy_groups_are_exact(spark, crowded, tiny_tasks):
@@ -146,5 +151,10 @@ def test_html_from_many_files_is_filtered_at_the_scan_and_never_shuffled(spark,
 def test_html_of_unknown_size_is_never_shuffled(spark, small_dir, capsys):
     pages, feeds = scraping.read_crawl(spark, small_dir)
     like_a_micro_batch = spark.createDataFrame([], pages.schema)
-    assert not re.search(r"Exchange\nInput .*html", plan_of(follow_links(like_a_micro_batch, feeds), capsys))
-    assert re.search(r"Exchange\nInput .*html", plan_of(follow_links(pages, feeds), capsys)), "one small file is spread"
+    assert not re.search(r"Exchange\nInput .*html", plan_of(read_feeds(like_a_micro_batch, feeds), capsys))
+    assert re.search(r"Exchange\nInput .*html", plan_of(read_feeds(pages, feeds), capsys)), "one small file is spread"
+
+
+def test_search_and_detail_pages_are_read_in_one_scan(spark, small_dir, capsys):
+    plan = plan_of(read_feeds(*scraping.read_crawl(spark, small_dir)), capsys)
+    assert len(re.findall("ReadSchema: .*html", plan)) == 1

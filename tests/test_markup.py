@@ -48,12 +48,30 @@ def marked(html, read=whole_text):
         ('<p class="x-y"></p><p data-class="x"></p><p class="y" class="x"></p><p class="&#120;">yes', ["yes"]),
         ('<p class="x">a\r\nb\rc', ["a\nb\nc"]),
         ("", []),
+        ('<svg><title/><style/></svg><math><mspace class="x"/>a</math><p class="x">yes', ["", "yes"]),
+        ('<p class="x">a<svg><title>icon</svg>b', ["ab"]),
+        ('<svg><div class="x"/>left the drawing', ["left the drawing"]),
+        ('<title/><p class="x">no</title><p class="x">yes', ["yes"]),
+        ('<script><!-- <script></script><p class="x">no --></script><p class="x">yes', ["yes"]),
+        ('<script><!-- </script><p class="x">yes<script><!--><script></script> too', ["yes too"]),
+        ('<noframes><p class="x"></noframes><noembed><p class="x"></noembed><xmp><p class="x"></xmp>', []),
     ],
 )
 def test_markup_is_read_as_browsers_do(html, texts):
     assert marked(html) == texts
 
 
+@pytest.mark.parametrize("depth", [127, 128, 10_000])
+def test_an_end_tag_reaches_its_element_from_any_depth(depth):
+    assert marked('<div class="x">' + "<span>" * depth + "500</div><p>2025</p>") == ["500"]
+
+
+def test_numbers_beyond_unicode_are_replaced():
+    too_large, padded = "&#" + "9" * 4_400 + ";", "&#" + "0" * 4_400 + "65;"
+    html = f'<a class="x {too_large}" href="{too_large}">a{too_large}b{padded}'
+    assert (marked(html), marked(html, attribute("href"))) == (["a\ufffdbA"], ["\ufffd"])
+
+
 def test_three_ways_to_join_text():
     html = '<p class="x"> 12 <!-- --> 500 <b> € </b> a</i> b </p>'
     assert marked(html, whole_text) == ["12  500  €  a b"]
@@ -87,9 +105,13 @@ def test_no_input_makes_the_reader_fail(html):
         assert all(field.values(page) == [] for field in fields.values())
 
 
-@pytest.mark.parametrize(
-    "piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "<b></i>", "<b><li></li>", "<g/>"]
-)
+HOSTILE = [
+    *["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "<b></i>", "<b><li></li>", "<g/>"],
+    *["<script><!--<script>-", "<svg><title>", "<span><div></span>", "<p><table><b>"],
+]
+
+
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     Page(piece * 50_000)
