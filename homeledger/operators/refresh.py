@@ -14,12 +14,10 @@ from homeledger.operators.keys import last_per_key
 from homeledger.operators.skew import join_summary
 from homeledger.sources.schemas import ACTIVE, INACTIVE
 
-UNCHECKED, KEEP, REPRICE, DEACTIVATE, REOPEN = "unchecked", "keep", "reprice", "deactivate", "reopen"
+UNCHECKED, SKIP, KEEP, REPRICE, DEACTIVATE, REOPEN = "unchecked", "skip", "keep", "reprice", "deactivate", "reopen"
 
 CHECK_ORDER = ["checked_at", "check_id"]
 
-CHANGE_SCHEMA = "listing_id bigint, url string, active_history_id bigint, day date, action string, price bigint"
-
 
 def live_listings(listings: DataFrame, landed: DataFrame, history: DataFrame) -> DataFrame:
     """The listings worth rechecking: those with a URL that have never been found gone.
@@ -53,10 +51,20 @@ def _action(observed: Column, price: Column, is_active: Column) -> Column:
     )
 
 
-def classify(candidates: DataFrame, observations: DataFrame) -> DataFrame:
-    """Give each live listing the latest observation of its URL and the ``action`` that follows from it."""
-    latest = last_per_key(observations.select("url", "observed_price", *CHECK_ORDER), ["url"], CHECK_ORDER)
+def check_failed() -> Column:
+    return F.col("observed_price").isNull() & F.col("fetch_error").isNotNull()
+
+
+def classify(candidates: DataFrame, observations: DataFrame, ignore_errors: bool = False) -> DataFrame:
+    """Give each live listing the latest observation of its URL and the ``action`` that follows from it.
+
+    With ``ignore_errors``, a listing whose latest check failed is skipped, whatever earlier ones saw.
+    """
+    needed = ["url", "observed_price", *CHECK_ORDER, *["fetch_error"] * ignore_errors]
+    latest = last_per_key(observations.select(needed), ["url"], CHECK_ORDER)
     action = _action(F.col("observed_price"), F.col("old_price"), F.col("active_history_id").isNotNull())
+    if ignore_errors:
+        action = F.when(check_failed(), SKIP).otherwise(action)
     matched = join_summary(candidates.withColumnRenamed("price", "old_price"), latest, ["url"], "left")
     return matched.withColumn("action", F.when(F.col("check_id").isNull(), UNCHECKED).otherwise(action))
 
@@ -70,6 +78,7 @@ def changes_on(actions: DataFrame, day: date | Column) -> DataFrame:
         "active_history_id",
         F.lit(day).cast("date").alias("day"),
         "action",
+        "old_price",
         F.when(action == REPRICE, F.col("observed_price")).otherwise(F.col("old_price")).alias("price"),
     )
 
@@ -101,12 +110,16 @@ def replay(candidates: DataFrame, daily: DataFrame, watched_from: Column | None
     alone: its price is the last one read, and it is active once it has been seen live. A listing has
     one row per day here, however often its URL was checked. Days before ``watched_from`` don't count.
     """
-    days = candidates.join(daily, "url")
+    # A day that repeats the one before changes nothing, except for a listing that wasn't watched yet then.
+    observed = F.col("observed_price")
+    before = F.lag(F.struct("day", "observed_price")).over(Window.partitionBy("url").orderBy("day"))
+    is_news = F.col("before").isNull() | ~observed.eqNullSafe(F.col("before.observed_price"))
     if watched_from is not None:
-        days = days.where(watched_from.isNull() | (F.col("day") >= watched_from))
+        is_first_watched = F.coalesce(F.col("before.day") < watched_from, F.lit(False))
+        is_news = (is_news | is_first_watched) & F.coalesce(F.col("day") >= watched_from, F.lit(True))
+    days = join_summary(candidates, daily.withColumn("before", before), ["url"]).where(is_news)
 
     earlier = Window.partitionBy("listing_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    observed = F.col("observed_price")
     last_read = F.last(F.nullif(observed, F.lit(0)), ignorenulls=True).over(earlier)
     is_active = F.col("active_history_id").isNotNull() | (F.count(observed).over(earlier) > 0)
     actions = (

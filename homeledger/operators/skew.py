@@ -56,8 +56,8 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     Any larger table is left alone: its scan is parallel already, and nothing is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _files_within(rows, max_files=cores - 1, max_bytes=cores * SMALL_BYTES_PER_CORE)
-    return rows.repartition(cores) if is_small else rows
+    is_narrow = _files_within(rows, max_files=cores - 1, max_bytes=cores * SMALL_BYTES_PER_CORE)
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -66,11 +66,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     This is for tables with so few keys, such as feeds or counties, that a shuffle would crowd a few
     tasks. It holds even on clusters that have turned automatic broadcasts off.
     """
-    return F.broadcast(table) if _files_within(table, BROADCAST_FILES, BROADCAST_BYTES) else table
+    return F.broadcast(table) if is_small(table) else table
+
+
+def is_small(table: DataFrame) -> bool:
+    return _files_within(table, BROADCAST_FILES, BROADCAST_BYTES)
 
 
 def _files_within(rows: DataFrame, max_files: int, max_bytes: int) -> bool:
     """Whether the rows are read from files that stay within both limits. Other sources have no known size."""
-    files = rows.inputFiles()
+    # The list stays in the JVM unless it is short.
+    files = rows._jdf.inputFiles()
     running_bytes = accumulate(SharedPath(rows.sparkSession, unquote(file)).size() for file in files)
     return 0 < len(files) <= max_files and all(total <= max_bytes for total in running_bytes)

@@ -16,45 +16,40 @@ from pyspark.sql import functions as F
 from homeledger.functions.homes import OTHER, property_class
 from homeledger.operators.history import with_versions
 from homeledger.operators.landing import new_landing_rows, sift_records
-from homeledger.operators.refresh import daily_observations, replay
 from homeledger.plans.landing import land
 from homeledger.plans.normalizing import normalize, pending_in
-from homeledger.plans.refreshing import apply_changes, candidates_in
+from homeledger.plans.refreshing import replay_days
 from homeledger.plans.views import PERIOD_COLUMNS, compared_with
 from homeledger.sources.tables import read_tables
 from homeledger.sources.warehouse import Warehouse
 
+# Shown by the status command. It decides nothing.
 _BACKFILLED_THROUGH = "backfilled_through"
 
 
 def backfill(
-    warehouse: Warehouse, records: DataFrame, observations: DataFrame, days_per_commit: int = 31
+    warehouse: Warehouse,
+    records: DataFrame,
+    observations: DataFrame,
+    days_per_commit: int = 31,
+    ignore_errors: bool = False,
 ) -> None:
-    """Apply the days after the last backfilled one, in order, ``days_per_commit`` of them at a time.
+    """Apply all days in order, ``days_per_commit`` of them at a time, so that no day is ever half applied.
 
-    The last applied day is committed with the tables, so no day is half applied or applied twice.
+    Records and observations that an earlier call has applied change nothing, and those that came late since
+    count on their own day. Only a landed row stays as it is, even if an older record of its home turns up.
     """
     scraped_on, checked_on = F.col("scraped_on"), F.col("checked_at").cast("date")
     calendar = records.select(scraped_on).union(observations.select(checked_on)).distinct()
-    done = warehouse.marks.get(_BACKFILLED_THROUGH, "")
-    missed = sorted(day for (day,) in calendar.collect() if day.isoformat() > done)
+    missed = sorted(day for (day,) in calendar.collect())
     cut = bisect_left(missed, _day_other_class_arrives(warehouse, records) or date.min)
     for days in [*batched(missed[:cut], days_per_commit), *batched(missed[cut:], days_per_commit)]:
         first, last = days[0], days[-1]
         with warehouse.transaction():
-            _apply_days(
-                warehouse,
-                records.where(scraped_on.between(first, last)),
-                observations.where(checked_on.between(first, last)),
-            )
-            warehouse.marks[_BACKFILLED_THROUGH] = last.isoformat()
-
-
-def _apply_days(warehouse: Warehouse, records: DataFrame, observations: DataFrame) -> None:
-    landed = land(warehouse, records).select("fingerprint", "scraped_on")
-    normalize(warehouse)
-    candidates = candidates_in(warehouse).join(landed, "fingerprint", "left")
-    apply_changes(warehouse, replay(candidates, daily_observations(observations), F.col("scraped_on")))
+            landed = land(warehouse, records.where(scraped_on.between(first, last)))
+            normalize(warehouse)
+            replay_days(warehouse, observations.where(checked_on.between(first, last)), ignore_errors, landed)
+            warehouse.marks[_BACKFILLED_THROUGH] = max(last.isoformat(), warehouse.marks.get(_BACKFILLED_THROUGH, ""))
 
 
 def _day_other_class_arrives(warehouse: Warehouse, records: DataFrame) -> date | None:
@@ -68,7 +63,9 @@ def _day_other_class_arrives(warehouse: Warehouse, records: DataFrame) -> date |
     return arriving.where(is_other).agg(F.min("scraped_on")).first()[0]
 
 
-def backfill_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ignore_errors: bool = False
+) -> DataFrame:
     """Land, normalise and refresh all days of scraped records and observations, and give the history.
 
     ``version`` numbers each listing's periods from 1, and ``stored_id`` is null for a listing that the
@@ -76,7 +73,7 @@ def backfill_days(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     warehouse = Warehouse(spark, output_dir).complete_from(data_dir)
     stored = warehouse.read("listings")
-    backfill(warehouse, *read_tables(spark, data_dir, "scraped_listings", "observations"))
+    backfill(warehouse, *read_tables(spark, data_dir, "scraped_listings", "observations"), ignore_errors=ignore_errors)
     owners = compared_with(warehouse.read("listings").select("listing_id", "fingerprint"), stored, "listing_id")
     history = with_versions(warehouse.read("listing_history")).join(owners, "listing_id")
     return history.select("stored_id", "fingerprint", *PERIOD_COLUMNS)

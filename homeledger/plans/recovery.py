@@ -19,7 +19,7 @@ class PlannedStop(RuntimeError):
     """The failure with which the drill ends its first run."""
 
 
-class _StoppingWarehouse(Warehouse):
+class StoppingWarehouse(Warehouse):
     """Fails during normalisation, when dimensions and listings are written but the history is not."""
 
     def insert(self, table: str, rows: DataFrame, order: Sequence[str]) -> Written:
@@ -34,7 +34,7 @@ def resume_full_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     The result holds the size of each table as a new reader sees it after each of the three starts.
     """
     crawl = read_crawl(spark, data_dir)
-    doomed = _StoppingWarehouse(spark, output_dir).complete_from(data_dir)
+    doomed = StoppingWarehouse(spark, output_dir).complete_from(data_dir)
     try:
         run_pipeline(doomed, *crawl)
     except PlannedStop as stop:

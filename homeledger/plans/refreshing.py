@@ -1,5 +1,6 @@
 """The third stage: observations of ad URLs update the history and the listings' current prices."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -7,8 +8,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators.history import close_periods, new_periods, with_current_prices, with_versions
+from homeledger.operators.keys import last_per_key, touched_by
 from homeledger.operators.pages import of_kind, probe_pages
-from homeledger.operators.refresh import action_counts, changes_on, classify, daily_observations, live_listings, replay
+from homeledger.operators.refresh import (
+    CHECK_ORDER,
+    REPRICE,
+    SKIP,
+    action_counts,
+    changes_on,
+    check_failed,
+    classify,
+    live_listings,
+    replay,
+)
+from homeledger.operators.skew import is_small
+from homeledger.plans import replay_log
+from homeledger.plans.quarantine import SKIPPED_LISTINGS
 from homeledger.plans.scraping import read_crawl
 from homeledger.plans.views import PERIOD_COLUMNS, priced_history
 from homeledger.session import side_by_side
@@ -18,64 +33,125 @@ from homeledger.sources.warehouse import Warehouse
 
 REFRESH_TABLES = ("listings", "raw_listings", "listing_history")
 
-_REPLAYED_THROUGH = "replayed_through"
-
 
 def candidates_in(warehouse: Warehouse) -> DataFrame:
     return live_listings(*map(warehouse.read, REFRESH_TABLES))
 
 
-def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Write the history and the listings as the changes leave them, both or neither.
+def rewrite_with(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Apply staged changes by rewriting the active history rows, and the listings if any is repriced.
 
-    The changes are staged first. While they are small, both tables are then rewritten without a shuffle.
+    While the changes are small, this takes no shuffle.
     """
-    with warehouse.transaction():
-        changes, _ = side_by_side(warehouse.spark, partial(warehouse.stage, changes), warehouse.last_ids)
-        if changes.isEmpty():
-            return
-        history, listings = warehouse.read_unsettled("listing_history"), warehouse.read("listings")
+    warehouse.absorb_revisions()
 
-        def write_history() -> None:
-            warehouse.settle("listing_history", close_periods(history, changes))
+    def write_history() -> None:
+        if not changes.isEmpty():
+            warehouse.settle("listing_history", close_periods(warehouse.read_unsettled("listing_history"), changes))
             warehouse.insert("listing_history", new_periods(changes), ["listing_id", "valid_from"])
 
-        repriced = with_current_prices(listings, changes)
-        side_by_side(warehouse.spark, write_history, lambda: warehouse.replace("listings", repriced))
+    def write_prices() -> None:
+        if not changes.where(F.col("action") == REPRICE).isEmpty():
+            warehouse.replace("listings", with_current_prices(warehouse.read("listings"), changes))
+
+    side_by_side(warehouse.spark, write_history, write_prices)
+
 
+def revise_with(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Apply staged changes by appending only the rows that they alter, as suits the small batches of a stream."""
+    history, listings = warehouse.read("listing_history"), warehouse.read("listings")
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.revise("listing_history", close_periods(history, changes, "inner")),
+        lambda: warehouse.insert("listing_history", new_periods(changes), ["listing_id", "valid_from"]),
+        lambda: warehouse.revise("listings", with_current_prices(listings, changes, "inner")),
+    )
 
-def refresh(warehouse: Warehouse, observations: DataFrame, run_date: date | None = None) -> None:
-    """Apply each URL's latest observation, dating all changes ``run_date``, by default the last check's day."""
-    run_date = run_date or _last_day(observations, "checked_at")
+
+def refresh(
+    warehouse: Warehouse, observations: DataFrame, run_date: date | None = None, ignore_errors: bool = False
+) -> None:
+    """Apply each URL's latest observation, dating all changes ``run_date``, by default the last check's day.
+
+    A failed check closes its listings. With ``ignore_errors`` they are left alone, and the table
+    skipped_listings names them until the next such refresh.
+    """
+    run_date = run_date or observations.agg(F.max("checked_at").cast("date")).first()[0]
     if run_date is None:
         return
-    counts = Observation()
-    actions = classify(candidates_in(warehouse), observations).observe(counts, *action_counts())
+    counts, is_skipped = Observation(), F.col("action") == SKIP
+    actions = classify(candidates_in(warehouse), observations, ignore_errors)
+    actions = actions.observe(counts, *action_counts(), F.count_if(is_skipped).alias("skipped"))
     with warehouse.transaction():
-        apply_changes(warehouse, changes_on(actions, run_date))
+        if ignore_errors:
+            actions = warehouse.stage(actions)
+            skipped = actions.where(is_skipped).select("listing_id", "url", "check_id", "checked_at", "fetch_error")
+            warehouse.replace(SKIPPED_LISTINGS, skipped)
+        stage_changes = partial(warehouse.stage, changes_on(actions, run_date))
+        changes, _ = side_by_side(warehouse.spark, stage_changes, warehouse.last_ids)
+        replay_log.note_refresh(warehouse, changes, run_date)
+        rewrite_with(warehouse, changes)
         warehouse.report("refresh", **counts.get)
 
 
-def _last_day(rows: DataFrame, column: str) -> date | None:
-    return rows.agg(F.max(column).cast("date")).first()[0]
+def latest_probes(store: TableStore, pages: DataFrame, feeds: DataFrame) -> tuple[DataFrame, date | None]:
+    """Observations from at least each URL's latest recheck page, and the last day of those, within a transaction.
+
+    The latest are chosen on the narrow columns. If they are too many to broadcast, all pages are read, which
+    costs less than shuffling their HTML.
+    """
+    rechecks, seen, order = of_kind(pages, "recheck"), Observation(), ["fetched_at", "fetch_id"]
+    chosen = last_per_key(rechecks.select("url", *order), ["url"], order)
+    last_day = F.max("fetched_at").cast("date").cast("string").alias("day")
+    latest = store.stage(chosen.observe(seen, last_day).select("fetch_id"))
+    if is_small(latest):
+        rechecks = rechecks.join(F.broadcast(latest), "fetch_id", "left_semi")
+    names = {"fetch_id": "check_id", "fetched_at": "checked_at", "error": "fetch_error"}
+    run_date = seen.get["day"] and date.fromisoformat(seen.get["day"])
+    return probe_pages(rechecks, feeds).withColumnsRenamed(names), run_date
 
 
 def refresh_from_pages(warehouse: Warehouse, pages: DataFrame, feeds: DataFrame, ignore_errors: bool = False) -> None:
     """Refresh from refetched pages. A page that can't be read closes its listing, unless ``ignore_errors``."""
-    probes = probe_pages(pages, feeds)
-    trusted = probes.where(F.col("state") != "error") if ignore_errors else probes
-    observations = trusted.withColumnsRenamed({"fetch_id": "check_id", "fetched_at": "checked_at"})
-    refresh(warehouse, observations, _last_day(of_kind(pages, "recheck"), "fetched_at"))
+    with warehouse.transaction():
+        refresh(warehouse, *latest_probes(warehouse, pages, feeds), ignore_errors)
 
 
-def replay_days(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Apply the days that come after the last one replayed. An earlier day would bring old prices back."""
-    if replayed_through := warehouse.marks.get(_REPLAYED_THROUGH):
-        observations = observations.where(F.col("checked_at").cast("date") > replayed_through)
-    if last_day := _last_day(observations, "checked_at"):
-        with warehouse.transaction():
-            apply_changes(warehouse, replay(candidates_in(warehouse), daily_observations(observations)))
-            warehouse.marks[_REPLAYED_THROUGH] = last_day.isoformat()
+def replay_days(
+    warehouse: Warehouse,
+    observations: DataFrame,
+    ignore_errors: bool = False,
+    landed: DataFrame | None = None,
+    write: Callable[[Warehouse, DataFrame], None] = rewrite_with,
+) -> None:
+    """Leave history and prices as one refresh per day would, over these and all earlier replayed observations.
+
+    ``landed`` are landing rows that were just loaded; their listings ignore the days before they were scraped.
+    """
+    with warehouse.transaction():
+        side_by_side(warehouse.spark, partial(warehouse.declare, replay_log.LOG_SCHEMAS), warehouse.last_ids)
+        if landed is not None:
+            warehouse.append(replay_log.LANDING_DAYS, landed.select("fingerprint", "scraped_on"))
+        checks = replay_log.checks_to_apply(warehouse, observations, landed)
+        replay_log.rewind(warehouse, checks)
+
+        candidates, watched_from = _candidates_checked(warehouse, checks), None
+        if replay_log.LANDING_DAYS in warehouse.tables:
+            candidates = candidates.join(warehouse.read(replay_log.LANDING_DAYS), "fingerprint", "left")
+            watched_from = F.col("scraped_on")
+        trusted = checks.where(~check_failed()) if ignore_errors else checks
+        changes = warehouse.stage(replay(candidates, trusted, watched_from))
+        replay_log.note_starts(warehouse, changes)
+        write(warehouse, changes)
+
+
+def _candidates_checked(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
+    """The live listings of the checked URLs. Each step is staged, so that a small batch shuffles no stored table."""
+    listings, landed, history = map(warehouse.read, REFRESH_TABLES)
+    landed = warehouse.stage(touched_by(landed.select("fingerprint", "url", "platform"), checks, ["url"]))
+    listings = listings.select("listing_id", "price", "fingerprint").join(landed, "fingerprint", "left_semi")
+    listings = warehouse.stage(listings)
+    return live_listings(listings, landed, history.join(listings, "listing_id", "left_semi"))
 
 
 def refresh_prices(
@@ -91,6 +167,21 @@ def refresh_prices(
     return priced_history(warehouse)
 
 
+def refresh_ignoring_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh from refetched pages, but leave a listing alone if its latest fetch failed.
+
+    The result is that of ``refresh_prices``, with the ``state`` of the page that decided about each listing.
+    """
+    warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)
+    candidates = candidates_in(warehouse)
+    with warehouse.transaction():
+        probes, run_date = latest_probes(warehouse, *read_crawl(spark, data_dir))
+        latest = warehouse.replace("last_probes", last_per_key(probes, ["url"], CHECK_ORDER)).rows
+        refresh(warehouse, latest, run_date, ignore_errors=True)
+    states = candidates.join(latest, "url").select("listing_id", "state")
+    return priced_history(warehouse).join(states, "listing_id", "left")
+
+
 def recheck_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the list of listings whose pages the crawler must fetch again.
 
@@ -119,7 +210,9 @@ def refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _actions(spark, data_dir).fillna("unknown", "platform").groupBy("platform").agg(*action_counts())
 
 
-def merge_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ignore_errors: bool = False
+) -> DataFrame:
     """Refresh from the observations table, and tell for each history row whether it was added or closed.
 
     A new price ends the active period and opens another; an ad that is gone only ends it. The listings'
@@ -127,14 +220,16 @@ def merge_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)
     stored = warehouse.read("listing_history").select("history_id", F.col("status").alias("stored_status"))
-    refresh(warehouse, read_table(spark, data_dir, "observations"))
+    refresh(warehouse, read_table(spark, data_dir, "observations"), ignore_errors=ignore_errors)
     before = F.col("stored_status")
     change = F.when(before.isNull(), "added").when(before != F.col("status"), "closed").otherwise("none")
     history = with_versions(warehouse.read("listing_history")).join(stored, "history_id", "left")
     return history.select("listing_id", *PERIOD_COLUMNS, change.alias("change"))
 
 
-def update_listing_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def update_listing_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ignore_errors: bool = False
+) -> DataFrame:
     """Refresh from the observations table, and give each listing's price before, after and at landing.
 
     Only the latest observation counts, even if it has no price. The history changes in the same commit.
@@ -142,17 +237,20 @@ def update_listing_prices(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)
     stored = warehouse.read("listings").select("listing_id", F.col("price").alias("old_price"))
     landed = warehouse.read("raw_listings").select("fingerprint", F.col("price").alias("first_price"))
-    refresh(warehouse, read_table(spark, data_dir, "observations"))
+    refresh(warehouse, read_table(spark, data_dir, "observations"), ignore_errors=ignore_errors)
     listings = warehouse.read("listings").join(stored, "listing_id").join(landed, "fingerprint", "left")
     changed = F.col("price") != F.col("old_price")
     return listings.select("listing_id", "old_price", "price", changed.alias("changed"), "first_price")
 
 
-def replay_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def replay_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ignore_errors: bool = False
+) -> DataFrame:
     """Bring history and prices up to date from many days of observations, as daily refreshes would.
 
     Each day counts with the last observation of a URL, and a listing that is closed ignores all later ones.
+    A later call on the same ``output_dir`` also takes up the observations that have come late since.
     """
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)
-    replay_days(warehouse, read_table(spark, data_dir, "observations"))
+    replay_days(warehouse, read_table(spark, data_dir, "observations"), ignore_errors)
     return with_versions(warehouse.read("listing_history")).select("listing_id", *PERIOD_COLUMNS)

@@ -6,15 +6,17 @@ new folder, and a small JSON file, written last, lists the folders that make up
     <root>/<table>/<unique name>/part-*.parquet
     <root>/_commits/0000000007.json
 
-Readers follow the newest commit file, so they never see the folders of a job that died midway.
-Nothing is overwritten or deleted. A location has one writer at a time.
+A table is just the rows of its folders. Readers follow the newest commit file, so they never see the folders
+of a job that died midway. Nothing is overwritten or deleted. A location has one writer at a time.
 """
 
 import copy
 import json
 import logging
+import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, NamedTuple
@@ -28,8 +30,10 @@ from homeledger.sources.scratch import Scratch, new_folder
 
 log = logging.getLogger(__name__)
 
-# Each upsert costs readers one anti-join, so a table is rewritten once it has this many layers.
-MAX_LAYERS = 8
+# Once a table has more appended folders than this, the smaller half of them are written as one.
+MAX_FOLDERS = 12
+
+_WRITTEN_FOLDER = re.compile(r"/[0-9]{10}-[0-9a-f]{32}$")
 
 
 class Written(NamedTuple):
@@ -48,10 +52,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_folder(spark, "output")).rstrip("/")
-        commits = SharedPath(spark, f"{self.root}/_commits").names()
-        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
+        self.version = self._last_version()
         self._state = {"tables": {}, "marks": {}, "counts": {}}
-        if commits:
+        if self.version:
             self._state = json.loads(self._commit_file(self.version).read_text())
         self._scratch: Scratch | None = None
 
@@ -72,7 +75,7 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         if table not in self.tables:
             raise LookupError(f"there is no table {table} in {self.root}")
-        return self._merge_layers(table)
+        return self._scan(table, *self._sizes(table))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -99,20 +102,16 @@ class TableStore:
         self._require_transaction()
         return self._scratch.keep(rows)
 
-    def link(self, table: str, location: str, schema: str) -> None:
+    def link(self, table: str, schema: str, *locations: str) -> None:
         """Start a table from Parquet files that lie elsewhere, without copying or ever changing them."""
-        self._require_transaction()
-        files = SharedPath(self.spark, location)
-        if not files.exists():
-            raise FileNotFoundError(location)
-        self._restart(table, schema, files.uri())
+        files = [SharedPath(self.spark, location) for location in locations]
+        if missing := [path.uri() for path in files if not path.exists()]:
+            raise FileNotFoundError(*missing)
+        self._restart(table, schema, dict.fromkeys(path.uri() for path in files))
 
     def borrow(self, table: str, other: "TableStore") -> None:
         """Start a table from its present content in another store, again without copying."""
-        self._require_transaction()
-        entry = self._state["tables"][table] = copy.deepcopy(other._state["tables"][table])
-        for layer in entry["layers"]:
-            layer["folders"] = [SharedPath(self.spark, other._locate(folder)).uri() for folder in layer["folders"]]
+        self.link(table, other._state["tables"][table]["schema"], *other.folders(table))
 
     def declare(self, schemas: Mapping[str, str]) -> list[str]:
         """Write each of these tables that is missing, empty but with its schema, and name those made."""
@@ -122,51 +121,56 @@ class TableStore:
             side_by_side(self.spark, *[partial(self.replace, table, rows) for table, rows in empty.items()])
         return missing
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+    def replace(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows`` the whole content of the table."""
-        schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        folder, count = self._write(table, rows, partition_by)
-        self._restart(table, schema, folder, partition_by)
-        return Written(self.read(table), count)
+        folder, count = self._write(table, rows)
+        self._restart(table, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), {folder: count})
+        return Written(self._scan(table, folder), count)
 
-    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a transaction of its own, and read it back."""
         with self.transaction():
-            return self.replace(table, rows, partition_by).rows
+            return self.replace(table, rows).rows
 
-    def append(self, table: str, rows: DataFrame) -> Written:
-        """Add ``rows`` to the table, creating it if need be. Stored files are not touched."""
-        return self._add_layer(table, rows, [])
+    def append(self, table: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> Written:
+        """Add ``rows`` to the table, creating it if need be. Stored files are not touched.
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> Written:
-        """Let ``rows`` take the place of all stored rows with their non-null keys. Only they are written."""
-        return self._add_layer(table, rows, list(key))
-
-    def withdraw(self, table: str, keys: DataFrame) -> Written:
-        """Hide the rows stored so far that equal a row of ``keys`` in its columns. Only the keys are written."""
-        return self._add_layer(table, keys, keys.columns, adds=False)
-
-    def freeze(self, table: str, name: str) -> None:
-        """Keep the table's present content under a second ``name``. No data is copied."""
+        When small folders are merged, ``condense`` may leave out rows that others among them have superseded.
+        """
+        if table not in self.tables:
+            return self.replace(table, rows)
+        sizes = self._sizes(table)
+        folder, count = self._write(table, rows)
+        if count:
+            sizes[folder] = count
+        own = sorted((name for name in sizes if sizes[name] is not None), key=sizes.get)
+        if len(own) > MAX_FOLDERS:
+            small = own[: len(own) // 2 + 1]
+            together = self._scan(table, *small)
+            sizes.update([self._write(table, condense(together) if condense else together)])
+            for name in small:
+                del sizes[name]
+        return Written(self._scan(table, folder), count)
+
+    def forget(self, table: str) -> None:
+        """Take the table out of the store, if it is there."""
         self._require_transaction()
-        self._state["tables"][name] = copy.deepcopy(self._state["tables"][table])
+        self._state["tables"].pop(table, None)
 
     def compact(self, table: str) -> None:
         """Rewrite the table as one folder of evenly sized files."""
-        partition_by = self._state["tables"][table]["partition_by"]
-        self.replace(table, self._merge_layers(table).hint("rebalance", *partition_by), partition_by)
+        self.replace(table, self._scan(table, *self._sizes(table)).hint("rebalance"))
 
     def folders(self, table: str) -> list[str]:
-        """Where the table's files lie. After ``replace`` or ``compact`` this is one folder that any tool can read."""
-        layers = self._state["tables"][table]["layers"]
-        return [self._locate(folder) for layer in layers for folder in layer["folders"]]
+        """Where the table's files lie, for any tool to read."""
+        return list(map(self._locate, self._sizes(table)))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and failed runs. They may be removed while no job or reader is at work."""
         used = {folder for table in self.tables for folder in self.folders(table)}
-        parents = [f"{self.root}/{table}" for table in self.tables]
+        parents = [f"{self.root}/{name}" for name in SharedPath(self.spark, self.root).names()]
         present = [f"{parent}/{name}" for parent in parents for name in SharedPath(self.spark, parent).names()]
-        return [folder for folder in present if folder not in used]
+        return [folder for folder in present if _WRITTEN_FOLDER.search(folder) and folder not in used]
 
     def report(self, stage: str, **counts: float | None) -> None:
         """Log a stage's row counts or measures of quality, and keep them with the commit."""
@@ -174,50 +178,22 @@ class TableStore:
         log.info("%s in %s: %s", stage, self.root, counts)
         self.counts[stage] = counts
 
-    def _merge_layers(self, table: str) -> DataFrame:
-        """Each layer first hides the earlier rows that have one of its keys, then adds its own rows."""
-        entry = self._state["tables"][table]
-        base, *later = entry["layers"]
-        rows = self._scan(entry["schema"], base["folders"])
-        for layer in later:
-            newer = self._scan(entry["schema"], layer["folders"])
-            if layer["key"]:
-                rows = rows.join(newer, layer["key"], "left_anti").select(rows.columns)
-            if layer["adds"]:
-                rows = rows.unionByName(newer)
-        return rows
-
-    def _add_layer(self, table: str, rows: DataFrame, key: list[str], adds: bool = True) -> Written:
-        if table not in self.tables:
-            return self.replace(table, rows)
-        entry = self._state["tables"][table]
-        layers = entry["layers"]
-        folder, count = self._write(table, rows)
-        if count and (key or layers[-1]["key"]):
-            layers.append({"key": key, "adds": adds, "folders": [folder]})
-        elif count:
-            layers[-1]["folders"].append(folder)
-        if len(layers) > MAX_LAYERS:
-            self.compact(table)
-        return Written(self._scan(entry["schema"], [folder]), count)
-
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, int]:
+    def _write(self, table: str, rows: DataFrame) -> tuple[str, int]:
         self._require_transaction()
-        folder = f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex}"
-        seen = Observation()
-        counted = rows.observe(seen, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
+        folder, seen = f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex}", Observation()
+        rows.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self.root}/{folder}")
         return folder, seen.get["rows"]
 
-    def _restart(self, table: str, schema: str, folder: str, partition_by: Sequence[str] = ()) -> None:
-        self._state["tables"][table] = {
-            "schema": " ".join(schema.split()),
-            "partition_by": list(partition_by),
-            "layers": [{"key": [], "adds": True, "folders": [folder]}],
-        }
+    def _restart(self, table: str, schema: str, folders: dict[str, int | None]) -> None:
+        self._require_transaction()
+        self._state["tables"][table] = {"schema": " ".join(schema.split()), "folders": folders}
+
+    def _sizes(self, table: str) -> dict[str, int | None]:
+        """The table's folders with their numbers of rows, which are unknown for linked ones."""
+        return self._state["tables"][table]["folders"]
 
-    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
+    def _scan(self, table: str, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self._state["tables"][table]["schema"]).parquet(*map(self._locate, folders))
 
     def _locate(self, folder: str) -> str:
         """Linked files are listed by their URI, and own folders relative to the root, so that it can be moved."""
@@ -226,6 +202,13 @@ class TableStore:
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")
 
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so the last one is found without listing them all."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self._commit_file(at).exists())
+
     def _require_transaction(self) -> None:
         if not self._scratch:
             raise RuntimeError("tables can only be changed inside `with store.transaction():`")

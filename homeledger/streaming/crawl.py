@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from homeledger.operators.keys import not_stored, touched_by
+from homeledger.operators.cleaning import PHOTO_TESTS, PhotoTests
+from homeledger.operators.keys import not_stored
 from homeledger.operators.links import LINK, link_sightings
 from homeledger.operators.pages import with_feed
-from homeledger.operators.scraping import page_outcomes, records_of, rejects_of
+from homeledger.operators.scraping import REJECT_SCHEMA, page_outcomes, records_of, rejects_of
 from homeledger.plans.quarantine import REJECTED_PAGES
 from homeledger.session import side_by_side
 from homeledger.sources.schemas import LANDING_COLUMNS, SCHEMAS
 from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_table, read_tables
 from homeledger.sources.warehouse import Warehouse
-from homeledger.streaming.sink import append_unseen, exactly_once
-from homeledger.streaming.source import play_table
+from homeledger.streaming.sink import append_unseen, exactly_once, newest, unseen, update_rows
+from homeledger.streaming.source import Delivery, drain_table
 
 PAGE_RECORDS, FRONTIER, FETCH_HEALTH, _SEEN_FETCHES = "page_records", "link_frontier", "fetch_health", "seen_fetches"
 
@@ -25,22 +26,19 @@ _HEALTH_KEY = ["hour_start", "platform", "kind"]
 _HEALTH_COUNTS = ["fetches", "failed", "empty", "redirected"]
 
 
-def extract_pages(pages: DataFrame, store: TableStore, feeds: DataFrame) -> DataStreamWriter:
+def extract_pages(
+    pages: DataFrame, store: TableStore, feeds: DataFrame, photo_tests: PhotoTests = PHOTO_TESTS
+) -> DataStreamWriter:
     """Write each arriving detail page once, to page_records or with its reason to rejected_pages."""
-    store.declare(
-        {
-            PAGE_RECORDS: f"feed_id bigint, fetch_id bigint, {SCHEMAS['raw_listings']}",
-            REJECTED_PAGES: """fetch_id bigint, feed_id bigint, url string, fetched_at timestamp_ntz,
-                fetch_error string, reason string""",
-        }
-    )
+    record_schema = f"feed_id bigint, fetch_id bigint, {SCHEMAS['raw_listings']}"
+    store.declare({PAGE_RECORDS: record_schema, REJECTED_PAGES: REJECT_SCHEMA})
 
     def apply(batch: DataFrame) -> None:
-        outcomes = store.stage(page_outcomes(batch, feeds).distinct())
+        outcomes = store.stage(page_outcomes(batch, feeds, photo_tests).distinct())
         side_by_side(
             store.spark,
             lambda: append_unseen(store, PAGE_RECORDS, records_of(outcomes), ["fetch_id"], "scraped_on"),
-            lambda: append_unseen(store, REJECTED_PAGES, rejects_of(outcomes), ["fetch_id"], "fetched_at"),
+            lambda: append_unseen(store, REJECTED_PAGES, rejects_of(outcomes), ["fetch_id"]),
         )
 
     return exactly_once(pages, store, "extract_pages", apply)
@@ -52,8 +50,7 @@ def announce_links(pages: DataFrame, store: TableStore, feeds: DataFrame, landed
 
     def apply(batch: DataFrame) -> None:
         links = link_sightings(batch, feeds).groupBy(*LINK, "platform").agg(F.min("fetch_id").alias("found_in"))
-        unlanded = store.stage(not_stored(store.stage(links), landed, ["url"]))
-        append_unseen(store, FRONTIER, unlanded, LINK)
+        append_unseen(store, FRONTIER, not_stored(store.stage(links), landed, ["url"]), LINK)
 
     return exactly_once(pages, store, "announce_links", apply)
 
@@ -61,19 +58,30 @@ def announce_links(pages: DataFrame, store: TableStore, feeds: DataFrame, landed
 def count_fetches(pages: DataFrame, store: TableStore, feeds: DataFrame) -> DataStreamWriter:
     """Keep fetch_health up to date: per hour, portal and kind, the fetches and how many went wrong."""
     counts = ", ".join(f"{name} bigint" for name in _HEALTH_COUNTS)
-    hours = f"hour_start timestamp_ntz, platform string, kind string, {counts}"
-    store.declare({FETCH_HEALTH: f"{hours}, failed_share double", _SEEN_FETCHES: f"fetch_id bigint, {hours}"})
+    hours = f"hour_start timestamp_ntz, platform string, kind string, {counts}, failed_share double, version bigint"
+    store.declare({FETCH_HEALTH: hours, _SEEN_FETCHES: "fetch_id bigint, day date"})
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(*_HEALTH_KEY).agg(*[F.sum(name).alias(name) for name in _HEALTH_COUNTS])
+        return totals.withColumn("failed_share", totals.failed / totals.fetches)
 
     def apply(batch: DataFrame) -> None:
-        unseen = append_unseen(store, _SEEN_FETCHES, store.stage(batch.distinct()), ["fetch_id"], "hour_start")
-        so_far = touched_by(store.read(FETCH_HEALTH), unseen, _HEALTH_KEY)
-        both = so_far.unionByName(unseen, allowMissingColumns=True)
-        totals = both.groupBy(*_HEALTH_KEY).agg(*[F.sum(name).alias(name) for name in _HEALTH_COUNTS])
-        store.upsert(FETCH_HEALTH, totals.withColumn("failed_share", totals.failed / totals.fetches), _HEALTH_KEY)
+        fetches = batch.distinct().withColumn("day", F.col("hour_start").cast("date"))
+        news = store.stage(unseen(store, _SEEN_FETCHES, fetches, ["fetch_id"], "day"))
+        side_by_side(
+            store.spark,
+            lambda: store.append(_SEEN_FETCHES, news.select("fetch_id", "day")),
+            lambda: update_rows(store, FETCH_HEALTH, news.drop("fetch_id", "day"), _HEALTH_KEY, add_up),
+        )
 
     return exactly_once(_fetch_facts(pages, feeds), store, "count_fetches", apply)
 
 
+def present_health(store: TableStore) -> DataFrame:
+    """The counts that ``count_fetches`` has reached."""
+    return newest(store.read(FETCH_HEALTH), _HEALTH_KEY).drop("version")
+
+
 def _fetch_facts(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """What each page row adds to the counts of its hour."""
     at, failed = F.col("fetched_at"), F.col("fetch_error").isNotNull()
@@ -93,29 +101,35 @@ def _fetch_facts(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def stream_extract_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the fetched pages through ``extract_pages``, and give each detail page's outcome and record.
+def stream_extract_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliver: Delivery = drain_table
+) -> DataFrame:
+    """Stream the fetched pages through ``extract_pages``, and give each detail page's outcome and record.
 
     ``outcome`` is 'record', 'fetch_failed' or the reason for rejecting the page. Pages count whether or not a
     search page links to them.
     """
     job = partial(extract_pages, feeds=read_table(spark, data_dir, "feeds"))
-    store = play_table(Warehouse(spark, output_dir), data_dir, "fetched_pages", job)
+    store = deliver(Warehouse(spark, output_dir), data_dir, "fetched_pages", job)
     both = store.read(PAGE_RECORDS).unionByName(store.read(REJECTED_PAGES), allowMissingColumns=True)
     return both.select("fetch_id", F.coalesce("reason", F.lit("record")).alias("outcome"), *LANDING_COLUMNS)
 
 
-def stream_link_frontier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the fetched pages through ``announce_links``, and give the links announced to the crawler.
+def stream_link_frontier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliver: Delivery = drain_table
+) -> DataFrame:
+    """Stream the fetched pages through ``announce_links``, and give the links announced to the crawler.
 
     ``found_in`` is a search page of the batch in which the link first came.
     """
     feeds, landed = read_tables(spark, data_dir, "feeds", "raw_listings")
     job = partial(announce_links, feeds=feeds, landed=landed)
-    return play_table(Warehouse(spark, output_dir), data_dir, "fetched_pages", job).read(FRONTIER)
+    return deliver(Warehouse(spark, output_dir), data_dir, "fetched_pages", job).read(FRONTIER)
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the fetched pages through ``count_fetches``. Failures matter because they close listings."""
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliver: Delivery = drain_table
+) -> DataFrame:
+    """Stream the fetched pages through ``count_fetches``. Failures matter because they close listings."""
     job = partial(count_fetches, feeds=read_table(spark, data_dir, "feeds"))
-    return play_table(Warehouse(spark, output_dir), data_dir, "fetched_pages", job).read(FETCH_HEALTH)
+    return present_health(deliver(Warehouse(spark, output_dir), data_dir, "fetched_pages", job))

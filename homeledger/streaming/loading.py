@@ -9,7 +9,7 @@ from homeledger.plans.normalizing import DIMENSION_TABLES, LOADED_COLUMNS, load_
 from homeledger.plans.views import described_listings
 from homeledger.sources.warehouse import Warehouse
 from homeledger.streaming.sink import exactly_once
-from homeledger.streaming.source import play_table
+from homeledger.streaming.source import Delivery, drain_table
 
 
 def land_continuously(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -24,17 +24,21 @@ def normalize_continuously(landed: DataFrame, warehouse: Warehouse) -> DataStrea
     )
 
 
-def stream_land_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the scraped records through ``land_continuously``, and give the landing table afterwards."""
+def stream_land_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliver: Delivery = drain_table
+) -> DataFrame:
+    """Stream the scraped records through ``land_continuously``, and give the landing table afterwards."""
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, "raw_listings")
     stored = warehouse.read("raw_listings")
-    return landing_table(play_table(warehouse, data_dir, "scraped_listings", land_continuously), stored)
+    return landing_table(deliver(warehouse, data_dir, "scraped_listings", land_continuously), stored)
 
 
-def stream_normalize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the landing rows through ``normalize_continuously``, and describe the listings it added."""
+def stream_normalize(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliver: Delivery = drain_table
+) -> DataFrame:
+    """Stream the landing rows through ``normalize_continuously``, and describe the listings it added."""
     tables = (*DIMENSION_TABLES, "listings", "listing_history", "listing_images")
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *tables)
     stored = warehouse.read("listings")
-    listings = described_listings(play_table(warehouse, data_dir, "raw_listings", normalize_continuously))
+    listings = described_listings(deliver(warehouse, data_dir, "raw_listings", normalize_continuously))
     return listings.join(stored, "listing_id", "left_anti").select(LOADED_COLUMNS)

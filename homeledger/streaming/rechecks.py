@@ -6,102 +6,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from homeledger.operators.history import close_periods, new_periods, with_current_prices
 from homeledger.operators.keys import touched_by
-from homeledger.operators.refresh import CHANGE_SCHEMA, CHECK_ORDER, daily_observations, live_listings, replay
-from homeledger.plans.refreshing import REFRESH_TABLES, candidates_in
+from homeledger.operators.refresh import CHECK_ORDER, live_listings
+from homeledger.operators.skew import join_summary
+from homeledger.plans.refreshing import REFRESH_TABLES, replay_days, revise_with
 from homeledger.plans.views import priced_history
 from homeledger.session import side_by_side
-from homeledger.sources.schemas import SCHEMAS
 from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_tables
 from homeledger.sources.warehouse import Warehouse
-from homeledger.streaming.sink import append_unseen, exactly_once
-from homeledger.streaming.source import play_table
+from homeledger.streaming.sink import append_unseen, exactly_once, newest, unseen, update_rows
+from homeledger.streaming.source import Delivery, drain_table
 
 URL_STATUS, ALERTS = "url_status", "price_drop_alerts"
 
 # The tables in which the streams keep their state.
-_SEEN_CHECKS, _DAILY_CHECKS, _CHANGES = "seen_checks", "daily_checks", "applied_changes"
-_SEEN_PRICES, _ALERT_PRICES = "seen_prices", "alert_prices"
-_WATCHED, _FIRST_HISTORY, _FIRST_LISTINGS = "watched_listings", "history_at_start", "listings_at_start"
+_SEEN_CHECKS, _SEEN_PRICES, _ALERT_PRICES = "seen_checks", "seen_prices", "alert_prices"
 
 _ALERT_SCHEMA = "listing_id bigint, observed_price bigint, url string, stored_price bigint, drop_share double"
 
+# The listings of a URL meet its prices in groups of about this size, each of which may go to another task.
+LISTINGS_PER_SALT = 100
 
-def track_history(observations: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+
+def track_history(observations: DataFrame, warehouse: Warehouse, ignore_errors: bool = False) -> DataStreamWriter:
     """Keep history and prices as a replay of all observations so far would leave them.
 
-    A late observation can undo a change that is written already. So each micro-batch replays the URLs
-    it touches from the tables as they were when the stream first started, and rewrites just those
-    listings whose changes come out differently. The stream must be the only one to refresh them.
+    A late observation can undo a change that is written already. A micro-batch appends only the rows that it
+    alters; the next batch refresh or ``compact`` folds them into the tables.
     """
-    if _WATCHED not in warehouse.tables:
-        with warehouse.transaction():
-            warehouse.freeze("listing_history", _FIRST_HISTORY)
-            warehouse.freeze("listings", _FIRST_LISTINGS)
-            warehouse.declare({_DAILY_CHECKS: f"{SCHEMAS['observations']}, day date", _CHANGES: CHANGE_SCHEMA})
-            watch = partial(warehouse.replace, _WATCHED, candidates_in(warehouse))
-            side_by_side(warehouse.spark, watch, warehouse.last_ids)
-
-    def apply(batch: DataFrame) -> None:
-        arrived = warehouse.append(_DAILY_CHECKS, daily_observations(batch)).rows
-        checks, before = (touched_by(warehouse.read(table), arrived, ["url"]) for table in (_DAILY_CHECKS, _CHANGES))
-        after = warehouse.stage(replay(warehouse.read(_WATCHED), daily_observations(checks)))
-        differing = before.unionByName(after).groupBy(*after.columns).count().where(F.col("count") == 1)
-        _rewrite_listings(warehouse, differing.select("listing_id").distinct(), after)
-
+    apply = partial(replay_days, warehouse, ignore_errors=ignore_errors, write=revise_with)
     return exactly_once(observations, warehouse, "track_history", apply)
 
 
-def _rewrite_listings(warehouse: Warehouse, listing_ids: DataFrame, changes: DataFrame) -> None:
-    """Reset these listings and their history to the stream's start, with their ``changes`` applied."""
-    withdrawn = warehouse.withdraw("listing_history", listing_ids).rows
-    history, listings, changes = (
-        rows.join(withdrawn, "listing_id", "left_semi")
-        for rows in (warehouse.read(_FIRST_HISTORY), warehouse.read(_FIRST_LISTINGS), changes)
-    )
-
-    def write_history() -> None:
-        warehouse.append("listing_history", close_periods(history, changes))
-        warehouse.insert("listing_history", new_periods(changes), ["listing_id", "valid_from"])
-
-    def remember_changes() -> None:
-        warehouse.withdraw(_CHANGES, withdrawn.select("listing_id"))
-        warehouse.append(_CHANGES, changes)
-
-    side_by_side(
-        warehouse.spark,
-        write_history,
-        remember_changes,
-        lambda: warehouse.upsert("listings", with_current_prices(listings, changes), ["listing_id"]),
-    )
-
-
 def track_url_status(observations: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep one row per URL in url_status. It remembers when its facts were seen, so late rows can't win."""
+    """Keep each URL's status in url_status. It remembers when its facts were seen, so late rows can't win."""
     check = "struct<checked_at: timestamp_ntz, check_id: bigint, state: string, price: bigint>"
-    store.declare(
-        {
-            _SEEN_CHECKS: SCHEMAS["observations"],
-            URL_STATUS: f"url string, checks bigint, first_checked_at timestamp_ntz, last {check}, priced {check}",
-        }
-    )
+    status = f"url string, checks bigint, first_checked_at timestamp_ntz, last {check}, priced {check}, version bigint"
+    store.declare({_SEEN_CHECKS: "check_id bigint, day date", URL_STATUS: status})
 
-    def apply(batch: DataFrame) -> None:
-        unseen = append_unseen(store, _SEEN_CHECKS, store.stage(batch.distinct()), ["check_id"], "checked_at")
-        both = touched_by(store.read(URL_STATUS), unseen, ["url"]).unionByName(_status_of_each(unseen))
-        merged = both.groupBy("url").agg(
+    def merge(statuses: DataFrame) -> DataFrame:
+        return statuses.groupBy("url").agg(
             F.sum("checks").alias("checks"),
             F.min("first_checked_at").alias("first_checked_at"),
             F.max("last").alias("last"),
             F.max("priced").alias("priced"),
         )
-        store.upsert(URL_STATUS, merged, ["url"])
+
+    def apply(batch: DataFrame) -> None:
+        checks = batch.distinct().withColumn("day", F.col("checked_at").cast("date"))
+        news = store.stage(unseen(store, _SEEN_CHECKS, checks, ["check_id"], "day"))
+        side_by_side(
+            store.spark,
+            lambda: store.append(_SEEN_CHECKS, news.select("check_id", "day")),
+            lambda: update_rows(store, URL_STATUS, _status_of_each(news), ["url"], merge),
+        )
 
     return exactly_once(observations, store, "track_url_status", apply)
 
 
+def present_status(store: TableStore) -> DataFrame:
+    """One row per URL with what ``track_url_status`` has learnt of it."""
+    return newest(store.read(URL_STATUS), ["url"]).select(
+        "url",
+        "checks",
+        "first_checked_at",
+        F.col("last.checked_at").alias("last_checked_at"),
+        "last.state",
+        F.col("priced.price").alias("last_price"),
+    )
+
+
 def _status_of_each(observations: DataFrame) -> DataFrame:
     """The status that each observation's URL would have if it were the only one."""
     price = F.col("observed_price")
@@ -132,46 +107,65 @@ def alert_on_drops(
     if ALERTS not in store.tables:
         with store.transaction():
             store.declare({ALERTS: _ALERT_SCHEMA, _SEEN_PRICES: "url string, observed_price bigint"})
-            store.replace(_ALERT_PRICES, watched.select("listing_id", "url", F.col("price").alias("stored_price")))
+            listings = store.stage(watched.select("listing_id", "url", F.col("price").alias("stored_price")))
+            crowds = listings.groupBy("url").agg(F.ceil(F.count("*") / LISTINGS_PER_SALT).alias("salts"))
+            salt = F.pmod(F.xxhash64("listing_id"), F.col("salts"))
+            store.replace(_ALERT_PRICES, join_summary(listings, crowds, ["url"]).withColumn("salt", salt))
 
     observed, stored, exact = F.col("observed_price"), F.col("stored_price"), "decimal(20, 0)"
     is_drop = observed.cast(exact) * 100 <= stored.cast(exact) * (100 - percent)
 
     def apply(batch: DataFrame) -> None:
-        new_prices = append_unseen(store, _SEEN_PRICES, store.stage(batch.distinct()), ["url", "observed_price"])
-        drops = store.read(_ALERT_PRICES).join(new_prices, "url").where(is_drop)
+        new_prices = append_unseen(store, _SEEN_PRICES, batch.distinct(), ["url", "observed_price"])
+        drops = listings_with_prices(store.read(_ALERT_PRICES), new_prices).where(is_drop)
         store.append(ALERTS, drops.withColumn("drop_share", 1 - observed / stored))
 
     return exactly_once(observations.where(observed > 0).select("url", observed), store, "alert_on_drops", apply)
 
 
-def stream_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the observations through ``track_history``, and give the history with current prices."""
+def listings_with_prices(salted: DataFrame, prices: DataFrame) -> DataFrame:
+    """Join listings and prices by URL, with each price repeated for every salt of its URL.
+
+    The join's output is far larger than its input, by which Spark would size the tasks, so their number is fixed.
+    """
+    listings = touched_by(salted, prices, ["url"])
+    repeated = join_summary(prices, listings.select("url", "salts").distinct(), ["url"])
+    repeated = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    tasks, keys = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["url", "salt"]
+    left, right = (side.drop("salts").repartition(tasks, *keys) for side in (listings, repeated))
+    return left.join(right, keys).drop("salt")
+
+
+def stream_price_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliver: Delivery = drain_table,
+    ignore_errors: bool = False,
+) -> DataFrame:
+    """Stream the observations through ``track_history``, and give the history with current prices."""
     warehouse = Warehouse(spark, output_dir).start_from(data_dir, *REFRESH_TABLES)
-    return priced_history(play_table(warehouse, data_dir, "observations", track_history))
+    job = partial(track_history, ignore_errors=ignore_errors)
+    return priced_history(deliver(warehouse, data_dir, "observations", job))
 
 
-def stream_url_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the observations through ``track_url_status``, and give each URL's checks, state and last price.
+def stream_url_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliver: Delivery = drain_table
+) -> DataFrame:
+    """Stream the observations through ``track_url_status``, and give each URL's checks, state and last price.
 
     ``state`` is 'priced', 'unpriced', 'gone' or 'error', by the latest check. ``last_price`` outlasts checks
     without a price.
     """
-    store = play_table(Warehouse(spark, output_dir), data_dir, "observations", track_url_status)
-    return store.read(URL_STATUS).select(
-        "url",
-        "checks",
-        "first_checked_at",
-        F.col("last.checked_at").alias("last_checked_at"),
-        "last.state",
-        F.col("priced.price").alias("last_price"),
-    )
+    return present_status(deliver(Warehouse(spark, output_dir), data_dir, "observations", track_url_status))
 
 
-def stream_price_drop_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Play the observations through ``alert_on_drops`` for all live listings, and give the alerts.
+def stream_price_drop_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliver: Delivery = drain_table
+) -> DataFrame:
+    """Stream the observations through ``alert_on_drops`` for all live listings, and give the alerts.
 
     ``drop_share`` is the cut as a share of the stored price.
     """
     job = partial(alert_on_drops, watched=live_listings(*read_tables(spark, data_dir, *REFRESH_TABLES)))
-    return play_table(Warehouse(spark, output_dir), data_dir, "observations", job).read(ALERTS)
+    return deliver(Warehouse(spark, output_dir), data_dir, "observations", job).read(ALERTS)

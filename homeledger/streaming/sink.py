@@ -6,13 +6,16 @@ of Spark's state store. There it also gets partial aggregation and skew handling
 deduplication lacks.
 """
 
+import json
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from homeledger.operators.keys import not_stored
+from homeledger.operators.keys import last_per_key, not_stored, touched_by
 from homeledger.sources.store import TableStore
 
 
@@ -38,17 +41,35 @@ def exactly_once(
     return rows.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.root}/_streams/{name}")
 
 
-def append_unseen(
-    store: TableStore, table: str, rows: DataFrame, keys: list[str], time_column: str | None = None
-) -> DataFrame:
-    """Append the ``rows`` whose keys the table lacks, and return them. ``rows`` is staged and has each key once.
+def unseen(store: TableStore, table: str, rows: DataFrame, keys: list[str], day_column: str | None = None) -> DataFrame:
+    """The ``rows``, which have each key once, whose keys the table lacks.
 
-    Where copies of a row share a ``time_column``, only the stored rows in the batch's span of time
-    are compared, and Parquet's statistics let Spark skip the rest of the past.
+    Where copies of a row share a ``day_column``, only the stored rows of the batch's days are compared.
+    They are written in the order of their days, so Parquet's statistics let Spark skip the others.
     """
     stored = store.read(table)
-    if time_column:
-        span = rows.agg(F.min(time_column).cast("string"), F.max(time_column).cast("string")).first()
-        time_type = rows.schema[time_column].dataType
-        stored = stored.where(F.col(time_column).between(*[F.lit(end).cast(time_type) for end in span]))
-    return store.append(table, not_stored(rows, stored, keys)).rows
+    if not day_column:
+        return not_stored(store.stage(rows), stored, keys)
+    seen = Observation()
+    staged = store.stage(rows.observe(seen, F.to_json(F.collect_set(day_column)).alias("days")))
+    same_days = stored.where(F.col(day_column).isin(*map(date.fromisoformat, json.loads(seen.get["days"]))))
+    return not_stored(staged, same_days, keys).sortWithinPartitions(day_column)
+
+
+def append_unseen(store: TableStore, table: str, rows: DataFrame, keys: list[str], day: str | None = None) -> DataFrame:
+    """Append the ``unseen`` rows, and return them."""
+    return store.append(table, unseen(store, table, rows, keys, day)).rows
+
+
+def newest(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The present row of each key, in a table that ``update_rows`` keeps."""
+    return last_per_key(versions, keys, ["version"])
+
+
+def update_rows(
+    store: TableStore, table: str, news: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append a new version for each key in ``news``, which ``combine`` makes from them and the present one."""
+    present = newest(touched_by(store.read(table), news, keys), keys).select(news.columns)
+    updated = combine(present.unionByName(news)).withColumn("version", F.lit(store.version + 1).cast("bigint"))
+    store.append(table, updated, condense=partial(newest, keys=keys))

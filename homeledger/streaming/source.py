@@ -1,19 +1,19 @@
-"""Streams of table rows: from a folder in which files arrive, or played from a stored table."""
+"""Streams of table rows: from a folder in which files arrive, or from the files of a stored table."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from homeledger.operators.skew import fill_cores
 from homeledger.sources.files import SharedPath
 from homeledger.sources.schemas import SCHEMAS
-from homeledger.sources.tables import read_table
 from homeledger.sources.warehouse import Warehouse
 
-DELIVERIES = 3
+StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
+# Brings the rows of a data folder's table to a job, and returns the warehouse afterwards.
+Delivery = Callable[[Warehouse, str, str, StreamJob], Warehouse]
+
+BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_bytes: int | None = None) -> DataFrame:
@@ -25,26 +25,13 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, max_bytes: int |
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
 
 
-def play_table(
-    warehouse: Warehouse,
-    data_dir: str,
-    table: str,
-    job: Callable[[DataFrame, Warehouse], DataStreamWriter],
-    deliveries: int = DELIVERIES,
-) -> Warehouse:
-    """Feed every row of a stored table to a streaming ``job``, and return the warehouse afterwards.
-
-    Rows are dealt out to the deliveries at random, so they arrive out of order and apart from their
-    copies. The job stops after each delivery and restarts from nothing but its written state.
-    """
-    spark, play = warehouse.spark, uuid.uuid4().hex
-    waiting, inbox = f"{warehouse.root}/_deliveries/{play}", f"{warehouse.root}/_deliveries/{table}"
-    dealt = read_table(spark, data_dir, table).withColumn("delivery", F.floor(F.rand(seed=1) * deliveries))
-    fill_cores(dealt).write.parquet(waiting, partitionBy="delivery")
-    for number in range(deliveries):
-        delivery = SharedPath(spark, f"{waiting}/delivery={number}")
-        delivery.make_folder()
-        delivery.move_to(SharedPath(spark, f"{inbox}/{play}-{number}"))
-        writer = job(read_arrivals(spark, inbox, table), Warehouse(spark, warehouse.root))
-        writer.trigger(availableNow=True).start().awaitTermination()
+def drain_table(warehouse: Warehouse, data_dir: str, table: str, job: StreamJob) -> Warehouse:
+    """Run a streaming ``job`` over the files of ``<data_dir>/<table>.parquet`` that it hasn't seen, then stop."""
+    spark, location = warehouse.spark, f"{data_dir}/{table}.parquet"
+    if not SharedPath(spark, location).exists():
+        raise FileNotFoundError(location)
+    # Spark streams a single file only if it is named by a pattern.
+    pattern = f"{data_dir}/{{{table}}}.parquet"
+    rows = read_arrivals(spark, pattern, table, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    job(rows, warehouse).trigger(availableNow=True).start().awaitTermination()
     return Warehouse(spark, warehouse.root)

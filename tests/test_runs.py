@@ -1,19 +1,21 @@
 """Whole runs agree with the same stages done one after another in DuckDB, and survive failures."""
 
-from datetime import date
+import shutil
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from homeledger.plans import backfill, landing, normalizing, normalizing_sql, recovery, refreshing, runs
-from homeledger.plans.quarantine import INVALID_RECORDS
+from homeledger.plans.quarantine import INVALID_RECORDS, SKIPPED_LISTINGS
+from homeledger.plans.refreshing_sql import RECHECK_CANDIDATES, REPLAYED_HISTORY
 from homeledger.reports.audits import audit_warehouse
 from homeledger.sources.schemas import WAREHOUSE_SCHEMAS, columns_of
 from homeledger.sources.tables import read_tables
 from homeledger.sources.warehouse import Warehouse
-from tests.support.awkward import JULY
+from tests.support.awkward import FEEDS, JULY, detail_page
 from tests.support.slow_warehouse import DESCRIBED_LISTINGS, LANDING_ROWS, VERSIONED_HISTORY, SlowWarehouse
-from tests.support.tables import assert_matches_sql, assert_same_rows, open_duckdb, write_tables
+from tests.support.tables import assert_matches_sql, assert_same_rows, open_duckdb, write_table, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -130,10 +132,10 @@ def test_backfill_classes_typeless_rows_as_daily_runs_would(spark, awkward_dir,
 
 def test_backfill_restarts_after_its_last_whole_day(spark, awkward_dir, tmp_path):
     class FailsLater(Warehouse):
-        def replace(self, table, rows, partition_by=()):
+        def replace(self, table, rows):
             if table == "listing_history" and "backfilled_through" in self.marks:
                 raise OSError("made-up storage failure")
-            return super().replace(table, rows, partition_by)
+            return super().replace(table, rows)
 
     failing = FailsLater(spark, str(tmp_path)).complete_from(awkward_dir)
     with pytest.raises(OSError, match="made-up"):
@@ -144,6 +146,105 @@ def test_backfill_restarts_after_its_last_whole_day(spark, awkward_dir, tmp_path
     assert_backfilled(spark, awkward_dir, str(tmp_path))
 
 
+def arrived_so_far(data_dir, folder, **conditions):
+    """A copy of the tables in which some hold only the rows that meet a condition."""
+    shutil.copytree(data_dir, folder)
+    for table, condition in conditions.items():
+        rows = open_duckdb(data_dir).sql(f"FROM {table} WHERE {condition}").fetchall()
+        write_table(folder / f"{table}.parquet", table, rows)
+    return str(folder)
+
+
+def test_a_second_replay_takes_up_the_observations_that_came_late(spark, awkward_dir, tmp_path):
+    early_dir = arrived_so_far(awkward_dir, tmp_path / "early", observations="check_id % 3 > 0")
+    refreshing.replay_history(spark, early_dir, str(tmp_path / "out"))
+    history = refreshing.replay_history(spark, awkward_dir, str(tmp_path / "out"))
+    assert_matches_sql(history, open_duckdb(awkward_dir), REPLAYED_HISTORY)
+
+
+def scraped(record_id, url, day):
+    home = {"county": "Olt", "city": url, "price": 100, "platform": "portal_a", "image_urls": ""}
+    return home | {"record_id": record_id, "feed_id": 1, "url": url, "scraped_on": date(2025, 7, day)}
+
+
+def checked(url, price, day, hour, error=None):
+    return day * 100 + hour, url, price, error, datetime(2025, 7, day, hour)
+
+
+def test_a_second_backfill_takes_up_the_records_and_observations_that_came_late(spark, tmp_path):
+    records = [scraped(1, "a", 1)]
+    checks = [checked("a", 100, 2, 9), checked("a", 95, 3, 9), checked("b", 50, 1, 8), checked("b", 70, 3, 8)]
+    early_dir = write_tables(tmp_path / "early", scraped_listings=records, observations=checks)
+    backfill.backfill_days(spark, early_dir, str(tmp_path / "out"))
+    records, checks = [*records, scraped(2, "b", 2)], [*checks, checked("a", 80, 2, 18)]
+    data_dir = write_tables(tmp_path / "all", scraped_listings=records, observations=checks)
+    assert_backfilled(spark, data_dir, str(tmp_path / "out"))
+    assert Warehouse(spark, str(tmp_path / "out")).read("listing_history").count() == 5
+
+
+def test_a_replay_can_ignore_failed_checks_and_keeps_a_refresh_that_came_between(spark, tmp_path):
+    def run(job, *observations):
+        data_dir = write_tables(
+            tmp_path / f"data-{observations[0][0]}",
+            raw_listings=[{"fingerprint": "f", "url": "u"}],
+            listings=[{"listing_id": 1, "price": 100, "fingerprint": "f"}],
+            listing_history=[(1, 1, 100, "activ", date(2025, 6, 1), None)],
+            observations=observations,
+        )
+        history = job(spark, data_dir, str(tmp_path / "out"), ignore_errors=True)
+        return [(row.price, row.valid_to and row.valid_to.day) for row in sorted(history.collect())]
+
+    failed = [checked("u", 10, 1, 8), checked("u", None, 1, 9, "timeout")]
+    assert run(refreshing.replay_history, *failed, checked("u", 90, 3, 9)) == [(100, 3), (90, None)]
+    assert run(refreshing.merge_history, checked("u", 70, 9, 9)) == [(100, 3), (90, 9), (70, None)]
+    assert run(refreshing.replay_history, checked("u", 95, 2, 9)) == [(100, 2), (95, 3), (90, 9), (70, None)]
+
+
+def test_a_refresh_that_ignores_errors_skips_listings_whose_latest_fetch_failed(spark, data_dir, tmp_path):
+    slow = SlowWarehouse(data_dir).read_pages()
+    latest = """FROM probes JOIN pages USING (fetch_id, url)
+                QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+    slow.set("states", f"SELECT listing_id, url, state FROM ({RECHECK_CANDIDATES}) JOIN ({latest}) USING (url)")
+    slow.refresh(
+        f"""SELECT fetch_id AS check_id, url, observed_price, max(fetched_at) OVER () AS checked_at
+            FROM ({latest}) QUALIFY state <> 'error'"""
+    )
+    history = refreshing.refresh_ignoring_errors(spark, data_dir, str(tmp_path))
+    expected = f"FROM ({VERSIONED_HISTORY}) LEFT JOIN states USING (listing_id)"
+    assert_matches_sql(history, *slow.select(expected, history.columns))
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    skipped = warehouse.read(SKIPPED_LISTINGS).dropna().select("listing_id", "url")
+    count = assert_matches_sql(skipped, slow.database, "SELECT listing_id, url FROM states WHERE state = 'error'")
+    assert warehouse.counts["refresh"]["skipped"] == count > 0
+
+
+def test_a_refresh_without_new_prices_leaves_the_listings_alone(spark, awkward_dir, tmp_path):
+    data_dir = arrived_so_far(awkward_dir, tmp_path / "data", observations="observed_price IS NULL")
+    assert not refreshing.merge_history(spark, data_dir, str(tmp_path / "out")).where("change = 'closed'").isEmpty()
+    assert not (tmp_path / "out" / "listings").exists()
+
+
+def test_a_restart_takes_up_a_crawl_that_grew_under_the_same_name_and_other_photo_hosts(spark, tmp_path):
+    def crawl(*cities):
+        links = "".join(f'<a class="css-1tqlkj0" href="/{city}">' for city in cities)
+        pages = [(0, 1, "search", "s", "s", links, None, JULY)]
+        for number, city in enumerate(cities, 1):
+            ad = {"city_text": city, "county_text": "Olt", "price_text": "5", "image_srcs": ["my_cdn/1", "my-cdn/2"]}
+            url = f"https://a.example/{city}"
+            pages.append((number, 1, "detail", url, url, detail_page("portal_a", ad), None, JULY))
+        write_table(tmp_path / "data" / "fetched_pages.parquet", "fetched_pages", pages)
+
+    data_dir, root = write_tables(tmp_path / "data", feeds=FEEDS), str(tmp_path / "out")
+    crawl("Sat")
+    with pytest.raises(recovery.PlannedStop):
+        doomed = recovery.StoppingWarehouse(spark, root).complete_from(data_dir)
+        runs.run_pipeline(doomed, *read_tables(spark, data_dir, "fetched_pages", "feeds"))
+    crawl("Sat", "Oras")
+    listings = runs.full_run(spark, data_dir, root, photo_tests={"portal_a": [["my_cdn"]]})
+    assert_same_rows(listings.select("city", "image_rows").collect(), [("Sat", 0), ("Oras", 1)])
+
+
 def test_bootstrap_creates_only_what_is_missing(spark, small_dir):
     brought, database = ("raw_listings", "counties", "localities"), open_duckdb(small_dir)
     given = {table: database.table(table) for table in WAREHOUSE_SCHEMAS}

@@ -4,12 +4,19 @@ import json
 
 import pytest
 
+from homeledger.functions.selectors import Field, every
+from homeledger.operators.portals import LAYOUTS_BY_KIND
 from homeledger.plans import scraping
-from homeledger.plans.quarantine import BROKEN_LINES, REJECTED_PAGES
+from homeledger.plans.failed_pages import quarantine_pages
+from homeledger.plans.quarantine import BROKEN_LINES, FAILED_PAGES, REJECTED_PAGES
+from homeledger.reports.hosts import photo_hosts
 from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_table
+from tests.support.awkward import FEEDS, JULY
 from tests.support.slow_warehouse import SlowWarehouse
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import assert_matches_sql, write_tables
+
+AD_URL = "https://a.example/ad"
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
@@ -79,6 +86,69 @@ def test_scrape_counts(spark, data_dir, slow):
     assert_matches_sql(scraping.scrape_counts(spark, data_dir), slow.database, expected)
 
 
+def test_failed_pages_with_their_recovery(spark, data_dir, slow):
+    expected = """
+        WITH judged AS (
+            SELECT p.*, CASE WHEN p.fetch_error IS NOT NULL THEN 'fetch_failed' WHEN html IS NULL THEN 'no_html'
+                             WHEN coalesce(p.platform, '') NOT SIMILAR TO 'portal_[abc]' THEN 'unknown_feed'
+                             ELSE c.reason END AS reason
+            FROM pages p LEFT JOIN cleaned_pages c USING (fetch_id))
+        SELECT fetch_id, platform, kind, url, fetched_at, reason, fetch_error,
+               (SELECT min(fetched_at) FROM judged
+                WHERE kind = j.kind AND url = j.url AND fetched_at > j.fetched_at AND reason IS NULL) AS recovered_at
+        FROM judged j WHERE reason IS NOT NULL"""
+    assert assert_matches_sql(quarantine_pages(spark, data_dir), slow.database, expected) > 0
+
+
+def test_photo_hosts(spark, data_dir, slow):
+    expected = """
+        SELECT platform, lower(regexp_extract(src, '^https?://([^/?#]*)', 1)) AS host,
+               count(DISTINCT url) AS ads, count(DISTINCT src) AS images,
+               count(DISTINCT src) FILTER (CASE platform
+                   WHEN 'portal_a' THEN contains(src, 'img.adcdn.example/f/')
+                   WHEN 'portal_b' THEN is_usual OR contains(src, 'alt.example')
+                   ELSE is_usual OR contains(src, 'pix.homecdn.example') END) AS kept,
+               count(DISTINCT src) FILTER (is_usual) AS kept_by_default
+        FROM (SELECT *, src LIKE if(platform = 'portal_b', '%homecdn.example%gallery-main%', '%img.adcdn.example%')
+              AS is_usual FROM (SELECT platform, url, unnest(image_srcs) AS src FROM cleaned_pages))
+        WHERE src <> '' GROUP BY 1, 2"""
+    assert assert_matches_sql(photo_hosts(spark, data_dir), slow.database, expected) > 0
+
+
+def one_page_of_each_kind(folder, prefix):
+    """Made-up pages of the first portal, each with some markup in front of what it shows."""
+    shown = {
+        "search": '<a class="css-1tqlkj0" href="/ad">',
+        "detail": '<h3 class="css-j7prh4">500 €</h3>',
+        "recheck": '<p data-cy="500-page">gone</p>',
+    }
+    pages = [(number, 1, kind, AD_URL, AD_URL, prefix + shown[kind], None, JULY) for number, kind in enumerate(shown)]
+    plain_search = (9, 1, "search", "s", "s", shown["search"], None, JULY)
+    return write_tables(folder, feeds=FEEDS, fetched_pages=[*pages, plain_search])
+
+
+def test_icons_scripts_and_huge_references_hide_nothing(spark, tmp_path):
+    decoy = '<script><!-- <script></script><a class="css-1tqlkj0" href="/no"> --></script>'
+    data_dir = one_page_of_each_kind(tmp_path, f'<svg><title/></svg>{decoy}<p class="css-odhutu">&#{"7" * 4_400};</p>')
+    assert [(row.url, row.pages) for row in scraping.harvest_links(spark, data_dir).collect()] == [(AD_URL, 2)]
+    texts = scraping.page_texts_a(spark, data_dir).first()
+    assert (texts.price_text, texts.lines) == ("500 €", ["\ufffd"])
+    assert scraping.probe_status(spark, data_dir).first().state == "gone"
+
+
+def test_a_page_whose_reading_raises_is_set_aside_with_the_error(spark, tmp_path, monkeypatch):
+    broken = Field([every("blink")], lambda page, element: 1 / 0)
+    for layouts in LAYOUTS_BY_KIND.values():
+        monkeypatch.setitem(layouts["portal_a"], "made_up", broken)
+    data_dir, root = one_page_of_each_kind(tmp_path / "data", "<blink>"), str(tmp_path / "out")
+    assert scraping.probe_status(spark, data_dir).first().state == "error"
+    assert scraping.scrape_portal_a(spark, data_dir, root).isEmpty()
+    quarantine_pages(spark, data_dir, root)
+    for table, fetches in ((REJECTED_PAGES, [0, 1]), (FAILED_PAGES, [0, 1, 2])):
+        kept = TableStore(spark, root).read(table).select("fetch_id", "reason", "read_error").collect()
+        assert sorted(kept) == [(number, "unreadable", "ZeroDivisionError: division by zero") for number in fetches]
+
+
 def test_importing_a_dump_keeps_broken_lines_whole(spark, awkward_dir, tmp_path):
     # A made-up dump, with lines that are damaged on purpose.
     html = "ă\r\n\N{LINE SEPARATOR}"

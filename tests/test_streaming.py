@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from homeledger.plans import landing_sql, normalizing_sql
 from homeledger.plans.quarantine import INVALID_RECORDS
@@ -12,9 +13,10 @@ from homeledger.plans.refreshing import REFRESH_TABLES
 from homeledger.plans.views import priced_history
 from homeledger.sources.schemas import LANDING_COLUMNS
 from homeledger.sources.warehouse import Warehouse
-from homeledger.streaming import crawl, loading, rechecks
+from homeledger.streaming import crawl, loading, rechecks, rechecks_sql
 from homeledger.streaming.sink import exactly_once
 from homeledger.streaming.source import read_arrivals
+from tests.support.deliveries import in_deliveries
 from tests.support.slow_warehouse import SlowWarehouse
 from tests.support.tables import assert_matches_sql, open_duckdb, write_table, write_tables
 
@@ -31,11 +33,11 @@ def test_each_detail_page_has_one_outcome(spark, awkward_dir, slow):
         FROM (SELECT fetch_id, url FROM pages WHERE kind = 'detail') p
         LEFT JOIN (SELECT fetch_id, coalesce(reason, 'record') AS outcome FROM cleaned_pages) USING (fetch_id)
         LEFT JOIN (FROM cleaned_pages WHERE reason IS NULL) USING (fetch_id)"""
-    assert_matches_sql(crawl.stream_extract_pages(spark, awkward_dir), slow.database, expected)
+    assert_matches_sql(crawl.stream_extract_pages(spark, awkward_dir, deliver=in_deliveries), slow.database, expected)
 
 
 def test_each_unlanded_link_is_announced_once(spark, awkward_dir, slow):
-    frontier = crawl.stream_link_frontier(spark, awkward_dir)
+    frontier = crawl.stream_link_frontier(spark, awkward_dir, deliver=in_deliveries)
     expected = """SELECT DISTINCT feed_id, url, platform
                   FROM sightings JOIN feeds USING (feed_id) ANTI JOIN raw_listings USING (url)"""
     assert_matches_sql(frontier.drop("found_in"), slow.database, expected)
@@ -44,7 +46,8 @@ def test_each_unlanded_link_is_announced_once(spark, awkward_dir, slow):
 
 
 def test_each_fingerprint_is_landed_once_from_one_whole_record(spark, awkward_dir, tmp_path):
-    landed, database = loading.stream_land_records(spark, awkward_dir, str(tmp_path)), open_duckdb(awkward_dir)
+    landed = loading.stream_land_records(spark, awkward_dir, str(tmp_path), in_deliveries)
+    database = open_duckdb(awkward_dir)
     keys = f"SELECT fingerprint, is_new FROM ({landing_sql.LANDED_RECORDS})"
     assert_matches_sql(landed.select("fingerprint", "is_new"), database, keys)
     possible = f"""SELECT *, false FROM raw_listings
@@ -56,7 +59,8 @@ def test_each_fingerprint_is_landed_once_from_one_whole_record(spark, awkward_di
 
 
 def test_normalising_in_batches_equals_normalising_at_once(spark, awkward_dir, tmp_path):
-    added, database = loading.stream_normalize(spark, awkward_dir, str(tmp_path)), open_duckdb(awkward_dir)
+    added = loading.stream_normalize(spark, awkward_dir, str(tmp_path), in_deliveries)
+    database = open_duckdb(awkward_dir)
     listings = f"SELECT * EXCLUDE (stored_id, processed) FROM ({normalizing_sql.NORMALIZED_LISTINGS})"
     assert assert_matches_sql(added, database, f"{listings} WHERE stored_id IS NULL") > 0
     for table, sql in (
@@ -67,6 +71,24 @@ def test_normalising_in_batches_equals_normalising_at_once(spark, awkward_dir, t
         assert Warehouse(spark, str(tmp_path)).read(table).count() == len(database.sql(sql))
 
 
+def test_a_stored_table_is_drained_once(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        statuses = rechecks.stream_url_status(spark, awkward_dir, str(tmp_path))
+        assert assert_matches_sql(statuses, open_duckdb(awkward_dir), rechecks_sql.URL_STATUS) > 0
+
+
+def test_the_alerts_of_one_crowded_url_come_from_many_tasks(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        raw_listings=[{"fingerprint": "f", "url": "u"}],
+        listings=[{"listing_id": number, "price": 1_000, "fingerprint": "f"} for number in range(4_000)],
+        observations=[check(number, number + 1, 1, 0) for number in range(20)],
+    )
+    alerts = rechecks.stream_price_drop_alerts(spark, data_dir)
+    per_file = [row["count"] for row in alerts.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == alerts.distinct().count() == 80_000 and max(per_file) < 30_000
+
+
 def deliver(spark, tmp_path, job, *observations):
     """Let one more file of observations arrive, and run the job from its written state until it is through."""
     if observations:
