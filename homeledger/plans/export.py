@@ -1,12 +1,16 @@
 """Publishing the warehouse as one wide table for people who don't want to join it."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.functions.text import fold_diacritics
 from homeledger.operators.dimensions import with_member_names, with_place_names
 from homeledger.operators.history import summarize_history
+from homeledger.sources.files import SharedPath
 from homeledger.sources.schemas import LOOKUP_DIMENSIONS
-from homeledger.sources.store import TableStore
+from homeledger.sources.scratch import new_folder
 from homeledger.sources.tables import read_table, read_tables
 
 EXPORT_COLUMNS = [
@@ -14,8 +18,15 @@ EXPORT_COLUMNS = [
     *["url", "platform", "rooms", "first_price", "status", "images"],
 ]
 
-# Names that every file system takes as a folder. Other counties share the folder of the unknown one.
-_FOLDER_NAME = r"\A[ -~]{1,80}\z"
+# Characters that every file system takes in a folder name, and how many of them.
+_PLAIN, _LONGEST_NAME = r"A-Za-z0-9 ,.\-", 80
+
+
+def folder_name(county: Column) -> Column:
+    """The name itself if it is plain and short. Any other is spelt plainly and made unique by its hash."""
+    spelt = F.left(F.regexp_replace(fold_diacritics(county), f"[^{_PLAIN}]", "_"), F.lit(_LONGEST_NAME))
+    hashed = F.concat(spelt, F.lit("~"), F.left(F.sha2(county, 256), F.lit(16)))
+    return F.when(county.rlike(rf"\A[{_PLAIN}]{{1,{_LONGEST_NAME}}}\z"), county).otherwise(hashed)
 
 
 def wide_listings(named: DataFrame, landed: DataFrame, history: DataFrame, images: DataFrame) -> DataFrame:
@@ -34,13 +45,22 @@ def wide_listings(named: DataFrame, landed: DataFrame, history: DataFrame, image
 def export_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the wide listings in a folder per county, in place of any earlier export.
 
+    The export is written aside and then renamed to ``<output_dir>/listing_export``, where any Parquet reader
+    finds each listing once. The one that it replaces is kept under ``_exports`` as a fallback.
+
     A folder name cannot hold every text, so the files also carry the exact name as ``county_name``.
     Rebalancing gives a small county one file and spreads a large one over many tasks.
     """
     placed = with_place_names(*read_tables(spark, data_dir, "listings", "counties", "localities"))
     named = with_member_names(placed, read_table(spark, data_dir, "lookups"), *LOOKUP_DIMENSIONS)
     wide = wide_listings(named, *read_tables(spark, data_dir, "raw_listings", "listing_history", "listing_images"))
-    county = F.col("county")
-    filed = wide.withColumns({"county_name": county, "county": F.when(county.rlike(_FOLDER_NAME), county)})
-    export = TableStore(spark, output_dir).publish("listing_export", filed.hint("rebalance", "county"), ["county"])
+    filed = wide.withColumns({"county_name": F.col("county"), "county": folder_name(F.col("county"))})
+
+    root = output_dir or new_folder(spark, "output")
+    draft, published = f"{root}/_exports/{uuid.uuid4().hex}", SharedPath(spark, f"{root}/listing_export")
+    filed.hint("rebalance", "county").write.parquet(draft, partitionBy="county")
+    if published.exists():
+        published.move_to(SharedPath(spark, f"{draft}-previous"))
+    SharedPath(spark, draft).move_to(published)
+    export = spark.read.schema(filed.schema).parquet(published.uri())
     return export.withColumn("county", F.col("county_name")).select(EXPORT_COLUMNS)

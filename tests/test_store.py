@@ -1,8 +1,8 @@
-"""Transactions, upserts and working folders."""
+"""Transactions, revisions and working folders."""
 
 import shutil
-from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +10,10 @@ from homeledger.plans.export import export_listings
 from homeledger.plans.normalizing import mark_processed
 from homeledger.sources import scratch
 from homeledger.sources.database import Database
-from homeledger.sources.store import MAX_LAYERS, TableStore
+from homeledger.sources.store import MAX_FOLDERS, TableStore
 from homeledger.sources.tables import read_table
 from homeledger.sources.warehouse import Warehouse
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, write_tables
 
 
 def pairs(spark, value, *keys):
@@ -58,26 +58,26 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert seen(spark, tmp_path, "one") == [(1, "first")]
 
 
-def test_upserts_and_withdrawals_apply_in_order_and_survive_compaction(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    with store.transaction():
-        store.replace("one", pairs(spark, "first", 1, 1, 2, 3))
-        store.freeze("one", "frozen")
-        store.upsert("one", pairs(spark, "second", 1, 4), ["key"])
-        store.withdraw("one", pairs(spark, "", 2, 4).select("key"))
-        store.append("one", pairs(spark, "third", 2))
-    expected = [(1, "second"), (2, "third"), (3, "first")]
-    assert seen(spark, tmp_path, "one") == expected
+def test_after_many_revisions_a_table_has_few_folders_and_is_read_with_one_join(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", counties=[(number, "stored") for number in range(4)])
+    warehouse = Warehouse(spark, str(tmp_path / "out")).start_from(data_dir, "counties")
+    for number in range(20):
+        with warehouse.transaction():
+            rows = pairs(spark, f"revision {number}", number % 3).toDF("county_id", "county")
+            warehouse.revise("counties", rows, is_removed=number in (15, 17))
+    expected = [(0, "revision 18"), (1, "revision 19"), (3, "stored")]
 
-    with store.transaction():
-        for _ in range(MAX_LAYERS - 2):
-            store.upsert("one", pairs(spark, "last", 9), ["key"])
-    unused = store.unused_folders()
-    assert len(unused) == MAX_LAYERS
-    for folder in unused:
+    reopened = Warehouse(spark, warehouse.root)
+    for folder in reopened.unused_folders():
         shutil.rmtree(folder)
-    assert seen(spark, tmp_path, "one") == [*expected, (9, "last")]
-    assert len(seen(spark, tmp_path, "frozen")) == 4
+    counties = reopened.read("counties")
+    assert reopened.version == 21 and len(reopened.folders("counties_revisions")) <= MAX_FOLDERS
+    assert counties._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    assert_same_rows(counties.collect(), expected)
+
+    with reopened.transaction():
+        reopened.absorb_revisions()
+    assert reopened.tables == ["counties"] and seen(spark, warehouse.root, "counties") == expected
 
 
 def test_a_store_can_be_moved(spark, tmp_path):
@@ -96,11 +96,21 @@ def test_a_job_can_start_from_the_output_of_another_without_changing_it(spark, a
     assert_same_rows(read_table(spark, first, "raw_listings").collect(), landed)
 
 
-def test_an_export_has_a_folder_per_county_and_replaces_the_last(spark, small_dir, awkward_dir, tmp_path):
-    export_listings(spark, small_dir, str(tmp_path))
-    export = export_listings(spark, awkward_dir, str(tmp_path))
-    assert TableStore(spark, str(tmp_path)).read("listing_export").count() == 199
-    assert {"county=Olt", "county=Bucuresti"} < {Path(file).parent.name for file in export.inputFiles()}
+def test_an_export_has_a_folder_per_county_and_replaces_the_last(spark, small_dir, tmp_path):
+    names = ["Olt", "Kovászna", "Mureș", "Mureş", "x" * 81, "x" * 82, "a/b", "", "__HIVE_DEFAULT_PARTITION__"]
+    data_dir = write_tables(
+        tmp_path / "data",
+        counties=enumerate(names),
+        localities=[(number, number, "Sat") for number in range(len(names))],
+        listings=[{"listing_id": number, "locality_id": number} for number in range(len(names) + 1)],
+    )
+    export_listings(spark, small_dir, str(tmp_path / "out"))
+    export = export_listings(spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(export.select("listing_id", "county").collect(), enumerate([*names, None]))
+
+    published = tmp_path / "out" / "listing_export"
+    assert ds.dataset(published).count_rows() == len(list(published.glob("county=*"))) == len(names) + 1
+    assert (published / "county=Olt").is_dir()
 
 
 def test_intermediate_tables_lie_in_the_clusters_folder_and_are_cleared(spark, tmp_path, monkeypatch):
