@@ -1,14 +1,14 @@
 """Finding the same home on two portals when neither fingerprint, URL nor photo gives it away.
 
-A repost follows its original within days, in the same place, at nearly the same price and area. Each
-listing is filed under a few *cells*, from strict to loose, and listings that share a cell are look-alikes.
-A listing's match is the look-alike on another portal from the days just before it that shares the
-strictest cell, the latest one if there are several. That is found exactly from one row per cell, day
-and portal, so a crowded cell is never expanded into pairs.
-
-There are no labels, so the probability rests on a control: the same search in an equally long span
-further back, where look-alikes are coincidences. If a kind of match turns up 100 times in the recent
-span and 10 times in the control, about 90 of the 100 are real.
+A repost follows its original, mostly within days, in the same place, at nearly the same price and area. Each
+listing is filed under a few *cells*, from strict to loose, and listings that share a cell are look-alikes. On each
+other portal, a listing's match is the earlier look-alike that shares the strictest cell, the latest one if there
+are several, however long ago. That is found exactly from one row per cell, day and portal, so a crowded cell is
+never expanded into pairs.
+
+There are no labels, so the probability rests on a control: the same search as if the listing had come a month
+earlier, when its look-alikes are coincidences. If a kind of match turns up 100 times in earnest and 10 times in
+the control, about 90 of the 100 are real.
 """
 
 from itertools import product
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from homeledger.functions.homes import parse_floor, standard_floor
 from homeledger.operators.keys import first_per_key
-from homeledger.operators.skew import broadcast_if_small
+from homeledger.operators.skew import broadcast_if_small, join_summary
+from homeledger.reports.photos import pairs_by_photos
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import read_tables
 
@@ -27,7 +28,9 @@ from homeledger.sources.tables import read_tables
 PRICE_TOLERANCE = 0.05
 AREA_TOLERANCE_M2 = 2.5
 
-SPAN_DAYS = 10
+CONTROL_DAYS = 30
+# A repost after this many days is half as common as one on the same day. Longer gaps are rarer, but never ruled out.
+HALVING_DAYS = 7
 
 # What look-alikes agree in besides place, deal and property type, from the strongest evidence down.
 EVIDENCE = {
@@ -80,56 +83,59 @@ def describe_homes(listings: DataFrame, landed: DataFrame, localities: DataFrame
 
 
 def best_lookalikes(homes: DataFrame) -> DataFrame:
-    """Each listing's best look-alike in the recent span, and with ``is_control`` in the span before it."""
+    """Each listing's best look-alike on each other portal, and with ``is_control`` the best of a month before."""
     filed = homes.select("listing_id", "platform", "day", F.inline(_cells()))
     slot = ["level", "cell", "day", "platform"]
     slots = filed.groupBy(*slot).agg(F.min("listing_id").alias("match_id"))
 
-    def latest_elsewhere(is_control: bool) -> Column:
-        def fits(other: Column) -> Column:
-            in_span = (F.col("day") - other["day"] >= SPAN_DAYS) == is_control
-            return in_span & (other["platform"] != F.col("platform"))
-
-        def with_age(other: Column) -> Column:
-            return F.struct((F.col("day") - other["day"]).alias("days_apart"), other["match_id"].alias("match_id"))
-
-        return F.array_min(F.transform(F.filter("earlier", fits), with_age))
-
-    both_spans = Window.partitionBy("cell").orderBy("day").rangeBetween(1 - 2 * SPAN_DAYS, 0)
+    # Each slot joins the timeline of every portal in its cell: of its own as an offer, of the others as a question.
+    is_offer, asked_on = F.col("platform") == F.col("match_platform"), F.col("day") - F.col("lag")
+    timeline = Window.partitionBy("cell", "match_platform").orderBy(asked_on)
+    latest_offer = F.max(F.when(is_offer & (F.col("lag") == 0), F.struct("day", "match_id"))).over(timeline)
     answers = (
-        slots.withColumn("earlier", F.collect_list(F.struct("day", "platform", "match_id")).over(both_spans))
-        .select(*slot, F.posexplode(F.array(*map(latest_elsewhere, (False, True)))).alias("span", "found"))
-        .where(F.col("found").isNotNull())
+        slots.withColumn("portals", F.collect_set("platform").over(Window.partitionBy("cell")))
+        .withColumn("match_platform", F.explode("portals"))
+        .withColumn("lag", F.explode(F.lit([0, CONTROL_DAYS])))
+        .withColumn("offer", latest_offer)
+        .where(~is_offer & F.col("offer").isNotNull())
+        .select(*slot, "match_platform", "lag", (asked_on - F.col("offer.day")).alias("days_apart"), "offer.match_id")
     )
-    best = F.min(F.struct("level", "found.days_apart", "found.match_id")).alias("best")
-    chosen = filed.join(answers, slot).groupBy("listing_id", (F.col("span") > 0).alias("is_control")).agg(best)
-    return chosen.select("listing_id", "is_control", "best.*")
+    best = F.min(F.struct("level", "days_apart", "match_id")).alias("best")
+    question = ["listing_id", "match_platform", (F.col("lag") > 0).alias("is_control")]
+    return join_summary(filed, answers, slot).groupBy(*question).agg(best).select("*", "best.*").drop("best")
 
 
-def score_matches(homes: DataFrame) -> DataFrame:
+def score_matches(homes: DataFrame, known_pairs: DataFrame) -> DataFrame:
     """One row per matched pair, with the chance that it is one home.
 
-    Coincidences are commoner in busy markets, so matches are set against the control per strength of
-    evidence and per order of magnitude of their market.
+    Pairs that share a URL or are among ``known_pairs`` (``listing_1`` below ``listing_2``) need no guess and are
+    left out. Coincidences are commoner in busy markets, so matches are set against the control per strength
+    of evidence and per order of magnitude of their market. The odds that follow fall with the days apart.
     """
     homes = materialize(homes)
     markets = materialize(homes.groupBy("market").agg(F.floor(F.log(4.0, F.count("*"))).alias("crowding")))
-    found = materialize(best_lookalikes(homes).join(homes, "listing_id").join(broadcast_if_small(markets), "market"))
-
-    matches, coincidences = F.count_if(~F.col("is_control")), F.count_if("is_control")
-    chance = F.greatest(matches - coincidences + 0.5, F.lit(0.5)) / (matches + 1)
-    chances = materialize(found.groupBy("level", "crowding").agg(chance.alias("probability")))
-
-    # Two listings of the same day may have chosen each other.
-    recent = found.where(~F.col("is_control")).withColumn("pair", F.sort_array(F.array("listing_id", "match_id")))
-    partners = homes.select("listing_id", "platform", "url", "price", "area_m2")
+    partners = homes.select("listing_id", "url", "price", "area_m2")
     partners = partners.toDF("match_id", *[f"match_{name}" for name in partners.columns[1:]])
-    pairs = (
-        first_per_key(recent, ["pair"], ["level", "match_id"])
-        .join(broadcast_if_small(chances), ["level", "crowding"])
+    pair = {"listing_1": F.least("listing_id", "match_id"), "listing_2": F.greatest("listing_id", "match_id")}
+    found = materialize(
+        best_lookalikes(homes)
+        .withColumns({**pair, "recency": 1 / (1 + (F.col("days_apart") / HALVING_DAYS) ** 2)})
+        .join(known_pairs, list(pair), "left_anti")
+        .join(homes, "listing_id")
         .join(partners, "match_id")
         .where(F.coalesce(F.col("url") != F.col("match_url"), F.lit(True)))
+        .join(broadcast_if_small(markets), "market")
     )
+
+    kind, recency = ["level", "crowding"], F.col("recency")
+    matches, coincidences = (F.sum(recency * (F.col("is_control") == flag).cast("int")) for flag in (False, True))
+    odds = (F.greatest(matches - coincidences, F.lit(0)) + 0.5) / (coincidences + 0.5)
+    tallies = materialize(found.groupBy(*kind).agg(odds.alias("odds")))
+    probability = 1 - 1 / (1 + F.col("odds") * recency)
+
+    # Two listings of the same day may have chosen each other.
+    pairs = first_per_key(found.where(~F.col("is_control")), list(pair), ["level", "match_id"])
+    pairs = pairs.join(broadcast_if_small(tallies), kind).withColumn("probability", probability)
     return pairs.select(
         *["listing_id", "platform", "match_id", "match_platform"],
         F.lit(list(EVIDENCE))[F.col("level")].alias("evidence"),
@@ -141,9 +147,10 @@ def score_matches(homes: DataFrame) -> DataFrame:
 
 
 def match_homes_across_portals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each listing its likeliest original on another portal, if any, and the chance that they are one home.
+    """Give each listing its likeliest original on each other portal, and the chance that they are one home.
 
     ``evidence`` says what the two agree in. ``days_apart``, ``area_gap`` and ``price_ratio`` set the listing
-    against its match.
+    against its match. Pairs that a shared photo gives away are left to ``shared_photo_pairs``.
     """
-    return score_matches(describe_homes(*read_tables(spark, data_dir, "listings", "raw_listings", "localities")))
+    *described, images = read_tables(spark, data_dir, "listings", "raw_listings", "localities", "listing_images")
+    return score_matches(describe_homes(*described), pairs_by_photos(images))

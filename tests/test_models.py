@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from homeledger.session import side_by_side
 from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_tables
 from tests.support.awkward import FEEDS, JULY, detail_page
-from tests.support.tables import assert_same_rows, open_duckdb, write_tables
+from tests.support.tables import assert_matches_sql, assert_same_rows, open_duckdb, write_tables
 
 MODELS = [
     asking_price_model,
@@ -58,7 +59,12 @@ def test_valuation_beats_the_baseline_and_ignores_the_asked_price(spark, sample_
 
 
 def test_early_exits_are_ranked_and_calibrated(spark, sample_dir, tmp_path):
-    scored = early_exit_model(spark, sample_dir, str(tmp_path)).toPandas()
+    result = early_exit_model(spark, sample_dir, str(tmp_path))
+    outcomes = """SELECT listing_id, count(*) FILTER (status = 'inactiv' AND valid_to <= published_on + 30) > 0 exited
+                  FROM listings JOIN listing_history USING (listing_id)
+                  WHERE published_on BETWEEN '2025-04-01' AND '2025-05-31' GROUP BY 1"""
+    assert_matches_sql(result.drop("probability"), open_duckdb(sample_dir), outcomes)
+    scored = result.toPandas()
     exits, stays = scored.exited.sum(), (~scored.exited).sum()
     area = (scored.probability.rank()[scored.exited].sum() - exits * (exits + 1) / 2) / (exits * stays)
     assert area > 0.65
@@ -67,15 +73,35 @@ def test_early_exits_are_ranked_and_calibrated(spark, sample_dir, tmp_path):
     assert reported["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
+def test_early_exits_at_the_bounds_of_their_dates(spark, tmp_path):
+    published = [date(2025, 3, 31), date(2025, 4, 1), date(2025, 5, 31), date(2025, 6, 1), None]
+    listings = [{"listing_id": number, "price": 1, "published_on": day} for number, day in enumerate(published * 2)]
+    gone_after = [(number, day or JULY.date(), 29 + number) for number, day in enumerate(published)]
+    history = [(number, number, 1, "inactiv", day, day + timedelta(days)) for number, day, days in gone_after]
+    scored = early_exit_model(spark, write_tables(tmp_path, listings=listings, listing_history=history))
+    assert_same_rows(scored.drop("probability").collect(), [(1, True), (2, False)])
+
+
 def test_deal_types_are_inferred(spark, sample_dir):
-    inferred = infer_deal_types(spark, sample_dir).toPandas()
+    result = infer_deal_types(spark, sample_dir)
+    labels = """SELECT fingerprint, if(lower(deal_type) IN ('vanzare', 'inchiriere'), lower(deal_type), NULL) AS label
+                FROM raw_listings WHERE label IS NULL OR scraped_on >= '2025-06-01'"""
+    assert_matches_sql(result.select("fingerprint", "label"), open_duckdb(sample_dir), labels)
+    inferred = result.toPandas()
     labelled = inferred.dropna(subset="label")
     assert len(labelled) < len(inferred) and inferred.confidence.between(0.5, 1).all()
     assert (labelled.label == labelled.predicted).mean() > 0.98
 
 
 def test_segments_are_compact_and_ordered_by_price(spark, sample_dir):
-    localities = locality_segments(spark, sample_dir).toPandas()
+    result = locality_segments(spark, sample_dir)
+    medians = """SELECT locality_id, count(*) AS listings, median(price / area_m2) AS median_unit_price,
+                        median(area_m2) AS median_area
+                 FROM listings WHERE price > 0 AND area_m2 > 0
+                 AND (deal_type_id, 'deal_type', 'vanzare') IN (FROM lookups)
+                 AND (property_type_id, 'property_type', 'Apartament') IN (FROM lookups) GROUP BY 1"""
+    assert_matches_sql(result.drop("segment"), open_duckdb(sample_dir), medians)
+    localities = result.toPandas()
     points = np.log(localities[["median_unit_price", "median_area", "listings"]])
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(localities.segment).mean()
@@ -151,16 +177,41 @@ def test_best_lookalikes_equal_a_search_of_all_pairs(spark, reposted_dir):
     described = matching.describe_homes(*read_tables(spark, reposted_dir, "listings", "raw_listings", "localities"))
     homes, best = list(described.toPandas().astype(object).replace({np.nan: None}).itertuples()), {}
     for home in homes:
-        for other in homes:
-            days = home.day - other.day
-            if 0 <= days < 2 * matching.SPAN_DAYS and home.market == other.market and home.platform != other.platform:
-                agreed, key = agreements(home, other), (home.listing_id, days >= matching.SPAN_DAYS)
+        for other, lag in product(homes, (0, matching.CONTROL_DAYS)):
+            days = home.day - lag - other.day
+            if days >= 0 and home.market == other.market and home.platform != other.platform:
+                agreed, key = agreements(home, other), (home.listing_id, other.platform, lag > 0)
                 for level, traits in enumerate(matching.EVIDENCE.values()):
                     if all(map(agreed.get, traits)):
                         best[key] = min(best.get(key, (math.inf,)), (level, days, other.listing_id))
     assert_same_rows(matching.best_lookalikes(described).collect(), [key + found for key, found in best.items()])
 
 
+def test_a_late_repost_scores_lower_and_a_shared_photo_needs_no_score(spark, tmp_path):
+    offers = {1: ("a", 0), 2: ("b", 2), 3: ("c", 60), 4: ("a", 0), 5: ("b", 1)}
+    rows = [
+        {"listing_id": number, "fingerprint": str(number), "locality_id": number // 4, "price": 900, "area_m2": 50}
+        | {"platform": platform, "published_on": date(2025, 1, 1) + timedelta(day)}
+        for number, (platform, day) in offers.items()
+    ]
+    images = [(1, 4, "kitchen", 0), (2, 5, "kitchen", 0)]
+    data_dir = write_tables(tmp_path, listings=rows, raw_listings=rows, listing_images=images)
+    pairs = matching.match_homes_across_portals(spark, data_dir).collect()
+    chances = {(row.listing_id, row.match_id): row.probability for row in pairs}
+    assert set(chances) == {(2, 1), (3, 1), (3, 2)} and chances[2, 1] > chances[3, 2] > chances[3, 1] > 0
+
+
+def test_a_rare_template_and_renamed_links_are_recovered_in_a_large_crawl(spark, tmp_path):
+    # Made-up pages, some of them with made-up new class names.
+    common, rare = '<h3 class="css-j7prh4">1 €</h3>', '<aside><h3 class="css-j7prh4">2 €</h3></aside>'
+    search = '<main><a class="css-1tqlkj0" href="/ad">ad</a></main>'
+    crawl = [("detail", common)] * 6_000 + [("detail", rare), ("search", search)] * 50
+    crawl += [("detail", rare.replace("css-j7prh4", "new")), ("search", search.replace("css-1tqlkj0", "new"))] * 10
+    pages = [(number, 1, kind, "u", "u", html, None, JULY) for number, (kind, html) in enumerate(crawl)]
+    recovered = recover_changed_markup(spark, write_tables(tmp_path, feeds=FEEDS, fetched_pages=pages))
+    assert_same_rows(recovered.select("field", "value").collect(), [("price_text", "2 €"), ("hrefs", "/ad")] * 10)
+
+
 def test_renamed_fields_are_recovered_and_absent_ones_are_not_invented(spark, tmp_path):
     # Made-up ads; on every fifth page the portal's classes have made-up new names.
     renames = {"css-j7prh4": "new-price", "css-1g5nan": "new-city", "css-odhutu": "new-line", "a font-semibold": "new"}
