@@ -1,10 +1,11 @@
 """Suggesting stored localities for new place names, without comparing all names of a county.
 
-Two names within two edits of each other become equal when at most two characters are deleted from
-each. So names are joined on such shortened forms, and only the few that meet are measured.
+A stored name is cut into segments, of which two edits touch at most two. So a name within two edits of it has
+all its other segments, shifted by a known amount. Names are joined on what is left without each two segments,
+together with the length, and each pair that meets is measured once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators.dimensions import PLACE, count_places
@@ -15,19 +16,34 @@ from homeledger.sources.tables import read_tables
 
 MAX_EDITS = 2
 
-# The same holds for the names' last characters alone, which keeps the forms of a very long name few.
-# No match is lost by that, and distances are always measured on whole names.
-_FORM_LENGTH = 24
+# A short name has a segment per character. A long one has longer segments, which keeps its keys few.
+MAX_SEGMENTS = 16
 
+# By how many characters the two touched segments may have grown.
+_GROWTHS = [(one, two) for one in range(-2, 3) for two in range(-2, 3) if abs(one) + abs(two) <= MAX_EDITS]
 
-def _with_forms(places: DataFrame, name: str) -> DataFrame:
-    """One row per place and ``form``, a hash of its name with up to ``MAX_EDITS`` characters deleted."""
-    forms = places.withColumns({"form": F.right(F.col(name), F.lit(_FORM_LENGTH)), "cut": F.lit(1)})
-    for _ in range(MAX_EDITS):
-        # Cuts go from left to right, and one just behind the end deletes nothing.
-        forms = forms.withColumn("cut", F.explode(F.sequence("cut", F.length("form") + 1)))
-        forms = forms.withColumn("form", F.overlay("form", F.lit(""), "cut", 1))
-    return forms.select(*places.columns, F.xxhash64("form").alias("form"))
+
+def with_keys(places: DataFrame, name: str, is_edited: bool) -> DataFrame:
+    """One row per place and ``key``. An edited name gets the keys of all names that it may have come from."""
+    growths = [F.struct(F.lit(one).alias("grown_1"), F.lit(two).alias("grown_2")) for one, two in _GROWTHS]
+    growths = growths if is_edited else [growths[_GROWTHS.index((0, 0))]]
+    length, segments, first, second = map(F.col, ("length", "segments", "first", "second"))
+    grown_1, grown = F.col("grown_1"), F.col("grown_1") + F.col("grown_2")
+
+    def piece(low: Column, high: Column, shift: Column | int) -> Column:
+        start, stop = (F.floor(border.cast("bigint") * length / segments).cast("int") for border in (low, high))
+        return F.substr(F.col(name), start + shift + 1, stop - start)
+
+    rest = [piece(F.lit(0), first, 0), piece(first + 1, second, grown_1), piece(second + 1, segments, grown)]
+    return (
+        places.select("*", F.inline(F.array(*growths)))
+        .withColumn("length", F.length(name) - grown)
+        .where(length >= 0)
+        .withColumn("segments", F.least(F.greatest(length, F.lit(2)), F.lit(MAX_SEGMENTS)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), segments - 2)))
+        .withColumn("second", F.explode(F.sequence(first + 1, segments - 1)))
+        .select(*places.columns, F.xxhash64(length, first, second, *rest).alias("key"))
+    )
 
 
 def suggest_localities(landed: DataFrame, counties: DataFrame, localities: DataFrame) -> DataFrame:
@@ -35,11 +51,14 @@ def suggest_localities(landed: DataFrame, counties: DataFrame, localities: DataF
     stored = localities.join(counties, "county_id")
     new = materialize(count_places(pending_rows(landed)).join(stored, PLACE, "left_anti"))
     known = stored.select("county", F.col("locality_id").alias("match_id"), F.col("city").alias("match_city"))
-    # Spark judges size by the localities' files, and would broadcast their far more numerous forms.
+    # Spark judges size by the localities' files, and would broadcast their far more numerous keys.
+    # The distance comes from a generator, as a plain filter on it would be pushed back into the join.
     near = (
-        _with_forms(new.select(PLACE), "city")
-        .join(_with_forms(known, "match_city").hint("merge"), ["county", "form"])
-        .select(*PLACE, "match_id", "match_city", F.levenshtein("city", "match_city", MAX_EDITS).alias("distance"))
+        with_keys(new.select(PLACE), "city", is_edited=True)
+        .join(with_keys(known, "match_city", is_edited=False).hint("merge"), ["county", "key"])
+        .drop("key")
+        .distinct()
+        .select("*", F.explode(F.array(F.levenshtein("city", "match_city", MAX_EDITS))).alias("distance"))
         .where(F.col("distance") >= 0)
     )
     nearest = first_per_key(near, PLACE, ["distance", "match_id"])

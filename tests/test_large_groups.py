@@ -15,8 +15,9 @@ from homeledger.operators.quantiles import Quantile, aggregate_with_quantiles
 from homeledger.operators.refresh import classify
 from homeledger.operators.scraping import read_feeds
 from homeledger.plans import cleaning, scraping
-from homeledger.reports import comparables, photos, timelines
+from homeledger.reports import comparables, photos, spellings, spellings_sql, timelines
 from homeledger.sources.tables import read_table
+from tests.support.tables import assert_matches_sql, open_duckdb, write_tables
 
 
 def plan_of(rows, capsys):
@@ -86,6 +87,30 @@ def test_components_of_chains_stars_and_rings(spark):
     assert sorted(map(sorted, members.values())) == [sorted(ring), list(chain), list(star)]
 
 
+def test_names_with_a_common_ending_do_not_all_meet(spark):
+    dice = random.Random(2)
+    names = [("".join(dice.choices("abcdefgh", k=8)) + " de pe valea lunga de jos",) for _ in range(400)]
+    new, stored = (spark.createDataFrame(half, ["city"]) for half in (names[:200], names[200:]))
+    meetings = spellings.with_keys(new, "city", True).join(spellings.with_keys(stored, "city", False), "key")
+    assert meetings.count() < 2_000
+
+
+def test_no_misspelling_of_a_short_or_long_name_is_missed(spark, tmp_path):
+    def misspelt(name):
+        for _ in range(dice.randint(1, 3)):
+            at = dice.randint(0, len(name))
+            name = name[:at] + dice.choice(["", "1", "2"]) + name[at + dice.randint(0, 1) :]
+        return name
+
+    dice = random.Random(4)
+    names = ["".join(dice.choices("123", k=length)) for length in [*range(40), 300] * 3]
+    pending = [{"fingerprint": "f", "county": "Olt", "city": misspelt(name), "processed": False} for name in names * 4]
+    localities = [(number, 1, name) for number, name in enumerate(names)]
+    data_dir = write_tables(tmp_path, raw_listings=pending, counties=[(1, "Olt")], localities=localities)
+    found = spellings.misspelt_localities(spark, data_dir)
+    assert assert_matches_sql(found, open_duckdb(data_dir), spellings_sql.MISSPELT_LOCALITIES) > 200
+
+
 def test_spark_splits_the_join_when_most_listings_share_a_url(spark, settings, capsys):
     url = F.when(F.col("id") < 40_000, "promoted").otherwise(F.col("id").cast("string")).alias("url")
     ids = spark.range(0, 60_000, numPartitions=8)
