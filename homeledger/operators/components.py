@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators.skew import join_summary
-from homeledger.sources.scratch import Scratch
+from homeledger.sources.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges from a vertex to itself are ignored.
     """
-    scratch = Scratch(edges.sparkSession)
-    edges = scratch.keep(_simple(edges))
-    merges = [scratch.keep(_merge_targets(edges, seed=0))]
-    while not (edges := scratch.keep(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(scratch.keep(_merge_targets(edges, seed=len(merges))))
+    spark, merges = edges.sparkSession, []
+    current = Scratch(spark)
+    edges = current.keep(_simple(edges))
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+        spent, current = current, Scratch(spark)
+        edges = current.keep(_contract(edges, merges[-1]))
+        spent.clear()
+    current.clear()
 
     # Composed from the last and smallest mapping back, so the largest is joined only once.
     components = merges.pop()

@@ -28,9 +28,12 @@ def median(column: str) -> Quantile:
 
 
 def aggregate_with_quantiles(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], *others: Column
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], *others: Column, copies: Column | int = 1
 ) -> DataFrame:
-    """One row per group of non-null ``keys``, with the ``others`` aggregates and the named quantiles."""
+    """One row per group of non-null ``keys``, with the ``others`` aggregates and the named quantiles.
+
+    For the quantiles, each row counts ``copies`` times.
+    """
     shares: dict[str, list[float]] = {}
     for column, share in quantiles.values():
         shares.setdefault(column, []).append(share)
@@ -38,13 +41,13 @@ def aggregate_with_quantiles(
     heavy = heavy_groups(rows, keys)
     light = F.lit(True) if heavy is None else ~heavy
     in_memory = [
-        F.percentile(F.when(light, F.col(column)), wanted).alias(f"_{column}")
+        F.percentile(F.when(light, F.col(column)), wanted, copies).alias(f"_{column}")
         for column, wanted in shares.items()
     ]
     groups = rows.groupBy(*keys).agg(*others, *in_memory)
     if heavy is not None:
         for column, wanted in shares.items():
-            ranked = _quantiles_by_rank(rows.where(heavy), keys, column, wanted)
+            ranked = _quantiles_by_rank(rows.where(heavy), keys, column, wanted, F.lit(copies))
             groups = groups.join(ranked, list(keys), "left")
             groups = groups.withColumn(f"_{column}", F.coalesce("_ranked", f"_{column}")).drop("_ranked")
 
@@ -54,9 +57,11 @@ def aggregate_with_quantiles(
     return groups.withColumns(named).drop(*[f"_{column}" for column in shares])
 
 
-def _quantiles_by_rank(rows: DataFrame, keys: Sequence[str], column: str, shares: list[float]) -> DataFrame:
+def _quantiles_by_rank(
+    rows: DataFrame, keys: Sequence[str], column: str, shares: list[float], weight: Column
+) -> DataFrame:
     value, copies, smaller = F.col(column), F.col("count"), F.col("_smaller")
-    counts = materialize(rows.where(value.isNotNull()).groupBy(*keys, column).count())
+    counts = materialize(rows.where(value.isNotNull()).groupBy(*keys, column).agg(F.sum(weight).alias("count")))
     ranked = OrderedGroups(counts, keys, [column]).annotate(
         counts, sums_before={"_smaller": copies}, totals={"_size": copies}
     )

@@ -38,18 +38,20 @@ def summarize_markets(listings: DataFrame, history: DataFrame) -> DataFrame:
         )
         for level, split in SUMMARY_LEVELS.items()
     ]
-    counted = listings.join(active, "listing_id", "left").select(
-        "deal_type", "price", "active", F.inline(F.array(*levels))
-    )
+    # The joins run once. All levels are rolled up from the counts per market and price.
+    by_price = listings.join(active, "listing_id", "left").groupBy(*MARKET, "price")
+    counts = materialize(by_price.agg(F.count("*").alias("listings"), F.count("active").alias("active")))
+    counted = counts.select("deal_type", "price", "listings", "active", F.inline(F.array(*levels)))
     keys = ["level", "deal_type", "county", "property_type"]
     return aggregate_with_quantiles(
         counted,
         keys,
         {"median_price": median("price")},
-        F.count("*").alias("listings"),
-        F.count("active").alias("active_listings"),
+        F.sum("listings").alias("listings"),
+        F.sum("active").alias("active_listings"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
+        copies=F.col("listings"),
     ).select(*keys, "listings", "active_listings", "min_price", "median_price", "max_price")
 
 
