@@ -6,6 +6,7 @@ last values over to the following slices. Without heavy groups the plan is the p
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +18,27 @@ from homeledger.operators.skew import heavy_groups, join_summary, lane_count
 MAX_SLICES = 4_096
 
 
+class _Wanted(NamedTuple):
+    """The arguments of ``OrderedGroups.annotate``."""
+
+    carried: Column | None
+    sums_before: dict[str, Column]
+    totals: dict[str, Column]
+    firsts: dict[str, Column]
+    highest_before: dict[str, Column]
+
+    def over(self, window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        columns = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in self.sums_before.items()}
+        columns |= {name: F.sum(value).over(whole) for name, value in self.totals.items()}
+        columns |= {name: F.first(value).over(whole) for name, value in self.firsts.items()}
+        columns |= {name: F.max(value).over(earlier) for name, value in self.highest_before.items()}
+        if self.carried is not None:
+            columns["previous"] = F.lag(self.carried).over(window)
+        return columns
+
+
 class OrderedGroups:
     """The rows of a table, grouped by ``keys`` and sorted within each group by ``order``.
 
@@ -39,33 +61,32 @@ class OrderedGroups:
         sums_before: Mapping[str, Column] | None = None,
         totals: Mapping[str, Column] | None = None,
         firsts: Mapping[str, Column] | None = None,
+        highest_before: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Add window results to ``rows``, which are the table's rows or some of them.
 
         ``previous`` names columns of the preceding row; they come as the struct ``previous``, which
         is null on a group's first row. ``sums_before`` adds sums over all earlier rows of the group,
         and ``totals`` sums over the whole group, each under its name. Summed values must not be null.
-        ``firsts`` adds values of the group's first row.
+        ``firsts`` adds values of the group's first row, and ``highest_before`` maxima over its earlier rows.
         """
-        sums_before, totals, firsts = dict(sums_before or {}), dict(totals or {}), dict(firsts or {})
         carried = F.struct(*previous) if previous else None
+        wanted = _Wanted(carried, *[dict(named or {}) for named in (sums_before, totals, firsts, highest_before)])
         if self._slicer is None:
-            group = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return rows.withColumns(_window_columns(group, carried, sums_before, totals, firsts))
+            return rows.withColumns(wanted.over(Window.partitionBy(*self._keys).orderBy(*self._order)))
 
         slice_keys = [*self._keys, "_slice"]
         sliced = self._with_slices(rows)
-        within = Window.partitionBy(*slice_keys).orderBy(*self._order)
-        local = sliced.withColumns(_window_columns(within, carried, sums_before, totals, firsts))
-        carry = self._carry(sliced.where(self._heavy), carried, sums_before, totals, firsts)
-
-        merged = {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums_before}
-        merged |= {name: F.coalesce(f"_carry.{name}", name) for name in totals}
-        is_sliced = F.col("_carry").isNotNull()
-        merged |= {name: F.when(is_sliced, F.col(f"_carry.{name}")).otherwise(F.col(name)) for name in firsts}
+        local = sliced.withColumns(wanted.over(Window.partitionBy(*slice_keys).orderBy(*self._order)))
+        carries, carry = self._carry(sliced.where(self._heavy), wanted), F.col("_carry")
+
+        merged = {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in wanted.sums_before}
+        merged |= {name: F.greatest(name, carry[name]) for name in wanted.highest_before}
+        for name in wanted.totals | wanted.firsts:
+            merged[name] = F.when(carry.isNotNull(), carry[name]).otherwise(F.col(name))
         if previous:
-            merged["previous"] = F.coalesce("previous", "_carry.previous")
-        return local.join(carry, slice_keys, "left").withColumns(merged).select(local.columns).drop("_slice")
+            merged["previous"] = F.coalesce("previous", carry["previous"])
+        return local.join(carries, slice_keys, "left").withColumns(merged).select(local.columns).drop("_slice")
 
     def _fit_slicer(self, heavy_rows: DataFrame) -> Bucketizer:
         slices = min(lane_count(heavy_rows), MAX_SLICES)
@@ -78,21 +99,18 @@ class OrderedGroups:
         position = F.when(self._heavy, self._position).otherwise(0.0)
         return self._slicer.transform(rows.withColumn("_position", position)).drop("_position")
 
-    def _carry(
-        self, heavy_rows: DataFrame, carried: Column | None, sums_before: dict, totals: dict, firsts: dict
-    ) -> DataFrame:
+    def _carry(self, heavy_rows: DataFrame, wanted: _Wanted) -> DataFrame:
         """What each slice takes over from the other slices of its group, as the struct ``_carry``."""
-        summary = [F.sum(value).alias(name) for name, value in (sums_before | totals).items()]
-        summary += [F.min_by(value, F.struct(*self._order)).alias(name) for name, value in firsts.items()]
-        if carried is not None:
-            summary.append(F.max_by(carried, F.struct(*self._order)).alias("_last_row"))
-        across = _window_columns(
-            Window.partitionBy(*self._keys).orderBy("_slice"),
-            None if carried is None else F.col("_last_row"),
-            {name: F.col(name) for name in sums_before},
-            {name: F.col(name) for name in totals},
-            {name: F.col(name) for name in firsts},
-        )
+        order = F.struct(*self._order)
+        summary = [F.sum(value).alias(name) for name, value in (wanted.sums_before | wanted.totals).items()]
+        summary += [F.min_by(value, order).alias(name) for name, value in wanted.firsts.items()]
+        summary += [F.max(value).alias(name) for name, value in wanted.highest_before.items()]
+        last_row = None
+        if wanted.carried is not None:
+            summary.append(F.max_by(wanted.carried, order).alias("_last_row"))
+            last_row = F.col("_last_row")
+        of_slices = _Wanted(last_row, *[{name: F.col(name) for name in named} for named in wanted[1:]])
+        across = of_slices.over(Window.partitionBy(*self._keys).orderBy("_slice"))
         carry = F.struct(*[value.alias(name) for name, value in across.items()])
         slices = heavy_rows.groupBy(*self._keys, "_slice").agg(*summary)
         return slices.select(*self._keys, "_slice", carry.alias("_carry"))
@@ -117,16 +135,3 @@ def next_times(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: st
     beyond = hours.select(*hour, earliest_ahead(Window.partitionBy(*keys).orderBy(F.desc("_hour"))).alias("_beyond"))
     joined = join_summary(within.where(F.col("_event").isNull()), beyond, hour)
     return joined.select(*rows.columns, F.coalesce(name, "_beyond").alias(name))
-
-
-def _window_columns(
-    window: WindowSpec, carried: Column | None, sums_before: dict, totals: dict, firsts: dict
-) -> dict[str, Column]:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in sums_before.items()}
-    columns |= {name: F.sum(value).over(whole) for name, value in totals.items()}
-    columns |= {name: F.first(value).over(whole) for name, value in firsts.items()}
-    if carried is not None:
-        columns["previous"] = F.lag(carried).over(window)
-    return columns

@@ -11,6 +11,7 @@ INVALID_PAGE_RECORDS = "invalid_page_records"
 BROKEN_LINES = "broken_lines"
 FAILED_PAGES = "failed_pages"
 SKIPPED_LISTINGS = "skipped_listings"
+UNREPAIRED_HISTORY = "history_before_repair"
 
 
 def set_aside(store: TableStore, table: str, rows: DataFrame, key: str) -> Written:

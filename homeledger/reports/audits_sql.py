@@ -18,7 +18,7 @@ SELECT history_id, problem, listing_id FROM (
 WHERE problem IS NOT NULL
 """
 
-_DANGLING_MEMBER = " OR ".join(
+DANGLING_MEMBER = " OR ".join(
     f"""t.{name}_id IS NOT NULL
         AND NOT EXISTS (FROM lookups WHERE member_id = t.{name}_id AND dimension = '{name}')"""
     for name in ("property_type", "deal_type", "build_period", "layout")
@@ -32,7 +32,7 @@ _RULES = {
     ),
     "listing_without_dimension": (
         "listings",
-        f"NOT EXISTS (FROM localities WHERE locality_id = t.locality_id) OR {_DANGLING_MEMBER}",
+        f"NOT EXISTS (FROM localities WHERE locality_id = t.locality_id) OR {DANGLING_MEMBER}",
     ),
     "listing_without_landing_row": ("listings", "NOT EXISTS (FROM raw_listings WHERE fingerprint = t.fingerprint)"),
     "listing_twice": (
