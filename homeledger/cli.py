@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,16 +38,23 @@ STREAMS = {
 }
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's batch jobs by name: the public functions that make a DataFrame from a session and a folder."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+        if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame:
+            jobs[name] = function
+    return {name: job for name, job in jobs.items() if not name.startswith(("_", "read_"))}
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The batch jobs by name: the public functions that make a DataFrame from a session and a folder."""
+    """All batch jobs on listings."""
     jobs = {}
     for package in (plans, reports, models, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if required == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
@@ -59,13 +67,23 @@ def _run(spark: SparkSession, job: Callable[..., DataFrame], result_dir: str | N
 
 
 def _stream(
-    spark: SparkSession, name: str, arrivals_dir: str, data_dir: str, output_dir: str, every: str, max_bytes: int
+    spark: SparkSession,
+    name: str,
+    arrivals_dir: str,
+    data_dir: str,
+    output_dir: str,
+    every: str,
+    max_bytes: int,
+    **options,
 ) -> None:
     table, job, static_tables = STREAMS[name]
+    if unknown := set(options) - set(inspect.signature(job).parameters):
+        raise SystemExit(f"the stream {name} has no option {unknown.pop()}")
     writer = job(
         read_arrivals(spark, arrivals_dir, table, max_bytes),
         Warehouse(spark, output_dir).complete_from(data_dir),
         *[read_table(spark, data_dir, static) for static in static_tables],
+        **options,
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start().awaitTermination()
@@ -90,7 +108,7 @@ def _status(spark: SparkSession, output_dir: str) -> None:
     print(json.dumps(status | {"unused_folders": store.unused_folders()}, indent=2))
 
 
-def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
+def add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
     """A subcommand with an option for the job's output folder and for each of its switches, dates and mappings."""
     about = inspect.getdoc(job)
     parser = commands.add_parser(name, help=about.splitlines()[0], description=about)
@@ -115,7 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     jobs = commands.add_parser("run", help="run a batch job").add_subparsers(required=True, metavar="job")
     for name, job in sorted(find_jobs().items()):
-        _add_job(jobs, name, job)
+        add_job(jobs, name, job)
 
     stream = commands.add_parser("stream", help="process the Parquet files that arrive in a folder")
     stream.set_defaults(action=_stream)
@@ -125,6 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("output_dir")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else stop when done")
     stream.add_argument("--max-bytes", type=int, help="the most input per micro-batch")
+    stream.add_argument("--ignore-errors", action="store_true", default=argparse.SUPPRESS, help="for track-history")
+    stream.add_argument("--photo-tests", type=json.loads, default=argparse.SUPPRESS, help="JSON, for extract-pages")
 
     for name, action, about, folders in (
         ("import-pages", _import_pages, "make JSON lines the fetched_pages of a folder", ["dump_dir", "data_dir"]),
@@ -138,8 +158,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = vars((parser or build_parser()).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("homeledger").setLevel(logging.INFO)
     arguments.pop("action")(build_session(), **arguments)

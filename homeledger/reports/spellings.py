@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from homeledger.operators.dimensions import PLACE, count_places
 from homeledger.operators.facts import pending_rows
 from homeledger.operators.keys import first_per_key
+from homeledger.operators.skew import fill_cores
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import read_tables
 
@@ -54,8 +55,8 @@ def suggest_localities(landed: DataFrame, counties: DataFrame, localities: DataF
     # Spark judges size by the localities' files, and would broadcast their far more numerous keys.
     # The distance comes from a generator, as a plain filter on it would be pushed back into the join.
     near = (
-        with_keys(new.select(PLACE), "city", is_edited=True)
-        .join(with_keys(known, "match_city", is_edited=False).hint("merge"), ["county", "key"])
+        with_keys(fill_cores(new.select(PLACE)), "city", is_edited=True)
+        .join(with_keys(fill_cores(known), "match_city", is_edited=False).hint("merge"), ["county", "key"])
         .drop("key")
         .distinct()
         .select("*", F.explode(F.array(F.levenshtein("city", "match_city", MAX_EDITS))).alias("distance"))

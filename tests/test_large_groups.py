@@ -104,9 +104,10 @@ def test_no_misspelling_of_a_short_or_long_name_is_missed(spark, tmp_path):
 
     dice = random.Random(4)
     names = ["".join(dice.choices("123", k=length)) for length in [*range(40), 300] * 3]
-    pending = [{"fingerprint": "f", "county": "Olt", "city": misspelt(name), "processed": False} for name in names * 4]
-    localities = [(number, 1, name) for number, name in enumerate(names)]
-    data_dir = write_tables(tmp_path, raw_listings=pending, counties=[(1, "Olt")], localities=localities)
+    counties = [(number, f"C{number}") for number in range(16)]
+    localities = [(number, len(name) // 4 % 16, name) for number, name in enumerate(names)]
+    pending = [{"county": f"C{at}", "city": misspelt(name), "processed": False} for _, at, name in localities * 4]
+    data_dir = write_tables(tmp_path, raw_listings=pending, counties=counties, localities=localities)
     found = spellings.misspelt_localities(spark, data_dir)
     assert assert_matches_sql(found, open_duckdb(data_dir), spellings_sql.MISSPELT_LOCALITIES) > 200
 
