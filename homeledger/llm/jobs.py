@@ -63,7 +63,8 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labels that aren't held out, and score every document."""
-    scores = quality.score_documents(read_corpus_table(spark, data_dir, "documents"), fit_quality_model(spark, data_dir))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scores = quality.score_documents(documents, fit_quality_model(spark, data_dir))
     predicted = (F.col("score") >= quality.MIN_SCORE).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 

@@ -1,6 +1,7 @@
 """Running Python inside tasks: on slices of bounded size, with tools that are set up once, on shared files."""
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -108,4 +109,6 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
     """Locations are written as Hadoop writes them: with or without a scheme, and with nothing escaped."""
-    return FileSystem.from_uri(location if location.startswith("/") else quote(location, safe=":/@"))
+    if location.startswith("/"):
+        return FileSystem.from_uri(location)
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.llm.tasks import (
+    SLICE_BYTES,
     Columns,
     claim_folder,
     create_file,
@@ -154,10 +155,17 @@ def split_records(stream: BinaryIO) -> Iterator[Record]:
         fields = _parse_fields(header)
         if not fields.get("content-length", "").isdecimal():
             raise ValueError("a record has no length")
-        block = stream.read(length := int(fields["content-length"]))
-        if len(block) < length:
+        yield Record(bytes(header), fields, _read_block(stream, int(fields["content-length"])))
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, so that a damaged length can't claim more memory than the stream has bytes."""
+    block = bytearray()
+    while len(block) < length:
+        if not (more := stream.read(min(length - len(block), SLICE_BYTES))):
             raise ValueError("a record is cut off")
-        yield Record(bytes(header), fields, block)
+        block += more
+    return bytes(block)
 
 
 def _parse_fields(header: bytes) -> dict[str, str]:
@@ -169,7 +177,9 @@ def _sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _page_record(captured_at: str, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _page_record(
+    captured_at: str, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None
+) -> bytes:
     digest = _sha1_base32(payload)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")

@@ -57,7 +57,8 @@ def test_windows_keep_every_rule(table, chats):
         own, said = list(own), [row[2:] for row in chats if row[0] == conv_id]
         assert [window.window_index for window in own] == list(range(len(own)))
         assert [tuple(turn) for window in own for turn in window.turns] == said
-        assert [text for window in own for text in window.targets] == [text for role, text in said if role == "assistant"]
+        targets = [text for window in own for text in window.targets]
+        assert targets == [text for role, text in said if role == "assistant"]
 
         system, earlier = formatted_turns(own[0])[: conv_id % 2], []
         for window in own:

@@ -78,6 +78,7 @@ def test_damaged_archives_keep_their_whole_records_and_say_what_is_wrong(table,
         "cut-record": (gzip.compress(good + record(2, b"x" * 99)[:-50]), 1),
         "cut-stream": (gzip.compress(good) + gzip.compress(good)[:20], 1),
         "no-length": (gzip.compress(good + b"WARC/1.0\r\nWARC-Type: x\r\n\r\n"), 1),
+        "huge-length": (gzip.compress(good + b"WARC/1.0\r\nContent-Length: " + b"9" * 30 + b"\r\n\r\n"), 1),
         "no-record": (gzip.compress(b"<html>"), 0),
         "no-gzip": (good, 0),
     }
