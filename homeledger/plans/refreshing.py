@@ -1,6 +1,5 @@
 """The third stage: observations of ad URLs update the history and the listings' current prices."""
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -122,31 +121,33 @@ def replay_days(
     observations: DataFrame,
     ignore_errors: bool = False,
     landed: DataFrame | None = None,
-    write: Callable[[Warehouse, DataFrame], None] = rewrite_with,
+    is_micro_batch: bool = False,
 ) -> None:
     """Leave history and prices as one refresh per day would, over these and all earlier replayed observations.
 
     ``landed`` are landing rows that were just loaded; their listings ignore the days before they were scraped.
+    A micro-batch touches few listings, so it neither shuffles nor rewrites a stored table.
     """
+    spark = warehouse.spark
     with warehouse.transaction():
-        side_by_side(warehouse.spark, partial(warehouse.declare, replay_log.LOG_SCHEMAS), warehouse.last_ids)
         if landed is not None:
             warehouse.append(replay_log.LANDING_DAYS, landed.select("fingerprint", "scraped_on"))
-        checks = replay_log.checks_to_apply(warehouse, observations, landed)
-        replay_log.rewind(warehouse, checks)
+        checks, _ = side_by_side(spark, lambda: replay_log.take_in(warehouse, observations, landed), warehouse.last_ids)
 
-        candidates, watched_from = _candidates_checked(warehouse, checks), None
+        candidates = _candidates_checked(warehouse, checks) if is_micro_batch else candidates_in(warehouse)
+        watched_from = None
         if replay_log.LANDING_DAYS in warehouse.tables:
             candidates = candidates.join(warehouse.read(replay_log.LANDING_DAYS), "fingerprint", "left")
             watched_from = F.col("scraped_on")
         trusted = checks.where(~check_failed()) if ignore_errors else checks
         changes = warehouse.stage(replay(candidates, trusted, watched_from))
-        replay_log.note_starts(warehouse, changes)
-        write(warehouse, changes)
+
+        note_starts = partial(warehouse.append, replay_log.STARTS, replay_log.new_starts(warehouse, changes))
+        side_by_side(spark, note_starts, partial(revise_with if is_micro_batch else rewrite_with, warehouse, changes))
 
 
 def _candidates_checked(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
-    """The live listings of the checked URLs. Each step is staged, so that a small batch shuffles no stored table."""
+    """The live listings of the checked URLs. Each step is staged, so that Spark knows when to broadcast it."""
     listings, landed, history = map(warehouse.read, REFRESH_TABLES)
     landed = warehouse.stage(touched_by(landed.select("fingerprint", "url", "platform"), checks, ["url"]))
     listings = listings.select("listing_id", "price", "fingerprint").join(landed, "fingerprint", "left_semi")

@@ -13,26 +13,34 @@ from pyspark.sql import functions as F
 from homeledger.operators.keys import last_per_key, not_stored, touched_by
 from homeledger.operators.refresh import CHECK_ORDER, DEACTIVATE, REPRICE, daily_observations
 from homeledger.session import side_by_side
-from homeledger.sources.schemas import ACTIVE, SCHEMAS
+from homeledger.sources.schemas import ACTIVE, columns_of
 from homeledger.sources.warehouse import Warehouse
 
 DAILY_CHECKS, STARTS, LANDING_DAYS = "daily_checks", "replay_starts", "landing_days"
 
-LOG_SCHEMAS = {
-    DAILY_CHECKS: f"{SCHEMAS['observations']}, day date",
-    STARTS: """
-        listing_id bigint, url string, start_price bigint, active_history_id bigint, active_until date,
-        last_history_id bigint""",
-}
 
-
-def checks_to_apply(warehouse: Warehouse, observations: DataFrame, newcomers: DataFrame | None = None) -> DataFrame:
-    """Log the observations, and return the daily checks that are new, with all days of the URLs that are ``late``.
+def take_in(warehouse: Warehouse, observations: DataFrame, newcomers: DataFrame | None = None) -> DataFrame:
+    """Log the observations, set back the listings whose past they alter, and return the daily checks to apply.
 
     The URLs of ``newcomers`` have listings that have seen none of the known days yet, so they count as late.
     """
+    daily = daily_observations(observations.select(columns_of("observations")))
+    if DAILY_CHECKS not in warehouse.tables:
+        return warehouse.append(DAILY_CHECKS, daily).rows
+    checks = warehouse.stage(_new_or_late(warehouse, warehouse.stage(daily), newcomers))
+    new = checks.where(~F.col("is_known")).select(daily.columns)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.append(DAILY_CHECKS, new, condense=daily_observations),
+        lambda: _rewind(warehouse, checks.where("late")),
+    )
+    return checks
+
+
+def _new_or_late(warehouse: Warehouse, arrived: DataFrame, newcomers: DataFrame | None) -> DataFrame:
+    """The daily checks that are new, and all days of the URLs that are ``late``."""
     url, day = Window.partitionBy("url"), F.col("day")
-    arrived = warehouse.stage(daily_observations(observations)).withColumn("is_known", F.lit(False))
+    arrived = arrived.withColumn("is_known", F.lit(False))
     known = warehouse.read(DAILY_CHECKS).withColumn("is_known", F.lit(True))
     rows = touched_by(known, arrived, ["url"]).unionByName(arrived).withColumn("late", F.lit(False))
     if newcomers is not None:
@@ -42,15 +50,11 @@ def checks_to_apply(warehouse: Warehouse, observations: DataFrame, newcomers: Da
     daily = last_per_key(rows.withColumns(about_url), ["url", "day"], [*CHECK_ORDER, "is_known"])
     alters_the_past = F.coalesce(~F.col("is_known") & (day <= F.col("last_known")), F.lit(False))
     daily = daily.withColumn("late", F.col("late") | F.bool_or(alters_the_past).over(url))
-    checks = warehouse.stage(daily.where(F.col("late") | ~F.col("is_known")))
-    new = checks.where(~F.col("is_known")).select(warehouse.read(DAILY_CHECKS).columns)
-    warehouse.append(DAILY_CHECKS, new, condense=daily_observations)
-    return checks
+    return daily.where(F.col("late") | ~F.col("is_known"))
 
 
-def rewind(warehouse: Warehouse, checks: DataFrame) -> None:
-    """Set the listings of the late URLs among ``checks`` back to their state before any replay."""
-    late = checks.where("late")
+def _rewind(warehouse: Warehouse, late: DataFrame) -> None:
+    """Set the listings of the ``late`` URLs back to their state before any replay."""
     if late.isEmpty():
         return
     starts = warehouse.stage(touched_by(warehouse.read(STARTS), late, ["url"]))
@@ -65,22 +69,23 @@ def rewind(warehouse: Warehouse, checks: DataFrame) -> None:
     )
 
 
-def note_starts(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Before ``changes`` are written, keep the state of the listings that they are the first to change."""
+def new_starts(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """The present state of the listings that ``changes``, not yet written, are the first to change."""
     firsts = changes.groupBy("listing_id", "url", "active_history_id").agg(
         F.min_by("old_price", "day").alias("start_price"),
         F.lit(warehouse.last_ids()["history_id"]).cast("bigint").alias("last_history_id"),
     )
     with_an_end = warehouse.read("listing_history").where((F.col("status") == ACTIVE) & F.col("valid_to").isNotNull())
     ends = with_an_end.select("history_id", "valid_to").toDF("active_history_id", "active_until")
-    unnoted = not_stored(firsts, warehouse.read(STARTS), ["listing_id"])
-    warehouse.append(STARTS, unnoted.join(ends, "active_history_id", "left"))
+    if STARTS in warehouse.tables:
+        firsts = not_stored(firsts, warehouse.read(STARTS), ["listing_id"])
+    return firsts.join(ends, "active_history_id", "left")
 
 
 def note_refresh(warehouse: Warehouse, changes: DataFrame, day: date) -> None:
     """Log a single refresh between replays as the last checks of its day, so that rewinding doesn't lose it."""
     if STARTS in warehouse.tables:
-        note_starts(warehouse, changes)
+        warehouse.append(STARTS, new_starts(warehouse, changes))
         price = F.when(F.col("action") == REPRICE, F.col("price")).when(F.col("action") != DEACTIVATE, 0)
         checks = changes.groupBy("url", "day").agg(
             F.lit(0).cast("bigint").alias("check_id"),

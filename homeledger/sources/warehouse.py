@@ -1,7 +1,7 @@
 """The seven warehouse tables in a table store, with their id sequences."""
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from typing import Self
 
@@ -48,7 +48,8 @@ class Warehouse(TableStore):
         other = TableStore(self.spark, data_dir)
         with self.transaction():
             for table in [table for table in tables if table not in self.tables]:
-                self.marks.pop("last_ids", None)
+                self.marks["has_unknown_ids"] = True
+                self._raise_last_ids(other.marks.get("last_ids", {}).items())
                 if table not in other.tables:
                     self.link(table, WAREHOUSE_SCHEMAS[table], f"{data_dir}/{table}.parquet")
                 for part in {table, _archive_of(table), _revisions_of(table)}.intersection(other.tables):
@@ -129,17 +130,18 @@ class Warehouse(TableStore):
         Foreign keys count too: a new row must not adopt stored rows whose id so far led nowhere.
         """
         with self._marks_lock:
-            if "last_ids" not in self.marks:
-                self.marks["last_ids"] = self._find_last_ids()
+            if self.marks.get("has_unknown_ids", True):
+                keyed = [table for table in WAREHOUSE_SCHEMAS if table in self.tables and table != "raw_listings"]
+                self._raise_last_ids(reduce(DataFrame.unionByName, map(self._highest_ids, keyed)).collect())
+                self.marks["has_unknown_ids"] = False
             return self.marks["last_ids"]
 
-    def _find_last_ids(self) -> dict[str, int]:
-        keyed = [table for table in WAREHOUSE_SCHEMAS if table in self.tables and table != "raw_listings"]
-        found: dict[str, int] = {}
-        for column, highest in reduce(DataFrame.unionByName, map(self._highest_ids, keyed)).collect():
+    def _raise_last_ids(self, in_use: Iterable[tuple[str, int | None]]) -> None:
+        """They never fall, so the id of a row that was removed is not given out again."""
+        last_ids = self.marks.setdefault("last_ids", {})
+        for column, highest in in_use:
             kind = _MEMBER_COLUMNS.get(column, column)
-            found[kind] = max(found.get(kind, 0), highest or 0)
-        return found
+            last_ids[kind] = max(last_ids.get(kind, 0), highest or 0)
 
     def _highest_ids(self, table: str) -> DataFrame:
         ids = [column for column in columns_of(table) if column.endswith("_id")]

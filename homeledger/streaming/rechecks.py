@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from homeledger.operators.keys import touched_by
 from homeledger.operators.refresh import CHECK_ORDER, live_listings
 from homeledger.operators.skew import join_summary
-from homeledger.plans.refreshing import REFRESH_TABLES, replay_days, revise_with
+from homeledger.plans.refreshing import REFRESH_TABLES, replay_days
 from homeledger.plans.views import priced_history
 from homeledger.session import side_by_side
 from homeledger.sources.store import TableStore
@@ -35,7 +35,7 @@ def track_history(observations: DataFrame, warehouse: Warehouse, ignore_errors:
     A late observation can undo a change that is written already. A micro-batch appends only the rows that it
     alters; the next batch refresh or ``compact`` folds them into the tables.
     """
-    apply = partial(replay_days, warehouse, ignore_errors=ignore_errors, write=revise_with)
+    apply = partial(replay_days, warehouse, ignore_errors=ignore_errors, is_micro_batch=True)
     return exactly_once(observations, warehouse, "track_history", apply)
 
 
