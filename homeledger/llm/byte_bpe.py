@@ -153,7 +153,7 @@ class Codec:
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._wordwise = WordwiseEncoder(self._encode_unseen)
 
-        self._database = duckdb.connect(config={"threads": 1})
+        self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.register("ranks", pa.table({"token": self._ids, "bytes": self._tokens}))
         self._database.execute("CREATE TABLE vocabulary AS SELECT token, hex(bytes) AS hex FROM ranks")
         self._database.execute(MERGE_TABLE)
