@@ -127,7 +127,7 @@ class Page:
             elif not slash:
                 self._start(tag, source)
             elif tag == still_open[-1].tag:
-                self._close_from(len(still_open) - 1)
+                self._close_innermost()
             elif not self._end(tag) and in_text:
                 text = texts.pop() + text
             if in_text := text != "":
@@ -150,7 +150,8 @@ class Page:
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
-            self._close(("p",), _STRUCTURE)
+            if self._depths["p"][-1]:
+                self._close(("p",), _STRUCTURE)
             if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
                 self._close(_HEADINGS, ())
         elif tag in _FRAME:
@@ -166,7 +167,8 @@ class Page:
     def _is_foreign(self) -> bool:
         """Whether tags here are SVG or MathML, in which ``/>`` ends an element."""
         depths = self._depths
-        return max(depths["svg"][-1], depths["math"][-1]) > depths["foreignobject"][-1]
+        has_any = "svg" in depths or "math" in depths
+        return has_any and max(depths["svg"][-1], depths["math"][-1]) > depths["foreignobject"][-1]
 
     def _end(self, tag: str) -> bool:
         """Apply an end tag and tell whether it meant anything; a stray one doesn't split a text."""
@@ -179,11 +181,11 @@ class Page:
         depth = max([depths[tag][-1] for tag in tags])
         if not depth or depth < len(self._open) - 1 and any(depths[shield][-1] > depth for shield in shields):
             return False
-        self._close_from(depth)
+        while len(self._open) > depth:
+            self._close_innermost()
         return True
 
-    def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            element = self._open.pop()
-            self._depths[element.tag].pop()
-            element.end, element.text_end = len(self._elements), len(self._texts)
+    def _close_innermost(self) -> None:
+        element = self._open.pop()
+        self._depths[element.tag].pop()
+        element.end, element.text_end = len(self._elements), len(self._texts)

@@ -1,7 +1,8 @@
 """Building blocks for saying where a value stands on a page and how it is read."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 from homeledger.functions.markup import Element, Page, decode
@@ -47,19 +48,19 @@ def is_label(pattern: str) -> Test:
     return test
 
 
+def _matches(page: Page, scope: Element, tag: str | None, test: Test | None) -> Iterator[Element]:
+    tagged = page.inside(scope) if tag is ANY_TAG else [element for element in page.inside(scope) if element.tag == tag]
+    return iter(tagged) if test is None else (element for element in tagged if test(page, element))
+
+
 def every(tag: str | None, test: Test | None = None) -> Step:
     """All matching elements inside the current one."""
-    return lambda page, scope: [
-        element
-        for element in page.inside(scope)
-        if (element.tag == tag or tag is ANY_TAG) and (test is None or test(page, element))
-    ]
+    return lambda page, scope: list(_matches(page, scope, tag, test))
 
 
 def first(tag: str | None, test: Test | None = None, skip: int = 0) -> Step:
     """The first matching element inside the current one, after skipping ``skip`` of them."""
-    matches = every(tag, test)
-    return lambda page, scope: matches(page, scope)[skip : skip + 1]
+    return lambda page, scope: list(islice(_matches(page, scope, tag, test), skip, skip + 1))
 
 
 def enclosing(tag: str, test: Test | None = None) -> Step:
