@@ -17,7 +17,6 @@ empty result.
 import json
 from functools import reduce
 from itertools import combinations
-from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,29 +88,29 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     """
     if not 0 <= max_distance <= 5:
         raise ValueError("balls for more than 5 bits have tens of thousands of variants")
-    radius, own = max_distance // 2, F.col("fingerprint")
-    ball_size = sum(comb(BITS, flips) for flips in range(radius + 1))
+    radius = max_distance // 2
+    ball = _masks(*range(radius + 1))
+    shell = _masks(radius + 1) if max_distance % 2 else []
     usual = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(usual, distinct.count() * ball_size // VARIANTS_PER_TASK)
+    tasks = max(usual, distinct.count() * len(ball) // VARIANTS_PER_TASK)
+    own, flips, number = F.col("fingerprint"), F.col("flips"), F.col("number")
     prints = distinct.select(own).repartition(tasks, own)
 
-    inner = flipped = prints.withColumn("flips", _each_mask(*range(radius + 1)))
-    if max_distance % 2:
-        outer = prints.withColumn("flips", _each_mask(radius + 1))
-        flipped = inner.union(outer.where(own.bitwiseAND(F.col("flips")) == F.col("flips")))
+    def by_variant(masks: list[int], role: str) -> DataFrame:
+        """A variant travels as its fingerprint and the number of its mask, which compress far better than it."""
+        listed = F.from_json(F.lit(json.dumps(masks)), "array<bigint>")
+        flipped = prints.select(own, F.posexplode(listed).alias("number", "flips"))
+        needed = flipped.where((number < len(ball)) | (own.bitwiseAND(flips) == flips))
+        variant = own.bitwiseXOR(listed[number])
+        return needed.repartition(tasks, variant).select(variant.alias("variant"), own.alias(role))
 
-    def by_variant(rows: DataFrame, role: str) -> DataFrame:
-        variants = rows.select(own.bitwiseXOR(F.col("flips")).alias("variant"), own.alias(role))
-        return variants.repartition(tasks, "variant")
-
-    hubs = by_variant(inner, "target").groupBy("variant").agg(F.min("target").alias("target"))
-    met = by_variant(flipped, "source").join(hubs.hint("shuffle_hash"), "variant")
+    hubs = by_variant(ball, "target").groupBy("variant").agg(F.min("target").alias("target"))
+    met = by_variant(ball + shell, "source").join(hubs.hint("shuffle_hash"), "variant")
     distance = F.bit_count(F.col("source").bitwiseXOR(F.col("target")))
     return met.select("source", "target").distinct().where(distance.between(1, max_distance))
 
 
-def _each_mask(*bit_counts: int) -> Column:
-    """A row for each 64-bit number with one of these numbers of ones."""
+def _masks(*bit_counts: int) -> list[int]:
+    """All signed 64-bit numbers with one of these numbers of ones."""
     signed_bits = [1 << bit for bit in range(BITS - 1)] + [-(1 << BITS - 1)]
-    masks = [sum(chosen) for count in bit_counts for chosen in combinations(signed_bits, count)]
-    return F.explode(F.from_json(F.lit(json.dumps(masks)), "array<bigint>"))
+    return [sum(chosen) for count in bit_counts for chosen in combinations(signed_bits, count)]
