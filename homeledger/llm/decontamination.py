@@ -42,6 +42,7 @@ def find_contained_items(
     index = materialize(_item_index(items, threshold, shingle_words))
     sketches = index.where("in_sketch")
     bounds = [F.max("hash").alias("ceiling"), F.min("needed").alias("min_size"), F.count("*").alias("hashes")]
+    # A row per power of two and per shingle width: a few dozen at most.
     partitions = sketches.groupBy("width", "max_size").agg(*bounds).collect()
 
     texts = identified_texts(documents)

@@ -1,6 +1,7 @@
-"""Each operator applied to its whole table in a data folder, with a result of one narrow row per input."""
+"""Each operator applied to its whole table in a data folder, as the command line offers it."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from homeledger.llm.decontamination import flag_contaminated
 from homeledger.llm.exact_dedup import exact_copy_groups
 from homeledger.llm.simhash import near_copy_components
 from homeledger.llm.substring_dedup import remove_repeated_passages
+from homeledger.llm.url_filter import Rule, judge_urls
 from homeledger.sources.scratch import new_folder
 
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -43,6 +45,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(documents, items)
 
 
+def judge_pages(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = ()) -> DataFrame:
+    """Allow or block each page's URL, by the rules and by the table ``blocked_urls``."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, read_corpus_table(spark, data_dir, "blocked_urls"), rules)
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id among its near copies."""
     components = near_copy_components(read_corpus_table(spark, data_dir, "documents"))
@@ -92,6 +100,11 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
 
 
+def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations as windows with a loss mask."""
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the windows back, and digest each conversation's turns and targets.
 

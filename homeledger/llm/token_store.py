@@ -84,6 +84,7 @@ def write_token_store(
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     schema = "shard int, first_doc_id bigint, last_doc_id bigint, documents bigint, tokens bigint"
     shards = map_partitions(ordered, partial(_write_shard, folder, serializer), schema)
+    # Only the shards' totals meet in one task. Within a shard, starts follow from its index.
     start = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
     shards.withColumn("start", start).write.parquet(f"{folder}/manifest")
 

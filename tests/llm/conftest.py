@@ -11,7 +11,7 @@ _COLUMNS = {
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "labels": {"doc_id": pa.int64(), "quality": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
-    "urls": {"url": pa.string()},
+    "blocked_urls": {"url": pa.string()},
     "archives": {"path": pa.string()},
     "fingerprints": {"fingerprint": pa.int64()},
     "encoded": {"doc_id": pa.int64(), "token_ids": pa.list_(pa.int32())},

@@ -10,3 +10,13 @@ def test_a_job_writes_its_files_and_its_result_where_it_is_told(spark, table, tm
     main(["archive_pages", str(tmp_path), *folders], build_parser())
     assert spark.read.parquet(str(tmp_path / "result")).first().payload_bytes == 14
     assert len(list(tmp_path.glob("archives/indexed/*.warc.gz"))) == 1
+
+
+def test_a_job_without_a_result_folder_shows_its_rows(table, tmp_path, capsys):
+    # A made-up address and a made-up chat turn.
+    table("pages", [(1, "http://bad.example/", "")], tmp_path)
+    table("blocked_urls", [("https://www.bad.example",)], tmp_path)
+    table("conversations", [(1, 0, "user", "hi")], tmp_path)
+    for job, shown in (("judge_pages", "block"), ("training_windows", "<turn user>hi")):
+        main([job, str(tmp_path)], build_parser())
+        assert shown in capsys.readouterr().out

@@ -12,7 +12,7 @@ LONG_PATH = "/" + "x/" * 200_000
 
 @pytest.fixture
 def urls(table):
-    return lambda *addresses: table("urls", [(address,) for address in addresses])
+    return lambda *addresses: table("blocked_urls", [(address,) for address in addresses])
 
 
 def test_the_longest_rule_decides_before_the_list(urls):
