@@ -10,10 +10,12 @@ is found, and nothing shorter than 32 words is cut. Repeats within one document
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.llm.corpus import identified_texts, texts_of
@@ -30,6 +32,7 @@ MIN_WORDS = 32
 
 _WORD = re.compile(r"\S+", re.ASCII)
 _PLACE = ["doc_id", "start", "stop"]
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeated_passages(
@@ -47,14 +50,15 @@ def remove_repeated_passages(
     if min_words < shingle_words:
         raise ValueError("a paragraph must have room for one shingle")
     texts = identified_texts(documents)
-    pieces = materialize(sign_pieces(texts, Banding.tuned(threshold), shingle_words, min_words))
     is_paragraph = F.col("buckets").isNotNull()
-    paragraphs, excerpts = side_by_side(
-        documents.sparkSession,
-        lambda: _later_copies(_clustered(pieces.where(is_paragraph), texts, threshold, shingle_words)),
-        lambda: _later_copies(pieces.where(~is_paragraph).withColumnRenamed("digest", "cluster")),
-    )
-    cuts = _cuts(paragraphs.union(excerpts), texts)
+    with _freeing_shuffles(documents.sparkSession):
+        pieces = materialize(sign_pieces(texts, Banding.tuned(threshold), shingle_words, min_words))
+        paragraphs, excerpts = side_by_side(
+            documents.sparkSession,
+            lambda: _later_copies(_clustered(pieces.where(is_paragraph), texts, threshold, shingle_words)),
+            lambda: _later_copies(pieces.where(~is_paragraph).withColumnRenamed("digest", "cluster")),
+        )
+        cuts = _cuts(paragraphs.union(excerpts), texts)
 
     def cut(rows: pa.RecordBatch) -> Columns:
         results = map(_cut_text, rows["text"].to_pylist(), rows["cuts"].to_pylist())
@@ -62,7 +66,21 @@ def remove_repeated_passages(
         return {"doc_id": rows["doc_id"], "text": text, "removed_words": words, "removed_spans": spans}
 
     schema = "doc_id bigint, text string, removed_words bigint, removed_spans array<struct<start: int, stop: int>>"
-    return map_slices(texts_of(documents).join(broadcast_if_small(cuts), "doc_id", "left"), "text", cut, schema)
+    affected = broadcast_if_small(materialize(cuts.select("doc_id")))
+    edited = map_slices(texts.join(affected, "doc_id").join(cuts, "doc_id", "left"), "text", cut, schema)
+    untouched = texts_of(documents).join(affected, "doc_id", "left_anti")
+    return edited.union(untouched.select("doc_id", "text", F.lit(0), F.array()))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each write drop its shuffle files when it ends. They would else pile up until garbage is collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _clustered(paragraphs: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -76,13 +94,13 @@ def _clustered(paragraphs: DataFrame, texts: DataFrame, threshold: float, shingl
 
 def _later_copies(pieces: DataFrame) -> DataFrame:
     """The places of the pieces whose ``cluster`` an earlier document has, each with the place of that ``original``."""
-    places = pieces.select("cluster", *_PLACE)
-    holders = places.groupBy("cluster").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = holders.where(F.col("first_id") < F.col("last_id")).drop("last_id")
-    repeated = materialize(join_summary(places, shared, ["cluster"]))
-    is_first = F.col("doc_id") == F.col("first_id")
-    originals = repeated.where(is_first).groupBy("cluster").agg(F.min(F.struct(*_PLACE)).alias("original"))
-    return join_summary(repeated.where(~is_first), originals, ["cluster"]).select(*_PLACE, "original")
+    places, short_key = pieces.select("cluster", *_PLACE), F.xxhash64("cluster")
+    recurring = places.groupBy(short_key.alias("key")).count().where(F.col("count") > 1)
+    recurring = materialize(recurring.select("key"))
+    repeated = materialize(places.join(recurring, short_key == F.col("key"), "left_semi"))
+    originals = repeated.groupBy("cluster").agg(F.min(F.struct(*_PLACE)).alias("original"))
+    copies = join_summary(repeated, originals, ["cluster"]).where(F.col("doc_id") > F.col("original.doc_id"))
+    return copies.select(*_PLACE, "original")
 
 
 def _cuts(copies: DataFrame, texts: DataFrame) -> DataFrame:
@@ -125,8 +143,8 @@ def _cut_text(text: str, cuts: list[dict] | None) -> tuple[str, int, list[tuple[
     for start, stop in stretches:
         low, high = words[start].start(), words[stop - 1].end()
         before, after = words[start - 1].end() if start else 0, words[stop].start() if stop < len(words) else len(text)
-        takes_before = start > 0 and (stop == len(words) or text.count("\n", before, low) < text.count("\n", high, after))
-        spans.append((before, high) if takes_before else (low, after))
+        takes_before = stop == len(words) or text.count("\n", before, low) < text.count("\n", high, after)
+        spans.append((before, high) if start and takes_before else (low, after))
     borders = [0, *(border for span in spans for border in span), len(text)]
     remaining = "".join(text[low:high] for low, high in zip(borders[::2], borders[1::2]))
     return remaining, sum(stop - start for start, stop in stretches), spans
@@ -143,4 +161,5 @@ def _widened(words: list[re.Match], start: int, stop: int, before: str, after: s
 
         return len(list(takewhile(agrees, range(len(expected)))))
 
-    return start - agreeing(start, -1, before.encode().split()[::-1]), stop + agreeing(stop - 1, 1, after.encode().split())
+    backwards, forwards = before.encode().split()[::-1], after.encode().split()
+    return start - agreeing(start, -1, backwards), stop + agreeing(stop - 1, 1, forwards)
