@@ -50,6 +50,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 
