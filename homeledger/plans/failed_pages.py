@@ -33,12 +33,17 @@ def quarantine_pages(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write each search, detail and recheck page that failed to a quarantine, with its reason and error.
 
     ``recovered_at`` is when the same kind of fetch of the same URL next worked, if it ever did. A page whose
-    reading raised an error is 'unreadable', and the written table holds that error as ``read_error``.
+    reading raised an error is 'unreadable', and the written table holds that error as ``read_error``. Pages of
+    earlier crawls stay in it.
     """
     store = TableStore(spark, output_dir)
     with store.transaction():
         fetches = store.stage(judge_fetches(*read_crawl(spark, data_dir)))
-        failed, sound = fetches.dropna(subset="reason").distinct(), fetches.where(F.col("reason").isNull())
-        written = store.replace(FAILED_PAGES, next_times(failed, sound, ["kind", "url"], "fetched_at", "recovered_at"))
+        failed = fetches.dropna(subset="reason").distinct().withColumn("recovered_at", F.lit(None))
+        if FAILED_PAGES in store.tables:
+            failed = failed.unionByName(store.read(FAILED_PAGES).join(fetches, "fetch_id", "left_anti"))
+        followed = next_times(failed, fetches.where(F.col("reason").isNull()), ["kind", "url"], "fetched_at", "next")
+        recovered = followed.withColumn("recovered_at", F.least("recovered_at", "next")).drop("next")
+        written = store.replace(FAILED_PAGES, recovered)
         store.report("quarantine", failed_pages=written.count)
     return written.rows.drop("read_error")

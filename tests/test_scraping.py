@@ -100,6 +100,17 @@ def test_failed_pages_with_their_recovery(spark, data_dir, slow):
     assert assert_matches_sql(quarantine_pages(spark, data_dir), slow.database, expected) > 0
 
 
+def test_a_later_crawl_adds_to_the_quarantine_and_notes_recoveries(spark, tmp_path):
+    def quarantined(crawl, *fetches):
+        pages = [(number, 1, "search", "s", "s", html, None, JULY.replace(day=day)) for number, html, day in fetches]
+        data_dir = write_tables(tmp_path / crawl, feeds=FEEDS, fetched_pages=pages)
+        failed = quarantine_pages(spark, data_dir, str(tmp_path / "out")).collect()
+        return {row.fetch_id: row.recovered_at and row.recovered_at.day for row in failed}
+
+    assert quarantined("first", (1, None, 1), (2, "", 1)) == {1: None}
+    assert quarantined("second", (3, "", 2), (4, None, 3)) == {1: 2, 4: None}
+
+
 def test_photo_hosts(spark, data_dir, slow):
     expected = """
         SELECT platform, lower(regexp_extract(src, '^https?://([^/?#]*)', 1)) AS host,
