@@ -42,7 +42,7 @@ def test_a_failed_transaction_leaves_no_trace_in_the_tables(spark, tmp_path):
         store.replace("two", spark.range(1).select(F.raise_error("made-up failure").cast("int").alias("key")))
     assert store.tables == TableStore(spark, str(tmp_path)).tables == ["one"]
     assert seen(spark, tmp_path, "one") == [(1, "old")]
-    assert len(store.unused_folders()) == 1
+    assert [folder.split("/")[-2] for folder in store.unused_folders()] == ["one", "two"]
 
 
 def test_writing_needs_a_transaction(spark, tmp_path):
