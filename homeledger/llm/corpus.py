@@ -1,11 +1,13 @@
 """Documents as the operators see them: their texts, words and shingles, and which of them stay."""
 
 import string
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.operators.skew import broadcast_if_small, fill_cores
+from homeledger.llm.bloom import split_by_membership
+from homeledger.operators.skew import fill_cores, is_small
 from homeledger.sources.scratch import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -56,18 +58,34 @@ def at_least(share: float, count: Column) -> Column:
     return F.ceil(count * share - 1e-6)
 
 
+def join_by_id(documents: DataFrame, stored: DataFrame, how: Literal["inner", "semi", "anti"] = "inner") -> DataFrame:
+    """Join documents to a stored table on ``doc_id``, shuffling as few texts as possible.
+
+    A small table is broadcast. Of a larger one only a Bloom filter is, and just the documents that pass it are
+    shuffled. The documents' columns come first, in their own order.
+    """
+    partners = stored.withColumnRenamed("doc_id", "partner_id")
+
+    def joined(rows: DataFrame, other: DataFrame) -> DataFrame:
+        return rows.join(other, rows["doc_id"] == other["partner_id"], how).drop(other["partner_id"])
+
+    if is_small(stored):
+        return joined(documents, F.broadcast(partners))
+    misses, possible_hits = split_by_membership(documents, stored, "doc_id")
+    checked = joined(possible_hits, partners)
+    return misses.union(checked) if how == "anti" else checked
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """All columns of the documents whose ``doc_id`` is not in ``dropped``. While these are few, no text is shuffled."""
-    ids = broadcast_if_small(materialize(dropped.select("doc_id")))
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+    """All columns of the documents whose ``doc_id`` is not in ``dropped``."""
+    return join_by_id(documents, materialize(dropped.select("doc_id")), "anti")
 
 
 def survivors(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of each document that ``verdicts`` (``doc_id``, ``kept``, ``n_rows``) keeps, and all rows without id."""
     affected = materialize(verdicts.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept"))
-    untouched = without(documents, affected)
-    repeated = broadcast_if_small(affected.where("kept"))
+    untouched, repeated = join_by_id(documents, affected, "anti"), affected.where("kept")
     if repeated.isEmpty():
         return untouched
-    copies = documents.join(repeated, documents["doc_id"] == repeated["doc_id"], "left_semi")
+    copies = join_by_id(documents, repeated, "semi")
     return untouched.union(copies.dropDuplicates(["doc_id"]))

@@ -21,8 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from homeledger.llm.corpus import at_least, explode_shingles, identified_texts, split_words, without
-from homeledger.operators.skew import broadcast_if_small
+from homeledger.llm.corpus import at_least, explode_shingles, identified_texts, join_by_id, split_words, without
 from homeledger.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -57,7 +56,7 @@ def find_contained_items(
         .select("doc_id", "item_id")
     )
 
-    suspects = texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
+    suspects = join_by_id(texts, candidates, "semi")
     return (
         _shingles(suspects, partitions)
         .select("doc_id", "shingle")

@@ -20,8 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.llm.corpus import WHITE_SPACE, identified_texts, survivors
-from homeledger.operators.skew import broadcast_if_small, join_summary
+from homeledger.llm.corpus import WHITE_SPACE, identified_texts, join_by_id, survivors
+from homeledger.operators.skew import join_summary
 from homeledger.sources.scratch import materialize
 
 FAN_IN = 4
@@ -99,8 +99,7 @@ def _merge_runs(entries: DataFrame, runs: int, fan_in: int) -> DataFrame:
 def _confirmed(grouped: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare each copy with its keeper, and split the groups in which different texts share a digest."""
     in_groups = materialize(grouped.where(F.col("group_size") > 1).select("doc_id", "keep_id", "group_size"))
-    members = texts.join(broadcast_if_small(in_groups), "doc_id")
-    members = materialize(members.withColumn("text", _without_white_space()))
+    members = materialize(join_by_id(texts, in_groups).withColumn("text", _without_white_space()))
     is_keeper, tasks = F.col("doc_id") == F.col("keep_id"), F.ceil(F.col("group_size") / COPIES_PER_TASK)
     keepers = members.where(is_keeper).select("keep_id", "text", "group_size").distinct()
     keepers = keepers.withColumn("salt", F.explode(F.sequence(F.lit(0), tasks - 1)))

@@ -16,9 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.llm.corpus import join_by_id
 from homeledger.llm.tasks import Columns, map_slices
 from homeledger.llm.words import Words, cut_bytes, members_of, mix, offsets_of
-from homeledger.operators.skew import broadcast_if_small
 from homeledger.sources.scratch import materialize
 
 ANCHOR_REACH = 20
@@ -86,7 +86,7 @@ def quote(texts: DataFrame, places: DataFrame) -> DataFrame:
             found += [(row["doc_id"], low, high, b" ".join(words[max(low, 0) : high])) for low, high in row["places"]]
         return dict(zip(["doc_id", "start", "stop", "words"], map(list, zip(*found))))
 
-    holders = texts.join(broadcast_if_small(materialize(wanted)), "doc_id")
+    holders = join_by_id(texts, materialize(wanted))
     quoted = map_slices(holders, "text", cut_out, "doc_id bigint, start int, stop int, words string")
     return quoted.dropDuplicates(["doc_id", "start", "stop"])
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeledger.llm.corpus import identified_texts, texts_of
+from homeledger.llm.corpus import identified_texts, join_by_id, texts_of
 from homeledger.llm.paragraph_clusters import cluster_paragraphs
 from homeledger.llm.paragraphs import ANCHOR_REACH, Banding, quote, sign_pieces
 from homeledger.llm.tasks import Columns, map_slices
@@ -66,9 +66,9 @@ def remove_repeated_passages(
         return {"doc_id": rows["doc_id"], "text": text, "removed_words": words, "removed_spans": spans}
 
     schema = "doc_id bigint, text string, removed_words bigint, removed_spans array<struct<start: int, stop: int>>"
-    affected = broadcast_if_small(materialize(cuts.select("doc_id")))
-    edited = map_slices(texts.join(affected, "doc_id").join(cuts, "doc_id", "left"), "text", cut, schema)
-    untouched = texts_of(documents).join(affected, "doc_id", "left_anti")
+    affected = materialize(cuts.select("doc_id"))
+    edited = map_slices(join_by_id(texts, affected).join(cuts, "doc_id", "left"), "text", cut, schema)
+    untouched = join_by_id(texts_of(documents), affected, "anti")
     return edited.union(untouched.select("doc_id", "text", F.lit(0), F.array()))
 
 

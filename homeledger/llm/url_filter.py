@@ -1,28 +1,22 @@
 """Allowing and blocking URLs by a few rules on hosts and paths, and by a list of any length.
 
-The list is condensed into a blocked Bloom filter: a URL's hash picks one block of 512 bits, and one bit in each
-of its eight words. That takes two bytes per listed URL, so the filter can be broadcast long after the list can't.
-Most URLs are cleared by it where they are scanned. Only possible hits, among them about one unlisted URL in a
-thousand, are shuffled into a hash join with the list, which removes the false ones.
+The list is condensed into a blocked Bloom filter of bounded size, which clears most URLs where they are scanned.
+Only possible hits, among them about one unlisted URL in a thousand, are shuffled into a hash join with the list,
+which removes the false ones.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.llm.bloom import BITS_PER_KEY, split_by_membership
 from homeledger.llm.corpus import lower_ascii
 from homeledger.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-BITS_PER_URL = 16
-BLOCK_WORDS = 8
-MAX_BROADCAST_BLOCKS = 500_000
-
 # Host, path and query, after the first "://".
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only tell where a visitor came from.
@@ -50,7 +44,7 @@ class Rule:
 
 
 def judge_urls(
-    pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = BITS_PER_URL
+    pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = BITS_PER_KEY
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and ``listed`` to rows with a ``url``.
 
@@ -62,24 +56,11 @@ def judge_urls(
     empty list blocks nothing. Columns with the six names are replaced, and all others are passed on.
     """
     entries = materialize(listed.select(canonical_url(F.col("url")).alias("canonical_url")).dropna().distinct())
-    blocks = int(entries.count() * bits_per_url) // (64 * BLOCK_WORDS) + 1
-    block, bits = _bloom_places(F.col("canonical_url"), blocks)
-    words = [F.bit_or(bit).alias(f"word_{place}") for place, bit in enumerate(bits)]
-    bloom = entries.groupBy(block.alias("block")).agg(*words)
-
-    probed = (
-        pages.select(F.struct("*").alias("page"), canonical_url(F.col("url")).alias("canonical_url"))
-        .withColumn("block", block)
-        .join(F.broadcast(bloom) if blocks <= MAX_BROADCAST_BLOCKS else materialize(bloom), "block", "left")
-    )
-    are_set = [F.col(f"word_{place}").bitwiseAND(bit) != 0 for place, bit in enumerate(bits)]
-    possible_hit = F.coalesce(reduce(and_, are_set, F.col("canonical_url").isNotNull()), F.lit(False))
-    cleared = probed.where(~possible_hit).select("page", "canonical_url", F.lit(False).alias("listed"))
-    verified = (
-        probed.where(possible_hit)
-        .join(entries.withColumn("listed", F.lit(True)).hint("shuffle_hash"), "canonical_url", "left")
-        .select("page", "canonical_url", F.col("listed").isNotNull().alias("listed"))
-    )
+    keyed = pages.select(canonical_url(F.col("url")).alias("canonical_url"), F.struct("*").alias("page"))
+    misses, possible_hits = split_by_membership(keyed, entries, "canonical_url", bits_per_url)
+    cleared = misses.withColumn("listed", F.lit(False))
+    joined = possible_hits.join(entries.withColumn("listed", F.lit(True)).hint("shuffle_hash"), "canonical_url", "left")
+    verified = joined.withColumn("listed", F.col("listed").isNotNull())
 
     host, path = url_host(F.col("page.url")), url_path(F.col("page.url"))
     judged = cleared.union(verified).withColumns({"host": host, "path": path}).withColumn("fit", _best_fit(rules))
@@ -121,14 +102,6 @@ def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, group)
 
 
-def _bloom_places(key: Column, blocks: int) -> tuple[Column, list[Column]]:
-    """The key's block, and its bit in each word of the block. A second hash gives six bits to each word."""
-    pattern = F.xxhash64(key, F.lit(1))
-    places = [F.shiftrightunsigned(pattern, 6 * word).bitwiseAND(63).cast("int") for word in range(BLOCK_WORDS)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
-    return F.pmod(F.xxhash64(key), F.lit(blocks)), bits
-
-
 def _best_fit(rules: Sequence[Rule]) -> Column:
     best = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
     for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name)):

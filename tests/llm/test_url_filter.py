@@ -2,7 +2,7 @@
 
 import pytest
 
-from homeledger.llm import url_filter
+from homeledger.llm import bloom
 from homeledger.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tests.llm.corpora import CLASHING_COLUMNS, is_native
 
@@ -48,7 +48,7 @@ def test_every_spelling_of_a_listed_page_is_blocked(urls):
 
 @pytest.mark.parametrize(("bits_per_url", "broadcast_blocks"), [(16, 10**6), (0.5, 10**6), (16, 0)])
 def test_the_result_is_exact_however_full_the_filter_is(urls, monkeypatch, bits_per_url, broadcast_blocks):
-    monkeypatch.setattr(url_filter, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", broadcast_blocks)
     pages = [f"http://site.example/{number}" for number in range(6_000)]
     judged = judge_urls(urls(*pages), urls(*pages[::3], *pages[::6]), bits_per_url=bits_per_url).collect()
     assert len(judged) == len(pages) and {row.url for row in judged if row.listed} == set(pages[::3])
