@@ -9,7 +9,9 @@ one fixed length can't find that: a short item has next to no Jaccard similarity
    to contain, so its sketch grows with its length;
 4. a pair whose sketches share enough hashes is a candidate, and is verified on the shingles themselves.
 
-k exceeds the number of shingles that a contained item may lack, so no contained item is ever missed.
+A sketch has more hashes than a contained item may lack, so no contained item is ever missed. A stock phrase that
+many items share would pair each of them with every document that has it. Its hashes therefore come last, and enter
+a sketch only if stock phrases alone could make the item count as contained.
 
 Words are runs of letters, marks and digits, in any case. An item with fewer words than a shingle is searched as
 a whole. Null, empty and wordless texts neither match nor are matched, and texts of any length are read whole.
@@ -22,13 +24,16 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from homeledger.llm.corpus import at_least, explode_shingles, identified_texts, join_by_id, split_words, without
+from homeledger.operators.skew import fill_cores, join_summary
 from homeledger.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
-# Sketches must share this many hashes, so that one stock phrase doesn't make a candidate.
+# Sketches should share this many hashes, so that one chance phrase doesn't make a candidate.
 SPARE_HASHES = 2
+# A shingle that this many items have is part of a stock phrase.
+STOCK_ITEMS = 8
 MAX_BROADCAST_SHINGLES = 2_000_000
 
 
@@ -55,18 +60,7 @@ def find_contained_items(
         .where(F.col("shared_hashes") >= F.col("needed_hashes"))
         .select("doc_id", "item_id")
     )
-
-    suspects = join_by_id(texts, candidates, "semi")
-    return (
-        _shingles(suspects, partitions)
-        .select("doc_id", "shingle")
-        .join(_shared_with_tasks(index.select("shingle", "item_id", "size", "needed"), index.count()), "shingle")
-        .join(candidates, ["doc_id", "item_id"], "left_semi")
-        .groupBy("doc_id", "item_id", "size", "needed")
-        .agg(F.count_distinct("shingle").alias("shared"))
-        .where(F.col("shared") >= F.col("needed"))
-        .select("doc_id", "item_id", (F.col("shared") / F.col("size")).alias("containment"))
-    )
+    return _verified(candidates, _shingles(join_by_id(texts, candidates, "semi"), partitions), index)
 
 
 def flag_contaminated(documents: DataFrame, items: DataFrame, threshold: float = MIN_CONTAINMENT) -> DataFrame:
@@ -102,13 +96,34 @@ def _item_index(items: DataFrame, threshold: float, shingle_words: int) -> DataF
         .select("item_id", F.least(F.size("words"), F.lit(shingle_words)).alias("width"), "shingle")
         .distinct()
     )
+    stock = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") >= STOCK_ITEMS)
+
     item, size, max_size = Window.partitionBy("item_id"), F.col("size"), F.col("max_size")
-    sketch_length = F.least(size, max_size - at_least(threshold, max_size) + SPARE_HASHES)
+    may_lack, own_shingles = size - F.col("needed"), size - F.count("holders").over(item)
+    tuned_length = max_size - at_least(threshold, max_size) + SPARE_HASHES
+    rank = F.row_number().over(item.orderBy(F.asc_nulls_first("holders"), "hash"))
     return (
-        shingles.withColumns({"hash": F.xxhash64("shingle"), "size": F.count("*").over(item)})
+        join_summary(shingles, stock, ["shingle"], "left")
+        .withColumns({"hash": F.xxhash64("shingle"), "size": F.count("*").over(item)})
         .withColumns({"max_size": F.pow(2, F.ceil(F.log2(size))).cast("bigint"), "needed": at_least(threshold, size)})
-        .withColumn("in_sketch", F.row_number().over(item.orderBy("hash")) <= sketch_length)
-        .withColumn("needed_hashes", sketch_length - (size - F.col("needed")))
+        .withColumn("sketch_length", F.greatest(F.least(own_shingles, tuned_length), may_lack + 1))
+        .withColumns({"in_sketch": rank <= F.col("sketch_length"), "needed_hashes": F.col("sketch_length") - may_lack})
+    )
+
+
+def _verified(candidates: DataFrame, shingles: DataFrame, index: DataFrame) -> DataFrame:
+    """Look each candidate item's shingles up among its document's, at a cost of the item's size per candidate."""
+    indexed = index.count()
+    known = _shared_with_tasks(index.select("shingle"), indexed)
+    present = shingles.select("doc_id", "shingle").join(known, "shingle", "left_semi").distinct()
+    return (
+        fill_cores(candidates)
+        .join(_shared_with_tasks(index.select("item_id", "shingle", "size", "needed"), indexed), "item_id")
+        .join(present, ["doc_id", "shingle"])
+        .groupBy("doc_id", "item_id", "size", "needed")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= F.col("needed"))
+        .select("doc_id", "item_id", (F.col("shared") / F.col("size")).alias("containment"))
     )
 
 

@@ -55,6 +55,18 @@ def test_no_item_is_missed_or_invented_around_the_threshold(table, monkeypatch):
     assert 100 < len(expected) < 280 and any(share == 0.8 for _, _, share in expected)
 
 
+def test_a_stock_phrase_is_sketched_only_for_the_item_that_it_makes_up(table):
+    phrase = prose(34, "stock phrase")
+    items = {number: f"{phrase} {prose(12, number)}" for number in range(100)} | {100: f"{phrase} {prose(2, 100)}"}
+    documents = {number: f"{prose(30, 1_000 + number)} {phrase}" for number in range(50)} | {50: items[7]}
+    benchmark = table("benchmark", items.items())
+
+    sketched = decontamination._item_index(benchmark, threshold=0.8, shingle_words=5).where("in_sketch").collect()
+    assert {row.item_id for row in sketched if tuple(row.shingle.split()) in shingles(phrase)} == {100}
+    found = find_contained_items(table("documents", documents.items()), benchmark)
+    assert_same_rows(found.collect(), [(50, 7, 1.0), *((doc_id, 100, 30 / 32) for doc_id in documents)])
+
+
 def test_odd_documents_and_items(table, odd_documents):
     items = table("benchmark", ODD_ITEMS)
     flagged = flag_contaminated(odd_documents, items).collect()
