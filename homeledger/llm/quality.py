@@ -15,17 +15,21 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.llm.attention import Bags, GatedAttention
-from homeledger.llm.corpus import texts_of, without
-from homeledger.llm.tasks import Columns, map_slices
+from homeledger.llm.corpus import texts_of
+from homeledger.llm.tasks import Columns, filter_slices, map_slices
 from homeledger.llm.words import Words, cut_bytes, flat_bytes, members_of, mix, offsets_of
+from homeledger.operators.skew import fill_cores
 from homeledger.sources.scratch import materialize
 
 PASSAGE_WORDS = 64
 MIN_SCORE = 0.3
+# Further digits depend on which texts happen to be scored together.
+SCORE_DIGITS = 12
 MAX_TRAINING_DOCUMENTS, MAX_TRAINING_PASSAGES = 20_000, 500_000
 
 # The kinds of bytes that passages are described by. All others, control characters included, are symbols.
@@ -89,10 +93,10 @@ def score_documents(documents: DataFrame, model: GatedAttention) -> DataFrame:
         top = np.lexsort([-found.attention, bag])[offsets_of(bags.sizes)[:-1]]
         return {
             "doc_id": rows["doc_id"],
-            "score": found.scores.round(12),
+            "score": found.scores.round(SCORE_DIGITS),
             "n_passages": bags.sizes,
             "top_passage": place[top],
-            "top_attention": found.attention[top].round(12),
+            "top_attention": found.attention[top].round(SCORE_DIGITS),
         }
 
     schema = "doc_id bigint, score double, n_passages bigint, top_passage bigint, top_attention double"
@@ -100,8 +104,13 @@ def score_documents(documents: DataFrame, model: GatedAttention) -> DataFrame:
 
 
 def drop_low_quality(documents: DataFrame, model: GatedAttention, min_score: float = MIN_SCORE) -> DataFrame:
-    """All columns of the documents that score ``min_score`` or more. Rows without ``doc_id`` stay."""
-    return without(documents, score_documents(documents, model).where(F.col("score") < min_score))
+    """All columns of the documents that score ``min_score`` or more, in one scan. Rows without ``doc_id`` stay."""
+
+    def keeps(rows: pa.RecordBatch) -> pa.BooleanArray:
+        scores = model.apply(describe_passages(rows["text"].fill_null(""))).scores
+        return pc.or_(pa.array(scores.round(SCORE_DIGITS) >= min_score), rows["doc_id"].is_null())
+
+    return filter_slices(fill_cores(documents), "text", keeps)
 
 
 def describe_passages(texts: pa.Array) -> Bags:

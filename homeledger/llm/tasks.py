@@ -60,6 +60,21 @@ def map_slices(rows: DataFrame, column: str, work: Callable[[pa.RecordBatch], Co
     return map_partitions(rows, lambda batches: map(work, slices(batches, column)), schema)
 
 
+def filter_slices(rows: DataFrame, column: str, keeps: Callable[[pa.RecordBatch], pa.BooleanArray]) -> DataFrame:
+    """The rows that ``keeps`` marks in each of their ``slices``, with all their columns."""
+    names = rows.columns
+    # mapInArrow looks its columns up by name, which fails for names with a dot or that occur twice.
+    numbered = [f"column_{place}" for place in range(len(names))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, numbered[names.index(column)]):
+            yield part.filter(keeps(part.rename_columns(names)))
+            pa.default_memory_pool().release_unused()
+
+    plain = rows.toDF(*numbered)
+    return plain.mapInArrow(run, plain.schema).toDF(*names)
+
+
 def one_task_per_file(files: DataFrame, name: str) -> DataFrame:
     """Spread a stored list of files, which is tiny next to the work that each of its rows stands for."""
     return files.repartitionByRange(max(files.count(), 1), name)

@@ -53,6 +53,14 @@ def test_attention_finds_the_one_bad_passage_wherever_it_is(table, model):
     assert all(row.score < 0.1 and row.top_passage == row.doc_id and row.top_attention > 0.5 for row in bad)
 
 
+def test_dropping_judges_each_row_by_its_own_text_and_passes_all_columns_on(table, model):
+    good, bad = spoilt(2_000, None), spoilt(2_001, 3)
+    documents = table("documents", [(1, good), (1, bad), (2, bad), (3, good)]).withColumnRenamed("words", "odd.name")
+    kept = quality.drop_low_quality(documents, model)
+    assert kept.schema == documents.schema
+    assert_same_rows(kept.collect(), [row for row in documents.collect() if row.text == good])
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     bags, labels = Bags(random.normal(size=(9, 4)), np.array([1, 5, 3])), np.array([1.0, 0.0, 1.0])
