@@ -38,6 +38,7 @@ EVIDENCE = {
     "price, area and details": ("near_price", "near_area", "details"),
     "price and area": ("near_price", "near_area"),
     "same price and details": ("price", "details"),
+    "price and details": ("near_price", "details"),
 }
 
 
@@ -65,13 +66,19 @@ def _cells() -> Column:
 
 
 def describe_homes(listings: DataFrame, landed: DataFrame, localities: DataFrame) -> DataFrame:
-    """What is compared of each listing. Places go by name, since a place may be stored under two ids."""
+    """What is compared of each listing. Places go by name, since a place may be stored under two ids.
+
+    The price is the first one seen, where the landing row has it: afterwards each ad is repriced on its own.
+    """
+    first_seen = landed.select("fingerprint", "url", "platform", F.col("price").alias("first_price"))
+    price = F.when(F.col("first_price") > 0, F.col("first_price")).otherwise(F.col("price"))
     place = F.coalesce("city", F.col("locality_id").cast("string"))
     market = F.struct("county_id", place, "property_type_id", "deal_type_id")
     details = F.struct(standard_floor(parse_floor(F.col("floor"))), F.lower("layout"))
     return (
-        listings.where((F.col("price") > 0) & F.col("published_on").isNotNull())
-        .join(landed.select("fingerprint", "url", "platform").dropna(subset="platform"), "fingerprint")
+        listings.join(first_seen.dropna(subset="platform"), "fingerprint")
+        .withColumn("price", price)
+        .where((F.col("price") > 0) & F.col("published_on").isNotNull())
         .join(broadcast_if_small(localities), "locality_id", "left")
         .select(
             *["listing_id", "platform", "url", "price", "area_m2"],
@@ -149,8 +156,8 @@ def score_matches(homes: DataFrame, known_pairs: DataFrame) -> DataFrame:
 def match_homes_across_portals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each listing its likeliest original on each other portal, and the chance that they are one home.
 
-    ``evidence`` says what the two agree in. ``days_apart``, ``area_gap`` and ``price_ratio`` set the listing
-    against its match. Pairs that a shared photo gives away are left to ``shared_photo_pairs``.
+    ``evidence`` says what the two agree in. ``days_apart``, ``area_gap`` and ``price_ratio`` (of the first prices)
+    set the listing against its match. Pairs that a shared photo gives away are left to ``shared_photo_pairs``.
     """
     *described, images = read_tables(spark, data_dir, "listings", "raw_listings", "localities", "listing_images")
     return score_matches(describe_homes(*described), pairs_by_photos(images))

@@ -201,6 +201,22 @@ def test_a_late_repost_scores_lower_and_a_shared_photo_needs_no_score(spark, tmp
     assert set(chances) == {(2, 1), (3, 1), (3, 2)} and chances[2, 1] > chances[3, 2] > chances[3, 1] > 0
 
 
+def test_a_repost_is_known_by_its_first_price_however_it_was_repriced(spark, tmp_path):
+    # Portal, first price and current price. The third home only came to cost what the first costs now.
+    offers = {1: ("a", 1_000, 700), 2: ("b", 1_000, 1_300), 3: ("c", 2_000, 700)}
+    listings = [
+        {"listing_id": number, "fingerprint": str(number), "locality_id": 1, "price": current, "area_m2": 50}
+        | {"published_on": date(2025, 1, number)}
+        for number, (_, _, current) in offers.items()
+    ]
+    landed = [
+        {"fingerprint": str(number), "platform": platform, "price": first}
+        for number, (platform, first, _) in offers.items()
+    ]
+    pairs = matching.match_homes_across_portals(spark, write_tables(tmp_path, listings=listings, raw_listings=landed))
+    assert_same_rows(pairs.select("listing_id", "match_id", "price_ratio").collect(), [(2, 1, 1.0)])
+
+
 def test_a_rare_template_and_renamed_links_are_recovered_in_a_large_crawl(spark, tmp_path):
     # Made-up pages, some of them with made-up new class names.
     common, rare = '<h3 class="css-j7prh4">1 €</h3>', '<aside><h3 class="css-j7prh4">2 €</h3></aside>'
