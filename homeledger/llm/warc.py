@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.llm.bloom import split_by_membership
 from homeledger.llm.tasks import (
     SLICE_BYTES,
     Columns,
@@ -36,7 +37,7 @@ from homeledger.llm.tasks import (
     open_file,
     slices,
 )
-from homeledger.operators.skew import broadcast_if_small, fill_cores, join_summary
+from homeledger.operators.skew import fill_cores, is_small, join_summary
 from homeledger.sources.files import SharedPath
 from homeledger.sources.scratch import materialize
 
@@ -80,12 +81,12 @@ def write_archives(
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = fill_cores(pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload")))
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
 
-    contents = materialize(rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "content"))
+    large_enough = rows.where(F.length("payload") >= min_revisit_bytes)
+    contents = materialize(_with_content(large_enough).select("page_id", "content"))
     originals = contents.groupBy("content").agg(F.min("page_id").alias("refers_to"))
     revisits = join_summary(contents, originals, ["content"]).where(F.col("page_id") > F.col("refers_to")).distinct()
-    marked = rows.join(broadcast_if_small(materialize(revisits)), ["page_id", "content"], "left").drop("content")
+    marked = _with_originals(rows, materialize(revisits))
 
     write = partial(_write_archive, claim_folder(pages.sparkSession, folder), captured_at)
     return materialize(map_partitions(marked, write, "path string"))
@@ -158,6 +159,22 @@ def split_records(stream: BinaryIO) -> Iterator[Record]:
         yield Record(bytes(header), fields, _read_block(stream, int(fields["content-length"])))
 
 
+def _with_content(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
+
+
+def _with_originals(pages: DataFrame, revisits: DataFrame) -> DataFrame:
+    """Add ``refers_to``. If the revisits are too many to broadcast, only the pages that may be one are shuffled."""
+
+    def joined(rows: DataFrame, other: DataFrame) -> DataFrame:
+        return _with_content(rows).join(other, ["page_id", "content"], "left").drop("content")
+
+    if is_small(revisits):
+        return joined(pages, F.broadcast(revisits))
+    responses, possible_revisits = split_by_membership(pages, revisits, "page_id")
+    return responses.unionByName(joined(possible_revisits, revisits), allowMissingColumns=True)
+
+
 def _read_block(stream: BinaryIO, length: int) -> bytes:
     """Read in steps, so that a damaged length can't claim more memory than the stream has bytes."""
     block = bytearray()

@@ -10,6 +10,7 @@ import pytest
 
 from homeledger.llm import jobs, warc
 from homeledger.llm.corpus import read_corpus_table
+from homeledger.operators import skew
 from tests.support.tables import assert_same_rows
 
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc"
@@ -56,6 +57,16 @@ def test_odd_pages(spark, table, tmp_path, min_revisit_bytes):
     assert tricky.payload == LOOKS_LIKE_A_RECORD.encode()
 
 
+def test_revisits_too_many_to_broadcast_give_the_same_records(spark, table, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    pages = ODD_PAGES + [(number, "http://e.example/", str(number if number % 3 else 0)) for number in range(10, 310)]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        streams = warc.write_archives(table("pages", pages), f"{tmp_path}/streams")
+    warc.normalize_archives(streams, f"{tmp_path}/indexed")
+    records = warc.read_pages(warc.read_index(spark, f"{tmp_path}/indexed"))
+    assert_same_rows(records.select(SUMMARY).collect(), expected_records(pages))
+
+
 def test_one_stream_becomes_a_member_per_record_with_the_same_bytes(spark, table, tmp_path):
     records = [record(1, b""), record(2, LOOKS_LIKE_A_RECORD.encode()), record(3, bytes(range(256)) * 999)]
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
