@@ -115,11 +115,19 @@ def open_file(location: str) -> pa.NativeFile:
 
 @contextmanager
 def create_file(location: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears whole or not at all. A second attempt of the task replaces the first one's."""
+    """Write a file that appears whole or not at all. A second attempt of the task replaces the first one's.
+
+    An attempt that fails removes its draft. Only a lost process leaves one, under a name that readers skip.
+    """
     files, path = _resolve(location)
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-        yield stream
+    stream = files.open_output_stream(draft, compression=None, buffer_size=2**20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(draft)
+        raise
     files.move(draft, path)
 
 
