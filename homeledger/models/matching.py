@@ -1,10 +1,9 @@
 """Finding the same home on two portals when neither fingerprint, URL nor photo gives it away.
 
 A repost follows its original, mostly within days, in the same place, at nearly the same price and area. Each
-listing is filed under a few *cells*, from strict to loose, and listings that share a cell are look-alikes. On each
-other portal, a listing's match is the earlier look-alike that shares the strictest cell, the latest one if there
-are several, however long ago. That is found exactly from one row per cell, day and portal, so a crowded cell is
-never expanded into pairs.
+listing is filed under a few *cells*, from strict to loose, and listings on different portals that share a cell are
+look-alikes, however far apart in time. Every such pair is scored, on the strictest cell that it shares: in a busy
+market the true original need not be the nearest look-alike.
 
 There are no labels, so the probability rests on a control: the same search as if the listing had come a month
 earlier, when its look-alikes are coincidences. If a kind of match turns up 100 times in earnest and 10 times in
@@ -14,11 +13,10 @@ the control, about 90 of the 100 are real.
 from itertools import product
 from math import log
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.functions.homes import parse_floor, standard_floor
-from homeledger.operators.keys import first_per_key
 from homeledger.operators.skew import broadcast_if_small, join_summary
 from homeledger.reports.photos import pairs_by_photos
 from homeledger.sources.scratch import materialize
@@ -89,31 +87,40 @@ def describe_homes(listings: DataFrame, landed: DataFrame, localities: DataFrame
     )
 
 
-def best_lookalikes(homes: DataFrame) -> DataFrame:
-    """Each listing's best look-alike on each other portal, and with ``is_control`` the best of a month before."""
-    filed = homes.select("listing_id", "platform", "day", F.inline(_cells()))
-    slot = ["level", "cell", "day", "platform"]
-    slots = filed.groupBy(*slot).agg(F.min("listing_id").alias("match_id"))
-
-    # Each slot joins the timeline of every portal in its cell: of its own as an offer, of the others as a question.
-    is_offer, asked_on = F.col("platform") == F.col("match_platform"), F.col("day") - F.col("lag")
-    timeline = Window.partitionBy("cell", "match_platform").orderBy(asked_on)
-    latest_offer = F.max(F.when(is_offer & (F.col("lag") == 0), F.struct("day", "match_id"))).over(timeline)
-    answers = (
-        slots.withColumn("portals", F.collect_set("platform").over(Window.partitionBy("cell")))
-        .withColumn("match_platform", F.explode("portals"))
-        .withColumn("lag", F.explode(F.lit([0, CONTROL_DAYS])))
-        .withColumn("offer", latest_offer)
-        .where(~is_offer & F.col("offer").isNotNull())
-        .select(*slot, "match_platform", "lag", (asked_on - F.col("offer.day")).alias("days_apart"), "offer.match_id")
+def lookalikes(homes: DataFrame) -> DataFrame:
+    """Each pair of look-alikes once, with its strictest ``level``. The earlier one's columns start with ``match_``.
+
+    A cell is paired as *slots*, one per day and portal, and the slots' members are joined in afterwards. So listings
+    of one portal never meet, and the pairs of a crowded cell are spread over tasks by their days.
+    """
+    filed = homes.withColumn("cells", _cells()).select(
+        *["listing_id", "platform", "day", "url", "price", "area_m2", "market"],
+        F.col("cells.cell").alias("cells"),
+        F.inline("cells"),
+    )
+    names = {name: f"match_{name}" for name in ("platform", "day", "url", "price", "area_m2", "cells")}
+    partners = filed.drop("level", "market").withColumnsRenamed({"listing_id": "match_id", **names})
+
+    slot, match_slot = ["cell", "day", "platform"], ["cell", "match_day", "match_platform"]
+    slots, days_apart = filed.select(slot).distinct(), F.col("day") - F.col("match_day")
+    links = join_summary(slots, slots.toDF(*match_slot), ["cell"]).where(
+        ((days_apart > 0) & (F.col("platform") != F.col("match_platform")))
+        | ((days_apart == 0) & (F.col("platform") > F.col("match_platform")))
+    )
+    return (
+        join_summary(join_summary(filed, links, slot), partners, match_slot)
+        .where(F.col("cell") == F.get(F.array_intersect("cells", "match_cells"), 0))
+        .withColumn("days_apart", days_apart)
+        .drop("cell", "cells", "match_cells", "day", "match_day")
     )
-    best = F.min(F.struct("level", "days_apart", "match_id")).alias("best")
-    question = ["listing_id", "match_platform", (F.col("lag") > 0).alias("is_control")]
-    return join_summary(filed, answers, slot).groupBy(*question).agg(best).select("*", "best.*").drop("best")
+
+
+def _recency(days: Column) -> Column:
+    return 1 / (1 + (days / HALVING_DAYS) ** 2)
 
 
 def score_matches(homes: DataFrame, known_pairs: DataFrame) -> DataFrame:
-    """One row per matched pair, with the chance that it is one home.
+    """One row per pair of look-alikes, with the chance that it is one home.
 
     Pairs that share a URL or are among ``known_pairs`` (``listing_1`` below ``listing_2``) need no guess and are
     left out. Coincidences are commoner in busy markets, so matches are set against the control per strength
@@ -121,28 +128,25 @@ def score_matches(homes: DataFrame, known_pairs: DataFrame) -> DataFrame:
     """
     homes = materialize(homes)
     markets = materialize(homes.groupBy("market").agg(F.floor(F.log(4.0, F.count("*"))).alias("crowding")))
-    partners = homes.select("listing_id", "url", "price", "area_m2")
-    partners = partners.toDF("match_id", *[f"match_{name}" for name in partners.columns[1:]])
     pair = {"listing_1": F.least("listing_id", "match_id"), "listing_2": F.greatest("listing_id", "match_id")}
     found = materialize(
-        best_lookalikes(homes)
-        .withColumns({**pair, "recency": 1 / (1 + (F.col("days_apart") / HALVING_DAYS) ** 2)})
-        .join(known_pairs, list(pair), "left_anti")
-        .join(homes, "listing_id")
-        .join(partners, "match_id")
+        lookalikes(homes)
         .where(F.coalesce(F.col("url") != F.col("match_url"), F.lit(True)))
+        .withColumns(pair)
+        .join(known_pairs, list(pair), "left_anti")
         .join(broadcast_if_small(markets), "market")
+        .drop(*pair, "url", "match_url", "market")
     )
 
-    kind, recency = ["level", "crowding"], F.col("recency")
-    matches, coincidences = (F.sum(recency * (F.col("is_control") == flag).cast("int")) for flag in (False, True))
+    # Either of two listings may be the later one, so chance gives any gap twice as often as it gives the same day.
+    days, control_days = F.col("days_apart"), F.col("days_apart") - CONTROL_DAYS
+    in_control = F.when(control_days > 0, _recency(control_days)).when(control_days == 0, 0.5).otherwise(0)
+    kind, matches, coincidences = ["level", "crowding"], F.sum(_recency(days)), F.sum(in_control)
     odds = (F.greatest(matches - coincidences, F.lit(0)) + 0.5) / (coincidences + 0.5)
     tallies = materialize(found.groupBy(*kind).agg(odds.alias("odds")))
-    probability = 1 - 1 / (1 + F.col("odds") * recency)
+    probability = 1 - 1 / (1 + F.col("odds") * _recency(days))
 
-    # Two listings of the same day may have chosen each other.
-    pairs = first_per_key(found.where(~F.col("is_control")), list(pair), ["level", "match_id"])
-    pairs = pairs.join(broadcast_if_small(tallies), kind).withColumn("probability", probability)
+    pairs = found.join(broadcast_if_small(tallies), kind).withColumn("probability", probability)
     return pairs.select(
         *["listing_id", "platform", "match_id", "match_platform"],
         F.lit(list(EVIDENCE))[F.col("level")].alias("evidence"),
@@ -154,7 +158,7 @@ def score_matches(homes: DataFrame, known_pairs: DataFrame) -> DataFrame:
 
 
 def match_homes_across_portals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each listing its likeliest original on each other portal, and the chance that they are one home.
+    """Give each listing all its possible originals on other portals, each with the chance that they are one home.
 
     ``evidence`` says what the two agree in. ``days_apart``, ``area_gap`` and ``price_ratio`` (of the first prices)
     set the listing against its match. Pairs that a shared photo gives away are left to ``shared_photo_pairs``.

@@ -3,7 +3,7 @@
 import math
 import random
 from datetime import date, timedelta
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -161,7 +161,7 @@ def test_reposts_are_found_and_their_probabilities_are_honest(spark, reposted_di
     assert pairs.probability.sum() == pytest.approx(is_real.sum(), rel=0.2)
 
 
-def test_best_lookalikes_equal_a_search_of_all_pairs(spark, reposted_dir):
+def test_lookalikes_equal_a_search_of_all_pairs(spark, reposted_dir):
     def near(one, other, tolerance):
         return any(math.floor(one / (2 * tolerance) + s) == math.floor(other / (2 * tolerance) + s) for s in (0, 0.5))
 
@@ -175,16 +175,29 @@ def test_best_lookalikes_equal_a_search_of_all_pairs(spark, reposted_dir):
         }
 
     described = matching.describe_homes(*read_tables(spark, reposted_dir, "listings", "raw_listings", "localities"))
-    homes, best = list(described.toPandas().astype(object).replace({np.nan: None}).itertuples()), {}
-    for home in homes:
-        for other, lag in product(homes, (0, matching.CONTROL_DAYS)):
-            days = home.day - lag - other.day
-            if days >= 0 and home.market == other.market and home.platform != other.platform:
-                agreed, key = agreements(home, other), (home.listing_id, other.platform, lag > 0)
-                for level, traits in enumerate(matching.EVIDENCE.values()):
-                    if all(map(agreed.get, traits)):
-                        best[key] = min(best.get(key, (math.inf,)), (level, days, other.listing_id))
-    assert_same_rows(matching.best_lookalikes(described).collect(), [key + found for key, found in best.items()])
+    homes, expected = described.toPandas().astype(object).replace({np.nan: None}).itertuples(), []
+    for other, home in combinations(sorted(homes, key=lambda home: (home.day, home.platform)), 2):
+        if home.market == other.market and home.platform != other.platform:
+            agreed = agreements(home, other)
+            levels = [level for level, traits in enumerate(matching.EVIDENCE.values()) if all(map(agreed.get, traits))]
+            if levels:
+                expected.append((home.listing_id, other.listing_id, other.platform, levels[0], home.day - other.day))
+    found = matching.lookalikes(described).select("listing_id", "match_id", "match_platform", "level", "days_apart")
+    assert_same_rows(found.collect(), expected)
+
+
+def test_no_lookalike_displaces_another(spark, tmp_path):
+    # Made-up ads that all look alike. 6 shares a photo with 4 and its URL with 5, the two nearest to it in time.
+    offers = {1: ("a", 0), 2: ("a", 1), 3: ("a", 1), 4: ("a", 2), 5: ("a", 3), 6: ("b", 3), 7: ("b", 3)}
+    rows = [
+        {"listing_id": number, "fingerprint": str(number), "locality_id": 1, "price": 900, "area_m2": 50}
+        | {"platform": platform, "published_on": date(2025, 1, 1 + day), "url": f"ad {5 if number == 6 else number}"}
+        for number, (platform, day) in offers.items()
+    ]
+    images = [(1, 4, "kitchen", 0), (2, 6, "kitchen", 0)]
+    data_dir = write_tables(tmp_path, listings=rows, raw_listings=rows, listing_images=images)
+    pairs = matching.match_homes_across_portals(spark, data_dir).select("listing_id", "match_id")
+    assert_same_rows(pairs.collect(), set(product([6, 7], range(1, 6))) - {(6, 4), (6, 5)})
 
 
 def test_a_late_repost_scores_lower_and_a_shared_photo_needs_no_score(spark, tmp_path):
