@@ -128,7 +128,12 @@ def _excerpts(words: Words, shingles: np.ndarray, shingle_words: int, length: in
     chosen = windows + sliding_window_view(shingles.astype(np.uint32), ANCHOR_REACH).argmin(1)[windows]
     anchors = chosen[np.diff(chosen, prepend=-1) > 0]
 
-    # In a text that loops, the same excerpt overlaps itself again and again. One range stands for the whole loop.
+    # In a text that loops, the same excerpt overlaps itself again and again. One range stands for the loop's middle,
+    # where the words around each excerpt are the same too.
     digests = _digests(shingles, np.column_stack([anchors, anchors + length - shingle_words + 1]))[:, 0]
     goes_on = (digests[1:] == digests[:-1]) & (np.diff(anchors) < length)
+    loop = offsets_of(~goes_on)
+    firsts, lasts = anchors[np.append(True, ~goes_on)], anchors[np.append(~goes_on, True)]
+    in_middle = np.minimum(anchors - firsts[loop], lasts[loop] - anchors) >= ANCHOR_REACH
+    goes_on &= in_middle[1:] & in_middle[:-1]
     return np.column_stack([anchors[np.append(True, ~goes_on)], anchors[np.append(~goes_on, True)] + length])

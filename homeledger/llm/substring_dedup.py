@@ -4,18 +4,17 @@ Paragraphs are signed with MinHash, joined where a band collides, verified by th
 clustered by connected components. A cluster stays in its first document and is cut from all others.
 
 That alone misses a passage that was pasted into the middle of different paragraphs. So anchored excerpts are
-matched as well, by their digest, and each stretch that goes is widened word by word along its line for as long as
-it agrees with the copy that stays. With the defaults, any run of more than 50 words that an earlier document has
-is found, and nothing shorter than 32 words is cut. Repeats within one document are left alone.
+matched as well, by their digest, and each passage is widened word by word, across lines, for as long as it agrees
+with an earlier copy. With the defaults, any run of more than 50 words that an earlier document has is cut whole,
+and nothing shorter than 32 words is cut. Repeats within one document are left alone.
 """
 
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.llm.corpus import identified_texts, join_by_id, texts_of
@@ -23,8 +22,7 @@ from homeledger.llm.paragraph_clusters import cluster_paragraphs
 from homeledger.llm.paragraphs import ANCHOR_REACH, Banding, quote, sign_pieces
 from homeledger.llm.tasks import Columns, map_slices
 from homeledger.operators.skew import broadcast_if_small, join_summary
-from homeledger.session import side_by_side
-from homeledger.sources.scratch import materialize
+from homeledger.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -52,13 +50,13 @@ def remove_repeated_passages(
     texts = identified_texts(documents)
     is_paragraph = F.col("buckets").isNotNull()
     with _freeing_shuffles(documents.sparkSession):
-        pieces = materialize(sign_pieces(texts, Banding.tuned(threshold), shingle_words, min_words))
-        paragraphs, excerpts = side_by_side(
-            documents.sparkSession,
-            lambda: _later_copies(_clustered(pieces.where(is_paragraph), texts, threshold, shingle_words)),
-            lambda: _later_copies(pieces.where(~is_paragraph).withColumnRenamed("digest", "cluster")),
-        )
-        cuts = _cuts(paragraphs.union(excerpts), texts)
+        signed = Scratch(documents.sparkSession)
+        pieces = signed.keep(sign_pieces(texts, Banding.tuned(threshold), shingle_words, min_words))
+        excerpts = _recurring(pieces.where(~is_paragraph).withColumnRenamed("digest", "cluster"))
+        paragraphs = _recurring(_clustered(pieces.where(is_paragraph), texts, threshold, shingle_words))
+        signed.clear()
+        copies = _later_copies(paragraphs).union(_passages(excerpts, texts))
+        cuts = materialize(copies.groupBy("doc_id").agg(F.collect_set(F.array("start", "stop")).alias("cuts")))
 
     def cut(rows: pa.RecordBatch) -> Columns:
         results = map(_cut_text, rows["text"].to_pylist(), rows["cuts"].to_pylist())
@@ -92,48 +90,90 @@ def _clustered(paragraphs: DataFrame, texts: DataFrame, threshold: float, shingl
     return paragraphs.join(clusters, "digest", "left").withColumn("cluster", F.coalesce("cluster", "digest"))
 
 
-def _later_copies(pieces: DataFrame) -> DataFrame:
-    """The places of the pieces whose ``cluster`` an earlier document has, each with the place of that ``original``."""
+def _recurring(pieces: DataFrame) -> DataFrame:
+    """``cluster`` and place of at least those pieces that are not alone in their cluster."""
     places, short_key = pieces.select("cluster", *_PLACE), F.xxhash64("cluster")
     recurring = places.groupBy(short_key.alias("key")).count().where(F.col("count") > 1)
     recurring = materialize(recurring.select("key"))
-    repeated = materialize(places.join(recurring, short_key == F.col("key"), "left_semi"))
-    originals = repeated.groupBy("cluster").agg(F.min(F.struct(*_PLACE)).alias("original"))
-    copies = join_summary(repeated, originals, ["cluster"]).where(F.col("doc_id") > F.col("original.doc_id"))
-    return copies.select(*_PLACE, "original")
+    return materialize(places.join(recurring, short_key == F.col("key"), "left_semi"))
+
+
+def _later_copies(pieces: DataFrame) -> DataFrame:
+    """The places of the pieces whose ``cluster`` an earlier document has."""
+    originals = pieces.groupBy("cluster").agg(F.min("doc_id").alias("original"))
+    return join_summary(pieces, originals, ["cluster"]).where(F.col("doc_id") > F.col("original")).select(_PLACE)
 
 
-def _cuts(copies: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's ``cuts``: overlapping copies united, with the words ``before`` and ``after`` their originals."""
+def _passages(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Places that together cover the repeated passages: the stretches of copied excerpts, and their widened ends."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     stretches = materialize(
-        copies.withColumn("is_apart", F.coalesce(F.col("start") > reached, F.lit(True)))
+        _later_copies(excerpts)
+        .withColumn("is_apart", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("stretch", F.count_if("is_apart").over(in_order))
         .groupBy("doc_id", "stretch")
-        .agg(F.min(F.struct("start", "original")).alias("first"), F.max(F.struct("stop", "original")).alias("last"))
+        .agg(F.min("start").alias("low"), F.max("stop").alias("high"))
+        .drop("stretch")
     )
-    opening, closing = F.col("first.original"), F.col("last.original")
-    margins = {
-        "before": [opening.doc_id, opening.start - ANCHOR_REACH, opening.start],
-        "after": [closing.doc_id, closing.stop, closing.stop + ANCHOR_REACH],
-    }
-    places = {side: F.struct(*map(lambda value, name: value.alias(name), at, _PLACE)) for side, at in margins.items()}
-    quoted = materialize(quote(texts, stretches.select(F.inline(F.array(*places.values())))))
-    for side, place in places.items():
-        words = quoted.select(F.struct(*_PLACE).alias("margin"), F.col("words").alias(side))
-        stretches = stretches.withColumn("margin", place).join(words, "margin")
-    cuts = F.sort_array(F.collect_list(F.struct("first.start", "last.stop", "before", "after")))
-    return materialize(stretches.groupBy("doc_id").agg(cuts.alias("cuts")))
-
-
-def _cut_text(text: str, cuts: list[dict] | None) -> tuple[str, int, list[tuple[int, int]]]:
+
+    # A passage ends less than ANCHOR_REACH words from one of its excerpts, so only those so near an end can widen it.
+    ends = stretches.groupBy("doc_id").agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
+    opens = F.exists("lows", lambda low: (F.col("start") - low).between(0, ANCHOR_REACH - 1))
+    closes = F.exists("highs", lambda high: (high - F.col("stop")).between(0, ANCHOR_REACH - 1))
+    sides = F.explode(F.array(F.when(opens, True), F.when(closes, False))).alias("is_before")
+    outer = materialize(excerpts.join(ends, "doc_id").select("cluster", sides).dropna().distinct())
+    widened = _widened(materialize(excerpts.join(broadcast_if_small(outer), "cluster")), texts)
+    return stretches.toDF(*_PLACE).union(widened)
+
+
+def _widened(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
+    """The words before or after each excerpt, as far as they agree with those of any earlier document's copy.
+
+    Each margin is compared with that of the excerpt's first holder, which may have only a part of the passage. So
+    margins that part from it by the same word are matched with each other too, by a hash of each further length.
+    """
+    is_before, edge, length = F.col("is_before"), F.col("edge"), F.col("length")
+
+    def beside_edge(count: Column | int) -> dict[str, Column]:
+        start = F.when(is_before, edge - count).otherwise(edge)
+        return {"start": start, "stop": start + count}
+
+    def outwards(words: str) -> Column:
+        return F.when(is_before, F.reverse(F.split(words, " "))).otherwise(F.split(words, " "))
+
+    margins = excerpts.withColumn("edge", F.when(is_before, F.col("start")).otherwise(F.col("stop")))
+    margins = margins.withColumns({"cluster": F.xxhash64("cluster", is_before), **beside_edge(ANCHOR_REACH)})
+    quoted = materialize(margins.join(quote(texts, margins).where(F.col("words") != ""), _PLACE))
+
+    firsts = quoted.groupBy("cluster").agg(F.min(F.struct("doc_id", "words")).alias("first"))
+    differs, size = F.col("words") != F.col("first.words"), F.size(F.split("words", " "))
+    agreements = F.zip_with(outwards("words"), outwards("first.words"), lambda one, other: one.eqNullSafe(other))
+    compared = materialize(
+        join_summary(quoted, firsts, ["cluster"]).select(
+            *["cluster", "doc_id", "is_before", "edge"],
+            (F.col("doc_id") > F.col("first.doc_id")).alias("is_later"),
+            F.when(differs, F.array_position(agreements, False) - 1).otherwise(size).cast("int").alias("length"),
+            F.when(differs, F.col("words")).alias("words"),
+        )
+    )
+
+    prefix = F.xxhash64("cluster", F.expr("substring_index(words, ' ', if(is_before, -length, length))"))
+    parting = compared.where(length < size).withColumn("length", length + 1).withColumn("branch", prefix)
+    shared = parting.groupBy("branch").count().where(F.col("count") > 1)
+    longer = join_summary(parting, shared, ["branch"]).withColumn("length", F.explode(F.sequence(length, size)))
+    longer = materialize(longer.withColumns({"cluster": prefix, **beside_edge(length)}).select("cluster", *_PLACE))
+    like_first = compared.where(F.col("is_later") & (length > 0)).withColumns(beside_edge(length))
+    return like_first.select(_PLACE).union(_later_copies(longer))
+
+
+def _cut_text(text: str, cuts: list[list[int]] | None) -> tuple[str, int, list[tuple[int, int]]]:
     """A stretch takes along the white space on one side: that with fewer line breaks, so paragraphs stay apart."""
     if not cuts:
         return text, 0, []
     words = list(_WORD.finditer(text))
     stretches: list[list[int]] = []
-    for start, stop in sorted(_widened(words, **cut) for cut in cuts if cut["stop"] <= len(words)):
+    for start, stop in sorted(cut for cut in cuts if cut[1] <= len(words)):
         if stretches and start <= stretches[-1][1]:
             stretches[-1][1] = max(stretches[-1][1], stop)
         else:
@@ -148,18 +188,3 @@ def _cut_text(text: str, cuts: list[dict] | None) -> tuple[str, int, list[tuple[
     borders = [0, *(border for span in spans for border in span), len(text)]
     remaining = "".join(text[low:high] for low, high in zip(borders[::2], borders[1::2]))
     return remaining, sum(stop - start for start, stop in stretches), spans
-
-
-def _widened(words: list[re.Match], start: int, stop: int, before: str, after: str) -> tuple[int, int]:
-    def agreeing(edge: int, step: int, expected: list[bytes]) -> int:
-        def agrees(count: int) -> bool:
-            at = edge + step * (count + 1)
-            if not 0 <= at < len(words) or words[at][0].encode().lower() != expected[count]:
-                return False
-            left, right = words[min(at, at - step)], words[max(at, at - step)]
-            return "\n" not in left.string[left.end() : right.start()]
-
-        return len(list(takewhile(agrees, range(len(expected)))))
-
-    backwards, forwards = before.encode().split()[::-1], after.encode().split()
-    return start - agreeing(start, -1, backwards), stop + agreeing(stop - 1, 1, forwards)

@@ -50,6 +50,27 @@ def test_a_passage_is_cut_exactly_wherever_it_was_pasted(table):
     assert_same_rows(remove_repeated_passages(table("documents", documents)).drop("removed_spans").collect(), expected)
 
 
+def test_a_passage_of_several_lines_is_cut_whole(table):
+    documents, expected = [], []
+    for number in range(20):
+        lines = [prose(4, f"passage {number} line {line}") for line in range(20)]
+        passage = "\n".join(lines)
+        # For half of the passages, a still earlier document has all but their first and last line.
+        pasted = ["\n".join(lines[1:-1]) * (number % 2), passage, passage]
+        for doc_id, text in enumerate(pasted, 3 * number):
+            before, after = f"{prose(30, f'before {doc_id}')} b{doc_id}", f"a{doc_id} {prose(30, f'after {doc_id}')}"
+            documents.append((doc_id, f"{before} {text} {after}"))
+        expected += [(*documents[-3], 0), (doc_id, f"{before} {after}", 80)]
+    found = remove_repeated_passages(table("documents", documents)).where("doc_id % 3 != 1")
+    assert_same_rows(found.drop("removed_spans").collect(), expected)
+
+
+def test_a_loop_is_cut_to_its_last_word(table):
+    documents = [(1, f"first {'la ' * 150}{prose(40, 'tail')}"), (2, f"second {'la ' * 90}"), (3, f"{'la ' * 300}end")]
+    found = remove_repeated_passages(table("documents", documents)).select("doc_id", "removed_words")
+    assert_same_rows(found.collect(), [(1, 0), (2, 90), (3, 300)])
+
+
 def test_clusters_in_crowded_buckets_equal_those_of_all_pairs(table, monkeypatch):
     # With these bands all variants of a paragraph collide, and excerpts are as long as the paragraphs.
     monkeypatch.setattr(Banding, "tuned", lambda threshold: Banding(bands=12, rows=1))
