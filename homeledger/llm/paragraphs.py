@@ -45,7 +45,7 @@ class Banding:
 
 
 def sign_pieces(texts: DataFrame, banding: Banding, shingle_words: int, min_words: int) -> DataFrame:
-    """A row per paragraph of at least ``min_words`` words, and per excerpt of that many.
+    """A row per paragraph that holds a shingle, and per excerpt of ``min_words`` words.
 
     It has ``doc_id``, the words from ``start`` to before ``stop``, a 128-bit ``digest`` of its shingles, and for
     a paragraph its ``buckets``: one hash per band.
@@ -55,7 +55,7 @@ def sign_pieces(texts: DataFrame, banding: Banding, shingle_words: int, min_word
         words = Words(rows["text"])
         shingles = _shingle_hashes(words.hashes(), shingle_words)
         lines = words.line_offsets()
-        paragraphs = np.column_stack([lines[:-1], lines[1:]])[np.diff(lines) >= min_words]
+        paragraphs = np.column_stack([lines[:-1], lines[1:]])[np.diff(lines) >= shingle_words]
         pieces = np.vstack([paragraphs, _excerpts(words, shingles, shingle_words, min_words)])
         text = np.searchsorted(words.offsets, pieces[:, 0], "right") - 1
 

@@ -6,7 +6,7 @@ clustered by connected components. A cluster stays in its first document and is
 That alone misses a passage that was pasted into the middle of different paragraphs. So anchored excerpts are
 matched as well, by their digest, and each passage is widened word by word, across lines, for as long as it agrees
 with an earlier copy. With the defaults, any run of more than 50 words that an earlier document has is cut whole,
-and nothing shorter than 32 words is cut. Repeats within one document are left alone.
+and a paragraph counts from one shingle on, which is five words. Repeats within one document are left alone.
 """
 
 import re
@@ -43,10 +43,11 @@ def remove_repeated_passages(
 
     Each row gives one row, so repeated rows stay repeated and don't count as repeats of each other. A null text
     comes back empty, and texts of any length are read whole. Rows without ``doc_id`` are not compared and come
-    back unchanged. An empty table stays empty.
+    back unchanged. An empty table stays empty. ``min_words`` is the length of an excerpt, and so the least that is
+    cut from within a paragraph; whole paragraphs may be shorter.
     """
     if min_words < shingle_words:
-        raise ValueError("a paragraph must have room for one shingle")
+        raise ValueError("an excerpt must have room for one shingle")
     texts = identified_texts(documents)
     is_paragraph = F.col("buckets").isNotNull()
     with _freeing_shuffles(documents.sparkSession):

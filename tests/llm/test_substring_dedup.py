@@ -71,6 +71,15 @@ def test_a_loop_is_cut_to_its_last_word(table):
     assert_same_rows(found.collect(), [(1, 0), (2, 90), (3, 300)])
 
 
+def test_short_paragraphs_are_cut_too(table):
+    short, longer = prose(5, "short"), prose(31, "longer")
+    documents = [(1, f"{short}\n{longer}"), (2, f"one\n{edited(longer, 30)}\ntwo\n{short}"), (3, short)]
+    documents += [(4, f"within {short} a line"), (5, edited(longer, 15))]
+    remaining = {2: "one\ntwo", 3: ""}
+    found = remove_repeated_passages(table("documents", documents)).select("doc_id", "text")
+    assert_same_rows(found.collect(), [(doc_id, remaining.get(doc_id, text)) for doc_id, text in documents])
+
+
 def test_clusters_in_crowded_buckets_equal_those_of_all_pairs(table, monkeypatch):
     # With these bands all variants of a paragraph collide, and excerpts are as long as the paragraphs.
     monkeypatch.setattr(Banding, "tuned", lambda threshold: Banding(bands=12, rows=1))
