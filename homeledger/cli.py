@@ -96,7 +96,6 @@ def _import_pages(spark: SparkSession, dump_dir: str, data_dir: str) -> None:
 def _compact(spark: SparkSession, output_dir: str) -> None:
     warehouse = Warehouse(spark, output_dir)
     with warehouse.transaction():
-        warehouse.absorb_revisions()
         for table in warehouse.tables:
             warehouse.compact(table)
 

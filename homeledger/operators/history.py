@@ -17,8 +17,8 @@ def _status_after(action: Column) -> Column:
     return F.when(action == DEACTIVATE, INACTIVE).when(action == REPRICE, SUPERSEDED)
 
 
-def close_periods(history: DataFrame, changes: DataFrame, how: str = "left") -> DataFrame:
-    """End each changed listing's active row by its first change. An "inner" join leaves the other rows out."""
+def close_periods(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """End each changed listing's active row by its first change."""
     endings = (
         changes.where(F.col("active_history_id").isNotNull())
         .groupBy(F.col("active_history_id").alias("history_id"))
@@ -28,7 +28,7 @@ def close_periods(history: DataFrame, changes: DataFrame, how: str = "left") ->
         "status": F.coalesce(_status_after(F.col("ended_by")), "status"),
         "valid_to": F.coalesce("ended_on", "valid_to"),
     }
-    return history.join(endings, "history_id", how).withColumns(ended).select(history.columns)
+    return history.join(endings, "history_id", "left").withColumns(ended).select(history.columns)
 
 
 def new_periods(changes: DataFrame) -> DataFrame:
@@ -45,11 +45,11 @@ def new_periods(changes: DataFrame) -> DataFrame:
     return periods.where(F.col("action") != DEACTIVATE).drop("action")
 
 
-def with_current_prices(listings: DataFrame, changes: DataFrame, how: str = "left") -> DataFrame:
-    """Give each repriced listing its last price. An "inner" join leaves the others out."""
+def with_current_prices(listings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Give each repriced listing its last price."""
     repricings = changes.where(F.col("action") == REPRICE)
     prices = repricings.groupBy("listing_id").agg(F.max_by("price", "day").alias("new_price"))
-    updated = listings.join(prices, "listing_id", how).withColumn("price", F.coalesce("new_price", "price"))
+    updated = listings.join(prices, "listing_id", "left").withColumn("price", F.coalesce("new_price", "price"))
     return updated.select(listings.columns)
 
 

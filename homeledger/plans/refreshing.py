@@ -42,7 +42,6 @@ def rewrite_with(warehouse: Warehouse, changes: DataFrame) -> None:
 
     While the changes are small, this takes no shuffle.
     """
-    warehouse.absorb_revisions()
 
     def write_history() -> None:
         if not changes.isEmpty():
@@ -56,17 +55,6 @@ def rewrite_with(warehouse: Warehouse, changes: DataFrame) -> None:
     side_by_side(warehouse.spark, write_history, write_prices)
 
 
-def revise_with(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply staged changes by appending only the rows that they alter, as suits the small batches of a stream."""
-    history, listings = warehouse.read("listing_history"), warehouse.read("listings")
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.revise("listing_history", close_periods(history, changes, "inner")),
-        lambda: warehouse.insert("listing_history", new_periods(changes), ["listing_id", "valid_from"]),
-        lambda: warehouse.revise("listings", with_current_prices(listings, changes, "inner")),
-    )
-
-
 def refresh(
     warehouse: Warehouse, observations: DataFrame, run_date: date | None = None, ignore_errors: bool = False
 ) -> None:
@@ -126,7 +114,7 @@ def replay_days(
     """Leave history and prices as one refresh per day would, over these and all earlier replayed observations.
 
     ``landed`` are landing rows that were just loaded; their listings ignore the days before they were scraped.
-    A micro-batch touches few listings, so it neither shuffles nor rewrites a stored table.
+    A micro-batch touches few listings, so it looks them up without shuffling a stored table.
     """
     spark = warehouse.spark
     with warehouse.transaction():
@@ -143,7 +131,7 @@ def replay_days(
         changes = warehouse.stage(replay(candidates, trusted, watched_from))
 
         note_starts = partial(warehouse.append, replay_log.STARTS, replay_log.new_starts(warehouse, changes))
-        side_by_side(spark, note_starts, partial(revise_with if is_micro_batch else rewrite_with, warehouse, changes))
+        side_by_side(spark, note_starts, partial(rewrite_with, warehouse, changes))
 
 
 def _candidates_checked(warehouse: Warehouse, checks: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The log holds each URL's last check of each day, and each listing's state before a replay first changed it. New
 days are simply applied on top. If a check alters a day that isn't after all of its URL's known days, the URL's
-listings are set back to that state and all its days are applied again. Other listings are not touched.
+listings are set back to that state and all its days are applied again. Other listings stay as they are.
 """
 
 from datetime import date
@@ -31,7 +31,7 @@ def take_in(warehouse: Warehouse, observations: DataFrame, newcomers: DataFrame
     new = checks.where(~F.col("is_known")).select(daily.columns)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.append(DAILY_CHECKS, new, condense=daily_observations),
+        lambda: warehouse.append(DAILY_CHECKS, new),
         lambda: _rewind(warehouse, checks.where("late")),
     )
     return checks
@@ -58,14 +58,25 @@ def _rewind(warehouse: Warehouse, late: DataFrame) -> None:
     if late.isEmpty():
         return
     starts = warehouse.stage(touched_by(warehouse.read(STARTS), late, ["url"]))
-    history, listings = (warehouse.read(table).join(starts, "listing_id") for table in ("listing_history", "listings"))
-    came_later = F.col("history_id") > F.col("last_history_id")
-    history = history.where(came_later | (F.col("history_id") == F.col("active_history_id")))
-    history = history.withColumns({"status": F.lit(ACTIVE), "valid_to": F.col("active_until")})
+    if starts.isEmpty():
+        return
+    # The highest ids must be known before any row goes, so that none is given out twice.
+    warehouse.last_ids()
+
+    stays, was_active = F.col("last_history_id").isNull(), F.col("history_id") == F.col("active_history_id")
+    history = (
+        warehouse.read("listing_history")
+        .join(starts, "listing_id", "left")
+        .where(stays | (F.col("history_id") <= F.col("last_history_id")))
+        .withColumn("status", F.when(was_active, ACTIVE).otherwise(F.col("status")))
+        .withColumn("valid_to", F.when(was_active, F.col("active_until")).otherwise(F.col("valid_to")))
+    )
+    listings = warehouse.read("listings").join(starts, "listing_id", "left")
+    listings = listings.withColumn("price", F.when(stays, F.col("price")).otherwise(F.col("start_price")))
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.revise("listing_history", history, is_removed=came_later),
-        lambda: warehouse.revise("listings", listings.withColumn("price", F.col("start_price"))),
+        lambda: warehouse.rewrite("listing_history", history.select(columns_of("listing_history"))),
+        lambda: warehouse.rewrite("listings", listings.select(columns_of("listings"))),
     )
 
 
@@ -92,4 +103,4 @@ def note_refresh(warehouse: Warehouse, changes: DataFrame, day: date) -> None:
             F.max(price).alias("observed_price"),
             F.lit(f"{day} 23:59:59.999999").cast("timestamp_ntz").alias("checked_at"),
         )
-        warehouse.append(DAILY_CHECKS, checks, condense=daily_observations)
+        warehouse.append(DAILY_CHECKS, checks)

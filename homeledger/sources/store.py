@@ -16,7 +16,7 @@ import logging
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, NamedTuple
@@ -30,9 +30,6 @@ from homeledger.sources.scratch import Scratch, new_folder
 
 log = logging.getLogger(__name__)
 
-# Once a table has more appended folders than this, the smaller half of them are written as one.
-MAX_FOLDERS = 12
-
 _WRITTEN_FOLDER = re.compile(r"/[0-9]{10}-[0-9a-f]{32}$")
 
 
@@ -132,24 +129,19 @@ class TableStore:
         with self.transaction():
             return self.replace(table, rows).rows
 
-    def append(self, table: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> Written:
+    def append(self, table: str, rows: DataFrame, instead_of: Sequence[str] = ()) -> Written:
         """Add ``rows`` to the table, creating it if need be. Stored files are not touched.
 
-        When small folders are merged, ``condense`` may leave out rows that others among them have superseded.
+        The table no longer lists those of its ``folders`` that are named in ``instead_of``.
         """
         if table not in self.tables:
             return self.replace(table, rows)
         sizes = self._sizes(table)
         folder, count = self._write(table, rows)
-        if count:
+        for name in [name for name in sizes if self._locate(name) in instead_of]:
+            del sizes[name]
+        if count or not sizes:
             sizes[folder] = count
-        own = sorted((name for name in sizes if sizes[name] is not None), key=sizes.get)
-        if len(own) > MAX_FOLDERS:
-            small = own[: len(own) // 2 + 1]
-            together = self._scan(table, *small)
-            sizes.update([self._write(table, condense(together) if condense else together)])
-            for name in small:
-                del sizes[name]
         return Written(self._scan(table, folder), count)
 
     def forget(self, table: str) -> None:
@@ -165,6 +157,10 @@ class TableStore:
         """Where the table's files lie, for any tool to read."""
         return list(map(self._locate, self._sizes(table)))
 
+    def row_counts(self, table: str) -> dict[str, int]:
+        """The number of rows in each of the table's ``folders`` that was written here, and not linked."""
+        return {self._locate(name): count for name, count in self._sizes(table).items() if count is not None}
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and failed runs. They may be removed while no job or reader is at work."""
         used = {folder for table in self.tables for folder in self.folders(table)}

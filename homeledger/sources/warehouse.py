@@ -2,19 +2,19 @@
 
 import threading
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.operators.keys import last_per_key, with_new_ids
+from homeledger.operators.keys import with_new_ids
 from homeledger.session import side_by_side
 from homeledger.sources.files import SharedPath
 from homeledger.sources.schemas import ACTIVE, LOOKUP_DIMENSIONS, WAREHOUSE_SCHEMAS, columns_of
 from homeledger.sources.store import TableStore, Written
 
-# Rows that can never change again. They move to an archive, which later runs read but don't rewrite.
+# Rows that no later day changes. They move to an archive, which only repairs and late observations rewrite.
 _FINAL_ROWS = {"raw_listings": "processed", "listing_history": f"status <> '{ACTIVE}'"}
 
 # Columns that hold a member_id under another name.
@@ -25,36 +25,29 @@ def _archive_of(table: str) -> str:
     return f"{table}_archive"
 
 
-def _revisions_of(table: str) -> str:
-    return f"{table}_revisions"
-
-
-def _newest(table: str, revisions: DataFrame) -> DataFrame:
-    return last_per_key(revisions, columns_of(table)[:1], ["revision"])
-
-
 class Warehouse(TableStore):
     """Landing table, dimensions, listings, history and images."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
         self._marks_lock = threading.Lock()
+        if any(f"{table}_revisions" in self.tables for table in WAREHOUSE_SCHEMAS):
+            raise RuntimeError(f"{self.root} has unapplied revisions; run `compact` with the version that wrote them")
 
     def start_from(self, data_dir: str, *tables: str) -> Self:
         """Take over from ``data_dir`` those of ``tables`` that the warehouse lacks.
 
         It is a folder of ``<table>.parquet``, or the location of another warehouse.
         """
-        other = TableStore(self.spark, data_dir)
+        other = Warehouse(self.spark, data_dir)
         with self.transaction():
             for table in [table for table in tables if table not in self.tables]:
                 self.marks["has_unknown_ids"] = True
                 self._raise_last_ids(other.marks.get("last_ids", {}).items())
                 if table not in other.tables:
                     self.link(table, WAREHOUSE_SCHEMAS[table], f"{data_dir}/{table}.parquet")
-                for part in {table, _archive_of(table), _revisions_of(table)}.intersection(other.tables):
+                for part in {table, _archive_of(table)}.intersection(other.tables):
                     self.borrow(part, other)
-                    self.marks["revision"] = max(store.marks.get("revision", 0) for store in (self, other))
         return self
 
     def complete_from(self, data_dir: str) -> Self:
@@ -71,39 +64,20 @@ class Warehouse(TableStore):
         return self.declare(WAREHOUSE_SCHEMAS)
 
     def read(self, table: str) -> DataFrame:
-        """The table with its archive, and with the newest revision in the place of each revised row."""
+        """The table with its archive."""
         rows, archive = super().read(table), _archive_of(table)
-        if archive in self.tables:
-            rows = rows.unionByName(super().read(archive))
-        if _revisions_of(table) not in self.tables:
-            return rows
-        revisions = super().read(_revisions_of(table))
-        revised = _newest(table, revisions).where(~F.col("is_removed")).select(rows.columns)
-        return rows.join(revisions, columns_of(table)[0], "left_anti").unionByName(revised)
+        return rows.unionByName(super().read(archive)) if archive in self.tables else rows
 
     def read_unsettled(self, table: str) -> DataFrame:
-        """An unrevised table without its archive: at least all pending landing rows, or all active history rows."""
+        """The table without its archive: at least all pending landing rows, or all active history rows."""
         return super().read(table)
 
-    def revise(self, table: str, rows: DataFrame, is_removed: Column | bool = False) -> None:
-        """Append new versions of some rows, by their id. It is for changes too small to rewrite the table for."""
-        with self._marks_lock:
-            revision = self.marks["revision"] = self.marks.get("revision", 0) + 1
-        about = [F.lit(is_removed).alias("is_removed"), F.lit(revision).cast("bigint").alias("revision")]
-        self.append(_revisions_of(table), rows.select(*columns_of(table), *about), partial(_newest, table))
-
     def rewrite(self, table: str, rows: DataFrame) -> Written:
-        """Make ``rows`` the whole table, without archive or revisions."""
+        """Make ``rows`` the whole table, without an archive."""
         written = self.replace(table, rows)
         self.forget(_archive_of(table))
-        self.forget(_revisions_of(table))
         return written
 
-    def absorb_revisions(self) -> None:
-        """Rewrite the tables that have revisions, so that reading them takes no join any more."""
-        revised = [table for table in WAREHOUSE_SCHEMAS if _revisions_of(table) in self.tables]
-        side_by_side(self.spark, *[partial(self.rewrite, table, self.read(table)) for table in revised])
-
     def settle(self, table: str, rows: DataFrame) -> list[Written]:
         """Put ``rows`` in the place of ``read_unsettled``. Gives the final ones, now archived, and the rest."""
         is_final = F.expr(_FINAL_ROWS[table])

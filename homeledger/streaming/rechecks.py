@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger.operators.keys import touched_by
-from homeledger.operators.refresh import CHECK_ORDER, live_listings
+from homeledger.operators.refresh import CHECK_ORDER, daily_observations, live_listings
 from homeledger.operators.skew import join_summary
 from homeledger.plans.refreshing import REFRESH_TABLES, replay_days
+from homeledger.plans.replay_log import DAILY_CHECKS
 from homeledger.plans.views import priced_history
 from homeledger.session import side_by_side
 from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_tables
 from homeledger.sources.warehouse import Warehouse
-from homeledger.streaming.sink import append_unseen, exactly_once, newest, unseen, update_rows
+from homeledger.streaming.sink import append_unseen, exactly_once, gather_batches, newest, unseen, update_rows
 from homeledger.streaming.source import Delivery, drain_table
 
 URL_STATUS, ALERTS = "url_status", "price_drop_alerts"
@@ -32,10 +33,14 @@ LISTINGS_PER_SALT = 100
 def track_history(observations: DataFrame, warehouse: Warehouse, ignore_errors: bool = False) -> DataStreamWriter:
     """Keep history and prices as a replay of all observations so far would leave them.
 
-    A late observation can undo a change that is written already. A micro-batch appends only the rows that it
-    alters; the next batch refresh or ``compact`` folds them into the tables.
+    A micro-batch rewrites the active history rows, and the listings if it reprices any. A late observation can
+    undo a change that is written already; then the closed history rows are rewritten too.
     """
-    apply = partial(replay_days, warehouse, ignore_errors=ignore_errors, is_micro_batch=True)
+
+    def apply(batch: DataFrame) -> None:
+        replay_days(warehouse, batch, ignore_errors, is_micro_batch=True)
+        gather_batches(warehouse, DAILY_CHECKS, daily_observations)
+
     return exactly_once(observations, warehouse, "track_history", apply)
 
 

@@ -18,6 +18,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from homeledger.operators.keys import last_per_key, not_stored, touched_by
 from homeledger.sources.store import TableStore
 
+# Once a stream's table has more written folders than this, the smaller half of them are written as one.
+MAX_FOLDERS = 12
+
 
 def exactly_once(
     rows: DataFrame, store: TableStore, name: str, apply: Callable[[DataFrame], object]
@@ -36,11 +39,22 @@ def exactly_once(
         if batch_id > applied:
             with store.transaction():
                 apply(batch)
+                for table in store.tables:
+                    gather_batches(store, table)
                 store.marks[mark] = batch_id
 
     return rows.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.root}/_streams/{name}")
 
 
+def gather_batches(store: TableStore, table: str, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Keep an endless stream's folders few. ``condense`` may leave out rows that others among them have superseded."""
+    counts = store.row_counts(table)
+    if len(counts) > MAX_FOLDERS:
+        small = sorted(counts, key=counts.get)[: len(counts) // 2 + 1]
+        together = store.spark.read.schema(store.read(table).schema).parquet(*small)
+        store.append(table, condense(together) if condense else together, instead_of=small)
+
+
 def unseen(store: TableStore, table: str, rows: DataFrame, keys: list[str], day_column: str | None = None) -> DataFrame:
     """The ``rows``, which have each key once, whose keys the table lacks.
 
@@ -72,4 +86,5 @@ def update_rows(
     """Append a new version for each key in ``news``, which ``combine`` makes from them and the present one."""
     present = newest(touched_by(store.read(table), news, keys), keys).select(news.columns)
     updated = combine(present.unionByName(news)).withColumn("version", F.lit(store.version + 1).cast("bigint"))
-    store.append(table, updated, condense=partial(newest, keys=keys))
+    store.append(table, updated)
+    gather_batches(store, table, partial(newest, keys=keys))

@@ -1,4 +1,4 @@
-"""Transactions, revisions and working folders."""
+"""Transactions, appends and working folders."""
 
 import shutil
 
@@ -10,9 +10,10 @@ from homeledger.plans.export import export_listings
 from homeledger.plans.normalizing import mark_processed
 from homeledger.sources import scratch
 from homeledger.sources.database import Database
-from homeledger.sources.store import MAX_FOLDERS, TableStore
+from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_table
 from homeledger.sources.warehouse import Warehouse
+from homeledger.streaming.sink import MAX_FOLDERS, newest, update_rows
 from tests.support.tables import assert_same_rows, write_tables
 
 
@@ -58,26 +59,35 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert seen(spark, tmp_path, "one") == [(1, "first")]
 
 
-def test_after_many_revisions_a_table_has_few_folders_and_is_read_with_one_join(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", counties=[(number, "stored") for number in range(4)])
-    warehouse = Warehouse(spark, str(tmp_path / "out")).start_from(data_dir, "counties")
+def test_appending_never_rewrites_stored_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    with store.transaction():
+        for number in range(15):
+            store.append("one", pairs(spark, "kept", number))
+    assert len(store.folders("one")) == 15 and not store.unused_folders()
+
+
+def test_after_many_updates_a_table_has_few_folders(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    store = TableStore(spark, str(tmp_path))
+    store.declare({"sums": "key int, value bigint, version bigint"})
     for number in range(20):
-        with warehouse.transaction():
-            rows = pairs(spark, f"revision {number}", number % 3).toDF("county_id", "county")
-            warehouse.revise("counties", rows, is_removed=number in (15, 17))
-    expected = [(0, "revision 18"), (1, "revision 19"), (3, "stored")]
+        with store.transaction():
+            update_rows(store, "sums", pairs(spark, 1, number % 3), ["key"], add_up)
 
-    reopened = Warehouse(spark, warehouse.root)
+    reopened = TableStore(spark, store.root)
     for folder in reopened.unused_folders():
         shutil.rmtree(folder)
-    counties = reopened.read("counties")
-    assert reopened.version == 21 and len(reopened.folders("counties_revisions")) <= MAX_FOLDERS
-    assert counties._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
-    assert_same_rows(counties.collect(), expected)
-
-    with reopened.transaction():
-        reopened.absorb_revisions()
-    assert reopened.tables == ["counties"] and seen(spark, warehouse.root, "counties") == expected
+    assert reopened.version == 21 and len(reopened.folders("sums")) <= MAX_FOLDERS
+    assert_same_rows(newest(reopened.read("sums"), ["key"]).drop("version").collect(), [(0, 7), (1, 7), (2, 6)])
+
+
+def test_a_warehouse_with_unapplied_revisions_is_refused(spark, tmp_path):
+    TableStore(spark, str(tmp_path)).publish("listings_revisions", pairs(spark, "newer", 1))
+    with pytest.raises(RuntimeError, match="unapplied revisions"):
+        Warehouse(spark, str(tmp_path))
 
 
 def test_a_store_can_be_moved(spark, tmp_path):

@@ -120,6 +120,35 @@ def test_late_observations_undo_written_changes(spark, tmp_path):
     assert history_after(check(3, 0, 2, 11)) == [(1, 100, "activ", 100), (2, 100, "activ", 100)]
 
 
+def test_streamed_changes_are_plain_parquet_rows(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_listings=[{"fingerprint": "f", "url": "u"}],
+        listings=[{"listing_id": 1, "price": 100, "fingerprint": "f"}, {"listing_id": 2, "price": 7}],
+        listing_history=[(1, 1, 100, "activ", date(2025, 6, 1), None), (2, 2, 7, "inactiv", date(2025, 6, 1), None)],
+    )
+    Warehouse(spark, str(tmp_path / "out")).start_from(data_dir, *REFRESH_TABLES)
+
+    # The second check comes late and takes the place of the first.
+    for check_id, price in enumerate([90, 80]):
+        warehouse = deliver(spark, tmp_path, rechecks.track_history, check(check_id, price, 2, check_id))
+        history, listings = map(warehouse.read, ["listing_history", "listings"])
+        assert all("Join" not in rows._jdf.queryExecution().optimizedPlan().toString() for rows in (history, listings))
+        periods = spark.read.parquet(*history.inputFiles()).select("price", "status")
+        assert sorted(map(tuple, periods.collect())) == [(7, "inactiv"), (price, "activ"), (100, "modificat")]
+        assert sorted(row.price for row in spark.read.parquet(*warehouse.folders("listings")).collect()) == [7, price]
+
+
+def test_a_long_stream_keeps_all_rows_in_few_folders(spark, tmp_path):
+    def job(observations, store):
+        return exactly_once(observations, store, "copy", lambda batch: store.append("copied", batch))
+
+    for check_id in range(14):
+        store = deliver(spark, tmp_path, job, check(check_id, 5, 1, 0))
+    assert sorted(row.check_id for row in store.read("copied").collect()) == list(range(14))
+    assert len(store.folders("copied")) <= 12
+
+
 def test_a_batch_takes_effect_once_wherever_the_stream_dies(spark, tmp_path):
     def copying(fail):
         def job(observations, store):
