@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.llm import byte_bpe, chat, quality, token_store, warc
+from homeledger.llm import byte_bpe, chat, conversation_repair, quality, quality_rules, token_store, warc
 from homeledger.llm.attention import GatedAttention
+from homeledger.llm.collocations import top_collocations
 from homeledger.llm.corpus import lower_ascii, read_corpus_table
 from homeledger.llm.decontamination import flag_contaminated
 from homeledger.llm.exact_dedup import exact_copy_groups
@@ -141,3 +142,23 @@ def store_token_ids(
     token_store.write_token_store(documents, folder, vocabulary, END_ID, wordwise=True)
     stored = token_store.read_token_store(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all conversations with alternating roles, and without blank, repeated or cut-off turns."""
+    return conversation_repair.repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each conversation what is wrong with it, and the cheapest edits that repair it."""
+    return conversation_repair.audit_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's frequent phrases by how closely their words hold together."""
+    return top_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep those within the fences of their language and source."""
+    return quality_rules.judge_documents(read_corpus_table(spark, data_dir, "documents")).drop("n_lines")

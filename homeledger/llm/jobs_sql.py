@@ -34,3 +34,33 @@ SELECT doc_id, count(item_id) > 0 AS contaminated, count(item_id) AS n_items,
        coalesce(max(containment), 0) AS containment
 FROM texts LEFT JOIN contained USING (doc_id) GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), frequent AS (
+    SELECT lang, words[start : start + size - 1] AS words, count(*) AS f
+    FROM pieces, range(1, 5) AS sizes (size), range(1, len(words) - size + 2) AS starts (start)
+    GROUP BY ALL HAVING f >= 30
+), nested AS (
+    SELECT lang, words[start : start + size - 1] AS words, f
+    FROM frequent, range(2, len(words)) AS sizes (size), range(1, len(words) - size + 2) AS starts (start)
+), cuts AS (
+    SELECT lang, array_to_string(words, ' ') AS phrase, f AS a, cut, words[:cut] AS head, words[cut + 1:] AS tail
+    FROM frequent AS own, range(1, len(words)) AS cuts (cut)
+    WHERE NOT EXISTS (FROM nested WHERE (lang, words) = (own.lang, own.words) AND 100 * f >= 80 * own.f)
+), scored AS (
+    SELECT cuts.lang, phrase, a, heads.f AS l, tails.f AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN frequent AS heads ON heads.lang = cuts.lang AND heads.words = head
+    JOIN frequent AS tails ON tails.lang = cuts.lang AND tails.words = tail
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -131,6 +131,12 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
     files.move(draft, path)
 
 
+def remove_file(location: str) -> None:
+    """Remove a working file that the task has created."""
+    files, path = _resolve(location)
+    files.delete_file(path)
+
+
 def _resolve(location: str) -> tuple[FileSystem, str]:
     """Locations are written as Hadoop writes them: with or without a scheme, and with nothing escaped."""
     if location.startswith("/"):

@@ -60,6 +60,10 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def spelt(self) -> pa.LargeBinaryArray:
+        """The words themselves."""
+        return cut_bytes(self.data[~is_space(self.data)], offsets_of(self.ends - self.starts))
+
     def line_offsets(self) -> np.ndarray:
         """Like ``offsets``, for the lines that have words."""
         return np.union1d(self.offsets, np.searchsorted(self.starts, np.flatnonzero(self.data == 0x0A)))

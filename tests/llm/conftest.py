@@ -8,6 +8,7 @@ from tests.llm.corpora import CLASHING_COLUMNS, ODD_DOCUMENTS
 
 _COLUMNS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string()},
+    "sourced_documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "labels": {"doc_id": pa.int64(), "quality": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
@@ -56,3 +57,10 @@ def tokenizer_dir():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.fail("set TOKENIZER_DIR to the folder of the vocabulary files", pytrace=False)
     return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_documents(sample_dir):
+    """The rows of a ``sourced_documents`` table."""
+    rows = pq.read_table(f"{sample_dir}/documents.parquet", columns=list(_COLUMNS["sourced_documents"])).to_pylist()
+    return [tuple(row.values()) for row in rows]

@@ -51,7 +51,8 @@ NAMED_ODD_DOCUMENTS = {doc_id: text or "" for doc_id, text in ODD_DOCUMENTS if d
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = """
     words start stop shingle hash digest cluster component fingerprint score label kept keep_id n_rows run item_id
-    token_ids cuts content payload refers_to entry tokens system span block fit page
+    token_ids cuts content payload refers_to entry tokens system span block fit page copy fault edit cost key range
+    size group rule n_words value bucket
 """.split()
 
 
