@@ -4,6 +4,10 @@ A word is a set of rows, one per token and position. A recursive query joins the
 contracts each word's leftmost pair of lowest rank, until no word has a pair left. Decoding joins ids to the
 vocabulary and concatenates their bytes in order. Nothing is shuffled, and a worker contracts a word only once.
 
+A long word goes through the same query in overlapping stretches. A row of tokens is a word's encoding exactly if every
+two neighbours are the encoding of their own bytes. So where two stretches agree on the token at their border, their
+tokens are those of the whole word; where they don't, they are contracted again as one.
+
 The vocabulary is a ``.tiktoken`` file: a token in base 64 and its rank per line, with all 256 single bytes.
 The ids are those that the tiktoken library gives without special tokens.
 
@@ -12,13 +16,16 @@ empty table gives an empty one. A null or empty text has no ids. Texts and words
 """
 
 import base64
+import re
+import sys
+from functools import cache, partial
 from itertools import chain
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,67 +37,59 @@ from homeledger.llm.words import flat_bytes, members_of, offsets_of
 # What a word is, for the vocabularies of the GPT-2 family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-LONG_WORD_BYTES = 128
+STRETCH_BYTES, OVERLAP_BYTES = 40, 12
 DECODED_AT_ONCE = 2**18
 
 # Two tokens merge if their bytes together are a token, whose id is the rank of the merge.
 MERGE_TABLE = """
 CREATE TABLE merges AS
-SELECT head.token, tail.token AS follower, whole.token AS rank
+SELECT head.token, tail.token AS follower, whole.token AS rank, false AS repeats
 FROM (SELECT token, hex, unnest(range(2, length(hex), 2)) AS cut FROM vocabulary) AS whole
 JOIN vocabulary AS head ON head.hex = whole.hex[:cut]
 JOIN vocabulary AS tail ON tail.hex = whole.hex[cut + 1:]
 """
 
-# A row is a token, the bytes of its word that it spans, and the token that follows it. Contracting a pair
-# drops its first row, widens its second and tells the row before them about its new follower.
-_UNTIL_SETTLED = """
+# A row is a token, the bytes of its word that it spans, and the token that follows it. Contracting a pair drops its
+# first row, widens its second and tells the row before them about its new follower. If the merge `repeats`, the next
+# steps would take its further occurrences from left to right, so they go along: of overlapping ones, every other.
+_STEPS = """
 WITH RECURSIVE state (word, start, stop, token, follower, settled) AS (
-    SELECT word, start, stop, token, follower, false FROM single_bytes
-    UNION ALL ({step})
-)
-SELECT word, start, token FROM state WHERE settled
-"""
-
-CONTRACT_LEFTMOST_PAIRS = _UNTIL_SETTLED.format(
-    step="""
-    WITH best AS (
-        SELECT word, min((rank::BIGINT << 32) + stop) AS choice,
-               (choice >> 32)::INTEGER AS merged, (choice & 4294967295)::INTEGER AS middle,
-               arg_min(start, (rank::BIGINT << 32) + stop) AS opening
-        FROM state JOIN merges USING (token, follower)
+    SELECT word, start, start + 1, token, follower, false FROM single_bytes
+    UNION ALL (
+        WITH pairs AS MATERIALIZED (
+            SELECT word, start, stop, rank, repeats FROM state JOIN merges USING (token, follower) WHERE NOT settled
+        ), lowest AS (
+            SELECT *, row_number() OVER (PARTITION BY word ORDER BY start) AS place
+            FROM pairs JOIN (SELECT word, min(rank) AS rank FROM pairs GROUP BY word) USING (word, rank)
+        ), chosen AS MATERIALIZED (
+            SELECT word, rank, stop - start AS width,
+                   unnest(range(min(start), max(stop), 2 * width))::INTEGER AS opening
+            FROM lowest WHERE place = 1 OR repeats
+            GROUP BY word, rank, width, start - (stop - start) * place
+        )
+        SELECT own.word, coalesce(behind.opening, start), stop, coalesce(behind.rank, token),
+               coalesce(ahead.rank, follower), own.word NOT IN (SELECT word FROM chosen)
+        FROM state AS own
+        ANTI JOIN chosen ON chosen.word = own.word AND chosen.opening = start
+        LEFT JOIN chosen AS behind ON behind.word = own.word AND behind.opening + behind.width = start
+        LEFT JOIN chosen AS ahead ON ahead.word = own.word AND ahead.opening = stop
         WHERE NOT settled
-        GROUP BY word
     )
-    SELECT word, if(start = middle, opening, start), stop, if(start = middle, merged, token),
-           if(stop = opening, merged, follower), merged IS NULL
-    FROM state LEFT JOIN best USING (word)
-    WHERE NOT settled AND start IS DISTINCT FROM opening
-    """
 )
+"""
 
-# One pair per step takes quadratic time in a word of thousands of bytes. A merge only gives rise to pairs of
-# higher rank, so the next steps would take the other occurrences of the same pair from left to right. This
-# takes them together: of a run of overlapping ones, as in "aaaa", every other one.
-CONTRACT_ALL_LOWEST_PAIRS = _UNTIL_SETTLED.format(
-    step="""
-    WITH pairs AS (
-        SELECT word, start, stop, rank FROM state JOIN merges USING (token, follower) WHERE NOT settled
-    ), lowest AS (
-        SELECT *, start - (stop - start) * row_number() OVER (PARTITION BY word ORDER BY start) AS run
-        FROM pairs JOIN (SELECT word, min(rank) AS rank FROM pairs GROUP BY word) USING (word, rank)
-    ), chosen AS (
-        FROM lowest QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY start) % 2 = 1
-    )
-    SELECT own.word, coalesce(behind.start, own.start), own.stop, coalesce(behind.rank, token),
-           coalesce(ahead.rank, follower), own.word NOT IN (SELECT word FROM chosen)
-    FROM state AS own
-    ANTI JOIN chosen ON chosen.word = own.word AND chosen.start = own.start
-    LEFT JOIN chosen AS behind ON behind.word = own.word AND behind.stop = own.start
-    LEFT JOIN chosen AS ahead ON ahead.word = own.word AND ahead.start = own.stop
-    WHERE NOT settled
-    """
-)
+CONTRACT_PAIRS = f"{_STEPS} SELECT word, start, stop, token FROM state WHERE settled"
+
+# Wherever a token forms, it does so by the merge that ends the contraction of its own bytes. No other is ever used.
+# A merge repeats unless its token takes part in one of lower rank, which might then come first.
+KEEP_USED_MERGES = f"""
+CREATE TABLE used AS {_STEPS}
+SELECT token, follower, rank FROM state JOIN merges USING (token, follower) WHERE rank = word;
+CREATE OR REPLACE TABLE merges AS
+SELECT *, rank NOT IN (SELECT part FROM (SELECT unnest([token, follower]) AS part, rank FROM used) WHERE rank < part)
+          AS repeats
+FROM used
+"""
 
 DECODED_BYTES = """
 SELECT document, unhex(string_agg(coalesce(hex, 'EFBFBD'), '' ORDER BY position)) AS decoded
@@ -101,7 +100,7 @@ GROUP BY document
 
 def encode_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of each text."""
-    codec = PerWorker(documents.sparkSession, ranks_file, Codec)
+    codec = _codec(documents, ranks_file)
 
     def encode(rows: pa.RecordBatch) -> Columns:
         return {"doc_id": rows["doc_id"], "token_ids": codec.get().encode(rows["text"])}
@@ -114,7 +113,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     A null list gives no bytes. An id that is null or not in the vocabulary gives those of U+FFFD.
     """
-    codec = PerWorker(encoded.sparkSession, ranks_file, Codec)
+    codec = _codec(encoded, ranks_file)
 
     def decode(rows: pa.RecordBatch) -> Columns:
         lists = rows["token_ids"]
@@ -127,7 +126,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
 def encode_and_decode(documents: DataFrame, ranks_file: str) -> DataFrame:
     """Both ways in one pass: ``doc_id``, ``n_tokens``, ``packed_ids`` (little-endian uint32) and ``decoded``."""
-    codec = PerWorker(documents.sparkSession, ranks_file, Codec)
+    codec = _codec(documents, ranks_file)
 
     def there_and_back(rows: pa.RecordBatch) -> Columns:
         ids = codec.get().encode(rows["text"])
@@ -142,21 +141,49 @@ def encode_and_decode(documents: DataFrame, ranks_file: str) -> DataFrame:
     return map_slices(texts_of(documents), "text", there_and_back, schema)
 
 
+@cache
+def spelt_out(pattern: str = SPLIT_PATTERN) -> str:
+    """The pattern with its classes as lists of the code points that tiktoken has in them.
+
+    Regex engines follow different releases of Unicode, and so disagree about thousands of recent letters.
+    """
+    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    @cache
+    def members(name: str) -> str:
+        probe = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        points = np.frombuffer(probe.decode(probe.encode_ordinary(everything)).encode("utf-32-le"), "<u4")
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        return "".join(f"\\U{run[0]:08X}-\\U{run[-1]:08X}" for run in runs)
+
+    names = r"\\p\{\w+\}|\\s"
+    bracketed = re.sub(rf"\[(.*?)\]|({names})", r"[\1\2]", pattern.replace(r"\S", r"[^\s]"))
+    return re.sub(names, lambda name: members(name[0]), bracketed)
+
+
+def _codec(rows: DataFrame, ranks_file: str) -> PerWorker:
+    return PerWorker(rows.sparkSession, ranks_file, partial(Codec, split_pattern=spelt_out()))
+
+
 class Codec:
     """One worker's in-process database, which holds the vocabulary and its merge table."""
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, split_pattern: str):
         fields = ranks.split()
         tokens = [base64.b64decode(token) for token in fields[::2]]
         self._tokens, self._ids = pa.array(tokens, pa.large_binary()), np.array(fields[1::2]).astype(np.int32)
         self._byte_ids = self._ids[[tokens.index(bytes([byte])) for byte in range(256)]]
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = re.compile(split_pattern).findall
         self._wordwise = WordwiseEncoder(self._encode_unseen)
 
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.register("ranks", pa.table({"token": self._ids, "bytes": self._tokens}))
         self._database.execute("CREATE TABLE vocabulary AS SELECT token, hex(bytes) AS hex FROM ranks")
         self._database.execute(MERGE_TABLE)
+        data, offsets = flat_bytes(self._tokens)
+        self._offer_words(self._ids, data, offsets[:-1], offsets[1:])
+        self._database.execute(KEEP_USED_MERGES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._wordwise.encode(texts)
@@ -166,7 +193,8 @@ class Codec:
         for start, stop in even_cuts(lists.value_lengths().to_numpy(), DECODED_AT_ONCE):
             ids, counts = flat_ids(lists[start:stop])
             document, position = members_of(counts)
-            found = self._query(DECODED_BYTES, "placed_ids", document=start + document, position=position, token=ids)
+            self._offer("placed_ids", document=start + document, position=position, token=ids)
+            found = self._database.sql(DECODED_BYTES).to_arrow_table()
             decoded.update(zip(found["document"].to_pylist(), found["decoded"].to_pylist()))
         return [decoded.get(document, b"") for document in range(len(lists))]
 
@@ -179,24 +207,45 @@ class Codec:
     def _contract(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. One that is a token itself needs no merging."""
         data, offsets = flat_bytes(words)
-        lengths = np.diff(offsets)
-        word, start = members_of(lengths)
-        token = self._byte_ids[data]
-        follower = np.where(start + 1 < lengths[word], np.roll(token, -1), -1)
-        columns = {"word": word, "start": start, "stop": start + 1, "token": token, "follower": follower}
-
         entry = pc.index_in(words, value_set=self._tokens).fill_null(-1).to_numpy()
-        known = np.flatnonzero(entry >= 0)
-        settled = [np.stack([known, np.zeros_like(known), self._ids[entry[known]]])]
-        is_long = lengths > LONG_WORD_BYTES
-        for sql, is_chosen in ((CONTRACT_LEFTMOST_PAIRS, ~is_long), (CONTRACT_ALL_LOWEST_PAIRS, is_long)):
-            rows = (is_chosen & (entry < 0))[word]
-            if rows.any():
-                found = self._query(sql, "single_bytes", **{name: values[rows] for name, values in columns.items()})
-                settled.append(np.stack([column.to_numpy() for column in found.columns]))
-        word, start, token = np.hstack(settled)
-        return id_lists(token[np.argsort(offsets[word] + start)], np.bincount(word, minlength=len(words)))
-
-    def _query(self, sql: str, table: str, **columns: np.ndarray) -> pa.Table:
+        ending_at = np.full(len(data), -1, np.int32)
+        ending_at[offsets[1:][entry >= 0] - 1] = self._ids[entry[entry >= 0]]
+
+        word, place = members_of(np.where(entry < 0, -(-np.diff(offsets) // STRETCH_BYTES), 0))
+        starts, is_due, reach = offsets[word] + place * STRETCH_BYTES, np.ones(len(word), bool), 1
+        # Per stretch and for each of its two borders, where the token that it has there starts and stops.
+        border_tokens = np.zeros((len(word), 2, 2), np.int64)
+        while is_due.any():
+            stops = np.minimum(np.append(starts[1:], len(data)), offsets[word + 1])
+            lows = np.maximum(starts - OVERLAP_BYTES, offsets[word])
+            highs = np.minimum(stops + OVERLAP_BYTES, offsets[word + 1])
+            self._offer_words(np.flatnonzero(is_due), data, lows[is_due], highs[is_due])
+            stretch, start, stop, token = self._database.sql(CONTRACT_PAIRS).fetchnumpy().values()
+
+            due, byte = members_of((stops - starts) * is_due)
+            ending_at[starts[due] + byte] = -1
+            is_own = (starts[stretch] < stop) & (stop <= stops[stretch])
+            ending_at[stop[is_own] - 1] = token[is_own]
+            for side, border in enumerate((starts[stretch], stops[stretch])):
+                covers = (start <= border) & (border < stop)
+                border_tokens[stretch[covers], side] = np.column_stack([start[covers], stop[covers]])
+
+            # In a run such as "aaaa" a disagreement moves on from border to border, so ever more of them go at once.
+            number, is_inner = np.arange(len(word)), starts > offsets[word]
+            disagrees = is_inner & (border_tokens[:, 0] != np.roll(border_tokens[:, 1], 1, axis=0)).any(1)
+            last = np.maximum.accumulate(number * disagrees)
+            goes = disagrees[last] & (word[last] == word) & (number - last < reach)
+            is_due, reach = np.append(goes[1:], False)[~goes], 8 * reach
+            word, starts, border_tokens = word[~goes], starts[~goes], border_tokens[~goes]
+        return id_lists(ending_at[ending_at >= 0], np.diff(offsets_of(ending_at >= 0)[offsets]))
+
+    def _offer_words(self, numbers: np.ndarray, data: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> None:
+        """Make the bytes from each of ``lows`` up to ``highs`` the rows of one word in single_bytes."""
+        word, place = members_of(highs - lows)
+        start = lows[word] + place
+        token = self._byte_ids[data[start]]
+        follower = np.where(start + 1 < highs[word], np.roll(token, -1), -1)
+        self._offer("single_bytes", word=numbers[word], start=start, token=token, follower=follower)
+
+    def _offer(self, table: str, **columns: np.ndarray) -> None:
         self._database.register(table, pa.table({name: values.astype(np.int32) for name, values in columns.items()}))
-        return self._database.sql(sql).to_arrow_table()

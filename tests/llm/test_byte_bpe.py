@@ -3,7 +3,11 @@
 import base64
 import hashlib
 import random
+import re
 import string
+import sys
+import time
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +18,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from homeledger.llm import jobs
-from homeledger.llm.byte_bpe import SPLIT_PATTERN, Codec, decode_documents, encode_documents
+from homeledger.llm.byte_bpe import SPLIT_PATTERN, Codec, decode_documents, encode_documents, spelt_out
 from homeledger.llm.token_ids import WordwiseEncoder
 from tests.llm.corpora import ODD_DOCUMENTS, prose
 from tests.support.tables import assert_same_rows
@@ -35,7 +39,7 @@ def ranks_file(tokenizer_dir):
 @pytest.fixture(scope="module", params=[jobs.BYTE_RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
 def assert_like_the_library(request, tokenizer_dir):
     ranks = Path(tokenizer_dir, request.param).read_bytes()
-    codec, encode = Codec(ranks), library_encoder(ranks)
+    codec, encode = Codec(ranks, spelt_out()), library_encoder(ranks)
 
     def check(texts):
         ids = codec.encode(pa.array(texts, pa.string()))
@@ -65,6 +69,50 @@ def test_very_long_words(assert_like_the_library):
     assert_like_the_library(["a" * 200_001, " " * 3_000 + "x", "ha" * 5_000, "東京" * 2_000, "." * 999, *scrambled])
 
 
+def test_a_varied_word_of_any_length_takes_linear_time(assert_like_the_library):
+    dice = random.Random(1)
+    for letters in (string.ascii_lowercase, string.digits):
+        started = time.process_time()
+        assert_like_the_library(["".join(dice.choices(letters, k=200_000))])
+        assert time.process_time() - started < 15
+
+
+def test_runs_that_are_out_of_step_with_the_stretches(assert_like_the_library):
+    dice = random.Random(2)
+    mixed = "".join(dice.choice("-=*_") * dice.randint(1, 300) for _ in range(40))
+    assert_like_the_library(["x" + "a" * 50_000, "!" + "-" * 9_999, "7" + "01" * 4_000, "a" + "the" * 3_000, mixed])
+
+
+def made_up_ranks(*tokens):
+    spelt = [*(bytes([byte]) for byte in range(256)), *tokens]
+    return b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(spelt))
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_vocabularies_in_which_a_merge_gives_rise_to_one_of_lower_rank(seed):
+    dice = random.Random(seed)
+    possible = [bytes(letters) for length in range(2, 6) for letters in product(b"ab", repeat=length)]
+    ranks = made_up_ranks(*dice.sample(possible, 35)) if seed else made_up_ranks(b"aba", b"ab")
+    texts = ["ab" * count for count in (3, 64, 65, 200)] + ["b" + "a" * 301]
+    texts += ["".join(dice.choices("ab", k=dice.randint(1, 300))) for _ in range(60)]
+    assert Codec(ranks, spelt_out()).encode(pa.array(texts)).to_pylist() == list(map(library_encoder(ranks), texts))
+
+
+def test_every_code_point_is_classed_as_the_library_classes_it():
+    # With these ranks, a character merges with the letter, digit or sign behind it only if they are one word.
+    encode = library_encoder(made_up_ranks(*[bytes([byte, last]) for byte in range(0x80, 0xC0) for last in b"a1!"]))
+    characters = [chr(point) for point in range(0x80, sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    for last in "a1!":
+        text = "".join(f"{character}{last}\n" for character in characters)
+        ids = np.array(encode(text))
+        joined = [len(word) > 1 for word in re.findall(spelt_out(), text) if word.endswith(last)]
+        assert np.array_equal(joined, ids[np.flatnonzero(ids == ord("\n")) - 1] > 255)
+
+
+def test_recent_letters(assert_like_the_library):
+    assert_like_the_library(["\U000323b0's", "\U0001e5d0's", "a\u1c89\U00011db0 1\U00011de0"])
+
+
 def test_a_full_cache_changes_no_ids():
     def lengths(texts):
         return pa.array([[len(text)] for text in texts], pa.list_(pa.int32()))
