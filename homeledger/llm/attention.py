@@ -3,8 +3,12 @@
 The model is that of Ilse, Tomczak and Welling, "Attention-based deep multiple instance learning" (2018). Every
 instance is encoded, a gate gives it a weight within its bag, and the weighted mean of the encodings is scored.
 Only bags have labels; which instances matter is learnt.
+
+An instance is some numbers and a list of hashed terms. Each term has a learnt embedding, and the encoder reads the
+numbers together with the mean of those.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,23 +17,36 @@ import numpy as np
 from homeledger.llm.words import members_of, offsets_of
 
 ENCODING_SIZE, ATTENTION_SIZE = 16, 8
-STEPS, BAGS_PER_STEP, LEARNING_RATE = 800, 128, 0.02
+TERM_BITS, EMBEDDING_SIZE = 14, 4
+STEPS, BAGS_PER_STEP, LEARNING_RATE = 500, 64, 0.03
 # The penalty on squared weights, against the loss summed over all bags. It matters less the more bags there are.
 PRIOR_STRENGTH = 2.0
 
 
 class Bags(NamedTuple):
-    """The instances of all bags as the rows of one matrix, and how many each bag has: at least one."""
+    """The instances of all bags as the rows of one matrix, and how many each bag has: at least one.
+
+    The ``terms`` of all instances stand one after another, and ``term_counts`` tells how many each has.
+    """
 
     instances: np.ndarray
     sizes: np.ndarray
+    terms: np.ndarray
+    term_counts: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> "Bags":
-        bag, place = members_of(self.sizes[chosen])
-        return Bags(self.instances[offsets_of(self.sizes)[chosen][bag] + place], self.sizes[chosen])
+    def each(self) -> list["Bags"]:
+        borders = offsets_of(self.sizes)[1:-1]
+        terms = np.split(self.terms, offsets_of(self.term_counts)[borders])
+        instances, term_counts = np.split(self.instances, borders), np.split(self.term_counts, borders)
+        return list(map(Bags, instances, self.sizes[:, None], terms, term_counts))
+
+    @classmethod
+    def joined(cls, parts: Iterable["Bags"]) -> "Bags":
+        return cls(*map(np.concatenate, zip(*parts)))
 
 
 class Activations(NamedTuple):
+    embedded: np.ndarray
     encoded: np.ndarray
     content: np.ndarray
     gate: np.ndarray
@@ -52,21 +69,23 @@ class GatedAttention:
         random, features = np.random.default_rng(seed), bags.instances.shape[1]
         shapes = {
             "encoder": (features, ENCODING_SIZE),
+            "term_encoder": (EMBEDDING_SIZE, ENCODING_SIZE),
             "content": (ENCODING_SIZE, ATTENTION_SIZE),
             "gate": (ENCODING_SIZE, ATTENTION_SIZE),
             "attention": (ATTENTION_SIZE,),
         }
         weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
         weights |= {"encoder_bias": np.zeros(ENCODING_SIZE), "head": np.zeros(ENCODING_SIZE), "head_bias": np.zeros(1)}
+        weights["embedding"] = np.zeros((EMBEDDING_SIZE, 2**TERM_BITS))
         if not len(labels):
             return cls(weights, np.zeros(features), np.ones(features))
 
         model = cls(weights, bags.instances.mean(0, np.float64), bags.instances.std(0, np.float64) + 0.01)
-        drift, power = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
+        drift, power, single = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0), bags.each()
         for step in range(1, STEPS + 1):
             chosen = random.integers(len(labels), size=BAGS_PER_STEP)
             rate = LEARNING_RATE * (1 - (step - 1) / STEPS) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            for name, slope in model.gradients(bags.take(chosen), labels[chosen]).items():
+            for name, slope in model.gradients(Bags.joined(single[bag] for bag in chosen), labels[chosen]).items():
                 slope = slope + PRIOR_STRENGTH / len(labels) * weights[name]
                 drift[name], power[name] = 0.9 * drift[name] + 0.1 * slope, 0.999 * power[name] + 0.001 * slope**2
                 weights[name] -= rate * drift[name] / (np.sqrt(power[name]) + 1e-8)
@@ -75,19 +94,21 @@ class GatedAttention:
     def apply(self, bags: Bags) -> Activations:
         """Each bag's score between 0 and 1, each instance's attention, and the values that led to them."""
         weights, starts = self.weights, offsets_of(bags.sizes)[:-1]
-        encoded = np.tanh(self._standardised(bags) @ weights["encoder"] + weights["encoder_bias"])
+        embedded = self._embedded(bags)
+        read = self._standardised(bags) @ weights["encoder"] + embedded @ weights["term_encoder"]
+        encoded = np.tanh(read + weights["encoder_bias"])
         content, gate = np.tanh(encoded @ weights["content"]), _sigmoid(encoded @ weights["gate"])
         interest = (content * gate) @ weights["attention"]
         attention = np.exp(interest - np.maximum.reduceat(interest, starts).repeat(bags.sizes))
         attention /= np.add.reduceat(attention, starts).repeat(bags.sizes)
         pooled = np.add.reduceat(attention[:, None] * encoded, starts)
         scores = _sigmoid(pooled @ weights["head"] + weights["head_bias"])
-        return Activations(encoded, content, gate, attention, pooled, scores)
+        return Activations(embedded, encoded, content, gate, attention, pooled, scores)
 
     def gradients(self, bags: Bags, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The slope of the mean cross-entropy along each weight."""
         weights, (bag, _) = self.weights, members_of(bags.sizes)
-        encoded, content, gate, attention, pooled, scores = self.apply(bags)
+        embedded, encoded, content, gate, attention, pooled, scores = self.apply(bags)
         at_score = (scores - labels) / len(labels)
         at_pooled = np.outer(at_score[bag], weights["head"])
         at_interest = attention * ((encoded - pooled[bag]) * at_pooled).sum(1)
@@ -95,7 +116,11 @@ class GatedAttention:
         at_content, at_gate = at_product * gate * (1 - content**2), at_product * content * gate * (1 - gate)
         at_encoded = attention[:, None] * at_pooled + at_content @ weights["content"].T + at_gate @ weights["gate"].T
         at_encoder = at_encoded * (1 - encoded**2)
+        at_terms = weights["term_encoder"] @ at_encoder.T / np.maximum(bags.term_counts, 1)
+        terms = bags.terms.astype(np.intp)
         return {
+            "embedding": np.stack([np.bincount(terms, row.repeat(bags.term_counts), 2**TERM_BITS) for row in at_terms]),
+            "term_encoder": embedded.T @ at_encoder,
             "encoder": self._standardised(bags).T @ at_encoder,
             "encoder_bias": at_encoder.sum(0),
             "content": encoded.T @ at_content,
@@ -105,6 +130,12 @@ class GatedAttention:
             "head_bias": at_score.sum(keepdims=True),
         }
 
+    def _embedded(self, bags: Bags) -> np.ndarray:
+        has_terms, terms = bags.term_counts > 0, bags.terms.astype(np.intp)
+        starts, sums = offsets_of(bags.term_counts)[:-1][has_terms], np.zeros((EMBEDDING_SIZE, len(has_terms)))
+        sums[:, has_terms] = [np.add.reduceat(row[terms], starts) for row in self.weights["embedding"]]
+        return (sums / np.maximum(bags.term_counts, 1)).T
+
     def _standardised(self, bags: Bags) -> np.ndarray:
         return (bags.instances - self.mean) / self.spread
 

@@ -1,11 +1,11 @@
 """Judging the quality of documents by attention-based multiple-instance learning.
 
-A document is a bag of passages that together cover its whole text. A passage is described by the mix of its
-characters, the shape of its words and how much it repeats, none of which is tied to a language. A gated
-attention network learns from labels of whole documents which passages to look at.
+A document is a bag of passages that together cover its whole text. A passage is encoded from learnt embeddings of its
+hashed words and word endings, and from the mix of its characters, the shape of its words and how much it repeats. A
+gated attention network learns from labels of whole documents which passages to look at.
 
-Passages are described and scored where the text is scanned; nothing is shuffled. The network has a few hundred
-weights and is fitted on the passage descriptions of a bounded sample of the labelled documents.
+Passages are described and scored where the text is scanned; nothing is shuffled. The network takes half a megabyte
+and is fitted on the passage descriptions of a bounded sample of the labelled documents.
 
 A null or empty text is one empty passage and is scored like any other. Each row gives one score, so repeated
 rows stay repeated, a null ``doc_id`` stays null and an empty table stays empty.
@@ -19,14 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeledger.llm.attention import Bags, GatedAttention
+from homeledger.llm.attention import TERM_BITS, Bags, GatedAttention
 from homeledger.llm.corpus import texts_of
 from homeledger.llm.tasks import Columns, filter_slices, map_slices
 from homeledger.llm.words import Words, cut_bytes, flat_bytes, members_of, mix, offsets_of
 from homeledger.operators.skew import fill_cores
 from homeledger.sources.scratch import materialize
 
-PASSAGE_WORDS = 64
+PASSAGE_WORDS, ENDING_BYTES = 64, 3
 MIN_SCORE = 0.3
 # Further digits depend on which texts happen to be scored together.
 SCORE_DIGITS = 12
@@ -66,31 +66,40 @@ def train_quality_model(
     sample = labelled.groupBy("doc_id").agg(F.avg("quality").alias("label")).orderBy(*order).limit(max_documents)
 
     def describe(rows: pa.RecordBatch) -> Columns:
-        instances, sizes = describe_passages(rows["text"])
-        packed = cut_bytes(instances, offsets_of(sizes) * instances.strides[0])
-        return {"doc_id": rows["doc_id"], "label": rows["label"], "passages": sizes, "features": packed}
+        instances, sizes, terms, term_counts = describe_passages(rows["text"])
+        return {"doc_id": rows["doc_id"], "label": rows["label"], "passages": sizes} | {
+            "features": cut_bytes(instances, offsets_of(sizes) * instances.strides[0]),
+            "terms": cut_bytes(terms, offsets_of(term_counts)[offsets_of(sizes)] * terms.itemsize),
+            "term_counts": cut_bytes(term_counts, offsets_of(sizes) * term_counts.itemsize),
+        }
+
+    def unpacked(column: str, kind: type) -> np.ndarray:
+        return flat_bytes(table[column].combine_chunks())[0].view(kind)
 
     texts = texts_of(documents).join(F.broadcast(sample), "doc_id")
-    described = map_slices(texts, "text", describe, "doc_id bigint, label double, passages bigint, features binary")
+    schema = "doc_id bigint, label double, passages bigint, features binary, terms binary, term_counts binary"
+    described = map_slices(texts, "text", describe, schema)
     fitting = materialize(described).where(F.col("passages") <= max_passages).dropDuplicates(["doc_id"])
     running = fitting.select("doc_id", F.sum("passages").over(Window.orderBy(*order)).alias("so_far"))
     table = fitting.join(running.where(F.col("so_far") <= max_passages), "doc_id").toArrow().sort_by("doc_id")
 
-    instances = flat_bytes(table["features"].combine_chunks())[0].view(np.float32).reshape(-1, FEATURES)
-    return GatedAttention.fit(Bags(instances, table["passages"].to_numpy()), table["label"].to_numpy())
+    instances, sizes = unpacked("features", np.float32).reshape(-1, FEATURES), table["passages"].to_numpy()
+    bags = Bags(instances, sizes, unpacked("terms", np.uint16), unpacked("term_counts", np.uint16))
+    return GatedAttention.fit(bags, table["label"].to_numpy())
 
 
 def score_documents(documents: DataFrame, model: GatedAttention) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1, higher for better texts.
 
-    ``n_passages``, ``top_passage`` (counted from 0) and its ``top_attention`` tell what the score rests on.
+    ``n_passages``, ``top_passage`` (counted from 0) and its ``top_attention`` tell what the score rests on. Of
+    passages with the same attention, the first is named.
     """
 
     def score(rows: pa.RecordBatch) -> Columns:
         bags = describe_passages(rows["text"])
         found = model.apply(bags)
         bag, place = members_of(bags.sizes)
-        top = np.lexsort([-found.attention, bag])[offsets_of(bags.sizes)[:-1]]
+        top = np.lexsort([-found.attention.round(SCORE_DIGITS), bag])[offsets_of(bags.sizes)[:-1]]
         return {
             "doc_id": rows["doc_id"],
             "score": found.scores.round(SCORE_DIGITS),
@@ -114,7 +123,7 @@ def drop_low_quality(documents: DataFrame, model: GatedAttention, min_score: flo
 
 
 def describe_passages(texts: pa.Array) -> Bags:
-    """Cut each text into even passages of up to ``PASSAGE_WORDS`` words and give each its ``FEATURES`` numbers."""
+    """Cut each text into even passages of up to ``PASSAGE_WORDS`` words, each with ``FEATURES`` numbers and terms."""
     words = Words(texts)
     word_counts = np.diff(words.offsets)
     sizes = np.maximum(-(-word_counts // PASSAGE_WORDS), 1)
@@ -139,7 +148,15 @@ def describe_passages(texts: pa.Array) -> Bags:
     n_words = np.bincount(passage, minlength=passages)
     means = [np.bincount(passage, values, passages) / np.maximum(n_words, 1) for values in of_words]
     columns = [*_byte_shares(words, kinds, n_words), *means, np.log1p(n_words)]
-    return Bags(np.column_stack(columns).astype(np.float32, order="C"), sizes)
+    terms = np.column_stack([hashes, mix(_endings(words))]) >> np.uint64(64 - TERM_BITS)
+    instances = np.column_stack(columns).astype(np.float32, order="C")
+    return Bags(instances, sizes, terms.astype(np.uint16).ravel(), (terms.shape[1] * n_words).astype(np.uint16))
+
+
+def _endings(words: Words) -> np.ndarray:
+    """The last bytes of each word as a number. They tell something even about a word that was never seen."""
+    places = [np.maximum(words.ends - 1 - back, words.starts) for back in range(ENDING_BYTES)]
+    return sum(words.data[at].astype(np.uint64) << np.uint64(8 * back) for back, at in enumerate(places))
 
 
 def _byte_shares(words: Words, kinds: np.ndarray, n_words: np.ndarray) -> np.ndarray:

@@ -1,10 +1,15 @@
 """Each stage's decisions take effect, and the next one works on what is left."""
 
 import hashlib
+from pathlib import Path
+
+import numpy as np
 
 import corpus_pipeline
+from homeledger.llm.jobs import BYTE_RANKS_FILE
 from homeledger.sources.scratch import materialize
 from tests.llm.corpora import ODD_DOCUMENTS, prose
+from tests.llm.test_byte_bpe import library_encoder
 
 LEAK = prose(25, "leak")
 
@@ -45,6 +50,18 @@ def test_odd_documents_come_through_once_each(spark, table, tmp_path):
     assert all(len(row.packed_ids) == 4 * row.n_tokens for row in rows)
 
 
+def test_odd_documents_are_judged_and_then_encoded_as_the_library_does(spark, table, tokenizer_dir, tmp_path):
+    lessons = [(number, junk(number) if number % 2 else prose(80, number)) for number in range(100, 160)]
+    labels = [(number, 1 - number % 2) for number, _ in lessons] + [(1, 0), (3, 0), (4, None), (None, 0)]
+    table("documents", ODD_DOCUMENTS + lessons, tmp_path)
+    table("labels", [*labels, (7, 1), (9, 1)], tmp_path)
+    table("benchmark", [], tmp_path)
+    encode, texts = library_encoder(Path(tokenizer_dir, BYTE_RANKS_FILE).read_bytes()), dict(ODD_DOCUMENTS + lessons)
+    encoded = {row.doc_id: row.packed_ids for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert {None, 7, 9, 10, 100} <= set(encoded) and not {1, 2, 3, 8, 101} & set(encoded)
+    assert all(np.frombuffer(ids, "<u4").tolist() == encode(texts[doc_id]) for doc_id, ids in encoded.items())
+
+
 def test_empty_tables(spark, table, tmp_path):
     for kind in ("documents", "labels", "benchmark"):
         table(kind, [], tmp_path)

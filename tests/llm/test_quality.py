@@ -1,15 +1,20 @@
 """The classifier is judged on documents that it hasn't learnt from."""
 
+import codecs
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from homeledger.llm import jobs, quality
-from homeledger.llm.attention import Bags, GatedAttention
+from homeledger.llm.attention import TERM_BITS, Bags, GatedAttention
 from homeledger.llm.corpus import read_corpus_table
 from homeledger.llm.quality import PASSAGE_WORDS, describe_passages, score_documents, train_quality_model
+from homeledger.llm.words import Words, mix
 from tests.llm.corpora import ODD_DOCUMENTS, words
 from tests.support.tables import assert_same_rows
 
@@ -63,9 +68,11 @@ def test_dropping_judges_each_row_by_its_own_text_and_passes_all_columns_on(tabl
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    bags, labels = Bags(random.normal(size=(9, 4)), np.array([1, 5, 3])), np.array([1.0, 0.0, 1.0])
+    bags = Bags(random.normal(size=(9, 4)), np.array([1, 5, 3]), random.integers(20, size=36), np.arange(9))
+    labels = np.array([1.0, 0.0, 1.0])
     network = GatedAttention.fit(bags, labels[:0])
-    network.weights["head"] += random.normal(size=network.weights["head"].shape)
+    for name in ("head", "embedding"):
+        network.weights[name] += random.normal(size=network.weights[name].shape)
 
     def loss_after(weight, step):
         weight += step
@@ -81,8 +88,70 @@ def test_gradients_equal_finite_differences():
 
 def test_a_text_is_described_the_same_whatever_its_neighbours():
     texts = [text or "" for _, text in ODD_DOCUMENTS]
-    alone = [describe_passages(pa.array([text])).instances for text in texts]
-    assert np.array_equal(describe_passages(pa.array(["", *texts])[1:]).instances, np.vstack(alone))
+    alone = Bags.joined(describe_passages(pa.array([text])) for text in texts)
+    assert all(map(np.array_equal, describe_passages(pa.array(["", *texts])[1:]), alone))
+
+
+def test_scrambled_copies_are_told_apart_by_their_words(table, sample_texts):
+    # Rotating the letters deliberately corrupts a text without changing the shape of any word.
+    texts = [text for text in sample_texts.values() if len(re.findall("[a-z]+", text)) >= 30]
+    rows = list(enumerate(copy for text in texts for copy in (codecs.encode(text, "rot13"), text)))
+    learnt, held_out = rows[:1_200], rows[1_200:]
+    model = train_quality_model(table("documents", learnt), table("labels", [(n, n % 2) for n, _ in learnt]))
+    scored = score_documents(table("documents", held_out), model).collect()
+    assert len(scored) > 300 and np.mean([(row.score > 0.5) == row.doc_id % 2 for row in scored]) > 0.98
+
+
+def slow_passages(text):
+    """The numbers and the terms of each passage, word by word."""
+
+    def kind(byte):
+        return next((name for name, members in quality.BYTE_KINDS.items() if byte in members), "symbol")
+
+    def terms(word):
+        ending = np.array([int.from_bytes(word.rjust(3, word[:1])[-3:])], np.uint64)
+        return [int(value[0]) >> 64 - TERM_BITS for value in (Words(pa.array([word])).hashes(), mix(ending))]
+
+    found = list(re.finditer(rb"\S+", text.encode()))
+    said, count = [word[0].lower() for word in found], max(math.ceil(len(found) / PASSAGE_WORDS), 1)
+    triples = [tuple(said[max(at - 2, 0) : at + 1]) for at in range(len(said))]
+    for passage in range(count):
+        own = [at for at in range(len(found)) if at * count // len(found) == passage]
+        spanned = Counter(map(kind, text.encode()[found[own[0]].start() : found[own[-1]].end()] if own else b""))
+        shapes = [
+            [math.log(len(word)), len(word) <= 3, len(word) > 20, kind(word[0]) == "capital"]
+            + [kind(word[-1]) == "letter", at > 0 and said[at] == said[at - 1]]
+            + [said[own[0] : own[-1] + 1].count(said[at]) > 1, triples.count(triples[at]) > 1]
+            for at, word in ((at, found[at][0]) for at in own)
+        ]
+        shares = [math.sqrt(spanned[name] / max(spanned.total(), 1)) for name in quality.BYTE_KINDS]
+        numbers = [*shares, *np.mean(shapes or [[0] * 8], 0), math.log1p(len(own))]
+        yield np.array(numbers), [term for at in own for term in terms(found[at][0])]
+
+
+def slow_score(text, model):
+    weights, encodings, interests = model.weights, [], []
+    for numbers, terms in slow_passages(text):
+        read = (numbers - model.mean) / model.spread @ weights["encoder"] + weights["encoder_bias"]
+        for term in terms:
+            read = read + weights["embedding"][:, term] @ weights["term_encoder"] / len(terms)
+        encodings.append(np.tanh(read))
+        gated = np.tanh(encodings[-1] @ weights["content"]) / (1 + np.exp(-encodings[-1] @ weights["gate"]))
+        interests.append(math.exp(gated @ weights["attention"]))
+    pooled = np.average(encodings, 0, interests)
+    return 1 / (1 + math.exp(-pooled @ weights["head"] - weights["head_bias"][0]))
+
+
+def test_scores_equal_those_of_a_plain_loop(table, model, sample_texts):
+    texts = [text or "" for _, text in [*ODD_DOCUMENTS, *list(sample_texts.items())[:40]] if len(text or "") < 9_000]
+    scored = sorted(score_documents(table("documents", enumerate(texts)), model).collect())
+    assert [row.score for row in scored] == pytest.approx([slow_score(text, model) for text in texts], rel=1e-4)
+
+
+def test_the_first_of_equal_passages_is_named(table, model):
+    clean, bad = " ".join(words(PASSAGE_WORDS, 1)), " ".join(f"{word}$$$" for word in words(PASSAGE_WORDS, 2))
+    [row] = score_documents(table("documents", [(1, f"{clean} {bad} " * 3)]), model).collect()
+    assert (row.n_passages, row.top_passage) == (6, 1) and row.top_attention <= 1 / 3
 
 
 def test_the_training_sample_keeps_to_both_bounds(lessons, monkeypatch):
