@@ -89,3 +89,10 @@ def survivors(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
         return untouched
     copies = join_by_id(documents, repeated, "semi")
     return untouched.union(copies.dropDuplicates(["doc_id"]))
+
+
+def join_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join like ``join_by_id`` on any keys. The first one should tell most rows apart."""
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), keys)
+    return split_by_membership(rows, stored, keys[0])[1].join(stored, keys)

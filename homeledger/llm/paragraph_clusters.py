@@ -9,25 +9,27 @@ early enough to reach the threshold. So no similar pair that collides is lost, h
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeledger.llm.corpus import at_least, shingle_at, shingle_starts
-from homeledger.llm.paragraphs import quote
+from homeledger.llm.corpus import at_least, join_stored, shingle_at, shingle_starts
 from homeledger.operators.components import connected_components
-from homeledger.operators.skew import broadcast_if_small, fill_cores, join_summary
+from homeledger.operators.skew import fill_cores, join_summary
 from homeledger.sources.scratch import materialize
 
 
-def cluster_paragraphs(paragraphs: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """``digest`` and ``cluster`` of the paragraphs that collide with another.
+def bucket_members(paragraphs: DataFrame) -> DataFrame:
+    """For each ``bucket`` that holds different paragraphs: their ``digest``, ``copies`` and the place of the first.
 
-    ``paragraphs`` is a stored table with a row per ``digest``: its number of ``copies``, its ``buckets``, and
-    ``doc_id``, ``start`` and ``stop`` of one copy in ``texts``.
+    Only the buckets are shuffled to find those, each with a few bits of its paragraph's digest.
     """
-    entries = paragraphs.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    members = materialize(entries.join(broadcast_if_small(shared), "bucket", "left_semi"))
-    places = members.select("digest", "doc_id", "start", "stop").distinct()
-    quoted = materialize(places.join(quote(texts, places), ["doc_id", "start", "stop"]).select("digest", "words"))
+    entries = paragraphs.withColumn("mark", F.hash("digest")).withColumn("bucket", F.explode("buckets")).drop("buckets")
+    marks = entries.groupBy("bucket").agg((F.min("mark") != F.max("mark")).alias("is_mixed"))
+    colliding = join_stored(entries, materialize(marks.where("is_mixed").select("bucket")), ["bucket"])
+    first = F.min(F.struct("doc_id", "start", "stop")).alias("first")
+    members = colliding.groupBy("bucket", "digest").agg(F.count("*").alias("copies"), first)
+    return materialize(members.select("bucket", "digest", "copies", "first.*"))
 
+
+def cluster_paragraphs(members: DataFrame, quoted: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """``digest`` and ``cluster`` of the ``bucket_members``. The stored table ``quoted`` has the ``words`` of each."""
     hubs = members.groupBy("bucket").agg(F.max(F.struct("copies", "digest"))["digest"].alias("target"))
     spokes = join_summary(members, hubs, ["bucket"]).select(F.col("digest").alias("source"), "target")
     alone = quoted.select("digest", F.col("digest").alias("cluster"))

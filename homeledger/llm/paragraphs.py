@@ -1,8 +1,8 @@
-"""Cutting texts into paragraphs and excerpts, and signing them.
+"""Cutting texts into paragraphs and spans, and signing them.
 
-A paragraph is a line. An excerpt is a fixed number of words from an anchor on, where anchors are the positions
-whose hash is the smallest among some ``ANCHOR_REACH`` neighbours. Anchors depend on the words around them and
-not on their offset, so two texts that share a long run of words share an excerpt of it, wherever it was pasted.
+A paragraph is a line. A *window* is any run of a fixed number of words, and its *anchor* is the smallest hash among the
+runs of half that length within it. Equal windows thus have equal anchors, wherever they were pasted. Successive windows
+with the same anchor form a *span*, and only the spans are stored.
 
 Words are separated by ASCII white space, have A to Z lower-cased, and are numbered from 0 in each text.
 """
@@ -12,7 +12,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from homeledger.llm.tasks import Columns, map_slices
 from homeledger.llm.words import Words, cut_bytes, members_of, mix, offsets_of
 from homeledger.sources.scratch import materialize
 
-ANCHOR_REACH = 20
+_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -44,51 +44,117 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
 
-def sign_pieces(texts: DataFrame, banding: Banding, shingle_words: int, min_words: int) -> DataFrame:
-    """A row per paragraph that holds a shingle, and per excerpt of ``min_words`` words.
+def sign_pieces(texts: DataFrame, banding: Banding, shingle_words: int, window: int, min_chars: int = 0) -> DataFrame:
+    """A row per paragraph of ``min_chars`` or more and per span: ``doc_id``, and its words from ``start`` to ``stop``.
 
-    It has ``doc_id``, the words from ``start`` to before ``stop``, a 128-bit ``digest`` of its shingles, and for
-    a paragraph its ``buckets``: one hash per band.
+    A paragraph has a 128-bit ``digest`` and its ``buckets``, one hash per band. One that is shorter than a shingle is a
+    shingle itself; it can only match its equals, so it needs no buckets. A span has its ``anchor`` and its ``hash``.
     """
 
     def sign(rows: pa.RecordBatch) -> Columns:
         words = Words(rows["text"])
-        shingles = _shingle_hashes(words.hashes(), shingle_words)
-        lines = words.line_offsets()
-        paragraphs = np.column_stack([lines[:-1], lines[1:]])[np.diff(lines) >= shingle_words]
-        pieces = np.vstack([paragraphs, _excerpts(words, shingles, shingle_words, min_words)])
+        runs, lines = _Runs(words), words.line_offsets()
+        chars = np.diff(offsets_of(pc.utf8_length(words.spelt().view(pa.large_string())).to_numpy() + 1)[lines]) - 1
+        paragraphs = np.column_stack([lines[:-1], lines[1:]])[chars >= min_chars]
+        spans, anchors = runs.spans(window)
+        pieces = np.vstack([paragraphs, spans])
         text = np.searchsorted(words.offsets, pieces[:, 0], "right") - 1
 
-        is_excerpt = np.arange(len(pieces)) >= len(paragraphs)
-        buckets = _buckets(shingles, paragraphs - [0, shingle_words - 1], banding)
-        bucket_offsets = pa.array(offsets_of(~is_excerpt * banding.bands), pa.int32())
-        signed_stops = np.where(is_excerpt, pieces[:, 0] + min_words, pieces[:, 1])
-        digests = _digests(shingles, np.column_stack([pieces[:, 0], signed_stops - shingle_words + 1]))
+        is_banded = paragraphs[:, 1] - paragraphs[:, 0] >= shingle_words
+        shingles = _shingle_hashes(runs.word_hashes, shingle_words)
+        buckets = _buckets(shingles, paragraphs[is_banded] - [0, shingle_words - 1], banding)
+        of_paragraphs = {"digest": runs.digests(paragraphs), "buckets": _lists(buckets, is_banded * banding.bands)}
+        of_spans = {"anchor": pa.array(anchors), "hash": pa.array(runs.hashes(*spans.T))}
         return {
             "doc_id": rows["doc_id"].take(text),
             "start": pieces[:, 0] - words.offsets[text],
             "stop": pieces[:, 1] - words.offsets[text],
-            "digest": cut_bytes(digests, 16 * np.arange(len(pieces) + 1)),
-            "buckets": pa.ListArray.from_arrays(bucket_offsets, buckets.ravel(), mask=pa.array(is_excerpt)),
+            **{name: pa.concat_arrays([own, pa.nulls(len(spans), own.type)]) for name, own in of_paragraphs.items()},
+            **{name: pa.concat_arrays([pa.nulls(len(paragraphs), own.type), own]) for name, own in of_spans.items()},
         }
 
-    return map_slices(texts, "text", sign, "doc_id bigint, start int, stop int, digest binary, buckets array<bigint>")
+    schema = "doc_id bigint, start int, stop int, digest binary, buckets array<bigint>, anchor bigint, hash bigint"
+    return map_slices(texts, "text", sign, schema)
 
 
-def quote(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``words`` at each distinct ``doc_id``, ``start`` and ``stop``, joined by spaces. Only they leave the scan."""
-    wanted = places.groupBy("doc_id").agg(F.collect_set(F.array("start", "stop")).alias("places"))
+def quote(texts: DataFrame, paragraphs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
+    """Look some paragraphs and spans up by their place, in one scan. Only what is needed of them leaves it.
+
+    A paragraph comes with its ``digest`` and its ``words``, joined by spaces. A span comes with ``doc_id``, ``start``,
+    its ``anchor`` and the ``hashes`` of its windows.
+    """
+
+    def placed(rows: DataFrame, is_span: int) -> DataFrame:
+        return rows.select("doc_id", F.array("start", "stop", F.lit(is_span)).alias("place"))
 
     def cut_out(rows: pa.RecordBatch) -> Columns:
-        found = []
-        for row in rows.to_pylist():
-            words = row["text"].encode().lower().split()
-            found += [(row["doc_id"], low, high, b" ".join(words[max(low, 0) : high])) for low, high in row["places"]]
-        return dict(zip(["doc_id", "start", "stop", "words"], map(list, zip(*found))))
+        words, text = Words(rows["text"]), members_of(rows["places"].value_lengths().to_numpy())[0]
+        start, stop, is_span = rows["places"].flatten().flatten().to_numpy().reshape(-1, 3).T
+        runs, lows, highs = _Runs(words), words.offsets[text] + start, words.offsets[text] + stop
+        # Another row with the same id may have another text.
+        fits = highs <= words.offsets[text + 1]
+        text, start, lows, highs, is_span = (values[fits] for values in (text, start, lows, highs, is_span))
+        windows = is_span * (highs - lows - window + 1)
+        span, step = members_of(windows)
+        lowered = words.data.tobytes().lower()
+        quoted = zip(words.starts[lows].tolist(), words.ends[highs - 1].tolist(), is_span.tolist())
+        return {
+            "doc_id": rows["doc_id"].take(text),
+            "start": start,
+            "digest": pc.if_else(is_span == 0, runs.digests(np.column_stack([lows, highs])), None),
+            "words": [None if skipped else b" ".join(lowered[low:high].split()) for low, high, skipped in quoted],
+            "anchor": runs.anchors(np.where(is_span, lows, -1), window),
+            "hashes": _lists(runs.hashes(lows[span] + step, lows[span] + step + window), windows),
+        }
 
+    wanted = placed(paragraphs, 0).union(placed(spans, 1)).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     holders = join_by_id(texts, materialize(wanted))
-    quoted = map_slices(holders, "text", cut_out, "doc_id bigint, start int, stop int, words string")
-    return quoted.dropDuplicates(["doc_id", "start", "stop"])
+    schema = "doc_id bigint, start int, digest binary, words string, anchor bigint, hashes array<bigint>"
+    return map_slices(holders, "text", cut_out, schema)
+
+
+class _Runs:
+    """Hashes of any run of words in constant time, from prefix sums of a polynomial in the words' own hashes."""
+
+    def __init__(self, words: Words):
+        self._offsets, self.word_hashes = words.offsets, words.hashes()
+        rising, self._falling = (np.full(len(words), pow(_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+        self._sums = np.pad(np.cumsum(self.word_hashes * rising), (1, 0))
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return ((self._sums[stops] - self._sums[starts]) * self._falling[starts]).view(np.int64)
+
+    def digests(self, ranges: np.ndarray) -> pa.Array:
+        """128 bits per range: its hash, and a sum over its pairs of neighbouring words."""
+        pairs = np.pad(np.cumsum(mix(mix(self.word_hashes[:-1]) + self.word_hashes[1:])), (1, 0)).view(np.int64)
+        halves = np.column_stack([self.hashes(*ranges.T), pairs[ranges[:, 1] - 1] - pairs[ranges[:, 0]]])
+        return cut_bytes(halves, 16 * np.arange(len(ranges) + 1))
+
+    def anchors(self, starts: np.ndarray, window: int) -> pa.Array:
+        """The anchor of the window at each of ``starts``; null where that is negative."""
+        halves = np.add.outer(starts[starts >= 0], np.arange(window - window // 2 + 1))
+        anchors = np.zeros(len(starts), np.int64)
+        anchors[starts >= 0] = self.hashes(halves, halves + window // 2).min(1)
+        return pa.array(anchors, mask=starts < 0)
+
+    def spans(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """The word ranges of all spans, and their anchors."""
+        positions, reach = np.arange(len(self.word_hashes)), window - window // 2 + 1
+        starts = np.flatnonzero(positions + window <= np.repeat(self._offsets[1:], np.diff(self._offsets)))
+        if not len(starts):
+            return np.empty((0, 2), np.int64), starts
+        halves = positions[: len(positions) - window // 2 + 1]
+        lowest, covered = self.hashes(halves, halves + window // 2), 1
+        while step := min(covered, reach - covered):
+            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+        anchors = lowest[starts]
+        is_new = (anchors[1:] != anchors[:-1]) | (np.diff(starts) > 1)
+        firsts, lasts = np.append(True, is_new), np.append(is_new, True)
+        return np.column_stack([starts[firsts], starts[lasts] + window]), anchors[firsts]
+
+
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values.ravel())
 
 
 def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
@@ -100,12 +166,6 @@ def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _digests(shingles: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-    """Two sums of the hashes in each range, scrambled differently."""
-    sums = [np.pad(np.cumsum(hashes), (1, 0)) for hashes in (shingles, mix(shingles))]
-    return np.column_stack([running[ranges[:, 1]] - running[ranges[:, 0]] for running in sums])
-
-
 def _buckets(shingles: np.ndarray, ranges: np.ndarray, banding: Banding) -> np.ndarray:
     """A row per range with the hash of each band. Multiplying by an odd number permutes the shingle hashes."""
     lengths = ranges[:, 1] - ranges[:, 0]
@@ -117,23 +177,3 @@ def _buckets(shingles: np.ndarray, ranges: np.ndarray, banding: Banding) -> np.n
         band = number // banding.rows
         buckets[:, band] = mix(buckets[:, band] + np.minimum.reduceat(values * factor, starts))
     return buckets.view(np.int64)
-
-
-def _excerpts(words: Words, shingles: np.ndarray, shingle_words: int, length: int) -> np.ndarray:
-    """Word ranges such that any ``length + ANCHOR_REACH - 1`` consecutive words of a text hold one."""
-    text_ends = np.repeat(words.offsets[1:], np.diff(words.offsets))
-    windows = np.flatnonzero(np.arange(len(words)) + length + ANCHOR_REACH - 1 <= text_ends)
-    if not len(windows):
-        return np.empty((0, 2), np.int64)
-    chosen = windows + sliding_window_view(shingles.astype(np.uint32), ANCHOR_REACH).argmin(1)[windows]
-    anchors = chosen[np.diff(chosen, prepend=-1) > 0]
-
-    # In a text that loops, the same excerpt overlaps itself again and again. One range stands for the loop's middle,
-    # where the words around each excerpt are the same too.
-    digests = _digests(shingles, np.column_stack([anchors, anchors + length - shingle_words + 1]))[:, 0]
-    goes_on = (digests[1:] == digests[:-1]) & (np.diff(anchors) < length)
-    loop = offsets_of(~goes_on)
-    firsts, lasts = anchors[np.append(True, ~goes_on)], anchors[np.append(~goes_on, True)]
-    in_middle = np.minimum(anchors - firsts[loop], lasts[loop] - anchors) >= ANCHOR_REACH
-    goes_on &= in_middle[1:] & in_middle[:-1]
-    return np.column_stack([anchors[np.append(True, ~goes_on)], anchors[np.append(~goes_on, True)] + length])

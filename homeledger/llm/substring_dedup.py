@@ -3,34 +3,39 @@
 Paragraphs are signed with MinHash, joined where a band collides, verified by their exact Jaccard similarity and
 clustered by connected components. A cluster stays in its first document and is cut from all others.
 
-That alone misses a passage that was pasted into the middle of different paragraphs. So anchored excerpts are
-matched as well, by their digest, and each passage is widened word by word, across lines, for as long as it agrees
-with an earlier copy. With the defaults, any run of more than 50 words that an earlier document has is cut whole,
-and a paragraph counts from one shingle on, which is five words. Repeats within one document are left alone.
+That alone misses a passage that was pasted into the middle of different paragraphs. So a word is also cut if it lies
+in a run of ``min_words``, across lines or not, that an earlier document has. Such windows are compared by their hashes,
+a whole span at a time, and singly only where documents share an anchor but not the span around it. Repeats within one
+document are left alone.
 """
 
-import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeledger.llm.corpus import identified_texts, join_by_id, texts_of
-from homeledger.llm.paragraph_clusters import cluster_paragraphs
-from homeledger.llm.paragraphs import ANCHOR_REACH, Banding, quote, sign_pieces
+from homeledger.llm.bloom import split_by_membership
+from homeledger.llm.corpus import identified_texts, join_stored, texts_of
+from homeledger.llm.paragraph_clusters import bucket_members, cluster_paragraphs
+from homeledger.llm.paragraphs import Banding, quote, sign_pieces
 from homeledger.llm.tasks import Columns, map_slices
+from homeledger.llm.words import Words, flat_bytes
 from homeledger.operators.skew import broadcast_if_small, join_summary
+from homeledger.session import side_by_side
 from homeledger.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-MIN_WORDS = 32
+MIN_WORDS = 50
+# Shorter lines, such as "Yes." or the last word of a sentence, recur by chance.
+MIN_CHARS = 20
 
-_WORD = re.compile(r"\S+", re.ASCII)
 _PLACE = ["doc_id", "start", "stop"]
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CUT_SCHEMA = """
+    doc_id bigint, text string, removed_words bigint, removed_spans array<struct<start: int, stop: int>>,
+    paragraph_words bigint"""
 
 
 def remove_repeated_passages(
@@ -38,154 +43,118 @@ def remove_repeated_passages(
     threshold: float = MIN_SIMILARITY,
     shingle_words: int = SHINGLE_WORDS,
     min_words: int = MIN_WORDS,
+    min_chars: int = MIN_CHARS,
 ) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``removed_words``, and the ``removed_spans`` of the original's code points.
 
+    Of the removed words, ``paragraph_words`` stood in repeated paragraphs and ``passage_words`` only in repeated runs.
+    A paragraph is compared if its words, joined by spaces, have ``min_chars`` characters; with 0, all are.
+
     Each row gives one row, so repeated rows stay repeated and don't count as repeats of each other. A null text
     comes back empty, and texts of any length are read whole. Rows without ``doc_id`` are not compared and come
-    back unchanged. An empty table stays empty. ``min_words`` is the length of an excerpt, and so the least that is
-    cut from within a paragraph; whole paragraphs may be shorter.
+    back unchanged. An empty table stays empty.
     """
-    if min_words < shingle_words:
-        raise ValueError("an excerpt must have room for one shingle")
-    texts = identified_texts(documents)
-    is_paragraph = F.col("buckets").isNotNull()
-    with _freeing_shuffles(documents.sparkSession):
-        signed = Scratch(documents.sparkSession)
-        pieces = signed.keep(sign_pieces(texts, Banding.tuned(threshold), shingle_words, min_words))
-        excerpts = _recurring(pieces.where(~is_paragraph).withColumnRenamed("digest", "cluster"))
-        paragraphs = _recurring(_clustered(pieces.where(is_paragraph), texts, threshold, shingle_words))
-        signed.clear()
-        copies = _later_copies(paragraphs).union(_passages(excerpts, texts))
-        cuts = materialize(copies.groupBy("doc_id").agg(F.collect_set(F.array("start", "stop")).alias("cuts")))
-
-    def cut(rows: pa.RecordBatch) -> Columns:
-        results = map(_cut_text, rows["text"].to_pylist(), rows["cuts"].to_pylist())
-        text, words, spans = map(list, zip(*results))
-        return {"doc_id": rows["doc_id"], "text": text, "removed_words": words, "removed_spans": spans}
-
-    schema = "doc_id bigint, text string, removed_words bigint, removed_spans array<struct<start: int, stop: int>>"
-    affected = materialize(cuts.select("doc_id"))
-    edited = map_slices(join_by_id(texts, affected).join(cuts, "doc_id", "left"), "text", cut, schema)
-    untouched = join_by_id(texts_of(documents), affected, "anti")
-    return edited.union(untouched.select("doc_id", "text", F.lit(0), F.array()))
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have each write drop its shuffle files when it ends. They would else pile up until garbage is collected."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def _clustered(paragraphs: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """Add each paragraph's ``cluster``. Equal paragraphs are banded and verified as one."""
-    first = F.min(F.struct(*_PLACE, "buckets")).alias("first")
-    distinct = paragraphs.groupBy("digest").agg(F.count("*").alias("copies"), first)
-    distinct = materialize(distinct.select("digest", "copies", "first.*"))
-    clusters = broadcast_if_small(cluster_paragraphs(distinct, texts, threshold, shingle_words))
-    return paragraphs.join(clusters, "digest", "left").withColumn("cluster", F.coalesce("cluster", "digest"))
-
-
-def _recurring(pieces: DataFrame) -> DataFrame:
-    """``cluster`` and place of at least those pieces that are not alone in their cluster."""
-    places, short_key = pieces.select("cluster", *_PLACE), F.xxhash64("cluster")
-    recurring = places.groupBy(short_key.alias("key")).count().where(F.col("count") > 1)
-    recurring = materialize(recurring.select("key"))
-    return materialize(places.join(recurring, short_key == F.col("key"), "left_semi"))
-
-
-def _later_copies(pieces: DataFrame) -> DataFrame:
-    """The places of the pieces whose ``cluster`` an earlier document has."""
-    originals = pieces.groupBy("cluster").agg(F.min("doc_id").alias("original"))
-    return join_summary(pieces, originals, ["cluster"]).where(F.col("doc_id") > F.col("original")).select(_PLACE)
-
-
-def _passages(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
-    """Places that together cover the repeated passages: the stretches of copied excerpts, and their widened ends."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    stretches = materialize(
-        _later_copies(excerpts)
-        .withColumn("is_apart", F.coalesce(F.col("start") > reached, F.lit(True)))
-        .withColumn("stretch", F.count_if("is_apart").over(in_order))
-        .groupBy("doc_id", "stretch")
-        .agg(F.min("start").alias("low"), F.max("stop").alias("high"))
-        .drop("stretch")
+    if min_words < 2:
+        raise ValueError("a passage has at least two words")
+    spark, texts = documents.sparkSession, identified_texts(documents)
+    scratch = Scratch(spark)
+    pieces = scratch.keep(sign_pieces(texts, Banding.tuned(threshold), shingle_words, min_words, min_chars))
+    paragraphs = pieces.select(*_PLACE, "digest", "buckets").where(F.col("digest").isNotNull())
+    members, spans = side_by_side(
+        spark,
+        lambda: bucket_members(paragraphs),
+        lambda: _shared_spans(pieces.select(*_PLACE, "anchor", "hash").where(F.col("anchor").isNotNull()), scratch),
     )
+    quotes = scratch.keep(quote(texts, members, spans.where(~F.col("is_copy")), min_words))
 
-    # A passage ends less than ANCHOR_REACH words from one of its excerpts, so only those so near an end can widen it.
-    ends = stretches.groupBy("doc_id").agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
-    opens = F.exists("lows", lambda low: (F.col("start") - low).between(0, ANCHOR_REACH - 1))
-    closes = F.exists("highs", lambda high: (high - F.col("stop")).between(0, ANCHOR_REACH - 1))
-    sides = F.explode(F.array(F.when(opens, True), F.when(closes, False))).alias("is_before")
-    outer = materialize(excerpts.join(ends, "doc_id").select("cluster", sides).dropna().distinct())
-    widened = _widened(materialize(excerpts.join(broadcast_if_small(outer), "cluster")), texts)
-    return stretches.toDF(*_PLACE).union(widened)
+    def copied_paragraphs() -> DataFrame:
+        quoted = scratch.keep(quotes.select("digest", "words").dropna().dropDuplicates(["digest"]))
+        return _later_paragraphs(paragraphs, cluster_paragraphs(members, quoted, threshold, shingle_words))
 
+    whole, windows = side_by_side(spark, copied_paragraphs, lambda: _later_windows(quotes, min_words))
+    cuts = materialize(_cuts(whole, spans.where("is_copy").select(_PLACE).union(windows)))
+    scratch.clear()
+    placed = texts_of(documents).join(broadcast_if_small(cuts), "doc_id", "left").fillna(0, cuts.columns[2:])
+    edited = map_slices(placed, "text", _cut_texts, _CUT_SCHEMA)
+    return edited.withColumn("passage_words", F.col("removed_words") - F.col("paragraph_words"))
 
-def _widened(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
-    """The words before or after each excerpt, as far as they agree with those of any earlier document's copy.
 
-    Each margin is compared with that of the excerpt's first holder, which may have only a part of the passage. So
-    margins that part from it by the same word are matched with each other too, by a hash of each further length.
-    """
-    is_before, edge, length = F.col("is_before"), F.col("edge"), F.col("length")
-
-    def beside_edge(count: Column | int) -> dict[str, Column]:
-        start = F.when(is_before, edge - count).otherwise(edge)
-        return {"start": start, "stop": start + count}
-
-    def outwards(words: str) -> Column:
-        return F.when(is_before, F.reverse(F.split(words, " "))).otherwise(F.split(words, " "))
-
-    margins = excerpts.withColumn("edge", F.when(is_before, F.col("start")).otherwise(F.col("stop")))
-    margins = margins.withColumns({"cluster": F.xxhash64("cluster", is_before), **beside_edge(ANCHOR_REACH)})
-    quoted = materialize(margins.join(quote(texts, margins).where(F.col("words") != ""), _PLACE))
-
-    firsts = quoted.groupBy("cluster").agg(F.min(F.struct("doc_id", "words")).alias("first"))
-    differs, size = F.col("words") != F.col("first.words"), F.size(F.split("words", " "))
-    agreements = F.zip_with(outwards("words"), outwards("first.words"), lambda one, other: one.eqNullSafe(other))
-    compared = materialize(
-        join_summary(quoted, firsts, ["cluster"]).select(
-            *["cluster", "doc_id", "is_before", "edge"],
-            (F.col("doc_id") > F.col("first.doc_id")).alias("is_later"),
-            F.when(differs, F.array_position(agreements, False) - 1).otherwise(size).cast("int").alias("length"),
-            F.when(differs, F.col("words")).alias("words"),
+def _holders(pieces: DataFrame, *keys: str) -> DataFrame:
+    return pieces.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+
+
+def _after_the_first(pieces: DataFrame, holders: DataFrame, *keys: str) -> DataFrame:
+    """The places of the pieces that stand in another document than their ``first`` one."""
+    firsts = materialize(holders.where(F.col("first") < F.col("last")).select(*keys, "first"))
+    return join_stored(pieces, firsts, list(keys)).where(F.col("doc_id") > F.col("first")).select(_PLACE)
+
+
+def _later_paragraphs(paragraphs: DataFrame, clusters: DataFrame) -> DataFrame:
+    named = paragraphs.join(broadcast_if_small(clusters), "digest", "left")
+    clustered = named.select(*_PLACE, F.coalesce("cluster", "digest").alias("cluster"))
+    return _after_the_first(clustered, _holders(clustered, "cluster"), "cluster")
+
+
+def _shared_spans(spans: DataFrame, scratch: Scratch) -> DataFrame:
+    """The spans of which an earlier document has a copy, and the others whose anchor also occurs amid other words."""
+    recurring = scratch.keep(spans.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
+    likely = scratch.keep(split_by_membership(spans, recurring, "anchor")[1])
+    is_contested = (F.min("hash") != F.max("hash")) & (F.min("doc_id") != F.max("doc_id"))
+    anchors = likely.groupBy("anchor").agg(is_contested.alias("is_contested")).where("is_contested")
+    judged = join_summary(likely, _holders(likely, "anchor", "hash"), ["anchor", "hash"])
+    judged = join_summary(judged, anchors, ["anchor"], "left").withColumn("is_copy", F.col("doc_id") > F.col("first"))
+    return scratch.keep(judged.where(F.col("is_copy") | F.col("is_contested")).select(*_PLACE, "is_copy"))
+
+
+def _later_windows(quotes: DataFrame, length: int) -> DataFrame:
+    exploded = quotes.select("doc_id", "start", "anchor", F.posexplode("hashes").alias("step", "hash"))
+    start = F.col("start") + F.col("step")
+    windows = exploded.withColumns({"start": start, "stop": start + length})
+    return _after_the_first(windows, _holders(windows, "hash", "anchor"), "hash", "anchor")
+
+
+def _cuts(paragraphs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Per document, the ``stretches`` of words that these places cover, and how many words they and paragraphs have."""
+    length, in_order = F.col("stop") - F.col("start"), Window.partitionBy("doc_id").orderBy("start", "stop")
+    places = paragraphs.withColumn("whole", length).union(passages.withColumn("whole", F.lit(0)))
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        places.repartition("doc_id")
+        .distinct()
+        .withColumn("is_apart", F.coalesce(F.col("start") > reached, F.lit(True)))
+        .withColumn("stretch", F.count_if("is_apart").over(in_order))
+        .groupBy("doc_id", "stretch")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("whole").alias("whole"))
+        .groupBy("doc_id")
+        .agg(
+            F.sort_array(F.collect_list(F.array("start", "stop"))).alias("stretches"),
+            F.sum(length).alias("removed_words"),
+            F.sum("whole").alias("paragraph_words"),
         )
     )
 
-    prefix = F.xxhash64("cluster", F.expr("substring_index(words, ' ', if(is_before, -length, length))"))
-    parting = compared.where(length < size).withColumn("length", length + 1).withColumn("branch", prefix)
-    shared = parting.groupBy("branch").count().where(F.col("count") > 1)
-    longer = join_summary(parting, shared, ["branch"]).withColumn("length", F.explode(F.sequence(length, size)))
-    longer = materialize(longer.withColumns({"cluster": prefix, **beside_edge(length)}).select("cluster", *_PLACE))
-    like_first = compared.where(F.col("is_later") & (length > 0)).withColumns(beside_edge(length))
-    return like_first.select(_PLACE).union(_later_copies(longer))
-
 
-def _cut_text(text: str, cuts: list[list[int]] | None) -> tuple[str, int, list[tuple[int, int]]]:
+def _cut_texts(rows: pa.RecordBatch) -> Columns:
     """A stretch takes along the white space on one side: that with fewer line breaks, so paragraphs stay apart."""
-    if not cuts:
-        return text, 0, []
-    words = list(_WORD.finditer(text))
-    stretches: list[list[int]] = []
-    for start, stop in sorted(cut for cut in cuts if cut[1] <= len(words)):
-        if stretches and start <= stretches[-1][1]:
-            stretches[-1][1] = max(stretches[-1][1], stop)
-        else:
-            stretches.append([start, stop])
-
-    spans = []
-    for start, stop in stretches:
-        low, high = words[start].start(), words[stop - 1].end()
-        before, after = words[start - 1].end() if start else 0, words[stop].start() if stop < len(words) else len(text)
-        takes_before = stop == len(words) or text.count("\n", before, low) < text.count("\n", high, after)
-        spans.append((before, high) if start and takes_before else (low, after))
-    borders = [0, *(border for span in spans for border in span), len(text)]
-    remaining = "".join(text[low:high] for low, high in zip(borders[::2], borders[1::2]))
-    return remaining, sum(stop - start for start, stop in stretches), spans
+    is_cut = rows["stretches"].is_valid()
+    texts = rows["text"].filter(is_cut)
+    words, remaining, spans = Words(texts), [], []
+    data, limits = words.data.tobytes(), zip(pairwise(flat_bytes(texts)[1]), pairwise(words.offsets))
+    for stretches, ((opening, closing), (first, beyond)) in zip(rows["stretches"].drop_null().to_pylist(), limits):
+        borders = [opening]
+        for start, stop in stretches:
+            is_last, low, high = first + stop == beyond, first + start, first + stop
+            if high <= beyond:
+                before, after = words.ends[low - 1] if start else opening, closing if is_last else words.starts[high]
+                low, high = words.starts[low], words.ends[high - 1]
+                takes_before = is_last or data.count(b"\n", before, low) < data.count(b"\n", high, after)
+                borders += (before, high) if start and takes_before else (low, after)
+        parts = [data[low:high].decode() for low, high in pairwise([*borders, closing])]
+        places = list(accumulate(map(len, parts)))
+        remaining.append("".join(parts[::2]))
+        spans.append(list(zip(places[::2], places[1::2])))
+    spans = iter(spans)
+    return {name: rows[name] for name in ("doc_id", "removed_words", "paragraph_words")} | {
+        "text": pc.replace_with_mask(rows["text"], is_cut, pa.array(remaining, rows["text"].type)),
+        "removed_spans": [next(spans) if has_any else [] for has_any in is_cut.to_pylist()],
+    }

@@ -1,6 +1,8 @@
 """Planted paragraphs and passages go from all documents but the first, and nothing else does."""
 
 import random
+import re
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -11,6 +13,8 @@ from homeledger.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, edited, prose, smallest_connected
 from tests.support.tables import assert_same_rows
 
+SHOWN = ["doc_id", "text", "removed_words"]
+
 
 def runs_of(text, length):
     parts = text.encode().lower().split()
@@ -21,18 +25,61 @@ def is_similar(one, other):
     return 5 * len(one & other) >= 4 * len(one | other)
 
 
+def slow_cuts(texts, min_words=50, min_chars=20):
+    """Per document, the numbers of its words in repeated paragraphs and in repeated runs, without any hashing."""
+    lines, holders, seen, cuts = [], defaultdict(list), set(), {}
+    for doc_id, text in sorted(texts.items()):
+        said = []
+        for line in text.encode().lower().split(b"\n"):
+            places = range(len(said), len(said := said + line.split()))
+            if places and len(b" ".join(line.split()).decode()) >= min_chars:
+                lines.append((doc_id, places, runs_of(line.decode(), min(5, len(places)))))
+        runs = [tuple(said[start : start + min_words]) for start in range(len(said) - min_words + 1)]
+        starts = [start for start, run in enumerate(runs) if run in seen]
+        cuts[doc_id] = set(), {start + step for start in starts for step in range(min_words)}
+        seen.update(runs)
+    for number, (_, _, shingles) in enumerate(lines):
+        for shingle in shingles:
+            holders[shingle].append(number)
+    pairs = {pair for numbers in holders.values() for pair in combinations(numbers, 2)}
+    links = [(one, other) for one, other in pairs if is_similar(lines[one][2], lines[other][2])]
+    for number, first in smallest_connected(range(len(lines)), links).items():
+        if lines[number][0] != lines[first][0]:
+            cuts[lines[number][0]][0].update(lines[number][1])
+    return cuts
+
+
+def assert_cut_as_slowly(rows, texts, **options):
+    expected = slow_cuts(texts, **options)
+    assert len(rows) == len(expected)
+    for row in rows:
+        starts = [word.start() for word in re.finditer(r"\S+", texts[row.doc_id], re.ASCII)]
+        removed = {word for low, high in row.removed_spans for word, at in enumerate(starts) if low <= at < high}
+        paragraphs, passages = expected[row.doc_id]
+        assert removed == paragraphs | passages, row.doc_id
+        assert (row.paragraph_words, row.passage_words) == (len(paragraphs), len(passages - paragraphs))
+
+
+def test_texts_of_very_few_words_with_no_lower_limit(table):
+    dice = random.Random(3)
+    said = [dice.choices(["a ", "a ", "A ", "é ", "b\n"], k=dice.randrange(150)) for _ in range(80)]
+    texts = dict(enumerate(map("".join, said)))
+    rows = remove_repeated_passages(table("documents", texts.items()), min_words=11, min_chars=0).collect()
+    assert_cut_as_slowly(rows, texts, min_words=11, min_chars=0)
+
+
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
-    long_runs, short_runs, cut = set(), set(), 0
-    for row in sorted(jobs.cut_repeated_passages(spark, sample_dir).collect()):
+    long_runs, cut = set(), 0
+    rows = sorted(jobs.cut_repeated_passages(spark, sample_dir).collect())
+    assert_cut_as_slowly(rows, sample_texts)
+    for row in rows:
         original = sample_texts[row.doc_id]
         borders = [0, *(border for span in row.removed_spans for border in span), len(original)]
         pieces = [original[start:stop] for start, stop in zip(borders[::2], borders[1::2])]
         assert "".join(pieces) == row.text
         assert len(row.text.encode().split()) + row.removed_words == len(original.encode().split())
         assert not any(runs_of(piece, 51) & long_runs for piece in pieces)
-        assert all(runs_of(original[start:stop], 5) & short_runs for start, stop in row.removed_spans)
         long_runs |= runs_of(original, 51)
-        short_runs |= runs_of(original, 5)
         cut += row.removed_words > 0
     assert 0 < cut < len(sample_texts) / 2
 
@@ -40,14 +87,14 @@ def test_the_sample_corpus(spark, sample_dir, sample_texts):
 def test_a_passage_is_cut_exactly_wherever_it_was_pasted(table):
     dice, documents, expected = random.Random(6), [], []
     for number in range(90):
-        length = [31, 51, 120][number % 3]
+        length = [31, 51, 120, 49, 50][number % 5]
         passage = prose(length, f"passage {number % 30}")
         before, after = prose(dice.randint(60, 99), f"before {number}"), prose(dice.randint(60, 99), f"after {number}")
         documents.append((number, f"Title\n{before} b{number} {passage.title()} a{number} {after}\nThe end"))
-        is_cut = length > 50 and number >= 30
+        is_cut = length >= 50 and number >= 30
         remaining = f"Title\n{before} b{number} a{number} {after}\nThe end" if is_cut else documents[-1][1]
         expected.append((number, remaining, length * is_cut))
-    assert_same_rows(remove_repeated_passages(table("documents", documents)).drop("removed_spans").collect(), expected)
+    assert_same_rows(remove_repeated_passages(table("documents", documents)).select(SHOWN).collect(), expected)
 
 
 def test_a_passage_of_several_lines_is_cut_whole(table):
@@ -62,7 +109,7 @@ def test_a_passage_of_several_lines_is_cut_whole(table):
             documents.append((doc_id, f"{before} {text} {after}"))
         expected += [(*documents[-3], 0), (doc_id, f"{before} {after}", 80)]
     found = remove_repeated_passages(table("documents", documents)).where("doc_id % 3 != 1")
-    assert_same_rows(found.drop("removed_spans").collect(), expected)
+    assert_same_rows(found.select(SHOWN).collect(), expected)
 
 
 def test_a_loop_is_cut_to_its_last_word(table):
@@ -75,13 +122,14 @@ def test_short_paragraphs_are_cut_too(table):
     short, longer = prose(5, "short"), prose(31, "longer")
     documents = [(1, f"{short}\n{longer}"), (2, f"one\n{edited(longer, 30)}\ntwo\n{short}"), (3, short)]
     documents += [(4, f"within {short} a line"), (5, edited(longer, 15))]
-    remaining = {2: "one\ntwo", 3: ""}
+    documents += [(number, f"{'東京都' * 212}\nAll rights reserved worldwide\nYes.") for number in (6, 7)]
+    remaining = {2: "one\ntwo", 3: "", 7: "Yes."}
     found = remove_repeated_passages(table("documents", documents)).select("doc_id", "text")
     assert_same_rows(found.collect(), [(doc_id, remaining.get(doc_id, text)) for doc_id, text in documents])
 
 
 def test_clusters_in_crowded_buckets_equal_those_of_all_pairs(table, monkeypatch):
-    # With these bands all variants of a paragraph collide, and excerpts are as long as the paragraphs.
+    # With these bands all variants of a paragraph collide, and no document is as long as a passage.
     monkeypatch.setattr(Banding, "tuned", lambda threshold: Banding(bands=12, rows=1))
     dice, paragraphs = random.Random(7), []
     for number in range(240):
@@ -94,7 +142,7 @@ def test_clusters_in_crowded_buckets_equal_those_of_all_pairs(table, monkeypatch
 
     documents = [(number, f"own {number}\n\n{text}\nend {number}") for number, text in enumerate(paragraphs)]
     expected = [(number, text if number in firsts else f"own {number}\n\nend {number}") for number, text in documents]
-    remaining = remove_repeated_passages(table("documents", documents), min_words=70).select("doc_id", "text")
+    remaining = remove_repeated_passages(table("documents", documents), min_words=89).select("doc_id", "text")
     assert_same_rows(remaining.collect(), expected)
     assert 30 < len(firsts) < len(set(paragraphs)) - 30
 
@@ -109,7 +157,7 @@ def test_pairs_right_at_the_threshold_collide(table):
     originals = [prose(49, number) for number in range(1_000)]
     assert len(runs_of(originals[0], 5) ^ runs_of(edited(originals[0], 20), 5)) == 10
     documents = table("documents", enumerate(f"{text}\n{edited(text, 20)}" for text in originals))
-    pieces = sign_pieces(documents.select("doc_id", "text"), Banding.tuned(0.8), 5, 32).dropna()
+    pieces = sign_pieces(documents.select("doc_id", "text"), Banding.tuned(0.8), 5, 32).dropna(subset="digest")
     buckets = [set(row.buckets) for row in sorted(pieces.collect())]
     assert sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2])) >= 990
 
