@@ -25,9 +25,9 @@ _LAST_TURN = 2**63 - 1
 _SPANS = "array<struct<start: int, length: int>>"
 
 
-def estimate_tokens(text: Column) -> Column:
-    """A token per four bytes, which is about what subword vocabularies reach on prose."""
-    return F.ceil(F.octet_length(text) / 4)
+def estimate_tokens(text: Column, bytes_per_token: float = 4) -> Column:
+    """Four bytes per token is about what a vocabulary reaches on prose in its own language. Others need more tokens."""
+    return F.ceil(F.octet_length(text) / bytes_per_token)
 
 
 def format_conversations(
@@ -35,13 +35,15 @@ def format_conversations(
     budget: int = BUDGET_TOKENS,
     history: int = HISTORY_TOKENS,
     count_tokens: Callable[[Column], Column] = estimate_tokens,
+    counts_column: str | None = None,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into a row per window.
 
-    A window has ``conv_id``, ``window_index`` (from 0), its ``text``, the ``loss_spans`` (code points from 0),
-    the number of ``repeated_turns`` that it starts with, ``n_tokens`` and ``over_budget``. ``count_tokens`` is
-    given a whole formatted turn. No turn is ever cut: one that doesn't fit beside the system turn has a window
-    of its own, which is marked as over budget.
+    A window has ``conv_id``, ``window_index`` (from 0), its ``text``, the ``loss_spans`` (code points from 0), the
+    number of ``repeated_turns`` that it starts with, ``n_tokens`` and ``over_budget``. ``count_tokens`` is given a
+    whole formatted turn. A ``counts_column`` with the true number of tokens in each text takes the place of that
+    estimate, except for the turn's marks and where it is null. No turn is ever cut: one that doesn't fit beside the
+    system turn has a window of its own, which is marked as over budget.
 
     A null role or text is empty, and a null turn comes last. Rows with the same turn are ordered by role and
     text, and repeated rows are repeated turns. Rows without ``conv_id`` belong to no conversation and are left
@@ -50,12 +52,15 @@ def format_conversations(
     if budget < 1 or history < 0:
         raise ValueError("the budget must be positive, and the history not negative")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    counted = (F.col(counts_column) if counts_column else F.lit(None)).cast("bigint").alias("tokens")
     rows = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), F.struct(role, text).alias("entry")
+        "conv_id", F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), F.struct(role, text).alias("entry"), counted
     )
     conversations = OrderedGroups(rows, ["conv_id"], ["turn", "entry"])
 
-    tokens = F.greatest(count_tokens(_formatted(F.col("entry"))), F.lit(1)).cast("bigint")
+    entry = F.col("entry")
+    with_marks = F.col("tokens") + count_tokens(F.concat(_opening(entry), F.lit(TURN_END)))
+    tokens = F.greatest(F.coalesce(with_marks, count_tokens(_formatted(entry))), F.lit(1)).cast("bigint")
     summed = conversations.annotate(
         rows.withColumn("tokens", tokens),
         sums_before={"before": F.col("tokens")},

@@ -13,7 +13,8 @@ A sketch has more hashes than a contained item may lack, so no contained item is
 many items share would pair each of them with every document that has it. Its hashes therefore come last, and enter
 a sketch only if stock phrases alone could make the item count as contained.
 
-Words are runs of letters, marks and digits, in any case. An item with fewer words than a shingle is searched as
+Words are runs of letters, marks and digits, in any case. In scripts without spaces a whole clause is thus one word,
+and an item that begins or ends in the middle of one is missed. An item with fewer words than a shingle is searched as
 a whole. Null, empty and wordless texts neither match nor are matched, and texts of any length are read whole.
 Rows without an id are not compared, repeated rows count once, and an empty table gives no matches.
 """

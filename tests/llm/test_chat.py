@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +73,37 @@ def test_windows_keep_every_rule(table, chats):
     assert sum(window.repeated_turns > 1 for window in windows) > 20
 
 
+def slow_borders(sizes, has_system):
+    """Per window, how many turns it repeats and how many are new, by moving one stretch along the conversation."""
+    room = max(BUDGET - sizes[0] * has_system, 1)
+    overlap, borders = min(HISTORY, room // 2), [0, *accumulate(sizes[has_system:])]
+    spans, opening = {}, 0
+    for start, stop in pairwise(borders):
+        while stop > opening + room:
+            opening += room - overlap
+        spans.setdefault((opening, start >= opening), []).append((start, stop))
+    previous = []
+    for span in spans.values():
+        history = [start for start, _ in previous if start >= max(span[0][0] - overlap, span[-1][1] - room)]
+        yield len(history) + has_system if previous else 0, len(span) + (has_system and not previous)
+        previous = span
+
+
+def test_window_borders_equal_those_of_a_plain_loop(table, chats):
+    for conv_id, own in groupby(windows_of(table("conversations", chats)), lambda window: window.conv_id):
+        own = list(own)
+        sizes = [len(turn) for window in own for turn in formatted_turns(window)[window.repeated_turns :]]
+        assert [(window.repeated_turns, len(window.turns)) for window in own] == list(slow_borders(sizes, conv_id % 2))
+
+
+def test_true_token_counts_decide_where_they_are_given(table):
+    turns = table("conversations", [(1, turn, "user", "hi") for turn in range(3)])
+    counted = turns.withColumn("tokens", F.when(F.col("turn") < 2, 200))
+    windows = sorted(format_conversations(counted, BUDGET, 0, F.length, counts_column="tokens").collect())
+    marks = len("<turn user></turn>\n")
+    assert [window.n_tokens for window in windows] == [200 + marks, 200 + marks, 2 + marks]
+
+
 def test_a_conversation_cut_into_slices_gives_the_same_windows(table, chats, request):
     turns = table("conversations", chats + ODD_TURNS[:-1])
     whole = windows_of(turns)
