@@ -1,8 +1,8 @@
 """Reads one HTML page into a flat list of elements, inside a Spark task.
 
 Spark's XPath functions reject ordinary HTML, so this is the one step that needs Python. It recovers
-from what crawled pages get wrong as browsers do: unclosed and stray tags, any case and quoting, and
-input that is cut off. It does not reopen misnested inline tags or move stray content out of tables.
+from what crawled pages get wrong as browsers do: unclosed, stray and misnested tags, any case and quoting,
+and input that is cut off. It does not reopen inline tags after their block or move stray content out of tables.
 """
 
 import re
@@ -21,13 +21,14 @@ _BLOCKS = _HEADINGS | frozenset(
 )
 _SCOPES = frozenset("button caption object table td th".split())
 _STRUCTURE = _BLOCKS | _SCOPES
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_TABLE_PARTS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
 _FOREIGN = ("svg", "math")
 _LEAVE_FOREIGN = _HEADINGS | frozenset("b blockquote br div em hr i img li ol p small span strong table ul".split())
 
 # Start tags that end an open element: (the tags that are ended, the tags that shield them).
 _ITEM_SHIELDS = _STRUCTURE - {"address", "div", "p"}
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _STRUCTURE),
     "li": ({"li"}, _ITEM_SHIELDS),
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SHIELDS)),
@@ -36,10 +37,12 @@ _IMPLIED_ENDS = {
 
 # The open tags that an end tag cannot reach past. Inline end tags stop at all of _STRUCTURE.
 _END_SHIELDS = {
-    **dict.fromkeys(_STRUCTURE | {"a", "b", "em", "i", "small", "strong"}, _SCOPES - {"button"}),
-    **dict.fromkeys(("caption", "table", "tbody", "td", "tfoot", "th", "thead", "tr"), {"table"}),
+    **dict.fromkeys(_STRUCTURE | _FORMATTING, _SCOPES - {"button"}),
+    **dict.fromkeys(_TABLE_PARTS | {"table"}, {"table"}),
     "li": _SCOPES | {"ol", "ul"},
 }
+# By the standard, a formatting element outlives its end tag if so many blocks are open within it.
+_TOO_MANY_BLOCKS = 8
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
@@ -57,7 +60,7 @@ _INNER_SCRIPT = r"<script[\s/>] (?:[^<-]++ | (?!-->|</script[\s/>]).)*+ (?:</scr
 _SCRIPT_COMMENT = rf"<!(?=--) (?:[^<-]++ | {_INNER_SCRIPT} | (?!-->|</script[\s/>]).)*+"
 _HIDDEN_CONTENT = {
     tag: re.compile(rf"(?:[^<]++ | {_SCRIPT_COMMENT + '|' if tag == 'script' else ''} <(?!/{tag}[\s/>]))*+", _FLAGS)
-    for tag in "iframe noembed noframes noscript script style template textarea title xmp".split()
+    for tag in "iframe noembed noframes noscript script style textarea title xmp".split()
 }
 # In SVG and MathML it also ends with the drawing or formula.
 _HIDDEN_FOREIGN_CONTENT = {
@@ -112,8 +115,10 @@ class Page:
         self._texts, self._open = texts, still_open = [], [self.root]
         # Where each tag stands among the open elements, so that none has to search through them.
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
+        self._ended_forms: list[int] = []
+        self._copies: dict[Element, list[Element]] = {}
         html = html.replace("\r\n", "\n").replace("\r", "\n")
-        in_text, position = False, 0
+        in_text, position, templates = False, 0, 0
         while token := _TOKEN.search(html, position):
             slash, tag, source, complete, text = token.groups("")
             tag, position = tag.lower(), token.end()
@@ -124,17 +129,23 @@ class Page:
                 if not (self._is_foreign() and source.endswith("/")):
                     content = _HIDDEN_FOREIGN_CONTENT if self._is_foreign() else _HIDDEN_CONTENT
                     text, position = "", content[tag].match(html, position - len(text)).end()
-            elif not slash:
-                self._start(tag, source)
-            elif tag == still_open[-1].tag:
+            elif tag == "template" and (templates or not slash and not self._is_foreign()):
+                texts.append("")
+                templates += -1 if slash else 1
+            elif templates:
+                continue
+            elif slash and tag == still_open[-1].tag:
                 self._close_innermost()
-            elif not self._end(tag) and in_text:
+            elif not (self._end(tag) if slash else self._start(tag, source)) and in_text:
                 text = texts.pop() + text
-            if in_text := text != "":
+            if in_text := text != "" and not templates:
                 texts.append(text)
 
     def inside(self, element: Element) -> list[Element]:
-        return self._elements[element.start : element.end]
+        found = self._elements[element.start : element.end]
+        if not self._copies:
+            return found
+        return [each for outer in [element, *found] for each in [outer, *reversed(self._copies.get(outer, ()))]][1:]
 
     def texts(self, element: Element) -> list[str]:
         return [decode(text) for text in self._texts[element.text_start : element.text_end]]
@@ -144,18 +155,23 @@ class Page:
         texts = (decode(self._texts[at]).strip() for at in reversed(range(element.text_start)))
         return next(filter(None, texts), "")
 
-    def _start(self, tag: str, source: str) -> None:
+    def _start(self, tag: str, source: str) -> bool:
+        """Apply a start tag and tell whether it meant anything. Cells need a table, and forms don't nest."""
         while tag in _LEAVE_FOREIGN and self._is_foreign():
             self._close(_FOREIGN, ())
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
+            if tag == "form" and self._depths[tag][-1]:
+                return False
             if self._depths["p"][-1]:
                 self._close(("p",), _STRUCTURE)
             if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
                 self._close(_HEADINGS, ())
-        elif tag in _FRAME:
-            return
+        elif tag == "a":
+            self._end_formatting(tag)
+        elif tag in _FRAME or tag in _TABLE_PARTS and not self._depths["table"][-1]:
+            return False
         element = Element(tag, source, self._open[-1], len(self._elements) + 1, len(self._texts))
         self._elements.append(element)
         if tag in _VOID or source.endswith("/") and (tag in _FOREIGN or self._is_foreign()):
@@ -163,6 +179,7 @@ class Page:
         else:
             self._depths[tag].append(len(self._open))
             self._open.append(element)
+        return True
 
     def _is_foreign(self) -> bool:
         """Whether tags here are SVG or MathML, in which ``/>`` ends an element."""
@@ -172,20 +189,63 @@ class Page:
 
     def _end(self, tag: str) -> bool:
         """Apply an end tag and tell whether it meant anything; a stray one doesn't split a text."""
+        if tag in _FORMATTING:
+            return self._end_formatting(tag)
+        if tag == "form":
+            return self._end_form()
         tags = _HEADINGS if tag in _HEADINGS else (tag,)
         return self._close(tags, _END_SHIELDS.get(tag, _STRUCTURE)) or tag in ("p", "br")
 
-    def _close(self, tags: Iterable[str], shields: Iterable[str]) -> bool:
-        """End the innermost open element among ``tags`` and all within it, unless a shield lies within it."""
-        depths = self._depths
-        depth = max([depths[tag][-1] for tag in tags])
-        if not depth or depth < len(self._open) - 1 and any(depths[shield][-1] > depth for shield in shields):
+    def _end_formatting(self, tag: str) -> bool:
+        """The blocks within the element move out of it and stay open. A copy of it wraps what each holds so far."""
+        depth = self._depths[tag][-1] and self._reach((tag,), _END_SHIELDS[tag])
+        if not depth:
             return False
-        while len(self._open) > depth:
+        open_blocks = sum(at > depth for name in _STRUCTURE for at in self._depths[name][-_TOO_MANY_BLOCKS:])
+        source, blocks, ends = self._open[depth].source, [], (len(self._elements), len(self._texts))
+        while len(self._open) > depth and open_blocks < _TOO_MANY_BLOCKS:
+            element = self._open[-1]
             self._close_innermost()
+            element.end, element.text_end = ends
+            if element.tag in _STRUCTURE:
+                copy = Element(tag, source, element, element.start, element.text_start)
+                copy.end, copy.text_end = ends
+                self._copies.setdefault(element, []).append(copy)
+                blocks.append(element)
+                ends = element.start - 1, element.text_start
+        for block in reversed(blocks):
+            block.parent, block.end, block.text_end = self._open[-1], None, None
+            self._depths[block.tag].append(len(self._open))
+            self._open.append(block)
         return True
 
+    def _end_form(self) -> bool:
+        """The form stops counting as open, but what is open within it goes on, and the form ends with that."""
+        depth, before = self._reach(("form",), _END_SHIELDS["form"]), len(self._open)
+        if not depth:
+            return False
+        self._ended_forms.append(self._depths["form"].pop())
+        while len(self._open) > depth and self._open[-1].tag in ("dd", "dt", "li", "p"):
+            self._close_innermost()
+        return len(self._open) < before
+
+    def _reach(self, tags: Iterable[str], shields: Iterable[str]) -> int:
+        """The depth of the innermost open element among ``tags``; 0 if there is none or a shield lies within it."""
+        depths = self._depths
+        depth = max([depths[tag][-1] for tag in tags])
+        return 0 if 0 < depth < len(self._open) - 1 and any(depths[shield][-1] > depth for shield in shields) else depth
+
+    def _close(self, tags: Iterable[str], shields: Iterable[str]) -> bool:
+        """End the element that is within ``_reach``, and all within it."""
+        depth = self._reach(tags, shields)
+        while len(self._open) > depth > 0:
+            self._close_innermost()
+        return depth > 0
+
     def _close_innermost(self) -> None:
         element = self._open.pop()
         self._depths[element.tag].pop()
         element.end, element.text_end = len(self._elements), len(self._texts)
+        if self._ended_forms and self._ended_forms[-1] == len(self._open) - 1:
+            self._depths["form"].append(self._ended_forms.pop())
+            self._close_innermost()

@@ -55,6 +55,23 @@ def marked(html, read=whole_text):
         ('<script><!-- <script></script><p class="x">no --></script><p class="x">yes', ["yes"]),
         ('<script><!-- </script><p class="x">yes<script><!--><script></script> too', ["yes too"]),
         ('<noframes><p class="x"></noframes><noembed><p class="x"></noembed><xmp><p class="x"></xmp>', []),
+        ('<b><div class="x">125</b> 000</div>1', ["125 000"]),
+        ('<font><u><div class="x"><p>1</font>2</u>3</p>4</div>5', ["1234"]),
+        ('<b class="x">a<div>b<p>c</b>d</p></div>e', ["a", "b", "c"]),
+        ('<i><span class="x">a<div>b<span class="x">c</i>d</div>e', ["a", "c"]),
+        ('<a><div class="x">a<a>b</a>c</div>d', ["abc"]),
+        ('<b class="x"><table><td>a</b>b</table>c</b>d', ["abc"]),
+        ('<b><div class="x">' + "<p><button>" * 9 + "a</b>b</div>c", ["ab"]),
+        ('<div class="x"><td>500</div><p>2025</p>', ["500"]),
+        ('<div class="x"><caption><tr><th class="x">500</th>0</div>1', ["5000"]),
+        ('<form><div class="x">125</form> 000</div>1', ["125 000"]),
+        ('<form class="x"><div>a</form>b</div>c', ["ab"]),
+        ('<form><p class="x">a</form>b', ["a"]),
+        ('<span class="x"><form><i>a</form>b</span>c', ["ab"]),
+        ('<form class="x">a<form class="x">b</form>c', ["ab"]),
+        ('<template><template></template><p class="x">no</p></template><p class="x">yes', ["yes"]),
+        ('<p class="x">a<template></p><!-- </template> --><script>"<template>"</script>b</template>c', ["ac"]),
+        ('<p class="x">a</template>b<template>c', ["ab"]),
     ],
 )
 def test_markup_is_read_as_browsers_do(html, texts):
@@ -95,6 +112,7 @@ def test_a_label_outside_any_box_gives_no_value():
 
 
 PIECES = ["<", ">", "</", "/>", "<!--", "-->", "=", '"', "'", " ", "&", "&#", "p", "div", "li", "script", "svg", "1"]
+PIECES += [f"<{slash}{tag}>" for slash in ("", "/") for tag in ("a", "b", "div", "form", "p", "td", "template")]
 
 
 @settings(database=None, deadline=None)
@@ -116,3 +134,10 @@ def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     Page(piece * 50_000)
     assert time.process_time() - started < 10
+
+
+@pytest.mark.parametrize("pieces", [("<b>", "<div>", "</b>"), ("<i><span>", "<p>", "</i>"), ("<form><i>", "</form>")])
+def test_deep_misnesting_takes_linear_time(pieces):
+    started = time.process_time()
+    Page("".join(piece * 30_000 for piece in pieces))
+    assert time.process_time() - started < 10
