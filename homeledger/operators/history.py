@@ -48,7 +48,10 @@ def new_periods(changes: DataFrame) -> DataFrame:
 def with_current_prices(listings: DataFrame, changes: DataFrame) -> DataFrame:
     """Give each repriced listing its last price."""
     repricings = changes.where(F.col("action") == REPRICE)
-    prices = repricings.groupBy("listing_id").agg(F.max_by("price", "day").alias("new_price"))
+    return with_new_prices(listings, repricings.groupBy("listing_id").agg(F.max_by("price", "day").alias("new_price")))
+
+
+def with_new_prices(listings: DataFrame, prices: DataFrame) -> DataFrame:
     updated = listings.join(prices, "listing_id", "left").withColumn("price", F.coalesce("new_price", "price"))
     return updated.select(listings.columns)
 

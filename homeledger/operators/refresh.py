@@ -35,9 +35,9 @@ def live_listings(listings: DataFrame, landed: DataFrame, history: DataFrame) ->
     )
     sources = landed.where(F.col("url").isNotNull()).select("fingerprint", "url", "platform")
     return (
-        listings.join(states, "listing_id", "left")
+        listings.join(sources, "fingerprint")
+        .join(states, "listing_id", "left")
         .where(~F.coalesce("gone", F.lit(False)))
-        .join(sources, "fingerprint")
         .select("listing_id", "url", "platform", "price", "active_history_id", "fingerprint")
     )
 

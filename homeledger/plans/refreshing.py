@@ -1,13 +1,15 @@
 """The third stage: observations of ad URLs update the history and the listings' current prices."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.operators.history import close_periods, new_periods, with_current_prices, with_versions
-from homeledger.operators.keys import last_per_key, touched_by
+from homeledger.operators.corrections import history_corrections, periods_as_of, price_corrections, states_as_of
+from homeledger.operators.history import close_periods, new_periods, with_current_prices, with_new_prices, with_versions
+from homeledger.operators.keys import last_per_key
 from homeledger.operators.pages import of_kind, probe_pages
 from homeledger.operators.refresh import (
     CHECK_ORDER,
@@ -17,15 +19,18 @@ from homeledger.operators.refresh import (
     changes_on,
     check_failed,
     classify,
+    daily_observations,
     live_listings,
     replay,
 )
-from homeledger.operators.skew import is_small
+from homeledger.operators.skew import is_small, join_summary
 from homeledger.plans import replay_log
 from homeledger.plans.quarantine import SKIPPED_LISTINGS
 from homeledger.plans.scraping import read_crawl
 from homeledger.plans.views import PERIOD_COLUMNS, priced_history
 from homeledger.session import side_by_side
+from homeledger.sources.layouts import ranges_of
+from homeledger.sources.schemas import ACTIVE, columns_of
 from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_table, read_tables
 from homeledger.sources.warehouse import Warehouse
@@ -38,21 +43,25 @@ def candidates_in(warehouse: Warehouse) -> DataFrame:
 
 
 def rewrite_with(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply staged changes by rewriting the active history rows, and the listings if any is repriced.
-
-    While the changes are small, this takes no shuffle.
-    """
+    """Apply staged changes by rewriting, in the id ranges that they touch, the active history rows and the prices."""
 
     def write_history() -> None:
-        if not changes.isEmpty():
-            warehouse.settle("listing_history", close_periods(warehouse.read_unsettled("listing_history"), changes))
-            warehouse.insert("listing_history", new_periods(changes), ["listing_id", "valid_from"])
+        if ranges := ranges_of(changes.dropna(subset="active_history_id")):
+            active = warehouse.read_unsettled("listing_history", ranges)
+            warehouse.settle("listing_history", close_periods(active, changes), ranges)
+        warehouse.insert("listing_history", new_periods(changes), ["listing_id", "valid_from"])
 
     def write_prices() -> None:
-        if not changes.where(F.col("action") == REPRICE).isEmpty():
-            warehouse.replace("listings", with_current_prices(warehouse.read("listings"), changes))
+        ranges = ranges_of(changes.where(F.col("action") == REPRICE))
+        warehouse.update("listings", ranges, lambda listings: with_current_prices(listings, changes))
+
+    side_by_side(warehouse.spark, _noting_starts(warehouse, changes), write_history, write_prices)
+
 
-    side_by_side(warehouse.spark, write_history, write_prices)
+def _noting_starts(warehouse: Warehouse, changes: DataFrame) -> Callable[[], None]:
+    """An action that logs the listings' present state, even if it runs while they are being changed."""
+    history, last_id = warehouse.read_unsettled("listing_history"), warehouse.last_ids()["history_id"]
+    return partial(replay_log.note_starts, warehouse, changes, history, last_id)
 
 
 def refresh(
@@ -70,17 +79,22 @@ def refresh(
     actions = classify(candidates_in(warehouse), observations, ignore_errors)
     actions = actions.observe(counts, *action_counts(), F.count_if(is_skipped).alias("skipped"))
     with warehouse.transaction():
+        actions, _ = side_by_side(warehouse.spark, partial(warehouse.stage, actions), warehouse.last_ids)
         if ignore_errors:
-            actions = warehouse.stage(actions)
             skipped = actions.where(is_skipped).select("listing_id", "url", "check_id", "checked_at", "fetch_error")
             warehouse.replace(SKIPPED_LISTINGS, skipped)
-        stage_changes = partial(warehouse.stage, changes_on(actions, run_date))
-        changes, _ = side_by_side(warehouse.spark, stage_changes, warehouse.last_ids)
-        replay_log.note_refresh(warehouse, changes, run_date)
-        rewrite_with(warehouse, changes)
+        side_by_side(
+            warehouse.spark,
+            partial(replay_log.note_refresh, warehouse, actions, run_date),
+            partial(rewrite_with, warehouse, changes_on(actions, run_date)),
+        )
         warehouse.report("refresh", **counts.get)
 
 
+def as_observations(probes: DataFrame) -> DataFrame:
+    return probes.withColumnsRenamed({"fetch_id": "check_id", "fetched_at": "checked_at", "error": "fetch_error"})
+
+
 def latest_probes(store: TableStore, pages: DataFrame, feeds: DataFrame) -> tuple[DataFrame, date | None]:
     """Observations from at least each URL's latest recheck page, and the last day of those, within a transaction.
 
@@ -93,9 +107,8 @@ def latest_probes(store: TableStore, pages: DataFrame, feeds: DataFrame) -> tupl
     latest = store.stage(chosen.observe(seen, last_day).select("fetch_id"))
     if is_small(latest):
         rechecks = rechecks.join(F.broadcast(latest), "fetch_id", "left_semi")
-    names = {"fetch_id": "check_id", "fetched_at": "checked_at", "error": "fetch_error"}
     run_date = seen.get["day"] and date.fromisoformat(seen.get["day"])
-    return probe_pages(rechecks, feeds).withColumnsRenamed(names), run_date
+    return as_observations(probe_pages(rechecks, feeds)), run_date
 
 
 def refresh_from_pages(warehouse: Warehouse, pages: DataFrame, feeds: DataFrame, ignore_errors: bool = False) -> None:
@@ -105,42 +118,86 @@ def refresh_from_pages(warehouse: Warehouse, pages: DataFrame, feeds: DataFrame,
 
 
 def replay_days(
-    warehouse: Warehouse,
-    observations: DataFrame,
-    ignore_errors: bool = False,
-    landed: DataFrame | None = None,
-    is_micro_batch: bool = False,
-) -> None:
-    """Leave history and prices as one refresh per day would, over these and all earlier replayed observations.
+    warehouse: Warehouse, observations: DataFrame, ignore_errors: bool = False, landed: DataFrame | None = None
+) -> DataFrame:
+    """Leave history and prices as one refresh per day would, over these and all earlier observations.
 
     ``landed`` are landing rows that were just loaded; their listings ignore the days before they were scraped.
-    A micro-batch touches few listings, so it looks them up without shuffling a stored table.
+    Returns the ``listing_id``s whose history was altered, which stay readable within an enclosing transaction.
     """
-    spark = warehouse.spark
-    with warehouse.transaction():
-        if landed is not None:
-            warehouse.append(replay_log.LANDING_DAYS, landed.select("fingerprint", "scraped_on"))
-        checks, _ = side_by_side(spark, lambda: replay_log.take_in(warehouse, observations, landed), warehouse.last_ids)
+    spark, daily = warehouse.spark, daily_observations(observations.select(columns_of("observations")))
 
-        candidates = _candidates_checked(warehouse, checks) if is_micro_batch else candidates_in(warehouse)
+    def changes_to(candidates: DataFrame, checks: DataFrame) -> DataFrame:
         watched_from = None
         if replay_log.LANDING_DAYS in warehouse.tables:
             candidates = candidates.join(warehouse.read(replay_log.LANDING_DAYS), "fingerprint", "left")
             watched_from = F.col("scraped_on")
         trusted = checks.where(~check_failed()) if ignore_errors else checks
-        changes = warehouse.stage(replay(candidates, trusted, watched_from))
+        return warehouse.stage(replay(candidates, trusted, watched_from))
 
-        note_starts = partial(warehouse.append, replay_log.STARTS, replay_log.new_starts(warehouse, changes))
-        side_by_side(spark, note_starts, partial(rewrite_with, warehouse, changes))
+    with warehouse.transaction():
+        if landed is not None:
+            warehouse.append(replay_log.LANDING_DAYS, landed.select("fingerprint", "scraped_on"))
+        if replay_log.DAILY_CHECKS not in warehouse.tables:
+            log, _ = side_by_side(spark, lambda: warehouse.append(replay_log.DAILY_CHECKS, daily), warehouse.last_ids)
+            changes = changes_to(candidates_in(warehouse), log.rows)
+            rewrite_with(warehouse, changes)
+            return changes.select("listing_id")
+
+        checks = warehouse.stage(replay_log.checks_to_replay(warehouse, warehouse.stage(daily), landed))
+        news = checks.where(~F.col("is_known")).select(replay_log.LOG_COLUMNS)
+        periods, *_ = side_by_side(
+            spark,
+            partial(_periods_checked, warehouse, checks),
+            partial(warehouse.append, replay_log.DAILY_CHECKS, news),
+            warehouse.last_ids,
+        )
+        states = states_as_of(periods, "fingerprint")
+        return _correct(warehouse, periods, states, changes_to(states, checks)).select("listing_id")
+
+
+def _periods_checked(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
+    """The history of the checked URLs' listings, as of each one's first checked day.
+
+    Each step is staged, so that Spark knows when to broadcast it, and the history is read in their id ranges only.
+    """
+    first_days = checks.groupBy("url").agg(F.min("day").alias("since"))
+    landed = join_summary(warehouse.read("raw_listings").select("fingerprint", "url"), first_days, ["url"])
+    listings = warehouse.read("listings").select("listing_id", "fingerprint", F.col("price").alias("listing_price"))
+    listings = warehouse.stage(listings.join(warehouse.stage(landed), "fingerprint"))
+
+    start = F.struct("active_history_id", "active_until", "start_price", "last_history_id").alias("start")
+    starts = warehouse.read(replay_log.STARTS).select("listing_id", start).join(listings, "listing_id", "left_semi")
+    history = warehouse.read_ranges("listing_history", ranges_of(listings)).join(listings, "listing_id", "left_semi")
+    return warehouse.stage(periods_as_of(listings.join(starts, "listing_id", "left"), history))
+
+
+def _correct(warehouse: Warehouse, periods: DataFrame, states: DataFrame, changes: DataFrame) -> DataFrame:
+    """Make ``changes`` follow on the listings' earlier ``states``, and return the corrections of the history."""
+    table, history_id = "listing_history", F.col("history_id")
+
+    def write_history() -> DataFrame:
+        corrections = warehouse.stage(history_corrections(periods, changes))
+        outdated = corrections.where(history_id.isNotNull())
+        current = corrections.where(F.col("new").isNotNull()).select(history_id, "listing_id", "new.*")
+
+        def without_outdated(history: DataFrame) -> DataFrame:
+            return history.join(outdated.select(history_id), "history_id", "left_anti")
+
+        closed = outdated.where(F.col("old.status") != ACTIVE)
+        ranges, archived = side_by_side(warehouse.spark, partial(ranges_of, outdated), partial(ranges_of, closed))
+        warehouse.update_archive(table, archived, without_outdated)
+        if ranges:
+            rows = without_outdated(warehouse.read_unsettled(table, ranges))
+            warehouse.settle(table, rows.unionByName(current.where(history_id.isNotNull())), ranges)
+        warehouse.insert(table, current.where(history_id.isNull()), ["listing_id", "valid_from"])
+        return corrections
 
+    def write_prices() -> None:
+        prices = warehouse.stage(price_corrections(states, changes))
+        warehouse.update("listings", ranges_of(prices), lambda listings: with_new_prices(listings, prices))
 
-def _candidates_checked(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
-    """The live listings of the checked URLs. Each step is staged, so that Spark knows when to broadcast it."""
-    listings, landed, history = map(warehouse.read, REFRESH_TABLES)
-    landed = warehouse.stage(touched_by(landed.select("fingerprint", "url", "platform"), checks, ["url"]))
-    listings = listings.select("listing_id", "price", "fingerprint").join(landed, "fingerprint", "left_semi")
-    listings = warehouse.stage(listings)
-    return live_listings(listings, landed, history.join(listings, "listing_id", "left_semi"))
+    return side_by_side(warehouse.spark, write_history, write_prices, _noting_starts(warehouse, changes))[0]
 
 
 def refresh_prices(

@@ -1,8 +1,7 @@
-"""What a warehouse remembers of replayed days, so that an observation counts on its day however late it comes.
+"""What a warehouse remembers of the checks it has applied, so that one counts on its day however late it comes.
 
-The log holds each URL's last check of each day, and each listing's state before a replay first changed it. New
-days are simply applied on top. If a check alters a day that isn't after all of its URL's known days, the URL's
-listings are set back to that state and all its days are applied again. Other listings stay as they are.
+The log holds each URL's last check of each day, whether or not it changed anything, and each listing's state before a
+check first changed it. Both tables only grow. With them and the history, any day's state can be told.
 """
 
 from datetime import date
@@ -11,96 +10,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.operators.keys import last_per_key, not_stored, touched_by
-from homeledger.operators.refresh import CHECK_ORDER, DEACTIVATE, REPRICE, daily_observations
-from homeledger.session import side_by_side
+from homeledger.operators.refresh import CHECK_ORDER, SKIP, UNCHECKED
 from homeledger.sources.schemas import ACTIVE, columns_of
 from homeledger.sources.warehouse import Warehouse
 
 DAILY_CHECKS, STARTS, LANDING_DAYS = "daily_checks", "replay_starts", "landing_days"
+LOG_COLUMNS = [*columns_of("observations"), "day"]
 
 
-def take_in(warehouse: Warehouse, observations: DataFrame, newcomers: DataFrame | None = None) -> DataFrame:
-    """Log the observations, set back the listings whose past they alter, and return the daily checks to apply.
+def last_of_each_day(logged: DataFrame) -> DataFrame:
+    return last_per_key(logged, ["url", "day"], CHECK_ORDER)
 
-    The URLs of ``newcomers`` have listings that have seen none of the known days yet, so they count as late.
-    """
-    daily = daily_observations(observations.select(columns_of("observations")))
-    if DAILY_CHECKS not in warehouse.tables:
-        return warehouse.append(DAILY_CHECKS, daily).rows
-    checks = warehouse.stage(_new_or_late(warehouse, warehouse.stage(daily), newcomers))
-    new = checks.where(~F.col("is_known")).select(daily.columns)
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.append(DAILY_CHECKS, new),
-        lambda: _rewind(warehouse, checks.where("late")),
-    )
-    return checks
 
+def checks_to_replay(warehouse: Warehouse, arrived: DataFrame, newcomers: DataFrame | None = None) -> DataFrame:
+    """Each URL's daily checks from the first day on for which ``arrived`` brings news; those have ``is_known`` false.
 
-def _new_or_late(warehouse: Warehouse, arrived: DataFrame, newcomers: DataFrame | None) -> DataFrame:
-    """The daily checks that are new, and all days of the URLs that are ``late``."""
-    url, day = Window.partitionBy("url"), F.col("day")
-    arrived = arrived.withColumn("is_known", F.lit(False))
-    known = warehouse.read(DAILY_CHECKS).withColumn("is_known", F.lit(True))
-    rows = touched_by(known, arrived, ["url"]).unionByName(arrived).withColumn("late", F.lit(False))
+    ``newcomers`` are landing rows whose listings have seen none of the logged days since they were scraped.
+    """
+    day, is_known, by_day = F.col("day"), F.col("is_known"), Window.partitionBy("url").orderBy("day")
+    rows = arrived.withColumns({"is_known": F.lit(False), "since": F.lit(None).cast("date")})
     if newcomers is not None:
-        rows = rows.unionByName(touched_by(known, newcomers, ["url"]).withColumn("late", F.lit(True)))
-
-    about_url = {"last_known": F.max(F.when(F.col("is_known"), day)).over(url), "late": F.bool_or("late").over(url)}
-    daily = last_per_key(rows.withColumns(about_url), ["url", "day"], [*CHECK_ORDER, "is_known"])
-    alters_the_past = F.coalesce(~F.col("is_known") & (day <= F.col("last_known")), F.lit(False))
-    daily = daily.withColumn("late", F.col("late") | F.bool_or(alters_the_past).over(url))
-    return daily.where(F.col("late") | ~F.col("is_known"))
-
-
-def _rewind(warehouse: Warehouse, late: DataFrame) -> None:
-    """Set the listings of the ``late`` URLs back to their state before any replay."""
-    if late.isEmpty():
-        return
-    starts = warehouse.stage(touched_by(warehouse.read(STARTS), late, ["url"]))
-    if starts.isEmpty():
-        return
-    # The highest ids must be known before any row goes, so that none is given out twice.
-    warehouse.last_ids()
-
-    stays, was_active = F.col("last_history_id").isNull(), F.col("history_id") == F.col("active_history_id")
-    history = (
-        warehouse.read("listing_history")
-        .join(starts, "listing_id", "left")
-        .where(stays | (F.col("history_id") <= F.col("last_history_id")))
-        .withColumn("status", F.when(was_active, ACTIVE).otherwise(F.col("status")))
-        .withColumn("valid_to", F.when(was_active, F.col("active_until")).otherwise(F.col("valid_to")))
-    )
-    listings = warehouse.read("listings").join(starts, "listing_id", "left")
-    listings = listings.withColumn("price", F.when(stays, F.col("price")).otherwise(F.col("start_price")))
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.rewrite("listing_history", history.select(columns_of("listing_history"))),
-        lambda: warehouse.rewrite("listings", listings.select(columns_of("listings"))),
-    )
-
-
-def new_starts(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """The present state of the listings that ``changes``, not yet written, are the first to change."""
+        landings = newcomers.groupBy("url").agg(F.min("scraped_on").alias("day")).withColumn("since", day)
+        rows = rows.unionByName(landings, allowMissingColumns=True)
+    first_day = F.date_from_unix_date(F.lit(rows.agg(F.unix_date(F.min(day))).first()[0]))
+    known = touched_by(warehouse.read(DAILY_CHECKS).where(day >= first_day), rows, ["url"])
+    rows = rows.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+
+    rows = rows.withColumn("since", F.min("since").over(Window.partitionBy("url"))).dropna(subset="check_id")
+    daily = last_per_key(rows, ["url", "day"], [*CHECK_ORDER, "is_known"])
+    # A refresh applies a URL's latest check however old it is. Once a newer one is known, it would have taken that.
+    is_latest = F.struct(*CHECK_ORDER) == F.max(F.struct(*CHECK_ORDER)).over(by_day)
+    is_affected = F.bool_or(~is_known).over(by_day) | F.coalesce(day >= F.col("since"), F.lit(False))
+    return daily.withColumn("counts", is_latest & is_affected).where("counts").select(*LOG_COLUMNS, "is_known")
+
+
+def note_starts(warehouse: Warehouse, changes: DataFrame, history: DataFrame, last_history_id: int) -> None:
+    """Log the state of the listings that ``changes`` are the first to change, given the history before them."""
     firsts = changes.groupBy("listing_id", "url", "active_history_id").agg(
         F.min_by("old_price", "day").alias("start_price"),
-        F.lit(warehouse.last_ids()["history_id"]).cast("bigint").alias("last_history_id"),
+        F.lit(last_history_id).cast("bigint").alias("last_history_id"),
     )
-    with_an_end = warehouse.read("listing_history").where((F.col("status") == ACTIVE) & F.col("valid_to").isNotNull())
+    with_an_end = history.where((F.col("status") == ACTIVE) & F.col("valid_to").isNotNull())
     ends = with_an_end.select("history_id", "valid_to").toDF("active_history_id", "active_until")
     if STARTS in warehouse.tables:
         firsts = not_stored(firsts, warehouse.read(STARTS), ["listing_id"])
-    return firsts.join(ends, "active_history_id", "left")
+    warehouse.append(STARTS, firsts.join(ends, "active_history_id", "left"))
 
 
-def note_refresh(warehouse: Warehouse, changes: DataFrame, day: date) -> None:
-    """Log a single refresh between replays as the last checks of its day, so that rewinding doesn't lose it."""
-    if STARTS in warehouse.tables:
-        warehouse.append(STARTS, new_starts(warehouse, changes))
-        price = F.when(F.col("action") == REPRICE, F.col("price")).when(F.col("action") != DEACTIVATE, 0)
-        checks = changes.groupBy("url", "day").agg(
-            F.lit(0).cast("bigint").alias("check_id"),
-            F.max(price).alias("observed_price"),
-            F.lit(f"{day} 23:59:59.999999").cast("timestamp_ntz").alias("checked_at"),
-        )
-        warehouse.append(DAILY_CHECKS, checks)
+def note_refresh(warehouse: Warehouse, actions: DataFrame, day: date) -> None:
+    """Log the checks that a refresh applied as those of its day. A failure that it took for a removal stays one."""
+    applied = actions.where(~F.col("action").isin(UNCHECKED, SKIP))
+    checks = applied.withColumns({"day": F.lit(day), "fetch_error": F.lit(None).cast("string")}).select(LOG_COLUMNS)
+    if DAILY_CHECKS in warehouse.tables:
+        checks = checks.subtract(warehouse.read(DAILY_CHECKS).where(F.col("day") == day).select(LOG_COLUMNS))
+    warehouse.append(DAILY_CHECKS, checks.distinct())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homeledger.operators.cleaning import PHOTO_TESTS, PhotoTests
 from homeledger.plans.landing import ingest, land
 from homeledger.plans.normalizing import NAME_COLUMNS, normalize
-from homeledger.plans.refreshing import refresh_from_pages
+from homeledger.plans.refreshing import candidates_in, refresh_from_pages
 from homeledger.plans.scraping import read_crawl
 from homeledger.plans.views import compared_with, described_listings
 from homeledger.session import side_by_side
@@ -16,6 +16,11 @@ from homeledger.sources.schemas import ACTIVE, WAREHOUSE_SCHEMAS
 from homeledger.sources.tables import read_table
 from homeledger.sources.warehouse import Warehouse
 
+RUN_COLUMNS = [
+    *["stored_id", "fingerprint", "county", "city", "property_type", "deal_type", "price", "published_on"],
+    *["history_rows", "image_rows", "status", "valid_from"],
+]
+
 
 def run_pipeline(
     warehouse: Warehouse,
@@ -50,10 +55,22 @@ def full_run(
     warehouse = Warehouse(spark, output_dir).complete_from(data_dir)
     stored = warehouse.read("listings")
     run_pipeline(warehouse, *read_crawl(spark, data_dir), ignore_errors, photo_tests)
-    return compared_with(described_listings(warehouse), stored, "listing_id").select(
-        *["stored_id", "fingerprint", "county", "city", "property_type", "deal_type", "price", "published_on"],
-        *["history_rows", "image_rows", "status", "valid_from"],
-    )
+    return compared_with(described_listings(warehouse), stored, "listing_id").select(RUN_COLUMNS)
+
+
+def bucketed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bucket the warehouse by fingerprint, land and normalise the scraped records, and list the listings to recheck.
+
+    All three steps join on the fingerprint. From now on they shuffle only their batch for that, however large it is,
+    and never the landing table or the listings. ``stored_id`` is null for the listings that this load added.
+    """
+    warehouse = Warehouse(spark, output_dir).complete_from(data_dir)
+    stored = warehouse.read("listings")
+    warehouse.bucket_by_fingerprint()
+    land(warehouse, read_table(spark, data_dir, "scraped_listings"))
+    normalize(warehouse)
+    candidates = compared_with(candidates_in(warehouse), stored, "listing_id")
+    return candidates.select("stored_id", "fingerprint", "url", "platform", "price")
 
 
 def initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

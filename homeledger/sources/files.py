@@ -1,8 +1,24 @@
 """A few file operations through Hadoop's file system, so that any path Spark can write will do."""
 
+import re
 import uuid
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def literal_pattern(location: str) -> str:
+    """Spark's readers take every location for a pattern. This one matches nothing but ``location``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The URI of each file behind ``rows`` as a ``value``, empty ones too. The list doesn't leave the JVM."""
+    spark, java = rows.sparkSession, partial(getattr, rows.sparkSession._jvm)
+    listed = java("scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    uris = spark._jsc.parallelize(java("scala.jdk.javaapi.CollectionConverters").asJava(listed))
+    strings = spark._jsparkSession.createDataset(uris.rdd(), java("org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(strings.toDF(), spark)
 
 
 class SharedPath:

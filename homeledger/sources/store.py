@@ -14,6 +14,7 @@ import copy
 import json
 import logging
 import re
+import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,11 +22,11 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.session import side_by_side
 from homeledger.sources.files import SharedPath
+from homeledger.sources.layouts import Layout, split_range
 from homeledger.sources.scratch import Scratch, new_folder
 
 log = logging.getLogger(__name__)
@@ -54,6 +55,7 @@ class TableStore:
         if self.version:
             self._state = json.loads(self._commit_file(self.version).read_text())
         self._scratch: Scratch | None = None
+        self._folders_lock = threading.Lock()
 
     @property
     def tables(self) -> list[str]:
@@ -74,6 +76,9 @@ class TableStore:
             raise LookupError(f"there is no table {table} in {self.root}")
         return self._scan(table, *self._sizes(table))
 
+    def layout(self, table: str) -> Layout:
+        return Layout()
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit all writes of the block together when it ends. An inner block joins the outer one."""
@@ -120,9 +125,9 @@ class TableStore:
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows`` the whole content of the table."""
-        folder, count = self._write(table, rows)
-        self._restart(table, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), {folder: count})
-        return Written(self._scan(table, folder), count)
+        written = self._write(table, rows)
+        self._restart(table, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), written)
+        return Written(self._scan(table, *written), sum(written.values()))
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a transaction of its own, and read it back."""
@@ -136,13 +141,12 @@ class TableStore:
         """
         if table not in self.tables:
             return self.replace(table, rows)
-        sizes = self._sizes(table)
-        folder, count = self._write(table, rows)
-        for name in [name for name in sizes if self._locate(name) in instead_of]:
-            del sizes[name]
-        if count or not sizes:
-            sizes[folder] = count
-        return Written(self._scan(table, folder), count)
+        written, replaced = self._write(table, rows), set(instead_of)
+        count = sum(written.values())
+        with self._folders_lock:
+            kept = {name: size for name, size in self._sizes(table).items() if self._locate(name) not in replaced}
+            self._state["tables"][table]["folders"] = kept | written if count or not kept else kept
+        return Written(self._scan(table, *written), count)
 
     def forget(self, table: str) -> None:
         """Take the table out of the store, if it is there."""
@@ -163,7 +167,7 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and failed runs. They may be removed while no job or reader is at work."""
-        used = {folder for table in self.tables for folder in self.folders(table)}
+        used = {split_range(folder)[0] for table in self.tables for folder in self.folders(table)}
         parents = [f"{self.root}/{name}" for name in SharedPath(self.spark, self.root).names()]
         present = [f"{parent}/{name}" for parent in parents for name in SharedPath(self.spark, parent).names()]
         return [folder for folder in present if _WRITTEN_FOLDER.search(folder) and folder not in used]
@@ -174,11 +178,10 @@ class TableStore:
         log.info("%s in %s: %s", stage, self.root, counts)
         self.counts[stage] = counts
 
-    def _write(self, table: str, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, table: str, rows: DataFrame) -> dict[str, int]:
         self._require_transaction()
-        folder, seen = f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex}", Observation()
-        rows.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self.root}/{folder}")
-        return folder, seen.get["rows"]
+        folder = f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex}"
+        return {folder + part: count for part, count in self.layout(table).write(rows, self._locate(folder)).items()}
 
     def _restart(self, table: str, schema: str, folders: dict[str, int | None]) -> None:
         self._require_transaction()
@@ -189,7 +192,10 @@ class TableStore:
         return self._state["tables"][table]["folders"]
 
     def _scan(self, table: str, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self._state["tables"][table]["schema"]).parquet(*map(self._locate, folders))
+        schema, layout = self._state["tables"][table]["schema"], self.layout(table)
+        if layout.bucketed_by and folders:
+            return layout.read_buckets(self.spark, schema, self.root, folders)
+        return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
 
     def _locate(self, folder: str) -> str:
         """Linked files are listed by their URI, and own folders relative to the root, so that it can be moved."""

@@ -1,8 +1,12 @@
-"""The seven warehouse tables in a table store, with their id sequences."""
+"""The seven warehouse tables in a table store, with their id sequences.
+
+Listings and history lie in a folder per range of listing ids, so a change rewrites only the ranges that it touches. On
+request, landing rows and listings are also bucketed by fingerprint, the key on which every load joins them.
+"""
 
 import threading
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 from homeledger.operators.keys import with_new_ids
 from homeledger.session import side_by_side
 from homeledger.sources.files import SharedPath
+from homeledger.sources.layouts import Layout, split_range
 from homeledger.sources.schemas import ACTIVE, LOOKUP_DIMENSIONS, WAREHOUSE_SCHEMAS, columns_of
 from homeledger.sources.store import TableStore, Written
 
@@ -25,6 +30,15 @@ def _archive_of(table: str) -> str:
     return f"{table}_archive"
 
 
+_RANGED = ("listings", "listing_history", _archive_of("listing_history"))
+_BUCKETED = ("listings", "raw_listings", _archive_of("raw_listings"))
+
+BUCKETS = "fingerprint_buckets"
+ROWS_PER_BUCKET, MIN_BUCKETS, MAX_BUCKETS = 2**22, 4, 2**15
+# The tables are bucketed anew once they have grown to need this many times more buckets.
+BUCKET_GROWTH = 4
+
+
 class Warehouse(TableStore):
     """Landing table, dimensions, listings, history and images."""
 
@@ -65,12 +79,42 @@ class Warehouse(TableStore):
 
     def read(self, table: str) -> DataFrame:
         """The table with its archive."""
-        rows, archive = super().read(table), _archive_of(table)
-        return rows.unionByName(super().read(archive)) if archive in self.tables else rows
+        if _archive_of(table) not in self.tables:
+            return super().read(table)
+        return self._scan(table, *self._sizes(table), *self._sizes(_archive_of(table)))
+
+    def read_unsettled(self, table: str, ranges: Collection[int] | None = None) -> DataFrame:
+        """The table without its archive: at least all pending landing rows, or all active history rows.
+
+        With ``ranges``, only the folders that may hold listings of those are read.
+        """
+        return super().read(table) if ranges is None else self._scan(table, *self._holding(table, ranges))
+
+    def read_ranges(self, table: str, ranges: Collection[int]) -> DataFrame:
+        """At least the rows of the table and its archive whose listings lie in ``ranges``."""
+        return self._scan(table, *self._holding(table, ranges), *self._holding(_archive_of(table), ranges))
 
-    def read_unsettled(self, table: str) -> DataFrame:
-        """The table without its archive: at least all pending landing rows, or all active history rows."""
-        return super().read(table)
+    def layout(self, table: str) -> Layout:
+        buckets = self.marks.get(BUCKETS, 0) if table in _BUCKETED else 0
+        return Layout("listing_id" if table in _RANGED else None, "fingerprint" if buckets else None, buckets)
+
+    def bucket_by_fingerprint(self, buckets: int | None = None) -> None:
+        """Rewrite landing rows and listings into buckets, which all later writes keep.
+
+        Without a number of ``buckets`` it follows from the tables' size, and nothing is done while the present one
+        fits.
+        """
+        present = self.marks.get(BUCKETS, 0)
+        if buckets is None:
+            needed = self.read("raw_listings").count() // ROWS_PER_BUCKET
+            fitting = min(max(2 ** needed.bit_length(), MIN_BUCKETS), MAX_BUCKETS)
+            buckets = fitting if fitting >= BUCKET_GROWTH * present else present
+        if buckets != present:
+            with self.transaction():
+                self.create_missing_tables()
+                tables = {table: self.read_unsettled(table) for table in _BUCKETED if table in self.tables}
+                self.marks[BUCKETS] = buckets
+                side_by_side(self.spark, *[partial(self.replace, table, rows) for table, rows in tables.items()])
 
     def rewrite(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table, without an archive."""
@@ -78,13 +122,28 @@ class Warehouse(TableStore):
         self.forget(_archive_of(table))
         return written
 
-    def settle(self, table: str, rows: DataFrame) -> list[Written]:
+    def take_over(self, table: str, rows: DataFrame) -> Written:
+        """Like ``rewrite``, for rows whose ids were given out elsewhere."""
+        written = self.rewrite(table, rows)
+        self.marks["has_unknown_ids"] = True
+        return written
+
+    def update(self, table: str, ranges: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the folders that may hold listings of ``ranges`` with what ``change`` makes of their rows."""
+        if folders := self._holding(table, ranges):
+            self.append(table, change(self._scan(table, *folders)), list(map(self._locate, folders)))
+
+    def update_archive(self, table: str, ranges: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        self.update(_archive_of(table), ranges, change)
+
+    def settle(self, table: str, rows: DataFrame, ranges: Collection[int] | None = None) -> list[Written]:
         """Put ``rows`` in the place of ``read_unsettled``. Gives the final ones, now archived, and the rest."""
         is_final = F.expr(_FINAL_ROWS[table])
+        replaced = self.folders(table) if ranges is None else list(map(self._locate, self._holding(table, ranges)))
         return side_by_side(
             self.spark,
             lambda: self.append(_archive_of(table), rows.where(is_final)),
-            lambda: self.replace(table, rows.where(~is_final)),
+            lambda: self.append(table, rows.where(~is_final), instead_of=replaced),
         )
 
     def insert(self, table: str, rows: DataFrame, order: Sequence[str]) -> Written:
@@ -110,6 +169,11 @@ class Warehouse(TableStore):
                 self.marks["has_unknown_ids"] = False
             return self.marks["last_ids"]
 
+    def _holding(self, table: str, ranges: Collection[int]) -> list[str]:
+        """The folders of these ranges, and any that isn't divided yet. That one is divided when it is rewritten."""
+        folders = self._sizes(table) if ranges and table in self.tables else []
+        return [folder for folder in folders if (number := split_range(folder)[1]) is None or number in ranges]
+
     def _raise_last_ids(self, in_use: Iterable[tuple[str, int | None]]) -> None:
         """They never fall, so the id of a row that was removed is not given out again."""
         last_ids = self.marks.setdefault("last_ids", {})

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger.operators.keys import touched_by
-from homeledger.operators.refresh import CHECK_ORDER, daily_observations, live_listings
+from homeledger.operators.refresh import CHECK_ORDER, live_listings
 from homeledger.operators.skew import join_summary
 from homeledger.plans.refreshing import REFRESH_TABLES, replay_days
-from homeledger.plans.replay_log import DAILY_CHECKS
+from homeledger.plans.replay_log import DAILY_CHECKS, last_of_each_day
 from homeledger.plans.views import priced_history
 from homeledger.session import side_by_side
 from homeledger.sources.store import TableStore
@@ -33,13 +33,13 @@ LISTINGS_PER_SALT = 100
 def track_history(observations: DataFrame, warehouse: Warehouse, ignore_errors: bool = False) -> DataStreamWriter:
     """Keep history and prices as a replay of all observations so far would leave them.
 
-    A micro-batch rewrites the active history rows, and the listings if it reprices any. A late observation can
-    undo a change that is written already; then the closed history rows are rewritten too.
+    A micro-batch rewrites only the id ranges of the listings that it changes: their active history rows, their
+    listings if it reprices any, and their closed history rows if a late observation corrects one.
     """
 
     def apply(batch: DataFrame) -> None:
-        replay_days(warehouse, batch, ignore_errors, is_micro_batch=True)
-        gather_batches(warehouse, DAILY_CHECKS, daily_observations)
+        replay_days(warehouse, batch, ignore_errors)
+        gather_batches(warehouse, DAILY_CHECKS, last_of_each_day)
 
     return exactly_once(observations, warehouse, "track_history", apply)
 

@@ -7,6 +7,7 @@ deduplication lacks.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger.operators.keys import last_per_key, not_stored, touched_by
+from homeledger.sources.layouts import split_range
 from homeledger.sources.store import TableStore
 
-# Once a stream's table has more written folders than this, the smaller half of them are written as one.
+# Once a table, or one of its id ranges, has more written folders than this, the smaller half are written as one.
 MAX_FOLDERS = 12
 
 
@@ -48,9 +50,11 @@ def exactly_once(
 
 def gather_batches(store: TableStore, table: str, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Keep an endless stream's folders few. ``condense`` may leave out rows that others among them have superseded."""
-    counts = store.row_counts(table)
-    if len(counts) > MAX_FOLDERS:
-        small = sorted(counts, key=counts.get)[: len(counts) // 2 + 1]
+    counts, by_range = store.row_counts(table), defaultdict(list)
+    for folder in sorted(counts, key=counts.get):
+        by_range[split_range(folder)[1]].append(folder)
+    crowded = [folders for folders in by_range.values() if len(folders) > MAX_FOLDERS]
+    if small := [folder for folders in crowded for folder in folders[: len(folders) // 2 + 1]]:
         together = store.spark.read.schema(store.read(table).schema).parquet(*small)
         store.append(table, condense(together) if condense else together, instead_of=small)
 

@@ -132,10 +132,10 @@ def test_backfill_classes_typeless_rows_as_daily_runs_would(spark, awkward_dir,
 
 def test_backfill_restarts_after_its_last_whole_day(spark, awkward_dir, tmp_path):
     class FailsLater(Warehouse):
-        def replace(self, table, rows):
+        def append(self, table, rows, instead_of=()):
             if table == "listing_history" and "backfilled_through" in self.marks:
                 raise OSError("made-up storage failure")
-            return super().replace(table, rows)
+            return super().append(table, rows, instead_of)
 
     failing = FailsLater(spark, str(tmp_path)).complete_from(awkward_dir)
     with pytest.raises(OSError, match="made-up"):
