@@ -9,6 +9,7 @@ REJECTED_ADS = "rejected_ads"
 INVALID_RECORDS = "invalid_records"
 INVALID_PAGE_RECORDS = "invalid_page_records"
 BROKEN_LINES = "broken_lines"
+QUARANTINED_FILES = "quarantined_files"
 FAILED_PAGES = "failed_pages"
 SKIPPED_LISTINGS = "skipped_listings"
 UNREPAIRED_HISTORY = "history_before_repair"

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from homeledger.sources.schemas import SCHEMAS, columns_of
+from homeledger.sources.schemas import SCHEMAS
 
 REQUIRED_COLUMNS = ("fetch_id", "kind", "url", "fetched_at")
 
@@ -11,17 +12,22 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
 
 
 def read_page_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """One row per line, with the columns of fetched_pages.
+    """One row per line, with the columns of fetched_pages."""
+    return read_fetch_lines(spark, dump_dir, SCHEMAS["fetched_pages"])
+
+
+def read_fetch_lines(spark: SparkSession, dump_dir: str, schema: str) -> DataFrame:
+    """One row per line, each of which describes a fetch by the columns of ``schema``.
 
     A line that is no JSON of that schema, or lacks a required value, has a ``reason``, and comes
     whole as ``line`` with the ``file`` it stood in.
     """
-    page = F.from_json("value", f"{SCHEMAS['fetched_pages']}, _corrupt string", _JSON_OPTIONS)
+    page = F.from_json("value", f"{schema}, _corrupt string", _JSON_OPTIONS)
     lines = spark.read.text(dump_dir).select("value", F.col("_metadata.file_path").alias("file"), page.alias("page"))
     incomplete = F.greatest(*[F.col(f"page.{column}").isNull() for column in REQUIRED_COLUMNS])
     reason = F.when(F.col("page._corrupt").isNotNull(), "malformed").when(incomplete, "incomplete")
     return lines.select(
-        *[f"page.{column}" for column in columns_of("fetched_pages")],
+        *[f"page.{column}" for column in StructType.fromDDL(schema).names],
         reason.alias("reason"),
         "file",
         F.when(reason.isNotNull(), F.col("value")).alias("line"),

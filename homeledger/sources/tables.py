@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homeledger.sources.files import SharedPath
 from homeledger.sources.schemas import SCHEMAS
 from homeledger.sources.warehouse import Warehouse
 
@@ -22,3 +23,15 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
+
+
+def table_locations(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """The files or folders in which an input table lies."""
+    written = Warehouse(spark, data_dir)
+    return written.folders(table) if table in written.tables else [f"{data_dir}/{table}.parquet"]
+
+
+def given_file(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """``<data_dir>/<table>.parquet``, if it exists."""
+    location = f"{data_dir}/{table}.parquet"
+    return location if SharedPath(spark, location).exists() else None
