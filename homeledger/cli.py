@@ -13,9 +13,12 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from homeledger import models, plans, reports, streaming
+from homeledger.plans.importing import import_saved_crawl
 from homeledger.plans.refreshing import candidates_in
 from homeledger.plans.scraping import import_page_dump
 from homeledger.session import build_session
+from homeledger.sources.catalog import register_tables
+from homeledger.sources.saved_pages import SavedCrawl
 from homeledger.sources.tables import read_table
 from homeledger.sources.warehouse import Warehouse
 from homeledger.streaming import crawl, loading, rechecks
@@ -93,6 +96,19 @@ def _import_pages(spark: SparkSession, dump_dir: str, data_dir: str) -> None:
     import_page_dump(spark, dump_dir, read_table(spark, data_dir, "feeds"), data_dir)
 
 
+def _import_html(spark: SparkSession, saved_dir: str, data_dir: str) -> None:
+    import_saved_crawl(spark, SavedCrawl(spark, saved_dir), read_table(spark, data_dir, "feeds"), data_dir)
+
+
+def _query(spark: SparkSession, output_dir: str, query: str) -> DataFrame:
+    register_tables(spark, output_dir)
+    return spark.sql(query)
+
+
+def _bucket(spark: SparkSession, output_dir: str) -> None:
+    Warehouse(spark, output_dir).bucket_by_fingerprint()
+
+
 def _compact(spark: SparkSession, output_dir: str) -> None:
     warehouse = Warehouse(spark, output_dir)
     with warehouse.transaction():
@@ -118,6 +134,8 @@ def add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.name == "output_dir":
             parser.add_argument(flag, help="where the job keeps its tables; by default under spark.checkpoint.dir")
+        elif parameter.name == "crawl_dir":
+            parser.add_argument(flag, help="where the crawler leaves its files; by default data_dir's fetched_pages")
         elif parameter.default is False:
             parser.add_argument(flag, action="store_true")
         elif isinstance(parameter.default, date):
@@ -145,8 +163,16 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--ignore-errors", action="store_true", default=argparse.SUPPRESS, help="for track-history")
     stream.add_argument("--photo-tests", type=json.loads, default=argparse.SUPPRESS, help="JSON, for extract-pages")
 
+    sql = commands.add_parser("sql", help="query a warehouse's seven tables by their names")
+    sql.set_defaults(action=_run, job=_query)
+    sql.add_argument("output_dir")
+    sql.add_argument("query")
+    sql.add_argument("--result-dir", help="write the result here as Parquet instead of showing its first rows")
+
     for name, action, about, folders in (
         ("import-pages", _import_pages, "make JSON lines the fetched_pages of a folder", ["dump_dir", "data_dir"]),
+        ("import-html", _import_html, "add saved HTML files to a folder's fetched_pages", ["saved_dir", "data_dir"]),
+        ("bucket", _bucket, "bucket landing rows and listings by fingerprint, as their size calls for", ["output_dir"]),
         ("compact", _compact, "rewrite each written table as one folder of even files", ["output_dir"]),
         ("status", _status, "show the last commit and the folders it no longer uses", ["output_dir"]),
     ):
