@@ -107,8 +107,8 @@ def portal_texts(pages: DataFrame, feeds: DataFrame, portal: str) -> DataFrame:
     return detail_texts(pages, feeds, portal).select("fetch_id", *DETAIL_PAGE[portal]).distinct()
 
 
-def probe_pages(pages: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Read each recheck row as an observation of its ad. Copies of a fetch stay.
+def probe_pages(pages: DataFrame, feeds: DataFrame, *kept: str) -> DataFrame:
+    """Read each recheck row as an observation of its ad, with its ``kept`` columns. Copies of a fetch stay.
 
     ``state`` is 'error' without a readable page of a known portal, 'gone' on the portal's sign for a withdrawn
     ad (a notice, or for the second portal any redirect), and else 'priced' or 'unpriced'.
@@ -117,7 +117,7 @@ def probe_pages(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     readable = fetch_succeeded() & F.coalesce(F.col("platform").isin(*PORTALS), F.lit(False))
     redirected = (F.col("platform") == PORTAL_B) & ~F.col("final_url").eqNullSafe(F.col("url"))
     rechecks = to_parse(of_kind(pages, "recheck"), feeds).select(
-        *["fetch_id", "url", "fetched_at", "fetch_error", "kind", "platform"],
+        *["fetch_id", "url", "fetched_at", "fetch_error", "kind", "platform", *kept],
         readable.alias("readable"),
         redirected.alias("redirected"),
         F.when(readable & ~redirected, F.col("html")).alias("html"),
@@ -135,5 +135,5 @@ def probe_pages(pages: DataFrame, feeds: DataFrame) -> DataFrame:
         )
         .withColumn("observed_price", F.when(state == "priced", price).when(state == "unpriced", 0))
         .withColumn("error", F.when(state == "error", F.coalesce("fetch_error", "read_error", F.lit(NO_KNOWN_PAGE))))
-        .select("fetch_id", "url", "state", "observed_price", "fetched_at", "error")
+        .select("fetch_id", "url", "state", "observed_price", "fetched_at", "error", *kept)
     )

@@ -1,5 +1,7 @@
 """From fetched search and detail pages to listing records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,21 +33,28 @@ def page_outcomes(pages: DataFrame, feeds: DataFrame, photo_tests: PhotoTests =
     return _cleaned(details, photo_tests).select(_OUTCOME_COLUMNS)
 
 
-def read_feeds(pages: DataFrame, feeds: DataFrame, photo_tests: PhotoTests = PHOTO_TESTS) -> DataFrame:
+def read_feeds(
+    pages: DataFrame, feeds: DataFrame, photo_tests: PhotoTests = PHOTO_TESTS, per: Sequence[str] = ()
+) -> DataFrame:
     """Read the search and detail pages of the feeds in one scan and one shuffle, for ``follow_links``.
 
     The result has a row per link, per URL's earliest successful detail fetch, and per page that failed. Pages
     are read first and chosen afterwards. Choosing first would save reading the few that are refetched or
-    unlinked, at the cost of shuffling all HTML to meet the chosen ids.
+    unlinked, at the cost of shuffling all HTML to meet the chosen ids. Pages that differ in the columns
+    ``per`` are chosen from separately.
     """
     is_search = F.col("kind") == "search"
     wanted = of_kind(pages, "search", "detail").where(~is_search | fetch_succeeded())
     tagged = to_parse(wanted, feeds, "base_url", "deal_type", "property_type").where(F.col("platform").isNotNull())
     urls = F.when(is_search & F.col("read_error").isNull(), linked_urls()).otherwise(F.array("url"))
-    failure = F.when(F.col("reason").isin(FETCH_FAILED, UNREADABLE), F.col("fetch_id")).alias("_failure")
     rows = _cleaned(tagged, photo_tests, "search").withColumn("url", F.explode(urls))
-    keys = [*LINK, "kind", "_failure"]
-    return first_per_key(rows.select(*_OUTCOME_COLUMNS, "kind", failure), keys, ["fetched_at", "fetch_id"])
+    return earliest_per_link(rows.select(*_OUTCOME_COLUMNS, "kind", *per), per)
+
+
+def earliest_per_link(read: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each link's first sighting, its first successful detail fetch and all its failures. It can be taken in parts."""
+    rows = read.withColumn("_failure", F.when(F.col("reason").isin(FETCH_FAILED, UNREADABLE), F.col("fetch_id")))
+    return first_per_key(rows, [*per, *LINK, "kind", "_failure"], ["fetched_at", "fetch_id"]).drop("_failure")
 
 
 def follow_links(read: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ class SlowWarehouse:
         self.run = self.database.execute
         for table in () if with_stored_tables else WAREHOUSE_SCHEMAS:
             self.run(f"DELETE FROM {table}")
-        for table in ("scraped_listings", "observations", "listings", "raw_listings"):
+        for table in ("fetched_pages", "scraped_listings", "observations", "listings", "raw_listings"):
             self.set(f"given_{table}", f"FROM {table}")
 
     def set(self, table: str, sql: str) -> None:
