@@ -1,6 +1,7 @@
 """The jobs on HTML agree with a second reading of the pages."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
@@ -10,6 +11,8 @@ from homeledger.plans import scraping
 from homeledger.plans.failed_pages import quarantine_pages
 from homeledger.plans.quarantine import BROKEN_LINES, FAILED_PAGES, REJECTED_PAGES
 from homeledger.reports.hosts import photo_hosts
+from homeledger.reports.polls import search_gaps
+from homeledger.reports.polls_sql import SEARCH_GAPS
 from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_table
 from tests.support.awkward import FEEDS, JULY
@@ -147,6 +150,43 @@ def test_icons_scripts_and_huge_references_hide_nothing(spark, tmp_path):
     assert scraping.probe_status(spark, data_dir).first().state == "gone"
 
 
+def test_misnested_markup_neither_changes_a_price_nor_closes_an_ad(spark, tmp_path):
+    # Made-up pages with deliberately broken markup around the price element.
+    prices = {"<b>{}125</b> 000 €{}": 125_000, "{}<td>500{}<p>2025</p>": 500, "<form>{}125</form> 000{}": 125_000}
+    hidden = '<template><template></template><p data-cy="500-page">x</p><a class="css-1tqlkj0" href="/no"></template>'
+    prices[hidden + "{}500{}"] = 500
+    tags = {"recheck": ("<div data-testid=ad-price-container>", "</div>"), "detail": ("<h3 class=css-j7prh4>", "</h3>")}
+    shown = [(kind, html.format(*tags[kind])) for kind in tags for html in prices]
+    shown.append(("search", hidden + '<a class="css-1tqlkj0" href="/ad">'))
+    pages = [(number, 1, kind, AD_URL, AD_URL, html, None, JULY) for number, (kind, html) in enumerate(shown)]
+    data_dir = write_tables(tmp_path, feeds=FEEDS, fetched_pages=pages)
+
+    probes = sorted(scraping.probe_status(spark, data_dir).collect())
+    assert [(row.state, row.observed_price) for row in probes] == [("priced", price) for price in prices.values()]
+    texts = sorted(scraping.page_texts_a(spark, data_dir).collect())
+    assert [row.price_text for row in texts] == ["125 000 €", "500", "125 000", "500"]
+    assert [row.url for row in scraping.harvest_links(spark, data_dir).collect()] == [AD_URL]
+
+
+def test_search_gaps(spark, data_dir, slow):
+    assert assert_matches_sql(search_gaps(spark, data_dir), slow.database, SEARCH_GAPS) > 0
+
+
+def test_a_promoted_ad_hides_no_gap(spark, tmp_path, tiny_tasks):
+    def poll(fetch_id, feed_id, *ads, error=None):
+        tags = 'class="css-1tqlkj0" data-cy="listing-information-link"'
+        html = "".join(f'<a {tags} href="https://x.example/{ad}"></a>' for ad in ads)
+        return fetch_id, feed_id, "search", "s", "s", html, error, JULY + timedelta(minutes=fetch_id // 2)
+
+    starts = [0, 1, 2, 3, 10, 11, 12, 13, 14, 3]
+    pages = [poll(number, 1, "promoted", start, start + 1) for number, start in enumerate(starts)]
+    pages += [pages[1], poll(20, 1), poll(21, 1, 50, error="timeout"), poll(30, 2, "promoted"), poll(31, 2, "promoted")]
+    found = sorted(search_gaps(spark, write_tables(tmp_path, feeds=FEEDS, fetched_pages=pages)).collect())
+    assert [row.fetch_id for row in found if row.gap] == [4, 9]
+    assert [row.new_links for row in found] == [3, 1, 1, 1, 2, 1, 1, 1, 1, 0, 1, 0]
+    assert [row.shared_links for row in found] == [0, 1, 1, 1, 0, 1, 1, 1, 1, 0, 0, 1]
+
+
 def test_a_page_whose_reading_raises_is_set_aside_with_the_error(spark, tmp_path, monkeypatch):
     broken = Field([every("blink")], lambda page, element: 1 / 0)
     for layouts in LAYOUTS_BY_KIND.values():
