@@ -5,20 +5,26 @@ listing is filed under a few *cells*, from strict to loose, and listings on diff
 look-alikes, however far apart in time. Every such pair is scored, on the strictest cell that it shares: in a busy
 market the true original need not be the nearest look-alike.
 
+The pairs themselves are never listed, as a crowded cell has quadratically many. The listings of one cell, day and
+portal form a *class*, and links join classes. So a cell costs its listings plus at most the square of the calendar.
+
 There are no labels, so the probability rests on a control: the same search as if the listing had come a month
 earlier, when its look-alikes are coincidences. If a kind of match turns up 100 times in earnest and 10 times in
 the control, about 90 of the 100 are real.
 """
 
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from itertools import product
 from math import log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions.homes import parse_floor, standard_floor
 from homeledger.operators.skew import broadcast_if_small, join_summary
 from homeledger.reports.photos import pairs_by_photos
+from homeledger.session import side_by_side
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import read_tables
 
@@ -39,28 +45,48 @@ EVIDENCE = {
     "price and details": ("near_price", "details"),
 }
 
+# The ways to agree in each, as the columns that are then equal. A tolerance is covered by two grids.
+_WAYS = {
+    "price": [{"price", "price_grid_0", "price_grid_1"}],
+    "near_price": [{"price_grid_0"}, {"price_grid_1"}],
+    "near_area": [{"area_grid_0"}, {"area_grid_1"}],
+    "details": [{"details"}],
+}
+# Each kind of cell with its level of evidence.
+_CELLS = {
+    frozenset().union(*ways): level
+    for level, agreed in enumerate(EVIDENCE.values())
+    for ways in product(*map(_WAYS.get, agreed))
+}
 
-def _cells() -> Column:
-    """All cells of a listing. A tolerance is covered by two grids, shifted by half a cell."""
 
-    def grids(value: Column, tolerance: float) -> list[Column]:
-        return [F.floor(value / (2 * tolerance) + shift / 2) * 2 + shift for shift in (0, 1)]
+def _signed_cells() -> dict[frozenset[str], list[int]]:
+    """Cells and their intersections, each with how often its pairs count at every level.
 
-    traits = {
-        "price": [F.col("price")],
-        "near_price": grids(F.ln("price"), log(1 + PRICE_TOLERANCE)),
-        "near_area": grids(F.col("area_m2"), AREA_TOLERANCE_M2),
-        "details": [F.col("details")],
-    }
+    By inclusion and exclusion, a pair then counts once in all, at the level of the strictest cell that it shares.
+    """
+    unmatched, signs = Counter({frozenset(): 1}), defaultdict(lambda: [0] * len(EVIDENCE))
+    for cell, level in _CELLS.items():
+        for others, sign in list(unmatched.items()):
+            signs[others | cell][level] += sign
+            unmatched[others | cell] -= sign
+    return {cell: per_level for cell, per_level in signs.items() if any(per_level)}
+
+
+def _filed(homes: DataFrame, kinds: Iterable[frozenset[str]]) -> DataFrame:
+    """A row per listing and ``kind`` of cell whose values it has, with the ``cell`` that it falls into."""
+    area = F.col("area_m2")
+    scaled = {"price": F.ln("price") / (2 * log(1 + PRICE_TOLERANCE)), "area": area / (2 * AREA_TOLERANCE_M2)}
+    grids = {f"{name}_grid_{shift}": F.floor(value + shift / 2) for name, value in scaled.items() for shift in (0, 1)}
     cells = [
         F.when(
-            F.col("area_m2").isNotNull() | F.lit("near_area" not in agreed),
-            F.struct(F.lit(level).alias("level"), F.xxhash64(F.lit(level), "market", *values).alias("cell")),
+            area.isNotNull() | F.lit(all(columns.isdisjoint(way) for way in _WAYS["near_area"])),
+            F.xxhash64(F.lit(kind), "market", *sorted(columns)),
         )
-        for level, agreed in enumerate(EVIDENCE.values())
-        for values in product(*[traits[trait] for trait in agreed])
+        for kind, columns in enumerate(kinds)
     ]
-    return F.array_compact(F.array(*cells))
+    filed = homes.withColumns(grids).select(*homes.columns, F.posexplode(F.array(*cells)).alias("kind", "cell"))
+    return filed.dropna(subset="cell")
 
 
 def describe_homes(listings: DataFrame, landed: DataFrame, localities: DataFrame) -> DataFrame:
@@ -87,81 +113,134 @@ def describe_homes(listings: DataFrame, landed: DataFrame, localities: DataFrame
     )
 
 
-def lookalikes(homes: DataFrame) -> DataFrame:
-    """Each pair of look-alikes once, with its strictest ``level``. The earlier one's columns start with ``match_``.
+def _circles(homes: DataFrame, known_pairs: DataFrame) -> DataFrame:
+    """The listings in ``circle`` 0, and again with a negative ``sign`` in each circle whose pairs need no guess.
 
-    A cell is paired as *slots*, one per day and portal, and the slots' members are joined in afterwards. So listings
-    of one portal never meet, and the pairs of a crowded cell are spread over tasks by their days.
+    Those are the listings of one URL, and each known pair. Counting within circles thus leaves such pairs out.
     """
-    filed = homes.withColumn("cells", _cells()).select(
-        *["listing_id", "platform", "day", "url", "price", "area_m2", "market"],
-        F.col("cells.cell").alias("cells"),
-        F.inline("cells"),
-    )
-    names = {name: f"match_{name}" for name in ("platform", "day", "url", "price", "area_m2", "cells")}
-    partners = filed.drop("level", "market").withColumnsRenamed({"listing_id": "match_id", **names})
-
-    slot, match_slot = ["cell", "day", "platform"], ["cell", "match_day", "match_platform"]
-    slots, days_apart = filed.select(slot).distinct(), F.col("day") - F.col("match_day")
-    links = join_summary(slots, slots.toDF(*match_slot), ["cell"]).where(
-        ((days_apart > 0) & (F.col("platform") != F.col("match_platform")))
-        | ((days_apart == 0) & (F.col("platform") > F.col("match_platform")))
-    )
-    return (
-        join_summary(join_summary(filed, links, slot), partners, match_slot)
-        .where(F.col("cell") == F.get(F.array_intersect("cells", "match_cells"), 0))
-        .withColumn("days_apart", days_apart)
-        .drop("cell", "cells", "match_cells", "day", "match_day")
-    )
+    urls = homes.groupBy("url").agg((F.min("platform") != F.max("platform")).alias("is_shared")).where("is_shared")
+    same_url = join_summary(homes, urls, ["url"], "left_semi").withColumn("circle", F.xxhash64("url"))
+    addressed, pair = homes.select("listing_id", "url"), ["listing_1", "listing_2"]
+    others = known_pairs.join(addressed.toDF(pair[0], "url_1"), pair[0]).join(addressed.toDF(pair[1], "url_2"), pair[1])
+    others = others.where(F.coalesce(F.col("url_1") != F.col("url_2"), F.lit(True)))
+    ends = others.select(F.explode(F.array(*pair)).alias("listing_id"), F.xxhash64(*pair).alias("circle"))
+    known = same_url.unionByName(ends.join(homes, "listing_id")).withColumn("sign", F.lit(-1))
+    return homes.withColumns({"circle": F.lit(0), "sign": F.lit(1)}).unionByName(known)
+
+
+def _linked_members(circles: DataFrame) -> DataFrame:
+    """A row per listing and cell in which it has look-alikes, with their number as ``links``."""
+    filed, group = _filed(circles, _CELLS), ["circle", "cell", "platform"]
+    partners = F.sum("count").over(Window.partitionBy("circle", "cell")) - F.col("count")
+    mixed = filed.groupBy(*group).count().withColumn("partners", partners).where(F.col("partners") > 0)
+    members = join_summary(filed, mixed, group).groupBy("listing_id", "cell", "day", "platform", "kind", "crowding")
+    linked = members.agg(F.sum(F.col("sign") * F.col("partners")).alias("links")).where(F.col("links") > 0)
+    level = F.lit(list(_CELLS.values()))[F.col("kind")]
+    return linked.withColumns({"level": level, "class_id": F.xxhash64("cell", "day", "platform")})
+
+
+def _class_links(classes: DataFrame, keys: list[str]) -> DataFrame:
+    """Each class with each earlier ``match`` on another portal that agrees with it in ``keys``."""
+    earlier = classes.select(*keys, F.struct(*classes.drop(*keys).columns).alias("match"))
+    days, own, other = F.col("day") - F.col("match.day"), F.col("platform"), F.col("match.platform")
+    follows = ((days > 0) & (own != other)) | ((days == 0) & (own > other))
+    return join_summary(classes, earlier, keys).where(follows).withColumn("days_apart", days)
 
 
 def _recency(days: Column) -> Column:
     return 1 / (1 + (days / HALVING_DAYS) ** 2)
 
 
+def _odds(circles: DataFrame) -> DataFrame:
+    """Per ``level`` and ``crowding``, the odds that look-alikes of the same day are one home."""
+    signs, keys = _signed_cells(), ["circle", "cell", "kind", "sign", "crowding"]
+    links = _class_links(_filed(circles, signs).groupBy(*keys, "day", "platform").count(), keys)
+    # Either of two listings may be the later one, so chance gives any gap twice as often as it gives the same day.
+    days, control_days = F.col("days_apart"), F.col("days_apart") - CONTROL_DAYS
+    in_control = F.when(control_days > 0, _recency(control_days)).when(control_days == 0, 0.5).otherwise(0)
+    counted = links.groupBy("kind", "crowding", days).agg(F.expr("sum(sign * count * match.count) AS pairs"))
+    times = F.posexplode(F.lit(list(signs.values()))[F.col("kind")]).alias("level", "times")
+    by_level = counted.select("*", times).groupBy("level", "crowding", days).agg(F.expr("sum(times * pairs) AS pairs"))
+    matches, coincidences = (F.sum(F.col("pairs") * weight) for weight in (_recency(days), in_control))
+    odds = (F.greatest(matches - coincidences, F.lit(0)) + 0.5) / (coincidences + 0.5)
+    return by_level.groupBy("level", "crowding").agg(odds.alias("odds"))
+
+
 def score_matches(homes: DataFrame, known_pairs: DataFrame) -> DataFrame:
-    """One row per pair of look-alikes, with the chance that it is one home.
+    """A row per member of each class that has look-alikes. That of its first member lists the class's ``originals``.
 
-    Pairs that share a URL or are among ``known_pairs`` (``listing_1`` below ``listing_2``) need no guess and are
-    left out. Coincidences are commoner in busy markets, so matches are set against the control per strength
-    of evidence and per order of magnitude of their market. The odds that follow fall with the days apart.
+    Those are the earlier classes on other portals, each with its size and the chance that a listing of this class and
+    one of that are one home. Pairs that share a URL or are among ``known_pairs`` (``listing_1`` below ``listing_2``)
+    need no guess and don't count. Coincidences are commoner in busy markets, so matches are set against the control
+    per strength of evidence and per order of magnitude of their market. The odds that follow fall with the days apart.
     """
     homes = materialize(homes)
-    markets = materialize(homes.groupBy("market").agg(F.floor(F.log(4.0, F.count("*"))).alias("crowding")))
-    pair = {"listing_1": F.least("listing_id", "match_id"), "listing_2": F.greatest("listing_id", "match_id")}
-    found = materialize(
-        lookalikes(homes)
-        .where(F.coalesce(F.col("url") != F.col("match_url"), F.lit(True)))
-        .withColumns(pair)
-        .join(known_pairs, list(pair), "left_anti")
-        .join(broadcast_if_small(markets), "market")
-        .drop(*pair, "url", "match_url", "market")
+    markets = homes.groupBy("market").agg(F.floor(F.log(4.0, F.count("*"))).alias("crowding"))
+    circles = materialize(join_summary(_circles(homes, known_pairs), markets, ["market"]))
+    members, odds = side_by_side(
+        homes.sparkSession, lambda: materialize(_linked_members(circles)), lambda: materialize(_odds(circles))
     )
 
-    # Either of two listings may be the later one, so chance gives any gap twice as often as it gives the same day.
-    days, control_days = F.col("days_apart"), F.col("days_apart") - CONTROL_DAYS
-    in_control = F.when(control_days > 0, _recency(control_days)).when(control_days == 0, 0.5).otherwise(0)
-    kind, matches, coincidences = ["level", "crowding"], F.sum(_recency(days)), F.sum(in_control)
-    odds = (F.greatest(matches - coincidences, F.lit(0)) + 0.5) / (coincidences + 0.5)
-    tallies = materialize(found.groupBy(*kind).agg(odds.alias("odds")))
-    probability = 1 - 1 / (1 + F.col("odds") * _recency(days))
-
-    pairs = found.join(broadcast_if_small(tallies), kind).withColumn("probability", probability)
-    return pairs.select(
-        *["listing_id", "platform", "match_id", "match_platform"],
+    keys = ["cell", "level", "crowding"]
+    classes = members.groupBy(*keys, "class_id", "day", "platform").agg(
+        F.count("*").alias("class_size"), F.min("listing_id").alias("first_member")
+    )
+    probability = (1 - 1 / (1 + F.col("odds") * _recency(F.col("days_apart")))).alias("probability")
+    link = F.struct("days_apart", "match.class_id", "match.class_size", probability)
+    links = _class_links(classes, keys).join(broadcast_if_small(odds), ["level", "crowding"]).groupBy("class_id")
+    links = links.agg(F.max(probability).alias("probability"), F.sort_array(F.collect_list(link)).alias("originals"))
+    about = classes.select("class_id", "class_size", "first_member").join(links, "class_id", "left")
+    listed = about.select("class_id", F.col("first_member").alias("listing_id"), "originals")
+    described = join_summary(members, about.drop("originals"), ["class_id"])
+    return described.join(listed, ["listing_id", "class_id"], "left").select(
+        *["listing_id", "platform", F.date_from_unix_date("day").alias("published_on"), "class_id", "class_size"],
         F.lit(list(EVIDENCE))[F.col("level")].alias("evidence"),
-        "days_apart",
-        (F.col("area_m2").cast("bigint") - F.col("match_area_m2")).alias("area_gap"),
-        (F.col("price") / F.col("match_price")).alias("price_ratio"),
-        "probability",
+        *["links", "probability", "originals"],
     )
 
 
-def match_homes_across_portals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each listing all its possible originals on other portals, each with the chance that they are one home.
+def expand_matches(
+    members: DataFrame, homes: DataFrame, known_pairs: DataFrame, listings: DataFrame | None = None
+) -> DataFrame:
+    """The pairs that a result of ``score_matches`` stands for: each of ``listings``, or all, with each original.
 
-    ``evidence`` says what the two agree in. ``days_apart``, ``area_gap`` and ``price_ratio`` (of the first prices)
-    set the listing against its match. Pairs that a shared photo gives away are left to ``shared_photo_pairs``.
+    ``days_apart``, ``area_gap`` and ``price_ratio`` (of the first prices) set the listing against its match.
     """
+    pair = ["listing_id", "match_id"]
+    asking = members if listings is None else members.join(listings, "listing_id", "left_semi")
+    links = members.select("class_id", F.explode("originals").alias("link"))
+    partners = members.select("listing_id", "class_id").toDF("match_id", "match_class")
+    level = F.array_position(F.lit(list(EVIDENCE)), F.col("evidence"))
+    pairs = (
+        asking.join(links, "class_id")
+        .join(partners, F.col("link.class_id") == F.col("match_class"))
+        .groupBy(*pair)
+        .agg(F.min_by(F.struct("evidence", "link.days_apart", "link.probability"), level).alias("strictest"))
+        .withColumns({"listing_1": F.least(*pair), "listing_2": F.greatest(*pair)})
+        .join(known_pairs, ["listing_1", "listing_2"], "left_anti")
+        .join(homes, "listing_id")
+        .join(homes.select(F.col("listing_id").alias("match_id"), F.struct("*").alias("match")), "match_id")
+    )
+    return pairs.where(F.coalesce(F.col("url") != F.col("match.url"), F.lit(True))).select(
+        *["listing_id", "platform", "match_id", F.col("match.platform").alias("match_platform")],
+        *["strictest.evidence", "strictest.days_apart"],
+        (F.col("area_m2").cast("bigint") - F.col("match.area_m2")).alias("area_gap"),
+        (F.col("price") / F.col("match.price")).alias("price_ratio"),
+        "strictest.probability",
+    )
+
+
+def read_homes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The described homes, and the pairs of them that a shared photo gives away."""
     *described, images = read_tables(spark, data_dir, "listings", "raw_listings", "localities", "listing_images")
-    return score_matches(describe_homes(*described), pairs_by_photos(images))
+    return describe_homes(*described), pairs_by_photos(images)
+
+
+def match_homes_across_portals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group listings into classes of alike ones, and link each class to its possible originals on other portals.
+
+    A listing has a row for each class in which it has look-alikes. ``links`` counts those, and ``evidence`` says what
+    they agree in. ``probability`` is that of the class's likeliest original, and null if it has only later ones.
+    ``expand_matches`` spells the pairs out. Those that a shared photo gives away are left to ``shared_photo_pairs``.
+    """
+    return score_matches(*read_homes(spark, data_dir))

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations, product
 
@@ -17,6 +18,7 @@ from homeledger.models.markup_recovery import recover_changed_markup
 from homeledger.models.segments import locality_segments
 from homeledger.models.valuation import Valuation, asking_price_model, read_placed_listings
 from homeledger.session import side_by_side
+from homeledger.sources.scratch import materialize
 from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_tables
 from tests.support.awkward import FEEDS, JULY, detail_page
@@ -153,15 +155,25 @@ def reposted_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("reposted"), listings=rows, raw_listings=rows)
 
 
-def test_reposts_are_found_and_their_probabilities_are_honest(spark, reposted_dir):
-    pairs = matching.match_homes_across_portals(spark, reposted_dir).toPandas()
+def matched_pairs(spark, data_dir):
+    classes = materialize(matching.match_homes_across_portals(spark, data_dir))
+    return matching.expand_matches(classes, *matching.read_homes(spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def reposted_pairs(spark, reposted_dir):
+    return materialize(matched_pairs(spark, reposted_dir))
+
+
+def test_reposts_are_found_and_their_probabilities_are_honest(reposted_pairs):
+    pairs = reposted_pairs.toPandas()
     is_real, is_likely = (pairs.listing_id - pairs.match_id).abs() == 10_000, pairs.probability > 0.5
     assert len({frozenset(pair) for pair in zip(pairs.listing_id, pairs.match_id)}) == len(pairs)
     assert (is_real & is_likely).sum() > 0.9 * 150 and is_real[is_likely].mean() > 0.8
     assert pairs.probability.sum() == pytest.approx(is_real.sum(), rel=0.2)
 
 
-def test_lookalikes_equal_a_search_of_all_pairs(spark, reposted_dir):
+def test_lookalikes_equal_a_search_of_all_pairs(spark, reposted_dir, reposted_pairs):
     def near(one, other, tolerance):
         return any(math.floor(one / (2 * tolerance) + s) == math.floor(other / (2 * tolerance) + s) for s in (0, 0.5))
 
@@ -179,11 +191,39 @@ def test_lookalikes_equal_a_search_of_all_pairs(spark, reposted_dir):
     for other, home in combinations(sorted(homes, key=lambda home: (home.day, home.platform)), 2):
         if home.market == other.market and home.platform != other.platform:
             agreed = agreements(home, other)
-            levels = [level for level, traits in enumerate(matching.EVIDENCE.values()) if all(map(agreed.get, traits))]
+            levels = [level for level, traits in matching.EVIDENCE.items() if all(map(agreed.get, traits))]
             if levels:
                 expected.append((home.listing_id, other.listing_id, other.platform, levels[0], home.day - other.day))
-    found = matching.lookalikes(described).select("listing_id", "match_id", "match_platform", "level", "days_apart")
-    assert_same_rows(found.collect(), expected)
+
+    def recency(days):
+        return 1 / (1 + (days / matching.HALVING_DAYS) ** 2)
+
+    markets = dict(described.select("listing_id", "market").collect())
+    sizes, earnest, control = Counter(markets.values()), Counter(), Counter()
+    kinds = [(level, (sizes[markets[listing_id]].bit_length() - 1) // 2) for listing_id, _, _, level, _ in expected]
+    for kind, (*_, days) in zip(kinds, expected):
+        earnest[kind] += recency(days)
+        control[kind] += recency(days - matching.CONTROL_DAYS) * np.heaviside(days - matching.CONTROL_DAYS, 0.5)
+    odds = {kind: (max(earnest[kind] - control[kind], 0) + 0.5) / (control[kind] + 0.5) for kind in kinds}
+    found = reposted_pairs.select("listing_id", "match_id", "match_platform", "evidence", "days_apart", "probability")
+    scored = [(*pair, float(1 - 1 / (1 + odds[kind] * recency(pair[-1])))) for kind, pair in zip(kinds, expected)]
+    assert_same_rows(found.collect(), scored)
+
+
+def test_doubling_a_crowded_cell_at_most_doubles_the_result(spark, tmp_path):
+    def sizes(listings):
+        rows = [
+            {"listing_id": number, "fingerprint": str(number), "locality_id": 1, "price": 10**6 + number, "area_m2": 50}
+            | {"platform": "ab"[number % 2], "published_on": date(2025, 1, 1 + number % 25)}
+            for number in range(listings)
+        ]
+        data_dir = write_tables(tmp_path / str(listings), listings=rows, raw_listings=rows)
+        members = matching.match_homes_across_portals(spark, data_dir).collect()
+        assert {row.links for row in members} == {listings // 2}
+        return len(members), sum(len(row.originals or ()) for row in members)
+
+    (rows, links), doubled = sizes(400), sizes(800)
+    assert doubled == (2 * rows, links)
 
 
 def test_no_lookalike_displaces_another(spark, tmp_path):
@@ -196,7 +236,7 @@ def test_no_lookalike_displaces_another(spark, tmp_path):
     ]
     images = [(1, 4, "kitchen", 0), (2, 6, "kitchen", 0)]
     data_dir = write_tables(tmp_path, listings=rows, raw_listings=rows, listing_images=images)
-    pairs = matching.match_homes_across_portals(spark, data_dir).select("listing_id", "match_id")
+    pairs = matched_pairs(spark, data_dir).select("listing_id", "match_id")
     assert_same_rows(pairs.collect(), set(product([6, 7], range(1, 6))) - {(6, 4), (6, 5)})
 
 
@@ -209,7 +249,7 @@ def test_a_late_repost_scores_lower_and_a_shared_photo_needs_no_score(spark, tmp
     ]
     images = [(1, 4, "kitchen", 0), (2, 5, "kitchen", 0)]
     data_dir = write_tables(tmp_path, listings=rows, raw_listings=rows, listing_images=images)
-    pairs = matching.match_homes_across_portals(spark, data_dir).collect()
+    pairs = matched_pairs(spark, data_dir).collect()
     chances = {(row.listing_id, row.match_id): row.probability for row in pairs}
     assert set(chances) == {(2, 1), (3, 1), (3, 2)} and chances[2, 1] > chances[3, 2] > chances[3, 1] > 0
 
@@ -226,7 +266,7 @@ def test_a_repost_is_known_by_its_first_price_however_it_was_repriced(spark, tmp
         {"fingerprint": str(number), "platform": platform, "price": first}
         for number, (platform, first, _) in offers.items()
     ]
-    pairs = matching.match_homes_across_portals(spark, write_tables(tmp_path, listings=listings, raw_listings=landed))
+    pairs = matched_pairs(spark, write_tables(tmp_path, listings=listings, raw_listings=landed))
     assert_same_rows(pairs.select("listing_id", "match_id", "price_ratio").collect(), [(2, 1, 1.0)])
 
 
