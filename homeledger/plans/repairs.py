@@ -127,10 +127,10 @@ def repair_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = Warehouse(spark, output_dir).complete_from(data_dir)
     read, stays, action, kept_id = warehouse.read, F.col("action").isNull(), F.col("action"), F.col("kept_id")
 
-    def remove(table: str, judged: DataFrame, remaining: DataFrame | None = None) -> DataFrame:
+    def remove(table: str, judged: DataFrame, mended: DataFrame | None = None) -> DataFrame:
         removed = warehouse.append(f"removed_{table}", judged.where(~stays).select(*columns_of(table), action, kept_id))
-        if removed.count or remaining:
-            warehouse.rewrite(table, (remaining or judged.where(stays)).select(columns_of(table)))
+        if removed.count or mended is not None:
+            warehouse.rewrite(table, (judged.where(stays) if mended is None else mended).select(columns_of(table)))
         return _log_entries(table, removed.rows, action, kept_id)
 
     def remove_orphans(table: str) -> DataFrame:
@@ -153,11 +153,12 @@ def repair_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None
         listings = warehouse.stage(judge_listings(read("listings"), places, read("lookups"), read("listing_history")))
         mended_ids = {name: F.col("ids")[name] for name in listings.select("ids.*").columns}
         sound = listings.where(stays).withColumns(mended_ids)
+        is_intact = sound.where(F.col(RELINKED).isNotNull() | F.col(CLEARED)).isEmpty()
         entries = side_by_side(
             spark,
             partial(requeue, read("listing_history")),
             partial(remove, "localities", places),
-            partial(remove, "listings", listings, sound),
+            partial(remove, "listings", listings, None if is_intact else sound),
             *[partial(remove_orphans, table) for table in ("listing_history", "listing_images")],
         )
         entries.append(_log_entries("listings", listings.dropna(subset=RELINKED), RELINKED, F.col(RELINKED)))
