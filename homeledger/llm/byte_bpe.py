@@ -49,41 +49,62 @@ JOIN vocabulary AS head ON head.hex = whole.hex[:cut]
 JOIN vocabulary AS tail ON tail.hex = whole.hex[cut + 1:]
 """
 
-# A row is a token, the bytes of its word that it spans, and the token that follows it. Contracting a pair drops its
-# first row, widens its second and tells the row before them about its new follower. If the merge `repeats`, the next
-# steps would take its further occurrences from left to right, so they go along: of overlapping ones, every other.
-_STEPS = """
+# A row is a token, the bytes of its word that it spans, and the token that follows it. Contracting a pair
+# drops its first row, widens its second and tells the row before them about its new follower.
+_UNTIL_SETTLED = """
 WITH RECURSIVE state (word, start, stop, token, follower, settled) AS (
     SELECT word, start, start + 1, token, follower, false FROM single_bytes
-    UNION ALL (
-        WITH pairs AS MATERIALIZED (
-            SELECT word, start, stop, rank, repeats FROM state JOIN merges USING (token, follower) WHERE NOT settled
-        ), lowest AS (
-            SELECT *, row_number() OVER (PARTITION BY word ORDER BY start) AS place
-            FROM pairs JOIN (SELECT word, min(rank) AS rank FROM pairs GROUP BY word) USING (word, rank)
-        ), chosen AS MATERIALIZED (
-            SELECT word, rank, stop - start AS width,
-                   unnest(range(min(start), max(stop), 2 * width))::INTEGER AS opening
-            FROM lowest WHERE place = 1 OR repeats
-            GROUP BY word, rank, width, start - (stop - start) * place
-        )
-        SELECT own.word, coalesce(behind.opening, start), stop, coalesce(behind.rank, token),
-               coalesce(ahead.rank, follower), own.word NOT IN (SELECT word FROM chosen)
-        FROM state AS own
-        ANTI JOIN chosen ON chosen.word = own.word AND chosen.opening = start
-        LEFT JOIN chosen AS behind ON behind.word = own.word AND behind.opening + behind.width = start
-        LEFT JOIN chosen AS ahead ON ahead.word = own.word AND ahead.opening = stop
+    UNION ALL ({step})
+)
+"""
+_SETTLED_TOKENS = "SELECT word, start, stop, token FROM state WHERE settled"
+
+CONTRACT_LEFTMOST_PAIRS = _UNTIL_SETTLED.format(
+    step="""
+    WITH best AS (
+        SELECT word, min((rank::BIGINT << 32) + stop) AS choice,
+               (choice >> 32)::INTEGER AS merged, (choice & 4294967295)::INTEGER AS middle,
+               arg_min(start, (rank::BIGINT << 32) + stop) AS opening
+        FROM state JOIN merges USING (token, follower)
         WHERE NOT settled
+        GROUP BY word
     )
+    SELECT word, if(start = middle, opening, start), stop, if(start = middle, merged, token),
+           if(stop = opening, merged, follower), merged IS NULL
+    FROM state LEFT JOIN best USING (word)
+    WHERE NOT settled AND start IS DISTINCT FROM opening
+    """
 )
-"""
 
-CONTRACT_PAIRS = f"{_STEPS} SELECT word, start, stop, token FROM state WHERE settled"
+# Stretches disagree in runs such as "aaaa", where one pair per step takes quadratic time. This gives the same tokens
+# in fewer steps, for any vocabulary: if the leftmost pair's merge `repeats`, the next steps would take its further
+# occurrences from left to right, so they go along. Of overlapping ones, that is every other.
+CONTRACT_WITH_REPEATS = _UNTIL_SETTLED.format(
+    step="""
+    WITH pairs AS MATERIALIZED (
+        SELECT word, start, stop, rank, repeats FROM state JOIN merges USING (token, follower) WHERE NOT settled
+    ), lowest AS (
+        SELECT *, row_number() OVER (PARTITION BY word ORDER BY start) AS place
+        FROM pairs JOIN (SELECT word, min(rank) AS rank FROM pairs GROUP BY word) USING (word, rank)
+    ), chosen AS MATERIALIZED (
+        SELECT word, rank, stop - start AS width, unnest(range(min(start), max(stop), 2 * width))::INTEGER AS opening
+        FROM lowest WHERE place = 1 OR repeats
+        GROUP BY word, rank, width, start - (stop - start) * place
+    )
+    SELECT own.word, coalesce(behind.opening, start), stop, coalesce(behind.rank, token),
+           coalesce(ahead.rank, follower), own.word NOT IN (SELECT word FROM chosen)
+    FROM state AS own
+    ANTI JOIN chosen ON chosen.word = own.word AND chosen.opening = start
+    LEFT JOIN chosen AS behind ON behind.word = own.word AND behind.opening + behind.width = start
+    LEFT JOIN chosen AS ahead ON ahead.word = own.word AND ahead.opening = stop
+    WHERE NOT settled
+    """
+)
 
 # Wherever a token forms, it does so by the merge that ends the contraction of its own bytes. No other is ever used.
 # A merge repeats unless its token takes part in one of lower rank, which might then come first.
 KEEP_USED_MERGES = f"""
-CREATE TABLE used AS {_STEPS}
+CREATE TABLE used AS {CONTRACT_LEFTMOST_PAIRS}
 SELECT token, follower, rank FROM state JOIN merges USING (token, follower) WHERE rank = word;
 CREATE OR REPLACE TABLE merges AS
 SELECT *, rank NOT IN (SELECT part FROM (SELECT unnest([token, follower]) AS part, rank FROM used) WHERE rank < part)
@@ -220,7 +241,8 @@ class Codec:
             lows = np.maximum(starts - OVERLAP_BYTES, offsets[word])
             highs = np.minimum(stops + OVERLAP_BYTES, offsets[word + 1])
             self._offer_words(np.flatnonzero(is_due), data, lows[is_due], highs[is_due])
-            stretch, start, stop, token = self._database.sql(CONTRACT_PAIRS).fetchnumpy().values()
+            steps = CONTRACT_LEFTMOST_PAIRS if reach == 1 else CONTRACT_WITH_REPEATS
+            stretch, start, stop, token = self._database.sql(steps + _SETTLED_TOKENS).fetchnumpy().values()
 
             due, byte = members_of((stops - starts) * is_due)
             ending_at[starts[due] + byte] = -1
