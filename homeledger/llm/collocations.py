@@ -15,6 +15,7 @@ read whole. Only ``text`` and ``lang`` are read. A table without frequent phrase
 """
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,11 @@ MIN_COUNT, MAX_WORDS, NESTED_PERCENT, TOP_PHRASES = 30, 4, 80, 2000
 SCORE_SCALE = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 
-RANGE_CHARS, PROBES_PER_RANGE, PROBE_CHARS = 6 * 2**20, 128, 256
+RANGE_CHARS, PROBES_PER_RANGE, PROBE_CHARS = 4 * 2**20, 128, 256
 # The borders of the ranges go to every executor, at eight bytes each. Beyond this many, the ranges grow instead.
 MAX_RANGES = 2**22
+# A language's phrases are ranked in heats. A task sorts the winners of so many, and never the whole language.
+HEATS_PER_ROUND = 32
 
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _NORMAL_BYTES = bytes.maketrans(_CAPITALS + b"\t.,;:!?\v\f\r", _CAPITALS.lower() + b" " + b"\n" * 9)
@@ -51,9 +54,9 @@ def top_collocations(
 ) -> DataFrame:
     """Each language's first ``top`` collocations with their ``rank``: by score, count, and the bytes of the phrase."""
     phrases = find_collocations(documents, min_count, max_words, nested_percent, range_chars)
-    lane = F.pmod(F.xxhash64("phrase"), F.lit(lane_count(phrases)))
-    for rivals in (["lang", lane], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*rivals).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    for level in reversed(range(ceil(log(lane_count(phrases), HEATS_PER_ROUND)) + 1)):
+        heat = F.pmod(F.xxhash64("phrase"), F.lit(HEATS_PER_ROUND**level))
+        rank = F.row_number().over(Window.partitionBy("lang", heat).orderBy(F.desc("score"), F.desc("a"), "phrase"))
         phrases = phrases.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= top)
     return phrases.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
@@ -163,6 +166,7 @@ def _shard_automata(texts: DataFrame, borders: Broadcast, max_words: int) -> Dat
 def _unite(automata: DataFrame, borders: Broadcast, max_words: int, min_count: int) -> DataFrame:
     def unite(rows: pa.Table) -> pa.Table:
         union = Automata.unpack(rows, max_words + 1).union(min_count, PrefixRanges(borders.value, max_words))
+        pa.default_memory_pool().release_unused()
         return pa.table({"range": rows["range"].take([0]), **union.packed()}, rows.schema)
 
     return automata.groupBy("range").applyInArrow(unite, _automata_schema(max_words))
