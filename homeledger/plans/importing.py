@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from homeledger.operators.keys import last_per_key, touched_by
 from homeledger.operators.pages import with_feed
-from homeledger.operators.skew import broadcast_if_small
 from homeledger.plans.quarantine import BROKEN_LINES, QUARANTINED_FILES
 from homeledger.session import side_by_side
 from homeledger.sources.saved_pages import SavedCrawl, decode_pages
@@ -39,7 +38,7 @@ def import_saved_crawl(
             store.link(_PAGES, SCHEMAS[_PAGES], given)
         lines, sizes = side_by_side(spark, lambda: store.stage(crawl.manifest()), lambda: store.stage(crawl.sizes()))
         fetches = store.stage(_distinct_fetches(store, lines).join(sizes, "file_name", "left"))
-        decoded = store.stage(_decoded_pages(crawl, fetches))
+        decoded = store.stage(decode_pages(crawl.with_contents(fetches)).withColumn("html_sha256", F.sha2("html", 256)))
 
         counts = Observation()
         tallies = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
@@ -67,13 +66,6 @@ def _distinct_fetches(store: TableStore, lines: DataFrame) -> DataFrame:
     return fetches.join(stored.withColumn("is_stored", F.lit(True)), "fetch_id", "left").fillna(False)
 
 
-def _decoded_pages(crawl: SavedCrawl, fetches: DataFrame) -> DataFrame:
-    """The fetches whose file could be read, with its text. While the manifest is small, no HTML is shuffled."""
-    filled = crawl.contents().join(broadcast_if_small(fetches), "file_name")
-    empty = fetches.where(F.col("file_bytes") == 0).withColumn("content", F.lit(b""))
-    return decode_pages(filled.unionByName(empty)).withColumn("html_sha256", F.sha2("html", 256))
-
-
 def _outcomes(fetches: DataFrame, decoded: DataFrame) -> DataFrame:
     return fetches.join(decoded.select("fetch_id", "html_sha256", "decode_error"), "fetch_id", "left").withColumn(
         "outcome",

@@ -9,15 +9,23 @@ place of ``html``. As everywhere in Spark, files whose name starts with a dot or
 
 import codecs
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from contextlib import suppress
+from functools import cached_property, reduce
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from homeledger.sources.files import SharedPath, input_files
+from homeledger.operators.skew import broadcast_if_small, is_small, lane_count
+from homeledger.sources.files import SharedPath, input_files, literal_pattern
 from homeledger.sources.page_dumps import read_fetch_lines
+from homeledger.sources.scratch import materialize
 
 MANIFEST_SCHEMA = """
     fetch_id bigint, feed_id bigint, kind string, url string, final_url string, fetch_error string,
@@ -25,45 +33,114 @@ MANIFEST_SCHEMA = """
 
 # A file is one value in a task's memory. A larger one is no web page, and is reported instead of read.
 MAX_PAGE_BYTES = 128 * 2**20
-FILES_PER_TASK = 2_000
+FILES_PER_TASK, PORTION_BYTES = 2_000, 8 * 2**20
 
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 # Browsers look this far for the charset that a page declares.
 _DECLARATION_BYTES = 1024
 _DECLARATION = re.compile(rb"""<!--.*?-->|<meta\s[^>]*?charset\s*=\s*["']?([\w:.-]+)""", re.IGNORECASE | re.DOTALL)
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+_TASK_SCHEMES = ("file:", "hdfs:", "s3:", "s3a:", "s3n:", "gs:")
 
 
-class SavedCrawl:
-    """A saved crawl, as its files are listed when this is made."""
+class SavedCrawl(ABC):
+    """A saved crawl. Its two kinds give the same rows, and ``open_saved_crawl`` chooses between them."""
 
     def __init__(self, spark: SparkSession, folder: str, max_page_bytes: int = MAX_PAGE_BYTES):
         self.folder, self._spark, self._max_page_bytes = SharedPath(spark, folder).uri(), spark, max_page_bytes
-        pages = f"{self.folder}/pages"
-        tolerant = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-        self._files = spark.read.load([pages] * SharedPath(spark, pages).exists(), "binaryFile", **tolerant)
-        self._prefix = re.sub(_SCHEME_AND_HOST, "", pages) + "/"
+        self._pages = f"{self.folder}/pages"
 
     def manifest(self) -> DataFrame:
         """A row per line, as ``read_fetch_lines`` gives them."""
         return read_fetch_lines(self._spark, f"{self.folder}/manifest", MANIFEST_SCHEMA)
 
+    @abstractmethod
+    def sizes(self) -> DataFrame:
+        """``file_name`` and ``file_bytes`` of all files, without opening any."""
+
+    @abstractmethod
+    def with_contents(self, fetches: DataFrame) -> DataFrame:
+        """Add the ``content`` to stored rows that have those two columns, unless it is too large or can't be read."""
+
+
+class ScannedCrawl(SavedCrawl):
+    """Read by Spark's source of binary files, on any file system. That lists all files in the submitting process."""
+
     def sizes(self) -> DataFrame:
-        """``file_name`` and ``file_bytes`` of all files, without opening any. A scan alone would skip empty ones."""
+        # The scan skips empty files, but its list has them.
         names = input_files(self._files).select(self._name(F.col("value")))
         filled = self._files.select(self._name(F.col("_metadata.file_path")), F.col("length").alias("file_bytes"))
         return names.join(filled, "file_name", "left").fillna(0)
 
-    def contents(self) -> DataFrame:
-        """``file_name`` and ``content`` of the files that aren't empty, too large or impossible to read."""
-        files = len(self._files._jdf.inputFiles())
-        tasks = max(self._spark.sparkContext.defaultParallelism, files // FILES_PER_TASK)
+    def with_contents(self, fetches: DataFrame) -> DataFrame:
+        tasks = max(self._spark.sparkContext.defaultParallelism, len(self._files._jdf.inputFiles()) // FILES_PER_TASK)
         fitting = self._files.where(F.col("length") <= self._max_page_bytes)
-        return fitting.select(self._name(F.col("_metadata.file_path")), "content").coalesce(tasks)
+        contents = fitting.select(self._name(F.col("_metadata.file_path")), "content").coalesce(tasks)
+        empty = fetches.where(F.col("file_bytes") == 0).withColumn("content", F.lit(b""))
+        return contents.join(broadcast_if_small(fetches), "file_name").unionByName(empty)
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        tolerant = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+        folders = [literal_pattern(self._pages)] if SharedPath(self._spark, self._pages).exists() else []
+        return self._spark.read.load(folders, "binaryFile", **tolerant)
 
     def _name(self, uri: Column) -> Column:
         path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(self._prefix) + 1)).alias("file_name")
+        return F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", self._pages)) + 2)).alias("file_name")
+
+
+class WalkedCrawl(SavedCrawl):
+    """Listed level by level and opened by the tasks themselves. No process sees all names, and no HTML is shuffled."""
+
+    def sizes(self) -> DataFrame:
+        location = self._task_location()
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = FileSystem.from_uri(location)
+            for folder in (name for batch in batches for name in batch["file_name"].to_pylist()):
+                found = files.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True))
+                found = [entry for entry in found if not entry.base_name.startswith(("_", "."))]
+                names = pa.array([entry.path[len(root) + 1 :] for entry in found], pa.string())
+                sizes = pa.array([entry.size if entry.is_file else None for entry in found], pa.int64())
+                yield pa.record_batch({"file_name": names, "file_bytes": sizes})
+
+        levels, folders = [], self._spark.range(1).select(F.lit("").alias("file_name"))
+        while count := folders.count():
+            spread = folders.repartition(min(count, lane_count(folders)))
+            levels.append(materialize(spread.mapInArrow(list_folders, "file_name string, file_bytes bigint")))
+            folders = levels[-1].where(F.col("file_bytes").isNull())
+        return reduce(DataFrame.union, levels).dropna()
+
+    def with_contents(self, fetches: DataFrame) -> DataFrame:
+        location = self._task_location()
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = FileSystem.from_uri(location)
+
+            def read(name: str) -> bytes | None:
+                with suppress(OSError), files.open_input_stream(f"{root}/{name}", compression=None) as file:
+                    return file.read()
+
+            for batch in batches:
+                portions = np.cumsum(batch["file_bytes"].to_numpy()) // PORTION_BYTES
+                for rows in (batch.filter(portions == portion) for portion in np.unique(portions)):
+                    yield rows.append_column("content", pa.array(map(read, rows["file_name"].to_pylist()), pa.binary()))
+
+        fitting = fetches.where(F.col("file_bytes") <= self._max_page_bytes)
+        tasks = max(self._spark.sparkContext.defaultParallelism, fetches.count() // FILES_PER_TASK)
+        schema = StructType([*fitting.schema, *StructType.fromDDL("content binary")])
+        return fitting.repartition(tasks, "fetch_id").mapInArrow(read_files, schema).dropna(subset="content")
+
+    def _task_location(self) -> str:
+        return quote(re.sub("^s3[an]:", "s3:", self._pages), safe=":/@")
+
+
+def open_saved_crawl(spark: SparkSession, folder: str) -> SavedCrawl:
+    """Scanned while its manifest can be broadcast. A larger one is walked, on the file systems that tasks can open."""
+    crawl = ScannedCrawl(spark, folder)
+    is_walked = crawl.folder.startswith(_TASK_SCHEMES) and not is_small(crawl.manifest())
+    return WalkedCrawl(spark, folder) if is_walked else crawl
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ import hashlib
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
 from homeledger.cli import main
+from homeledger.operators import skew
 from homeledger.plans.importing import import_saved_crawl
 from homeledger.plans.quarantine import BROKEN_LINES, QUARANTINED_FILES
 from homeledger.plans.scraping import probe_status
-from homeledger.sources.saved_pages import SavedCrawl
+from homeledger.sources.saved_pages import ScannedCrawl, WalkedCrawl, open_saved_crawl
 from homeledger.sources.store import TableStore
 from homeledger.sources.tables import read_table
 from tests.support.awkward import FEEDS, JULY
@@ -47,7 +49,8 @@ def test_a_whole_crawl_survives_the_round_trip(spark, awkward_dir, tmp_path):
     assert_same_rows(probe_status(spark, data_dir).collect(), probe_status(spark, awkward_dir).collect())
 
 
-def test_each_file_is_decoded_by_its_charset_or_set_aside(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("reader", [ScannedCrawl, WalkedCrawl])
+def test_each_file_is_decoded_by_its_charset_or_set_aside(spark, awkward_dir, tmp_path, reader):
     declared = '<!-- <meta charset="ascii"> --><meta content="text/html; charset=ISO-8859-16">' + TEXT
     # File name, the manifest's charset, the file's bytes, and the text or the outcome that follows.
     cases = [
@@ -70,7 +73,7 @@ def test_each_file_is_decoded_by_its_charset_or_set_aside(spark, awkward_dir, tm
     feeds, root = read_table(spark, awkward_dir, "feeds"), str(tmp_path / "out")
 
     def imported():
-        crawl = SavedCrawl(spark, saved_dir, max_page_bytes=1_000)
+        crawl = reader(spark, saved_dir, max_page_bytes=1_000)
         return sorted(import_saved_crawl(spark, crawl, feeds, root).collect())
 
     *rows, sharing = imported()
@@ -90,6 +93,14 @@ def test_each_file_is_decoded_by_its_charset_or_set_aside(spark, awkward_dir, tm
     assert [row.line for row in store.read(BROKEN_LINES).collect()] == ["{cut"]
 
 
-def test_a_crawl_without_pages(spark, awkward_dir, tmp_path):
-    crawl = SavedCrawl(spark, save(tmp_path, [], {}))
+def test_a_crawl_with_a_large_manifest_is_walked(spark, tmp_path, monkeypatch):
+    saved_dir = save(tmp_path, [entry(1, "page")], {"page": b""})
+    assert isinstance(open_saved_crawl(spark, saved_dir), ScannedCrawl)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10)
+    assert isinstance(open_saved_crawl(spark, saved_dir), WalkedCrawl)
+
+
+@pytest.mark.parametrize("reader", [ScannedCrawl, WalkedCrawl])
+def test_a_crawl_without_pages(spark, awkward_dir, tmp_path, reader):
+    crawl = reader(spark, save(tmp_path, [], {}))
     assert import_saved_crawl(spark, crawl, read_table(spark, awkward_dir, "feeds")).isEmpty()
