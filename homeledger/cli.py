@@ -17,8 +17,8 @@ from homeledger.plans.importing import import_saved_crawl
 from homeledger.plans.refreshing import candidates_in
 from homeledger.plans.scraping import import_page_dump
 from homeledger.session import build_session
-from homeledger.sources.catalog import register_tables
-from homeledger.sources.saved_pages import SavedCrawl
+from homeledger.sources.catalog import publish_tables, register_tables
+from homeledger.sources.saved_pages import open_saved_crawl
 from homeledger.sources.tables import read_table
 from homeledger.sources.warehouse import Warehouse
 from homeledger.streaming import crawl, loading, rechecks
@@ -97,7 +97,7 @@ def _import_pages(spark: SparkSession, dump_dir: str, data_dir: str) -> None:
 
 
 def _import_html(spark: SparkSession, saved_dir: str, data_dir: str) -> None:
-    import_saved_crawl(spark, SavedCrawl(spark, saved_dir), read_table(spark, data_dir, "feeds"), data_dir)
+    import_saved_crawl(spark, open_saved_crawl(spark, saved_dir), read_table(spark, data_dir, "feeds"), data_dir)
 
 
 def _query(spark: SparkSession, output_dir: str, query: str) -> DataFrame:
@@ -172,6 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, action, about, folders in (
         ("import-pages", _import_pages, "make JSON lines the fetched_pages of a folder", ["dump_dir", "data_dir"]),
         ("import-html", _import_html, "add saved HTML files to a folder's fetched_pages", ["saved_dir", "data_dir"]),
+        ("publish", publish_tables, "enter the seven tables in a database of the catalog", ["location", "database"]),
         ("bucket", _bucket, "bucket landing rows and listings by fingerprint, as their size calls for", ["output_dir"]),
         ("compact", _compact, "rewrite each written table as one folder of even files", ["output_dir"]),
         ("status", _status, "show the last commit and the folders it no longer uses", ["output_dir"]),

@@ -1,20 +1,76 @@
-"""The warehouse's tables under their own names in the session's catalog, for SQL."""
+"""The warehouse's tables under their own names in Spark's catalog, for SQL.
+
+Each name is a view of exactly the files that the last commit lists, archives included. So nothing is copied, and
+neither replaced nor half-written rows appear. A later load shows once the tables are entered again; until then,
+entering them again changes nothing.
+"""
+
+import hashlib
 
 from pyspark.sql import SparkSession
 
+from homeledger.sources.files import SharedPath, sql_string
 from homeledger.sources.schemas import WAREHOUSE_SCHEMAS, columns_of
+from homeledger.sources.tables import given_file, read_tables
 from homeledger.sources.warehouse import Warehouse
 
 
 def register_tables(spark: SparkSession, location: str, prefix: str = "") -> list[str]:
-    """Make the seven tables at ``location`` readable in SQL, creating the missing ones empty, and return their names.
+    """Make the seven tables at ``location`` readable in this session, creating missing ones, and return their names.
 
-    Each name is a view of exactly the files that the last commit lists, archives included. So nothing is copied, all
-    seven show the same moment, and neither replaced nor half-written rows appear. Filters and buckets work as on the
-    files. A later load shows once this is called again; until then, calling it again changes nothing. With a
-    ``prefix``, several warehouses can be queried side by side.
+    All seven show the same commit, and filters and buckets work as on the files. With a ``prefix``, several
+    warehouses can be queried side by side.
     """
-    warehouse = Warehouse(spark, location).complete_from(location)
-    for table in WAREHOUSE_SCHEMAS:
-        warehouse.read(table).select(columns_of(table)).createOrReplaceTempView(prefix + table)
+    _completed(spark, location)
+    for table, rows in zip(WAREHOUSE_SCHEMAS, read_tables(spark, location, *WAREHOUSE_SCHEMAS)):
+        rows.select(columns_of(table)).createOrReplaceTempView(prefix + table)
     return [prefix + table for table in WAREHOUSE_SCHEMAS]
+
+
+def publish_tables(spark: SparkSession, location: str, database: str) -> list[str]:
+    """Like ``register_tables``, but in a ``database`` that all sessions of the catalog see, and that a metastore keeps.
+
+    Written folders become partitions of external tables. The view of each table moves on to the new ones in one step,
+    so a reader sees that table as of one commit, whenever it asks.
+    """
+    warehouse = _completed(spark, location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for table in WAREHOUSE_SCHEMAS:
+        selects = [f"SELECT {', '.join(columns_of(table))} FROM {rows}" for rows in _enter(warehouse, table, database)]
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS {' UNION ALL '.join(selects)}")
+    return [f"{database}.{table}" for table in WAREHOUSE_SCHEMAS]
+
+
+def _completed(spark: SparkSession, location: str) -> Warehouse:
+    warehouse = Warehouse(spark, location)
+    ungiven = [table for table in WAREHOUSE_SCHEMAS if not given_file(spark, location, table)]
+    warehouse.declare({table: WAREHOUSE_SCHEMAS[table] for table in ungiven})
+    return warehouse
+
+
+def _enter(warehouse: Warehouse, table: str, database: str) -> list[str]:
+    """Enter the table's committed files in the catalog, and say from what SQL can select their rows."""
+    spark, parts = warehouse.spark, warehouse.parts(table)
+
+    def external(folder: str, partitioning: str = "") -> str:
+        uri = SharedPath(spark, folder).uri()
+        name = f"{database}.{table}_files_{_short_name(uri)}"
+        definition = f"({WAREHOUSE_SCHEMAS[table]}) USING parquet {partitioning} LOCATION {sql_string(uri)}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        return name
+
+    written = {folder for part in parts for folder in warehouse.row_counts(part)}
+    folders = [folder for part in parts for folder in warehouse.folders(part)] or [f"{warehouse.root}/{table}.parquet"]
+    sources = [external(folder) for folder in folders if folder not in written]
+    if written:
+        name = external(f"{warehouse.root}/{table}", "PARTITIONED BY (folder string)")
+        uris = [SharedPath(spark, folder).uri() for folder in sorted(written)]
+        keys = [sql_string(_short_name(uri)) for uri in uris]
+        partitions = [f"PARTITION (folder = {key}) LOCATION {sql_string(uri)}" for key, uri in zip(keys, uris)]
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        sources.append(f"{name} WHERE folder IN ({', '.join(keys)})")
+    return sources
+
+
+def _short_name(uri: str) -> str:
+    return hashlib.sha256(uri.encode()).hexdigest()[:16]

@@ -12,6 +12,10 @@ def literal_pattern(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
+def sql_string(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
+
+
 def input_files(rows: DataFrame) -> DataFrame:
     """The URI of each file behind ``rows`` as a ``value``, empty ones too. The list doesn't leave the JVM."""
     spark, java = rows.sparkSession, partial(getattr, rows.sparkSession._jvm)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.sources.files import SharedPath, literal_pattern
+from homeledger.sources.files import SharedPath, literal_pattern, sql_string
 
 ID_RANGE = "id_range"
 # The first ranges hold 2**12 ids each. From 2**19 on, every doubling of the ids adds 64 ranges.
@@ -71,10 +71,9 @@ class Layout(NamedTuple):
     def read_buckets(self, spark: SparkSession, schema: str, root: str, folders: Sequence[str]) -> DataFrame:
         """Bucketed folders under ``root`` as one table. Spark learns of buckets only through its catalog."""
         pattern = f"{literal_pattern(SharedPath(spark, root).uri())}/{{{','.join(folders)}}}"
-        location = re.sub(r"(['\\])", r"\\\1", pattern)
         with _passing_table(spark) as name:
             clustering = f"CLUSTERED BY ({self.bucketed_by}) INTO {self.buckets} BUCKETS"
-            spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {clustering} LOCATION '{location}'")
+            spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {clustering} LOCATION {sql_string(pattern)}")
             return spark.table(name)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:

@@ -120,12 +120,12 @@ class TableStore:
         missing = [table for table in schemas if table not in self.tables]
         empty = {table: self.spark.createDataFrame([], schemas[table]).limit(0) for table in missing}
         with self.transaction():
-            side_by_side(self.spark, *[partial(self.replace, table, rows) for table, rows in empty.items()])
+            side_by_side(self.spark, *[partial(self.replace, table, rows, Layout()) for table, rows in empty.items()])
         return missing
 
-    def replace(self, table: str, rows: DataFrame) -> Written:
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> Written:
         """Make ``rows`` the whole content of the table."""
-        written = self._write(table, rows)
+        written = self._write(table, rows, layout or self.layout(table))
         self._restart(table, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), written)
         return Written(self._scan(table, *written), sum(written.values()))
 
@@ -141,7 +141,7 @@ class TableStore:
         """
         if table not in self.tables:
             return self.replace(table, rows)
-        written, replaced = self._write(table, rows), set(instead_of)
+        written, replaced = self._write(table, rows, self.layout(table)), set(instead_of)
         count = sum(written.values())
         with self._folders_lock:
             kept = {name: size for name, size in self._sizes(table).items() if self._locate(name) not in replaced}
@@ -178,10 +178,10 @@ class TableStore:
         log.info("%s in %s: %s", stage, self.root, counts)
         self.counts[stage] = counts
 
-    def _write(self, table: str, rows: DataFrame) -> dict[str, int]:
+    def _write(self, table: str, rows: DataFrame, layout: Layout) -> dict[str, int]:
         self._require_transaction()
         folder = f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex}"
-        return {folder + part: count for part, count in self.layout(table).write(rows, self._locate(folder)).items()}
+        return {folder + part: count for part, count in layout.write(rows, self._locate(folder)).items()}
 
     def _restart(self, table: str, schema: str, folders: dict[str, int | None]) -> None:
         self._require_transaction()

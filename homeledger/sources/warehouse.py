@@ -60,7 +60,7 @@ class Warehouse(TableStore):
                 self._raise_last_ids(other.marks.get("last_ids", {}).items())
                 if table not in other.tables:
                     self.link(table, WAREHOUSE_SCHEMAS[table], f"{data_dir}/{table}.parquet")
-                for part in {table, _archive_of(table)}.intersection(other.tables):
+                for part in other.parts(table):
                     self.borrow(part, other)
         return self
 
@@ -83,6 +83,10 @@ class Warehouse(TableStore):
             return super().read(table)
         return self._scan(table, *self._sizes(table), *self._sizes(_archive_of(table)))
 
+    def parts(self, table: str) -> list[str]:
+        """The names under which the table and its archive are stored, as far as they exist."""
+        return [part for part in (table, _archive_of(table)) if part in self.tables]
+
     def read_unsettled(self, table: str, ranges: Collection[int] | None = None) -> DataFrame:
         """The table without its archive: at least all pending landing rows, or all active history rows.
 

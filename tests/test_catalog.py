@@ -6,11 +6,12 @@ from homeledger.cli import main
 from homeledger.plans.catalog import register_catalog_tables
 from homeledger.plans.normalizing import normalize
 from homeledger.plans.recovery import PlannedStop, StoppingWarehouse
-from homeledger.sources.catalog import register_tables
+from homeledger.sources.catalog import publish_tables, register_tables
 from homeledger.sources.schemas import WAREHOUSE_SCHEMAS, columns_of, types_of
 from homeledger.sources.tables import read_table
+from homeledger.sources.warehouse import Warehouse
 from tests.support.slow_warehouse import SlowWarehouse
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, write_tables
 
 
 def test_the_names_show_each_finished_moment(spark, awkward_dir, tmp_path):
@@ -44,6 +45,34 @@ def test_registering_writes_nothing_and_hides_an_unfinished_load(spark, awkward_
     assert "GreaterThan(price,5)" in plan and "ReadSchema: struct<price:bigint>" in plan
 
 
+def test_published_tables_are_seen_by_other_sessions_and_follow_the_loads(spark, awkward_dir, tmp_path):
+    def assert_shown(tables):
+        for table, rows in tables.items():
+            shown = reader.sql(f"SELECT * FROM homes.{table}")
+            assert shown.dtypes == rows.dtypes
+            assert_same_rows(shown.collect(), rows.collect())
+
+    warehouse, reader = Warehouse(spark, str(tmp_path / "it's here")).complete_from(awkward_dir), spark.newSession()
+    spark.sql(f"CREATE DATABASE homes LOCATION '{tmp_path / 'database'}'")
+    stored = {table: warehouse.read(table) for table in WAREHOUSE_SCHEMAS}
+    publish_tables(spark, warehouse.root, "homes")
+    normalize(warehouse)
+    assert_shown(stored)
+
+    files = set(tmp_path.rglob("*"))
+    for _ in range(2):
+        main(["publish", warehouse.root, "homes"])
+    assert_shown({table: warehouse.read(table) for table in WAREHOUSE_SCHEMAS})
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_folder_of_plain_tables_is_registered_as_it_is(spark, tmp_path):
+    data_dir = write_tables(tmp_path, counties=[(1, "Olt")])
+    files = set(tmp_path.rglob("*"))
+    register_tables(spark, data_dir)
+    assert spark.sql("SELECT county FROM counties").first().county == "Olt" and set(tmp_path.rglob("*")) == files
+
+
 def test_the_command_line_answers_sql(spark, tmp_path):
     query = "SELECT count(*) AS homes FROM listings JOIN localities USING (locality_id)"
     main(["sql", str(tmp_path / "new"), query, "--result-dir", str(tmp_path / "result")])
