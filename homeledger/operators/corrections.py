@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.operators.history import close_periods, new_periods, with_current_prices
+from homeledger.operators.skew import join_summary
 from homeledger.sources.schemas import ACTIVE, INACTIVE
 
 PERIOD = ["price", "status", "valid_from", "valid_to"]
@@ -28,7 +29,9 @@ def periods_as_of(watched: DataFrame, history: DataFrame) -> DataFrame:
     first_end = F.when(~by_a_check, start.active_until)
     reopened = _period().withField("status", F.lit(ACTIVE)).withField("valid_to", first_end)
     then = F.when(by_a_check & (F.col("valid_from") >= since), None).when(ended_since, reopened).otherwise(_period())
-    return watched.join(history, "listing_id", "left").withColumns({"by_a_check": by_a_check, "then": then})
+    # A row without a period keeps each listing in, as an outer join would. But an inner one can split a crowded key.
+    periods = join_summary(history, watched, ["listing_id"]).unionByName(watched, allowMissingColumns=True)
+    return periods.withColumns({"by_a_check": by_a_check, "then": then})
 
 
 def states_as_of(periods: DataFrame, *carried: str) -> DataFrame:
