@@ -1,12 +1,15 @@
 """Repairs leave nothing for the audits to find, lose no row, and change nothing the second time."""
 
+from datetime import date
+
+from homeledger.plans.consolidating import consolidate_homes
 from homeledger.plans.quarantine import UNREPAIRED_HISTORY
 from homeledger.plans.repairs import repair_history, repair_warehouse
 from homeledger.reports.audits import audit_history, audit_warehouse
 from homeledger.sources.schemas import columns_of
 from homeledger.sources.tables import read_table
 from homeledger.sources.warehouse import Warehouse
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, write_tables
 
 
 def test_a_repaired_history_is_sound(spark, awkward_dir, tmp_path):
@@ -30,3 +33,73 @@ def test_a_repaired_warehouse_keeps_its_keys_and_links(spark, awkward_dir, tmp_p
     for table in ("localities", "listings", "listing_history", "listing_images"):
         gone = read_table(spark, awkward_dir, table).join(warehouse.read(table), columns_of(table)[0], "left_anti")
         assert_same_rows(warehouse.read(f"removed_{table}").select(gone.columns).collect(), gone.collect())
+
+
+def may(day):
+    return date(2025, 5, day)
+
+
+def test_a_timeline_is_mended_as_by_hand(spark, tmp_path):
+    history = [
+        (1, 1, 100, "activ", may(1), None),
+        (2, 1, 90, "modificat", may(5), may(4)),
+        (3, 1, 80, "inactiv", may(3), may(9)),
+        (4, 1, 70, "activ", may(10), None),
+        (5, 2, 50, "activ", may(1), None),
+    ]
+    listings = [{"listing_id": 1, "price": 85}, {"listing_id": 2, "price": 50}]
+    data_dir = write_tables(tmp_path, listings=listings, listing_history=history)
+    assert sorted(repair_history(spark, data_dir).collect()) == [
+        (1, 1, 100, "modificat", may(1), may(5), "repaired"),
+        (2, 1, 90, "modificat", may(5), may(5), "repaired"),
+        (3, 1, 85, "inactiv", may(5), may(9), "repaired"),
+        (*history[3], "removed"),
+        (*history[4], "none"),
+    ]
+
+
+def test_a_warehouse_is_mended_as_by_hand_and_a_sound_one_is_not_rewritten(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        counties=[(1, "Olt")],
+        localities=[(1, 1, "Sat"), (2, 1, "Sat"), (3, 9, "Nowhere")],
+        raw_listings=[{"fingerprint": name, "processed": True} for name in "ab"],
+        listings=[
+            {"listing_id": 1, "locality_id": 1, "fingerprint": "a"},
+            {"listing_id": 2, "locality_id": 2, "fingerprint": "a", "layout_id": 77},
+            {"listing_id": 3, "locality_id": 3, "fingerprint": "b"},
+        ],
+        listing_history=[(1, 2, 5, "activ", may(1), None)],
+        listing_images=[(1, 1, "photo", 0)],
+    )
+    assert sorted(repair_warehouse(spark, data_dir, str(tmp_path / "out")).collect()) == [
+        ("listing_images", "1", "orphan", None),
+        ("listings", "1", "duplicate", 2),
+        ("listings", "2", "cleared", None),
+        ("listings", "2", "relinked", 1),
+        ("listings", "3", "orphan", None),
+        ("localities", "2", "duplicate", 1),
+        ("localities", "3", "orphan", None),
+        ("raw_listings", "b", "requeued", None),
+    ]
+    repair_warehouse(spark, data_dir, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out" / "listings").iterdir())) == 1
+
+
+def test_a_home_is_consolidated_as_by_hand(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        raw_listings=[{"fingerprint": name, "url": "one ad", "platform": name} for name in "ab"],
+        listings=[
+            {"listing_id": 1, "fingerprint": "a", "price": 100, "published_on": may(1)},
+            {"listing_id": 2, "fingerprint": "b", "price": 90, "published_on": may(3), "area_m2": 50},
+        ],
+        listing_history=[
+            (1, 1, 110, "modificat", may(1), may(5)),
+            (2, 2, 90, "inactiv", may(3), may(8)),
+            (3, 1, 100, "activ", may(20), None),
+        ],
+    )
+    [home] = consolidate_homes(spark, data_dir).collect()
+    assert (home.listings, home.live_listings, home.platforms, home.main_listing_id) == (2, 1, ["a", "b"], 1)
+    assert (home.price, home.area_m2, home.first_published_on, home.days_on_offer) == (100, 50, may(1), 7)
