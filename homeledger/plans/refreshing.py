@@ -44,16 +44,17 @@ def candidates_in(warehouse: Warehouse) -> DataFrame:
 
 def rewrite_with(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply staged changes by rewriting, in the id ranges that they touch, the active history rows and the prices."""
+    table = "listing_history"
 
     def write_history() -> None:
-        if ranges := ranges_of(changes.dropna(subset="active_history_id")):
-            active = warehouse.read_unsettled("listing_history", ranges)
-            warehouse.settle("listing_history", close_periods(active, changes), ranges)
-        warehouse.insert("listing_history", new_periods(changes), ["listing_id", "valid_from"])
+        writes = [lambda: warehouse.insert(table, new_periods(changes), ["listing_id", "valid_from"])]
+        if active := warehouse.excerpt(table, ranges_of(changes.dropna(subset="active_history_id"))):
+            writes.append(lambda: warehouse.settle(table, close_periods(active.rows, changes), active.folders))
+        side_by_side(warehouse.spark, *writes)
 
     def write_prices() -> None:
-        ranges = ranges_of(changes.where(F.col("action") == REPRICE))
-        warehouse.update("listings", ranges, lambda listings: with_current_prices(listings, changes))
+        if listings := warehouse.excerpt("listings", ranges_of(changes.where(F.col("action") == REPRICE))):
+            warehouse.update(listings, with_current_prices(listings.rows, changes))
 
     side_by_side(warehouse.spark, _noting_starts(warehouse, changes), write_history, write_prices)
 
@@ -185,17 +186,22 @@ def _correct(warehouse: Warehouse, periods: DataFrame, states: DataFrame, change
             return history.join(outdated.select(history_id), "history_id", "left_anti")
 
         closed = outdated.where(F.col("old.status") != ACTIVE)
-        ranges, archived = side_by_side(warehouse.spark, partial(ranges_of, outdated), partial(ranges_of, closed))
-        warehouse.update_archive(table, archived, without_outdated)
+        ranges, closed_ranges = side_by_side(warehouse.spark, partial(ranges_of, outdated), partial(ranges_of, closed))
+        writes = [lambda: warehouse.insert(table, current.where(history_id.isNull()), ["listing_id", "valid_from"])]
+        if archived := warehouse.excerpt(table, closed_ranges, archived=True):
+            writes.append(lambda: warehouse.update(archived, without_outdated(archived.rows)))
         if ranges:
-            rows = without_outdated(warehouse.read_unsettled(table, ranges))
-            warehouse.settle(table, rows.unionByName(current.where(history_id.isNotNull())), ranges)
-        warehouse.insert(table, current.where(history_id.isNull()), ["listing_id", "valid_from"])
+            rows, replaced = current.where(history_id.isNotNull()), []
+            if active := warehouse.excerpt(table, ranges):
+                rows, replaced = without_outdated(active.rows).unionByName(rows), active.folders
+            writes.append(lambda: warehouse.settle(table, rows, replaced))
+        side_by_side(warehouse.spark, *writes)
         return corrections
 
     def write_prices() -> None:
         prices = warehouse.stage(price_corrections(states, changes))
-        warehouse.update("listings", ranges_of(prices), lambda listings: with_new_prices(listings, prices))
+        if listings := warehouse.excerpt("listings", ranges_of(prices)):
+            warehouse.update(listings, with_new_prices(listings.rows, prices))
 
     return side_by_side(warehouse.spark, write_history, write_prices, _noting_starts(warehouse, changes))[0]
 

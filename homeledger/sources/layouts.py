@@ -17,30 +17,37 @@ from pyspark.sql import functions as F
 from homeledger.sources.files import SharedPath, literal_pattern, sql_string
 
 ID_RANGE = "id_range"
-# The first ranges hold 2**12 ids each. From 2**19 on, every doubling of the ids adds 64 ranges.
-NARROWEST_RANGE_BITS, RANGES_PER_DOUBLING = 12, 64
-MAX_RANGES = 64 * RANGES_PER_DOUBLING
+# A table has up to 2**7 ranges of at least 2**12 ids. Whenever its highest id doubles, so does their width.
+NARROWEST_RANGE_BITS, RANGE_COUNT_BITS = 12, 7
+MAX_RANGES = 64 * 2**RANGE_COUNT_BITS
 
-_RANGE_FOLDER = re.compile(f"/{ID_RANGE}=([0-9]+)$")
+_RANGE_FOLDER = re.compile(f"/{ID_RANGE}=([0-9]+)-([0-9]+)$")
 
 
-def id_range(id_column: str) -> Column:
-    """The number of an id's range. Ranges widen as ids rise, so a table of any size has few, and none ever moves."""
+def id_range(id_column: str, highest_id: int = 0) -> tuple[Column, Column]:
+    """The first and the last id of the range that an id falls into. The lowest range also takes all negative ids.
+
+    Above ``highest_id`` the ranges widen as the ids rise, so they are few however many ids a write adds.
+    """
     ids = F.greatest(F.col(id_column).cast("bigint"), F.lit(0))
-    width_bits = F.greatest(F.length(F.bin(ids)) - RANGES_PER_DOUBLING.bit_length(), F.lit(NARROWEST_RANGE_BITS))
-    narrower = (width_bits - NARROWEST_RANGE_BITS) * RANGES_PER_DOUBLING
-    return (narrower + F.call_function("shiftright", ids, width_bits)).cast("int")
+    bits = F.greatest(F.length(F.bin(ids)) - RANGE_COUNT_BITS, F.lit(_width_bits(highest_id)))
+    within = F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1
+    return ids.bitwiseOR(within) - within, ids.bitwiseOR(within)
 
 
 def ranges_of(rows: DataFrame, id_column: str = "listing_id") -> set[int]:
-    """The ranges that these rows fall into: at most ``MAX_RANGES``."""
-    return set(rows.agg(F.collect_set(id_range(id_column))).first()[0])
+    """The first ids of the narrowest ranges that these rows fall into: at most ``MAX_RANGES``."""
+    return set(rows.agg(F.collect_set(id_range(id_column)[0])).first()[0])
 
 
-def split_range(folder: str) -> tuple[str, int | None]:
-    """The folder of a whole write, and which of its ranges ``folder`` is; None if it may hold any id."""
+def split_range(folder: str) -> tuple[str, range | None]:
+    """The folder of a whole write, and the ids of its part ``folder``; None if that may hold any."""
     found = _RANGE_FOLDER.search(folder)
-    return (folder[: found.start()], int(found[1])) if found else (folder, None)
+    return (folder[: found.start()], range(int(found[1]), int(found[2]) + 1)) if found else (folder, None)
+
+
+def _width_bits(highest_id: int) -> int:
+    return max(highest_id.bit_length() - RANGE_COUNT_BITS, NARROWEST_RANGE_BITS)
 
 
 class Layout(NamedTuple):
@@ -49,13 +56,14 @@ class Layout(NamedTuple):
     ranged_by: str | None = None
     bucketed_by: str | None = None
     buckets: int = 0
+    highest_id: int = 0
 
     def write(self, rows: DataFrame, folder: str) -> dict[str, int]:
         """Write into a new ``folder``, and count the rows per suffix under which they lie there."""
         spark, seen = rows.sparkSession, Observation()
         # With a bin for every possible range, a histogram counts exactly.
-        number = F.col(ID_RANGE) if self.ranged_by else F.lit(None).cast("int")
-        per_range = F.to_json(F.histogram_numeric(number, F.lit(MAX_RANGES))).alias("ranges")
+        first_id = id_range(self.ranged_by, self.highest_id)[0] if self.ranged_by else F.lit(None).cast("bigint")
+        per_range = F.to_json(F.histogram_numeric(first_id, F.lit(MAX_RANGES))).alias("ranges")
         writer = self._gathered(rows).observe(seen, F.count("*").alias("rows"), per_range).write.format("parquet")
         if self.ranged_by:
             writer = writer.partitionBy(ID_RANGE)
@@ -66,7 +74,7 @@ class Layout(NamedTuple):
             writer.save(folder)
         counted = seen.get
         ranges = json.loads(counted["ranges"] or "[]")
-        return {f"/{ID_RANGE}={int(part['x'])}": int(part["y"]) for part in ranges} or {"": counted["rows"]}
+        return {self._range_folder(int(part["x"])): int(part["y"]) for part in ranges} or {"": counted["rows"]}
 
     def read_buckets(self, spark: SparkSession, schema: str, root: str, folders: Sequence[str]) -> DataFrame:
         """Bucketed folders under ``root`` as one table. Spark learns of buckets only through its catalog."""
@@ -76,9 +84,12 @@ class Layout(NamedTuple):
             spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {clustering} LOCATION {sql_string(pattern)}")
             return spark.table(name)
 
+    def _range_folder(self, first_id: int) -> str:
+        return f"/{ID_RANGE}={first_id}-{first_id + 2 ** _width_bits(max(first_id, self.highest_id)) - 1}"
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of a file together. A crowded range or bucket is still shared among tasks."""
-        places = {ID_RANGE: id_range(self.ranged_by)} if self.ranged_by else {}
+        places = {ID_RANGE: F.concat_ws("-", *id_range(self.ranged_by, self.highest_id))} if self.ranged_by else {}
         if self.bucketed_by:
             places["_bucket"] = F.pmod(F.hash(self.bucketed_by), F.lit(self.buckets))
         return rows.withColumns(places).hint("rebalance", *places).drop("_bucket") if places else rows

@@ -5,9 +5,9 @@ request, landing rows and listings are also bucketed by fingerprint, the key on
 """
 
 import threading
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial, reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +34,19 @@ _RANGED = ("listings", "listing_history", _archive_of("listing_history"))
 _BUCKETED = ("listings", "raw_listings", _archive_of("raw_listings"))
 
 BUCKETS = "fingerprint_buckets"
-ROWS_PER_BUCKET, MIN_BUCKETS, MAX_BUCKETS = 2**22, 4, 2**15
+ROWS_PER_BUCKET, MIN_BUCKETS, MAX_BUCKETS = 2**23, 4, 2**15
 # The tables are bucketed anew once they have grown to need this many times more buckets.
 BUCKET_GROWTH = 4
 
 
+class Excerpt(NamedTuple):
+    """Some folders of a table and their rows. Other writes to the table may go on while these are rewritten."""
+
+    table: str
+    folders: list[str]
+    rows: DataFrame
+
+
 class Warehouse(TableStore):
     """Landing table, dimensions, listings, history and images."""
 
@@ -87,12 +95,9 @@ class Warehouse(TableStore):
         """The names under which the table and its archive are stored, as far as they exist."""
         return [part for part in (table, _archive_of(table)) if part in self.tables]
 
-    def read_unsettled(self, table: str, ranges: Collection[int] | None = None) -> DataFrame:
-        """The table without its archive: at least all pending landing rows, or all active history rows.
-
-        With ``ranges``, only the folders that may hold listings of those are read.
-        """
-        return super().read(table) if ranges is None else self._scan(table, *self._holding(table, ranges))
+    def read_unsettled(self, table: str) -> DataFrame:
+        """The table without its archive: at least all pending landing rows, or all active history rows."""
+        return super().read(table)
 
     def read_ranges(self, table: str, ranges: Collection[int]) -> DataFrame:
         """At least the rows of the table and its archive whose listings lie in ``ranges``."""
@@ -100,7 +105,9 @@ class Warehouse(TableStore):
 
     def layout(self, table: str) -> Layout:
         buckets = self.marks.get(BUCKETS, 0) if table in _BUCKETED else 0
-        return Layout("listing_id" if table in _RANGED else None, "fingerprint" if buckets else None, buckets)
+        highest_id = self.marks.get("last_ids", {}).get("listing_id", 0)
+        ranged_by, bucketed_by = "listing_id" if table in _RANGED else None, "fingerprint" if buckets else None
+        return Layout(ranged_by, bucketed_by, buckets, highest_id)
 
     def bucket_by_fingerprint(self, buckets: int | None = None) -> None:
         """Rewrite landing rows and listings into buckets, which all later writes keep.
@@ -116,6 +123,7 @@ class Warehouse(TableStore):
         if buckets != present:
             with self.transaction():
                 self.create_missing_tables()
+                self.last_ids()
                 tables = {table: self.read_unsettled(table) for table in _BUCKETED if table in self.tables}
                 self.marks[BUCKETS] = buckets
                 side_by_side(self.spark, *[partial(self.replace, table, rows) for table, rows in tables.items()])
@@ -132,22 +140,26 @@ class Warehouse(TableStore):
         self.marks["has_unknown_ids"] = True
         return written
 
-    def update(self, table: str, ranges: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the folders that may hold listings of ``ranges`` with what ``change`` makes of their rows."""
-        if folders := self._holding(table, ranges):
-            self.append(table, change(self._scan(table, *folders)), list(map(self._locate, folders)))
+    def excerpt(self, table: str, ranges: Collection[int], archived: bool = False) -> Excerpt | None:
+        """The folders of the table, or of its archive, that may hold listings of ``ranges``; None if there are none."""
+        part = _archive_of(table) if archived else table
+        folders = self._holding(part, ranges)
+        return Excerpt(part, list(map(self._locate, folders)), self._scan(part, *folders)) if folders else None
+
+    def update(self, excerpt: Excerpt, rows: DataFrame) -> Written:
+        """Put ``rows`` in the place of the excerpt's."""
+        return self.append(excerpt.table, rows, instead_of=excerpt.folders)
 
-    def update_archive(self, table: str, ranges: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
-        self.update(_archive_of(table), ranges, change)
+    def settle(self, table: str, rows: DataFrame, instead_of: Sequence[str] | None = None) -> list[Written]:
+        """Put ``rows`` in the place of ``read_unsettled``, or of some of its folders.
 
-    def settle(self, table: str, rows: DataFrame, ranges: Collection[int] | None = None) -> list[Written]:
-        """Put ``rows`` in the place of ``read_unsettled``. Gives the final ones, now archived, and the rest."""
-        is_final = F.expr(_FINAL_ROWS[table])
-        replaced = self.folders(table) if ranges is None else list(map(self._locate, self._holding(table, ranges)))
+        Gives the final ones, now archived, and the rest.
+        """
+        is_final, replaced = F.expr(_FINAL_ROWS[table]), self.folders(table) if instead_of is None else instead_of
         return side_by_side(
             self.spark,
             lambda: self.append(_archive_of(table), rows.where(is_final)),
-            lambda: self.append(table, rows.where(~is_final), instead_of=replaced),
+            lambda: self.append(table, rows.where(~is_final), replaced),
         )
 
     def insert(self, table: str, rows: DataFrame, order: Sequence[str]) -> Written:
@@ -176,7 +188,8 @@ class Warehouse(TableStore):
     def _holding(self, table: str, ranges: Collection[int]) -> list[str]:
         """The folders of these ranges, and any that isn't divided yet. That one is divided when it is rewritten."""
         folders = self._sizes(table) if ranges and table in self.tables else []
-        return [folder for folder in folders if (number := split_range(folder)[1]) is None or number in ranges]
+        held = {folder: split_range(folder)[1] for folder in folders}
+        return [folder for folder, ids in held.items() if ids is None or any(first in ids for first in ranges)]
 
     def _raise_last_ids(self, in_use: Iterable[tuple[str, int | None]]) -> None:
         """They never fall, so the id of a row that was removed is not given out again."""

@@ -103,18 +103,18 @@ def test_one_late_observation_rewrites_one_range(deliver):
         counts = after.row_counts(table)
         return [(split_range(folder)[1], counts[folder]) for folder in counts.keys() - before.row_counts(table)]
 
-    assert written("listings") == written("listing_history") == [(1, width)]
-    assert written("listing_history_archive") == [(1, width // 2 - 1)]
+    assert written("listings") == written("listing_history") == [(range(width, 2 * width), width)]
+    assert written("listing_history_archive") == [(range(width, 2 * width), width // 2 - 1)]
     assert after.read("listings").where("price = 90").count() == len(repricings) - 1
     assert not set(after.unused_folders()) & {split_range(folder)[0] for folder in after.folders("listings")}
 
 
 def test_history_and_prices_change_together_or_not_at_all(spark, deliver, tmp_path):
     class LosesThePrices(Warehouse):
-        def update(self, table, ranges, change):
-            if table == "listings":
+        def update(self, excerpt, rows):
+            if excerpt.table == "listings":
                 raise OSError("made-up storage failure")
-            super().update(table, ranges, change)
+            return super().update(excerpt, rows)
 
     root = deliver(replay_history, checked("0", 90, 5, 9)).root
     written, late_dir = contents(spark, root), write_tables(tmp_path / "late", observations=[checked("0", 80, 5, 23)])

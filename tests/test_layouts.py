@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from homeledger.operators.facts import new_listings
 from homeledger.operators.landing import new_landing_rows, sift_records
@@ -12,7 +14,7 @@ from homeledger.plans.refreshing import candidates_in, merge_history
 from homeledger.plans.refreshing_sql import RECHECK_CANDIDATES
 from homeledger.plans.runs import bucketed_load
 from homeledger.sources import warehouse as warehouse_module
-from homeledger.sources.layouts import MAX_RANGES, id_range, split_range
+from homeledger.sources.layouts import id_range, ranges_of, split_range
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import read_table
 from homeledger.sources.warehouse import BUCKETS, MIN_BUCKETS, Warehouse
@@ -24,26 +26,36 @@ from tests.test_runs import contents
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def test_ranges_rise_with_the_ids_and_stay_few_and_even(spark):
-    def numbers(ids):
-        return [row[1] for row in sorted(ids.select("id", id_range("id")).collect())]
+@pytest.mark.parametrize("highest_id", [0, 10**11])
+def test_every_id_lies_in_the_folder_of_its_range_and_is_found_there(spark, tmp_path, highest_id):
+    ids = [-(2**63), 2**63 - 1, *[2**bits + step for bits in (0, 12, 19, 20, 36, 37, 62) for step in (-1, 0)]]
+    rows, warehouse = spark.range(1).select(F.explode(F.lit(ids)).alias("listing_id")), Warehouse(spark, str(tmp_path))
+    warehouse.marks["last_ids"] = {"listing_id": highest_id}
+    assert warehouse.publish("listings", rows).count() == len(ids)
+    for folder, count in warehouse.row_counts("listings").items():
+        held = pq.read_table(folder)["listing_id"].to_pylist()
+        assert len(held) == count and all(max(listing_id, 0) in split_range(folder)[1] for listing_id in held)
+    for listing_id in ids[:2] + ids[-8:]:
+        excerpt = warehouse.excerpt("listings", ranges_of(rows.where(F.col("listing_id") == listing_id)))
+        assert len(excerpt.folders) == 1 and (listing_id,) in excerpt.rows.collect()
 
-    edges = [(2**bits + step,) for bits in range(63) for step in (-1, 0)] + [(-(2**63),), (2**63 - 1,)]
-    found = numbers(spark.createDataFrame(edges, "id bigint"))
-    assert found == sorted(found) and found[0] == 0 and found[-1] < MAX_RANGES
-    assert max(Counter(numbers(spark.range(0, 10**11, 10**7))).values()) < 0.02 * 10**4
+
+@pytest.mark.parametrize(("highest_id", "most"), [(0, 2_000), (10**11, 128)])
+def test_ranges_stay_few_and_even(spark, highest_id, most):
+    sizes = Counter(spark.range(0, 10**11, 10**7).select(*id_range("id", highest_id)).collect())
+    assert len(sizes) <= most and max(sizes.values()) < sizes.total() / 64
 
 
 def test_a_stream_gathers_the_folders_of_each_range_apart(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     with warehouse.transaction():
         warehouse.append("listings", spark.range(0, 100_000, 1_000).toDF("listing_id"))
-        untouched = [folder for folder in warehouse.folders("listings") if split_range(folder)[1]]
+        untouched = [folder for folder in warehouse.folders("listings") if 0 not in split_range(folder)[1]]
         for number in range(MAX_FOLDERS):
             warehouse.append("listings", spark.range(number + 1, number + 2).toDF("listing_id"))
             gather_batches(warehouse, "listings")
     others = set(warehouse.folders("listings")) - set(untouched)
-    assert len(untouched) == 24 and len(others) < MAX_FOLDERS and {split_range(folder)[1] for folder in others} == {0}
+    assert len(untouched) == 24 and len(others) < MAX_FOLDERS and all(0 in split_range(folder)[1] for folder in others)
     assert warehouse.read("listings").count() == sum(warehouse.row_counts("listings").values()) == 100 + MAX_FOLDERS
 
 
