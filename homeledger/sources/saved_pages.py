@@ -70,12 +70,11 @@ class ScannedCrawl(SavedCrawl):
         # The scan skips empty files, but its list has them.
         names = input_files(self._files).select(self._name(F.col("value")))
         filled = self._files.select(self._name(F.col("_metadata.file_path")), F.col("length").alias("file_bytes"))
-        return names.join(filled, "file_name", "left").fillna(0)
+        return names.join(self._in_few_tasks(filled), "file_name", "left").fillna(0)
 
     def with_contents(self, fetches: DataFrame) -> DataFrame:
-        tasks = max(self._spark.sparkContext.defaultParallelism, len(self._files._jdf.inputFiles()) // FILES_PER_TASK)
         fitting = self._files.where(F.col("length") <= self._max_page_bytes)
-        contents = fitting.select(self._name(F.col("_metadata.file_path")), "content").coalesce(tasks)
+        contents = self._in_few_tasks(fitting.select(self._name(F.col("_metadata.file_path")), "content"))
         empty = fetches.where(F.col("file_bytes") == 0).withColumn("content", F.lit(b""))
         return contents.join(broadcast_if_small(fetches), "file_name").unionByName(empty)
 
@@ -85,6 +84,11 @@ class ScannedCrawl(SavedCrawl):
         folders = [literal_pattern(self._pages)] if SharedPath(self._spark, self._pages).exists() else []
         return self._spark.read.load(folders, "binaryFile", **tolerant)
 
+    def _in_few_tasks(self, scan: DataFrame) -> DataFrame:
+        """Spark reckons megabytes for opening a file, and would start a task for every few pages."""
+        files = len(self._files._jdf.inputFiles())
+        return scan.coalesce(max(self._spark.sparkContext.defaultParallelism, files // FILES_PER_TASK))
+
     def _name(self, uri: Column) -> Column:
         path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", self._pages)) + 2)).alias("file_name")
