@@ -36,7 +36,7 @@ from homeledger.sources.warehouse import Warehouse
 
 CRAWL_FILES, ADDED_LISTINGS = "crawl_files", "added_listings"
 PARSED_PAGES, PARSED_PROBES, CURRENT_PROBES = "parsed_pages", "parsed_probes", "current_probes"
-FINISHED_RUNS = "finished_runs"
+FINISHED_RUNS, LAST_RUN_END = "finished_runs", "last_run_end"
 
 
 def run_on_new_files(
@@ -48,27 +48,31 @@ def run_on_new_files(
 ) -> None:
     """Leave the tables that ``run_pipeline`` would on the whole crawl at ``locations``, committing after each stage.
 
-    A run that stops midway is finished by the next one, which parses nothing twice either.
+    A run that stops midway is finished by the next one, which parses nothing twice either. If neither crawl nor
+    warehouse has changed since the last run ended, there is nothing to load or refresh.
     """
     run = warehouse.marks.get(FINISHED_RUNS, 0) + 1
+    was_current = warehouse.marks.get(LAST_RUN_END) == [warehouse.version, ignore_errors]
     warehouse.bucket_by_fingerprint()
-    ingest_new_files(warehouse, locations, feeds, photo_tests, run)
+    has_work = ingest_new_files(warehouse, locations, feeds, photo_tests, run) or not was_current
 
-    with warehouse.transaction():
-        last_id = warehouse.last_ids()["listing_id"]
-        normalize(warehouse)
-        added = warehouse.read("listings").where(F.col("listing_id") > last_id)
-        warehouse.append(ADDED_LISTINGS, added.select("listing_id", F.lit(run).alias("added_in")))
+    if has_work:
+        with warehouse.transaction():
+            last_id = warehouse.last_ids()["listing_id"]
+            normalize(warehouse)
+            added = warehouse.read("listings").where(F.col("listing_id") > last_id)
+            warehouse.append(ADDED_LISTINGS, added.select("listing_id", F.lit(run).alias("added_in")))
 
     with warehouse.transaction():
-        refresh(warehouse, warehouse.read(CURRENT_PROBES), ignore_errors=ignore_errors)
-        warehouse.marks[FINISHED_RUNS] = run
+        if has_work:
+            refresh(warehouse, warehouse.read(CURRENT_PROBES), ignore_errors=ignore_errors)
+        warehouse.marks.update({FINISHED_RUNS: run, LAST_RUN_END: [warehouse.version + 1, ignore_errors]})
 
 
 def ingest_new_files(
     warehouse: Warehouse, locations: Sequence[str], feeds: DataFrame, photo_tests: PhotoTests, run: int
-) -> None:
-    """Parse the files that are new or changed and land the records that they lead to, as one unit.
+) -> bool:
+    """Parse new and changed files and land the records that they lead to, as one unit. Tells if the crawl changed.
 
     Other feeds or photo tests would make something else of a page, so after a change of those every file is new.
     """
@@ -82,7 +86,7 @@ def ingest_new_files(
         counts = dict(zip(["files", "parsed_files", "retired_files"], sizes))
         if CRAWL_FILES in warehouse.tables and not counts["parsed_files"] + counts["retired_files"]:
             warehouse.report("parse", run=run, **counts, parsed_pages=0)
-            return
+            return False
 
         pages, retired = read_crawl_files(new, settings), broadcast_if_small(warehouse.stage(gone.select("file_id")))
         parsed_pages, *_ = side_by_side(
@@ -93,6 +97,7 @@ def ingest_new_files(
             lambda: warehouse.replace(CRAWL_FILES, known.join(retired, "file_id", "left_anti").unionByName(new)),
         )
         warehouse.report("parse", run=run, **counts, parsed_pages=parsed_pages)
+    return True
 
 
 def _land_links(warehouse: Warehouse, read: DataFrame, retired: DataFrame) -> None:
