@@ -12,8 +12,8 @@ from html import unescape
 from html.entities import html5
 
 # Tag classes of the HTML standard.
-_FRAME = frozenset(("html", "head", "body"))
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FRAME = ("html", "body")
+_VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -23,6 +23,9 @@ _SCOPES = frozenset("button caption object table td th".split())
 _STRUCTURE = _BLOCKS | _SCOPES
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _TABLE_PARTS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
+_ROW_GROUPS = ("tbody", "tfoot", "thead")
+# What may stand between a table and each of its parts, beginning with the part's usual parent.
+_TABLE_PARENTS = {"col": ("colgroup",), "tr": _ROW_GROUPS, **dict.fromkeys(("td", "th"), ("tr", *_ROW_GROUPS))}
 _FOREIGN = ("svg", "math")
 _LEAVE_FOREIGN = _HEADINGS | frozenset("b blockquote br div em hr i img li ol p small span strong table ul".split())
 
@@ -30,9 +33,10 @@ _LEAVE_FOREIGN = _HEADINGS | frozenset("b blockquote br div em hr i img li ol p
 _ITEM_SHIELDS = _STRUCTURE - {"address", "div", "p"}
 _IMPLIED_ENDS = {
     "li": ({"li"}, _ITEM_SHIELDS),
-    "tr": ({"tr"}, {"table"}),
+    "button": ({"button"}, _SCOPES),
+    "option": ({"option"}, _STRUCTURE),
+    "table": ({"table"}, {"caption", "td", "th"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SHIELDS)),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
 }
 
 # The open tags that an end tag cannot reach past. Inline end tags stop at all of _STRUCTURE.
@@ -40,6 +44,7 @@ _END_SHIELDS = {
     **dict.fromkeys(_STRUCTURE | _FORMATTING, _SCOPES - {"button"}),
     **dict.fromkeys(_TABLE_PARTS | {"table"}, {"table"}),
     "li": _SCOPES | {"ol", "ul"},
+    "p": _SCOPES,
 }
 # By the standard, a formatting element outlives its end tag if so many blocks are open within it.
 _TOO_MANY_BLOCKS = 8
@@ -111,7 +116,7 @@ class Page:
 
     def __init__(self, html: str):
         self.root = Element("", "", None, 0, 0)
-        self._elements: list[Element] = []
+        self._elements = [Element(tag, "", self.root, start, 0) for start, tag in enumerate(_FRAME, 1)]
         self._texts, self._open = texts, still_open = [], [self.root]
         # Where each tag stands among the open elements, so that none has to search through them.
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
@@ -170,7 +175,13 @@ class Page:
                 self._close(_HEADINGS, ())
         elif tag == "a":
             self._end_formatting(tag)
-        elif tag in _FRAME or tag in _TABLE_PARTS and not self._depths["table"][-1]:
+        elif tag == "image" and not self._is_foreign():
+            tag = "img"
+        elif tag in _FRAME:
+            frame = self._elements[_FRAME.index(tag)]
+            frame.source = frame.source or source
+            return False
+        elif tag == "head" or tag in _TABLE_PARTS and not self._prepare_table_for(tag):
             return False
         element = Element(tag, source, self._open[-1], len(self._elements) + 1, len(self._texts))
         self._elements.append(element)
@@ -181,6 +192,16 @@ class Page:
             self._open.append(element)
         return True
 
+    def _prepare_table_for(self, part: str) -> bool:
+        """End all that is open within the part's parent, or open a parent that the page left out. False if no table."""
+        parents = _TABLE_PARENTS.get(part, ())
+        depth = max(self._depths[tag][-1] for tag in (*parents, "table"))
+        while len(self._open) - 1 > depth > 0:
+            self._close_innermost()
+        if depth and parents and self._open[-1].tag not in (_ROW_GROUPS if part == "tr" else parents[:1]):
+            self._start(parents[0], "")
+        return depth > 0
+
     def _is_foreign(self) -> bool:
         """Whether tags here are SVG or MathML, in which ``/>`` ends an element."""
         depths = self._depths

@@ -72,6 +72,19 @@ def marked(html, read=whole_text):
         ('<template><template></template><p class="x">no</p></template><p class="x">yes', ["yes"]),
         ('<p class="x">a<template></p><!-- </template> --><script>"<template>"</script>b</template>c', ["ac"]),
         ('<p class="x">a</template>b<template>c', ["ab"]),
+        ('<table><div class="x">500<tr><td>2025', ["500"]),
+        ('<table><tr><div class="x">500<td>2025', ["500"]),
+        ('<table><caption><div class="x">500<tr><td>2025', ["500"]),
+        ('<table><td><div class="x">500<caption>2025', ["500"]),
+        ('<table><td><div class="x">500</tr>2025', ["500"]),
+        ('<table><thead class="x"><tr><th>500<tbody><tr><td>2025', ["500"]),
+        ('<table class="x"><tr><td>500</tr><table><tr><td>2025', ["500"]),
+        ('<table><td class="x">125<table><tr><td> 000</table> €<td>2025', ["125 000 €"]),
+        ('<button class="x">500<button>2025', ["500"]),
+        ('<select><option class="x">500<option>2025</select>', ["500"]),
+        ('<p><button class="x">125</p> 000</button>1', ["125 000"]),
+        ('<html lang=ro><head class="x"></head><p>a<body class="x">b<body class="y">', ["ab"]),
+        ('<image class="x">a<keygen class="x">b', ["", ""]),
     ],
 )
 def test_markup_is_read_as_browsers_do(html, texts):
@@ -113,6 +126,7 @@ def test_a_label_outside_any_box_gives_no_value():
 
 PIECES = ["<", ">", "</", "/>", "<!--", "-->", "=", '"', "'", " ", "&", "&#", "p", "div", "li", "script", "svg", "1"]
 PIECES += [f"<{slash}{tag}>" for slash in ("", "/") for tag in ("a", "b", "div", "form", "p", "td", "template")]
+PIECES += [f"<{slash}{tag}>" for slash in ("", "/") for tag in ("body", "button", "caption", "col", "table", "tr")]
 
 
 @settings(database=None, deadline=None)
@@ -126,6 +140,7 @@ def test_no_input_makes_the_reader_fail(html):
 HOSTILE = [
     *["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "<b></i>", "<b><li></li>", "<g/>"],
     *["<script><!--<script>-", "<svg><title>", "<span><div></span>", "<p><table><b>"],
+    *["<table><td>", "<table><form><tr></form>", "<body a>", "<button><object>"],
 ]
 
 

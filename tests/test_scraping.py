@@ -168,6 +168,22 @@ def test_misnested_markup_neither_changes_a_price_nor_closes_an_ad(spark, tmp_pa
     assert [row.url for row in scraping.harvest_links(spark, data_dir).collect()] == [AD_URL]
 
 
+def test_a_price_ends_with_its_part_of_a_table_and_the_body_may_carry_a_notice(spark, tmp_path):
+    # Made-up pages; the tables are deliberately broken.
+    feed_of = {platform: feed_id for feed_id, platform, *_ in FEEDS}
+    shown = [
+        ("portal_a", "<table><caption><div data-testid=ad-price-container>500<tr><td>2025"),
+        ("portal_b", "<table aria-label=price><td>500</tr><table><td>2025"),
+        ("portal_c", "<body data-cy=redirectedFromInactiveAd><strong data-cy=adPageHeaderPrice>500"),
+    ]
+    pages = [
+        (number, feed_of[platform], "recheck", AD_URL, AD_URL, html, None, JULY)
+        for number, (platform, html) in enumerate(shown)
+    ]
+    probes = sorted(scraping.probe_status(spark, write_tables(tmp_path, feeds=FEEDS, fetched_pages=pages)).collect())
+    assert [(row.state, row.observed_price) for row in probes] == [("priced", 500), ("priced", 500), ("gone", None)]
+
+
 def test_search_gaps(spark, data_dir, slow):
     assert assert_matches_sql(search_gaps(spark, data_dir), slow.database, SEARCH_GAPS) > 0
 
