@@ -119,19 +119,17 @@ class OrderedGroups:
 def next_times(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Add to each row, as ``name``, the earliest ``time`` after its own among the ``events`` with its keys.
 
-    One window looks within the row's hour, and another over the first event of each hour. So however many
-    rows a key has, a task sorts only those of one hour.
+    Both are reduced to their distinct moments, and those are run through from the latest back. A key with very many
+    is cut into slices, however close together they lie. Keys and times must not be null.
     """
-    at, hour = F.col(time), [*keys, "_hour"]
-    both = rows.unionByName(events.select(*keys, at, at.alias("_event")), allowMissingColumns=True)
-    both = both.withColumn("_hour", F.unix_date(at.cast("date")) * 24 + F.hour(at))
-
-    def earliest_ahead(backwards: WindowSpec) -> Column:
-        return F.min("_event").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-
-    # At equal times rows come before events, which are thus not ahead of them.
-    within = both.withColumn(name, earliest_ahead(Window.partitionBy(*hour).orderBy(at.desc(), "_event")))
-    hours = both.groupBy(*hour).agg(F.min("_event").alias("_event"))
-    beyond = hours.select(*hour, earliest_ahead(Window.partitionBy(*keys).orderBy(F.desc("_hour"))).alias("_beyond"))
-    joined = join_summary(within.where(F.col("_event").isNull()), beyond, hour)
-    return joined.select(*rows.columns, F.coalesce(name, "_beyond").alias(name))
+    at, moment = F.col(time), [*keys, time]
+    minutes = (F.unix_date(at.cast("date")).cast("bigint") * 24 + F.hour(at)) * 60 + F.minute(at)
+    # Taken from the clock's fields, since a cast would pass through the session's time zone and its skipped hours.
+    backwards = -(minutes * 60 + F.date_part(F.lit("second"), at))
+    both = rows.select(*moment, F.lit(False).alias("_is_event")).union(events.select(*moment, F.lit(True)))
+    moments = both.groupBy(moment).agg(F.bool_or("_is_event").alias("_is_event")).withColumn("_backwards", backwards)
+
+    nearest = {"_next": F.when(F.col("_is_event"), F.struct("_backwards", time))}
+    ahead = OrderedGroups(moments, keys, ["_backwards"]).annotate(moments, highest_before=nearest)
+    following = ahead.select(*moment, F.col("_next")[time].alias(name))
+    return join_summary(rows, following, moment).select(*rows.columns, name)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from homeledger.operators import skew
 from homeledger.operators.components import connected_components
 from homeledger.operators.keys import not_stored, with_new_ids
-from homeledger.operators.ordered import OrderedGroups
+from homeledger.operators.ordered import OrderedGroups, next_times
 from homeledger.operators.quantiles import Quantile, aggregate_with_quantiles
 from homeledger.operators.refresh import classify
 from homeledger.operators.scraping import read_feeds
@@ -56,6 +57,22 @@ def test_sliced_windows_equal_plain_ones(spark, crowded, tiny_tasks, monkeypatch
         assert row.opening == (None if group[min(group)] == 7 else group[min(group)])
 
 
+def test_next_times_slice_a_key_that_is_crowded_within_one_second(spark, crowded, tiny_tasks, settings, capsys):
+    # In the zone below, the clocks skip the hour that begins here.
+    start = datetime(2025, 3, 30, 3)
+    moments = [(key, start + timedelta(microseconds=order % 400 - 200)) for key, order, _ in crowded]
+    moments += [(0, start + timedelta(minutes=minutes)) for minutes in (20, 30, 70, 80, 90)]
+    asked, events = moments[::2], moments[1::2]
+    with settings({"spark.sql.session.timeZone": "Europe/Bucharest"}):
+        tables = [spark.createDataFrame(rows, "key int, at timestamp_ntz") for rows in (asked, events)]
+        followed = next_times(*tables, ["key"], "at", "next")
+        assert "_slice" in plan_of(followed, capsys)
+        found = followed.collect()
+    assert sorted((row.key, row.at) for row in found) == sorted(asked)
+    for row in found:
+        assert row.next == min((at for key, at in events if key == row.key and at > row.at), default=None)
+
+
 def test_quantiles_of_heavy_groups_are_exact(spark, crowded, tiny_tasks):
     shares = [0.0, 0.25, 0.5, 0.9, 1.0]
     rows = spark.createDataFrame([*crowded, (0, 0, None)], "key int, order bigint, value int")
