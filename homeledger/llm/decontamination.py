@@ -24,6 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from homeledger.llm.bloom import split_by_membership
 from homeledger.llm.corpus import at_least, explode_shingles, identified_texts, join_by_id, split_words, without
 from homeledger.operators.skew import fill_cores, join_summary
 from homeledger.sources.scratch import materialize
@@ -52,10 +53,10 @@ def find_contained_items(
 
     texts = identified_texts(documents)
     document_sketches = _shingles(texts, partitions).where(F.col("hash") <= _ceiling(partitions))
+    sketched = sum(partition.hashes for partition in partitions)
     item_sketches = sketches.select("hash", "item_id", "needed_hashes")
     candidates = materialize(
-        document_sketches.select("doc_id", "hash")
-        .join(_shared_with_tasks(item_sketches, sum(partition.hashes for partition in partitions)), "hash")
+        _join_index(document_sketches.select("doc_id", "hash"), item_sketches, sketched, "hash")
         .groupBy("doc_id", "item_id", "needed_hashes")
         .agg(F.count_distinct("hash").alias("shared_hashes"))
         .where(F.col("shared_hashes") >= F.col("needed_hashes"))
@@ -115,12 +116,11 @@ def _item_index(items: DataFrame, threshold: float, shingle_words: int) -> DataF
 def _verified(candidates: DataFrame, shingles: DataFrame, index: DataFrame) -> DataFrame:
     """Look each candidate item's shingles up among its document's, at a cost of the item's size per candidate."""
     indexed = index.count()
-    known = _shared_with_tasks(index.select("shingle"), indexed)
-    present = shingles.select("doc_id", "shingle").join(known, "shingle", "left_semi").distinct()
+    present = _join_index(shingles.select("doc_id", "shingle"), index.select("shingle"), indexed, "shingle", "semi")
     return (
         fill_cores(candidates)
         .join(_shared_with_tasks(index.select("item_id", "shingle", "size", "needed"), indexed), "item_id")
-        .join(present, ["doc_id", "shingle"])
+        .join(present.distinct(), ["doc_id", "shingle"])
         .groupBy("doc_id", "item_id", "size", "needed")
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= F.col("needed"))
@@ -144,5 +144,12 @@ def _ceiling(partitions: list[Row]) -> Column:
     return ceiling
 
 
+def _join_index(shingles: DataFrame, indexed: DataFrame, count: int, key: str, how: str = "inner") -> DataFrame:
+    """If the ``count`` indexed rows are too many to broadcast, only shingles that pass their Bloom filter travel."""
+    if count > MAX_BROADCAST_SHINGLES:
+        _, shingles = split_by_membership(shingles, indexed, key)
+    return shingles.join(_shared_with_tasks(indexed, count), key, how)
+
+
 def _shared_with_tasks(shingles: DataFrame, count: int) -> DataFrame:
     return F.broadcast(shingles) if count <= MAX_BROADCAST_SHINGLES else shingles

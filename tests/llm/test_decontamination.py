@@ -3,6 +3,7 @@
 import random
 
 from homeledger.llm import decontamination, jobs
+from homeledger.llm.bloom import split_by_membership
 from homeledger.llm.corpus import read_corpus_table
 from homeledger.llm.decontamination import drop_contaminated, find_contained_items, flag_contaminated
 from homeledger.llm.jobs_sql import BENCHMARK_CONTAMINATION
@@ -55,6 +56,23 @@ def test_no_item_is_missed_or_invented_around_the_threshold(table, monkeypatch):
     assert 100 < len(expected) < 280 and any(share == 0.8 for _, _, share in expected)
 
 
+def test_few_hashes_are_shuffled_to_items_that_cannot_be_broadcast(table, monkeypatch):
+    splits = {}
+
+    def watched_split(rows, members, key):
+        splits[key] = split_by_membership(rows, members, key)
+        return splits[key]
+
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", 0)
+    monkeypatch.setattr(decontamination, "split_by_membership", watched_split)
+    items = {number: prose(5, number) for number in range(200)}
+    documents = {number: f"{prose(1_000, f'around {number}')} {items[number]}" for number in range(20)}
+    found = find_contained_items(table("documents", documents.items()), table("benchmark", items.items()))
+    assert_same_rows(found.collect(), [(number, number, 1.0) for number in documents])
+    held_back, shuffled = splits["hash"]
+    assert is_native(shuffled) and 100 * shuffled.count() < held_back.count()
+
+
 def test_a_stock_phrase_is_sketched_only_for_the_item_that_it_makes_up(table):
     phrase = prose(34, "stock phrase")
     items = {number: f"{phrase} {prose(12, number)}" for number in range(100)} | {100: f"{phrase} {prose(2, 100)}"}
