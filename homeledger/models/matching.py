@@ -11,6 +11,9 @@ portal form a *class*, and links join classes. So a cell costs its listings plus
 There are no labels, so the probability rests on a control: the same search as if the listing had come a month
 earlier, when its look-alikes are coincidences. If a kind of match turns up 100 times in earnest and 10 times in
 the control, about 90 of the 100 are real.
+
+Spark takes exploded rows to be as small as the files that they came from, and would broadcast millions of them.
+So the joins here ask to be merged.
 """
 
 from collections import Counter, defaultdict
@@ -100,7 +103,7 @@ def describe_homes(listings: DataFrame, landed: DataFrame, localities: DataFrame
     market = F.struct("county_id", place, "property_type_id", "deal_type_id")
     details = F.struct(standard_floor(parse_floor(F.col("floor"))), F.lower("layout"))
     return (
-        listings.join(first_seen.dropna(subset="platform"), "fingerprint")
+        listings.join(first_seen.dropna(subset="platform").hint("merge"), "fingerprint")
         .withColumn("price", price)
         .where((F.col("price") > 0) & F.col("published_on").isNotNull())
         .join(broadcast_if_small(localities), "locality_id", "left")
@@ -119,12 +122,12 @@ def _circles(homes: DataFrame, known_pairs: DataFrame) -> DataFrame:
     Those are the listings of one URL, and each known pair. Counting within circles thus leaves such pairs out.
     """
     urls = homes.groupBy("url").agg((F.min("platform") != F.max("platform")).alias("is_shared")).where("is_shared")
-    same_url = join_summary(homes, urls, ["url"], "left_semi").withColumn("circle", F.xxhash64("url"))
-    addressed, pair = homes.select("listing_id", "url"), ["listing_1", "listing_2"]
+    same_url = join_summary(homes, urls.hint("merge"), ["url"], "left_semi").withColumn("circle", F.xxhash64("url"))
+    addressed, pair = homes.select("listing_id", "url").hint("merge"), ["listing_1", "listing_2"]
     others = known_pairs.join(addressed.toDF(pair[0], "url_1"), pair[0]).join(addressed.toDF(pair[1], "url_2"), pair[1])
     others = others.where(F.coalesce(F.col("url_1") != F.col("url_2"), F.lit(True)))
     ends = others.select(F.explode(F.array(*pair)).alias("listing_id"), F.xxhash64(*pair).alias("circle"))
-    known = same_url.unionByName(ends.join(homes, "listing_id")).withColumn("sign", F.lit(-1))
+    known = same_url.unionByName(ends.hint("merge").join(homes, "listing_id")).withColumn("sign", F.lit(-1))
     return homes.withColumns({"circle": F.lit(0), "sign": F.lit(1)}).unionByName(known)
 
 
@@ -133,18 +136,23 @@ def _linked_members(circles: DataFrame) -> DataFrame:
     filed, group = _filed(circles, _CELLS), ["circle", "cell", "platform"]
     partners = F.sum("count").over(Window.partitionBy("circle", "cell")) - F.col("count")
     mixed = filed.groupBy(*group).count().withColumn("partners", partners).where(F.col("partners") > 0)
-    members = join_summary(filed, mixed, group).groupBy("listing_id", "cell", "day", "platform", "kind", "crowding")
+    partnered = join_summary(filed, mixed.hint("merge"), group)
+    members = partnered.groupBy("listing_id", "cell", "day", "platform", "kind", "crowding")
     linked = members.agg(F.sum(F.col("sign") * F.col("partners")).alias("links")).where(F.col("links") > 0)
     level = F.lit(list(_CELLS.values()))[F.col("kind")]
     return linked.withColumns({"level": level, "class_id": F.xxhash64("cell", "day", "platform")})
 
 
-def _class_links(classes: DataFrame, keys: list[str]) -> DataFrame:
-    """Each class with each earlier ``match`` on another portal that agrees with it in ``keys``."""
-    earlier = classes.select(*keys, F.struct(*classes.drop(*keys).columns).alias("match"))
-    days, own, other = F.col("day") - F.col("match.day"), F.col("platform"), F.col("match.platform")
-    follows = ((days > 0) & (own != other)) | ((days == 0) & (own > other))
-    return join_summary(classes, earlier, keys).where(follows).withColumn("days_apart", days)
+def _with_cellmates(classes: DataFrame, keys: list[str]) -> DataFrame:
+    """Each class with the list of all that agree with it in ``keys``, which holds at most one per day and portal."""
+    cells = classes.groupBy(*keys).agg(F.collect_list(F.struct(*classes.drop(*keys).columns)).alias("cellmates"))
+    return cells.select("*", F.inline("cellmates"))
+
+
+def _follows(match: Column) -> Column:
+    """Whether ``match`` is an earlier class than the row's, on another portal."""
+    days, own, other = F.col("day") - match["day"], F.col("platform"), match["platform"]
+    return ((days > 0) & (own != other)) | ((days == 0) & (own > other))
 
 
 def _recency(days: Column) -> Column:
@@ -154,7 +162,9 @@ def _recency(days: Column) -> Column:
 def _odds(circles: DataFrame) -> DataFrame:
     """Per ``level`` and ``crowding``, the odds that look-alikes of the same day are one home."""
     signs, keys = _signed_cells(), ["circle", "cell", "kind", "sign", "crowding"]
-    links = _class_links(_filed(circles, signs).groupBy(*keys, "day", "platform").count(), keys)
+    classes = _with_cellmates(_filed(circles, signs).groupBy(*keys, "day", "platform").count(), keys)
+    links = classes.withColumn("match", F.explode("cellmates")).where(_follows(F.col("match")))
+    links = links.withColumn("days_apart", F.col("day") - F.col("match.day"))
     # Either of two listings may be the later one, so chance gives any gap twice as often as it gives the same day.
     days, control_days = F.col("days_apart"), F.col("days_apart") - CONTROL_DAYS
     in_control = F.when(control_days > 0, _recency(control_days)).when(control_days == 0, 0.5).otherwise(0)
@@ -166,6 +176,30 @@ def _odds(circles: DataFrame) -> DataFrame:
     return by_level.groupBy("level", "crowding").agg(odds.alias("odds"))
 
 
+def _linked_classes(members: DataFrame, odds: DataFrame) -> DataFrame:
+    """The row of each class's first member, with the class's ``originals``. They are never shuffled."""
+    keys, day = ["cell", "level", "crowding"], F.col("day")
+    classes = members.groupBy(*keys, "class_id", "day", "platform").agg(
+        F.count("*").alias("class_size"), F.min(F.struct("listing_id", "links")).alias("first")
+    )
+    classes = _with_cellmates(classes.select("*", "first.*").drop("first"), keys)
+
+    def probability(days: Column) -> Column:
+        return (1 - 1 / (1 + F.col("odds") * _recency(days))).alias("probability")
+
+    def link(match: Column) -> Column:
+        days, about = day - match["day"], [match[name].alias(name) for name in ("class_id", "class_size")]
+        return F.struct(days.alias("days_apart"), *about, probability(days))
+
+    return (
+        classes.join(broadcast_if_small(odds), ["level", "crowding"], "left")
+        .withColumn("earlier", F.filter("cellmates", _follows))
+        .withColumn("probability", probability(day - F.array_max("earlier.day")))
+        .withColumn("originals", F.when(F.size("earlier") > 0, F.sort_array(F.transform("earlier", link))))
+        .drop("cellmates", "earlier")
+    )
+
+
 def score_matches(homes: DataFrame, known_pairs: DataFrame) -> DataFrame:
     """A row per member of each class that has look-alikes. That of its first member lists the class's ``originals``.
 
@@ -176,23 +210,16 @@ def score_matches(homes: DataFrame, known_pairs: DataFrame) -> DataFrame:
     """
     homes = materialize(homes)
     markets = homes.groupBy("market").agg(F.floor(F.log(4.0, F.count("*"))).alias("crowding"))
-    circles = materialize(join_summary(_circles(homes, known_pairs), markets, ["market"]))
+    circles = materialize(join_summary(_circles(homes, known_pairs), markets.hint("merge"), ["market"]))
     members, odds = side_by_side(
         homes.sparkSession, lambda: materialize(_linked_members(circles)), lambda: materialize(_odds(circles))
     )
 
-    keys = ["cell", "level", "crowding"]
-    classes = members.groupBy(*keys, "class_id", "day", "platform").agg(
-        F.count("*").alias("class_size"), F.min("listing_id").alias("first_member")
-    )
-    probability = (1 - 1 / (1 + F.col("odds") * _recency(F.col("days_apart")))).alias("probability")
-    link = F.struct("days_apart", "match.class_id", "match.class_size", probability)
-    links = _class_links(classes, keys).join(broadcast_if_small(odds), ["level", "crowding"]).groupBy("class_id")
-    links = links.agg(F.max(probability).alias("probability"), F.sort_array(F.collect_list(link)).alias("originals"))
-    about = classes.select("class_id", "class_size", "first_member").join(links, "class_id", "left")
-    listed = about.select("class_id", F.col("first_member").alias("listing_id"), "originals")
-    described = join_summary(members, about.drop("originals"), ["class_id"])
-    return described.join(listed, ["listing_id", "class_id"], "left").select(
+    firsts = _linked_classes(members, odds)
+    about = firsts.select("class_id", "class_size", "probability", F.col("listing_id").alias("first_member"))
+    described = join_summary(members, about.where(F.col("class_size") > 1).hint("merge"), ["class_id"])
+    others = described.where(~F.col("listing_id").eqNullSafe(F.col("first_member")))
+    return firsts.unionByName(others, allowMissingColumns=True).select(
         *["listing_id", "platform", F.date_from_unix_date("day").alias("published_on"), "class_id", "class_size"],
         F.lit(list(EVIDENCE))[F.col("level")].alias("evidence"),
         *["links", "probability", "originals"],

@@ -64,8 +64,9 @@ def pairs_by_photos(images: DataFrame) -> DataFrame:
     )
     sizes = groups.select(F.explode("listing_ids").alias("listing_id"), "photos").groupBy("listing_id").sum("photos")
     either = F.col("photos_1") + F.col("photos_2") - F.col("shared")
-    sized = join_summary(pairs, sizes.toDF("listing_1", "photos_1"), ["listing_1"])
-    sized = join_summary(sized, sizes.toDF("listing_2", "photos_2"), ["listing_2"])
+    # Both sides are exploded, and far larger than the files by which Spark would choose one to broadcast.
+    sized = join_summary(pairs, sizes.toDF("listing_1", "photos_1").hint("merge"), ["listing_1"])
+    sized = join_summary(sized, sizes.toDF("listing_2", "photos_2").hint("merge"), ["listing_2"])
     return sized.select(*pairs.columns, (F.col("shared") / either).alias("jaccard"))
 
 

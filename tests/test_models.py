@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations, product
@@ -226,6 +227,19 @@ def test_doubling_a_crowded_cell_at_most_doubles_the_result(spark, tmp_path):
     assert doubled == (2 * rows, links)
 
 
+def test_matching_broadcasts_no_exploded_rows_however_small_their_files(spark, reposted_dir, monkeypatch):
+    steps = []
+    monkeypatch.setattr(matching, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    steps.append(matching.match_homes_across_portals(spark, reposted_dir))
+    plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in steps)
+    path, above_explosions = [], set()
+    for indent, node in re.findall(r"^([ :+-]*)(\w+)", plans, re.MULTILINE):
+        path = [step for step in path if step[0] < len(indent)] + [(len(indent), node)]
+        if node == "Generate":
+            above_explosions.update(name for _, name in path)
+    assert "Exchange" in above_explosions and "BroadcastExchange" not in above_explosions
+
+
 def test_no_lookalike_displaces_another(spark, tmp_path):
     # Made-up ads that all look alike. 6 shares a photo with 4 and its URL with 5, the two nearest to it in time.
     offers = {1: ("a", 0), 2: ("a", 1), 3: ("a", 1), 4: ("a", 2), 5: ("a", 3), 6: ("b", 3), 7: ("b", 3)}
