@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(selectors)
 LIST_TEXTS = ("crumbs", "lines", "area_texts", "image_srcs")
 NO_KNOWN_PAGE = "no page of a known portal"
 
+# A task hands on what it has found after this much HTML. As Python objects, findings can be many times their pages.
+PORTION_CHARS = 2**19
+
 
 def with_feed(rows: DataFrame, feeds: DataFrame, *columns: str) -> DataFrame:
     """Add the platform and the named ``columns`` of each row's feed; they are null without one."""
@@ -64,8 +67,16 @@ def parse_pages(pages: DataFrame, read: Callable[[str, str, Page], dict], schema
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(map(read_page, *[batch[name].to_pylist() for name in ("kind", "platform", "html")]))
-            yield batch.drop_columns("html").append_column("_found", pa.array(found, arrow_type))
+            others, found, chars = batch.drop_columns("html"), [], 0
+            texts = (html.as_py() for html in batch["html"])
+            rows = zip(batch["kind"].to_pylist(), batch["platform"].to_pylist(), texts)
+            for end, (kind, platform, html) in enumerate(rows, 1):
+                found.append(read_page(kind, platform, html))
+                chars += len(html or "")
+                if chars >= PORTION_CHARS or end == batch.num_rows:
+                    portion = others.slice(end - len(found), len(found))
+                    yield portion.append_column("_found", pa.array(found, arrow_type))
+                    found, chars = [], 0
 
     output = StructType([*kept, StructField("_found", found_type)])
     return pages.mapInArrow(read_batches, output).select(*kept.names, "_found.*")

@@ -4,8 +4,10 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from homeledger.functions.selectors import Field, every
+from homeledger.operators.pages import parse_pages
 from homeledger.operators.portals import LAYOUTS_BY_KIND
 from homeledger.plans import scraping
 from homeledger.plans.failed_pages import quarantine_pages
@@ -233,3 +235,22 @@ def test_importing_a_dump_keeps_broken_lines_whole(spark, awkward_dir, tmp_path)
     assert {row.html for row in read_table(spark, str(tmp_path / "out"), "fetched_pages").collect()} == {page["html"]}
     quarantine = TableStore(spark, str(tmp_path / "out")).read(BROKEN_LINES)
     assert {row.line: row.reason for row in quarantine.collect()} == broken
+
+
+def test_a_task_holds_the_findings_of_few_pages_at_a_time(spark):
+    class Finding(dict):
+        held = 0
+
+        def __del__(self):
+            type(self).held -= 1
+
+    def read(kind, platform, page):
+        Finding.held += 1
+        return Finding(held=Finding.held, number=int(page.texts(page.root)[0]))
+
+    # Made-up pages of 20 kB that show their own number. Every seventh has no HTML.
+    html = F.when(F.col("id") % 7 > 0, F.concat(F.lit("<p>"), "id", F.lit("<p>" + "x" * 20_000)))
+    pages = spark.range(0, 1_000, 1, 1).withColumns({"kind": F.lit("detail"), "platform": F.lit("a"), "html": html})
+    found = parse_pages(pages, read, "held int, number bigint").collect()
+    assert [(row.id, row.number) for row in found] == [(n, n if n % 7 else None) for n in range(1_000)]
+    assert max(row.held or 0 for row in found) < 50
