@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.functions.homes import fingerprint
 from homeledger.operators.cleaning import PHOTO_TESTS, PhotoTests, clean_ads
 from homeledger.operators.keys import first_per_key
 from homeledger.operators.links import LINK, link_sightings, linked_urls
@@ -18,6 +19,8 @@ REJECT_SCHEMA = """
     reason string"""
 
 _OUTCOME_COLUMNS = [*RECORD_COLUMNS, "fetched_at", "fetch_error", "read_error", "reason"]
+# A fingerprint doesn't compress and follows from the other columns, so it is added after they have been shuffled.
+_READ_COLUMNS = [column for column in _OUTCOME_COLUMNS if column != "fingerprint"]
 
 
 def _cleaned(tagged: DataFrame, photo_tests: PhotoTests, *other_kinds: str) -> DataFrame:
@@ -48,7 +51,7 @@ def read_feeds(
     tagged = to_parse(wanted, feeds, "base_url", "deal_type", "property_type").where(F.col("platform").isNotNull())
     urls = F.when(is_search & F.col("read_error").isNull(), linked_urls()).otherwise(F.array("url"))
     rows = _cleaned(tagged, photo_tests, "search").withColumn("url", F.explode(urls))
-    return earliest_per_link(rows.select(*_OUTCOME_COLUMNS, "kind", *per), per)
+    return earliest_per_link(rows.select(*_READ_COLUMNS, "kind", *per), per)
 
 
 def earliest_per_link(read: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +64,8 @@ def follow_links(read: DataFrame) -> DataFrame:
     """From a stored result of ``read_feeds``: the outcomes of the linked detail pages and the unreadable searches."""
     searches = of_kind(read, "search")
     linked = of_kind(read, "detail").join(searches.where(F.col("reason").isNull()).select(LINK), LINK, "left_semi")
-    return linked.unionByName(searches.where(F.col("reason").isNotNull())).select(_OUTCOME_COLUMNS)
+    outcomes = linked.unionByName(searches.where(F.col("reason").isNotNull()))
+    return outcomes.withColumn("fingerprint", fingerprint()).select(_OUTCOME_COLUMNS)
 
 
 def records_of(outcomes: DataFrame) -> DataFrame:

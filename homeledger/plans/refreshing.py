@@ -15,6 +15,7 @@ from homeledger.operators.refresh import (
     CHECK_ORDER,
     REPRICE,
     SKIP,
+    UNCHECKED,
     action_counts,
     changes_on,
     check_failed,
@@ -77,8 +78,9 @@ def refresh(
     if run_date is None:
         return
     counts, is_skipped = Observation(), F.col("action") == SKIP
-    actions = classify(candidates_in(warehouse), observations, ignore_errors)
+    actions = classify(candidates_in(warehouse).drop("fingerprint", "platform"), observations, ignore_errors)
     actions = actions.observe(counts, *action_counts(), F.count_if(is_skipped).alias("skipped"))
+    actions = actions.where(F.col("action") != UNCHECKED)
     with warehouse.transaction():
         actions, _ = side_by_side(warehouse.spark, partial(warehouse.stage, actions), warehouse.last_ids)
         if ignore_errors:

@@ -298,3 +298,23 @@ def test_landing_accounts_for_every_record(spark, awkward_dir, tmp_path):
     assert counts["records"] == 301 == counts["valid"] + warehouse.read(INVALID_RECORDS).count()
     assert counts["inserted"] == landed.where("is_new").count()
     assert counts["inserted"] == sum(row.inserted for row in warehouse.read(landing.LANDING_REPORT).collect())
+
+
+def test_a_run_stages_no_unchecked_listings_and_no_fingerprints_that_nothing_reads(spark, awkward_dir):
+    read_columns, action_columns, actions = set(), set(), set()
+
+    class Watched(Warehouse):
+        def stage(self, rows):
+            staged = super().stage(rows)
+            if "kind" in staged.columns:
+                read_columns.update(staged.columns)
+            if "action" in staged.columns:
+                action_columns.update(staged.columns)
+                actions.update(row.action for row in staged.collect())
+            return staged
+
+    warehouse = Watched(spark).complete_from(awkward_dir)
+    runs.run_pipeline(warehouse, *read_tables(spark, awkward_dir, "fetched_pages", "feeds"))
+    assert "url" in read_columns & action_columns and "fingerprint" not in read_columns | action_columns
+    assert actions and "unchecked" not in actions
+    assert warehouse.counts["refresh"]["candidates"] > warehouse.counts["refresh"]["checked"]
