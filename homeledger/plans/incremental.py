@@ -53,7 +53,7 @@ def run_on_new_files(
     """
     run = warehouse.marks.get(FINISHED_RUNS, 0) + 1
     was_current = warehouse.marks.get(LAST_RUN_END) == [warehouse.version, ignore_errors]
-    warehouse.bucket_by_fingerprint()
+    warehouse.bucket_by_fingerprint(archive=True)
     has_work = ingest_new_files(warehouse, locations, feeds, photo_tests, run) or not was_current
 
     if has_work:
@@ -102,8 +102,9 @@ def ingest_new_files(
 
 def _land_links(warehouse: Warehouse, read: DataFrame, retired: DataFrame) -> None:
     """Only links with new or retired rows can give another record than before, so only theirs are offered."""
+    has_earlier_rows = PARSED_PAGES in warehouse.tables
     altered = _exchange_rows(warehouse, PARSED_PAGES, read, retired)
-    rows = touched_by(warehouse.read(PARSED_PAGES), altered, LINK)
+    rows = touched_by(warehouse.read(PARSED_PAGES), altered, LINK) if has_earlier_rows else altered
     ingest_read_feeds(warehouse, earliest_per_link(rows.drop("file_id")))
 
 

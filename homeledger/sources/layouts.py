@@ -21,6 +21,9 @@ ID_RANGE = "id_range"
 NARROWEST_RANGE_BITS, RANGE_COUNT_BITS = 12, 7
 MAX_RANGES = 64 * 2**RANGE_COUNT_BITS
 
+# Much of a table is hexadecimal digits, which Spark's default codec cannot shorten.
+COMPRESSION = "zstd"
+
 _RANGE_FOLDER = re.compile(f"/{ID_RANGE}=([0-9]+)-([0-9]+)$")
 
 
@@ -65,6 +68,7 @@ class Layout(NamedTuple):
         first_id = id_range(self.ranged_by, self.highest_id)[0] if self.ranged_by else F.lit(None).cast("bigint")
         per_range = F.to_json(F.histogram_numeric(first_id, F.lit(MAX_RANGES))).alias("ranges")
         writer = self._gathered(rows).observe(seen, F.count("*").alias("rows"), per_range).write.format("parquet")
+        writer = writer.option("compression", COMPRESSION)
         if self.ranged_by:
             writer = writer.partitionBy(ID_RANGE)
         if self.bucketed_by:

@@ -109,11 +109,11 @@ class Warehouse(TableStore):
         ranged_by, bucketed_by = "listing_id" if table in _RANGED else None, "fingerprint" if buckets else None
         return Layout(ranged_by, bucketed_by, buckets, highest_id)
 
-    def bucket_by_fingerprint(self, buckets: int | None = None) -> None:
+    def bucket_by_fingerprint(self, buckets: int | None = None, archive: bool = False) -> None:
         """Rewrite landing rows and listings into buckets, which all later writes keep.
 
         Without a number of ``buckets`` it follows from the tables' size, and nothing is done while the present one
-        fits.
+        fits. With ``archive``, processed landing rows go straight to theirs, so the next load needn't move them again.
         """
         present = self.marks.get(BUCKETS, 0)
         if buckets is None:
@@ -125,6 +125,10 @@ class Warehouse(TableStore):
                 self.create_missing_tables()
                 self.last_ids()
                 tables = {table: self.read_unsettled(table) for table in _BUCKETED if table in self.tables}
+                if archive:
+                    landed, is_final = self.read("raw_listings"), F.expr(_FINAL_ROWS["raw_listings"]).eqNullSafe(True)
+                    tables["raw_listings"] = landed.where(~is_final)
+                    tables[_archive_of("raw_listings")] = landed.where(is_final)
                 self.marks[BUCKETS] = buckets
                 side_by_side(self.spark, *[partial(self.replace, table, rows) for table, rows in tables.items()])
 
