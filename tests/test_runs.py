@@ -148,7 +148,7 @@ def test_backfill_restarts_after_its_last_whole_day(spark, awkward_dir, tmp_path
 
 def arrived_so_far(data_dir, folder, **conditions):
     """A copy of the tables in which some hold only the rows that meet a condition."""
-    shutil.copytree(data_dir, folder)
+    shutil.copytree(data_dir, folder, copy_function=shutil.copyfile)
     for table, condition in conditions.items():
         rows = open_duckdb(data_dir).sql(f"FROM {table} WHERE {condition}").fetchall()
         write_table(folder / f"{table}.parquet", table, rows)
